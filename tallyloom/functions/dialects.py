@@ -40,7 +40,8 @@ def lenient_amount(text: Column, decimal_mark: str) -> Column:
     number = F.regexp_replace(F.translate(text, "\N{MINUS SIGN}", "-"), _CURRENCY_OR_SPACE, "")
     number = F.regexp_replace(number, r"\A(?:\((.+)\)|(.+)-)\z", "-$1$2")
     # Grouping marks go only where they are well placed, by thousands or by lakhs.
-    grouped = rf"\A[+-]?[1-9]\d{{0,2}}(?:[{group_mark}]\d{{2,3}}){{0,4}}[{group_mark}]\d{{3}}(?:[{decimal_mark}]\d*)?\z"
+    whole = rf"[1-9]\d{{0,2}}(?:[{group_mark}]\d{{2,3}}){{0,4}}[{group_mark}]\d{{3}}"
+    grouped = rf"\A[+-]?{whole}(?:[{decimal_mark}]\d*)?\z"
     readable = number.rlike(grouped) | ~number.contains(group_mark)
     return F.when(readable, parse_amount(F.translate(number, decimal_mark + group_mark, ".")))
 

@@ -1,5 +1,7 @@
 """Sums, ratios and display forms of money. Amounts stay exact decimals until they are divided."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,19 +12,23 @@ DEBIT = "debit"
 CURRENCY_SIGN = "₹"
 
 
+@cache
 def is_credit() -> Column:
     return F.col("transaction_type") == CREDIT
 
 
+@cache
 def is_debit() -> Column:
     return F.col("transaction_type") == DEBIT
 
 
+@cache
 def credited() -> Column:
     """What a fact adds to income. Its type alone decides; sign and category play no role."""
     return F.when(is_credit(), F.col("amount")).otherwise(0)
 
 
+@cache
 def debited() -> Column:
     """What a fact adds to expenses."""
     return F.when(is_debit(), F.col("amount")).otherwise(0)

@@ -1,5 +1,7 @@
 """Cleaning of typed text."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,17 +24,22 @@ def strip(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Stripped text, or null if nothing is left. Words such as NA are ordinary text."""
-    return F.nullif(strip(text), F.lit(""))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most text begins and ends with visible ASCII, and two bytes are cheaper to test than to strip.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).when(strip(text) != "", strip(text))
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether text is null, empty or only white space. Never null itself."""
-    return F.coalesce(strip(text) == "", F.lit(True))
+    return F.coalesce(~F.ascii(text).between(ord("!"), ord("~")) & (strip(text) == ""), F.lit(True))
 
 
-def payee(description: Column | str = "description") -> Column:
+@cache
+def payee() -> Column:
     """Who was paid: the description up to its first #, in lower case and evenly spaced."""
-    name = F.lower(F.substring_index(description, "#", 1))
+    name = F.lower(F.substring_index("description", "#", 1))
     return F.nullif(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")), F.lit(""))
 
 

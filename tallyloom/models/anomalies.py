@@ -37,8 +37,12 @@ _TIMING_DOUBT = 3
 def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Every fact with its `score`, the three surprises in it, and its `place` in its account."""
     traits = materialize(_traits(with_category(facts, dim_category, "left")))
-    payees = materialize(traits.groupBy(*_PAYEE).agg(_amount_habit().alias("payee_amounts"), *_visits()))
-    categories = materialize(traits.groupBy(*_CATEGORY).agg(_amount_habit().alias("category_amounts")))
+    payees = materialize(
+        traits.groupBy(*_PAYEE).agg(_amount_habit().alias("payee_amounts"), *_visits())
+    )
+    categories = materialize(
+        traits.groupBy(*_CATEGORY).agg(_amount_habit().alias("category_amounts"))
+    )
     accounts = payees.groupBy(*_ACCOUNT).agg(
         (F.sum(F.col("visits") * _familiarity()) / F.sum("visits")).alias("usual_familiarity")
     )
@@ -51,7 +55,10 @@ def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
         "timing": _timing_surprise("month") + _timing_surprise("week"),
     }
     parts = [F.col(f"{name}_surprise") for name in surprises]
-    reasons = [F.struct(part.alias("size"), F.lit(name).alias("name")) for name, part in zip(surprises, parts)]
+    reasons = [
+        F.struct(part.alias("size"), F.lit(name).alias("name"))
+        for name, part in zip(surprises, parts)
+    ]
     scored = traits.select(
         "transaction_id",
         "account_id",
@@ -65,7 +72,9 @@ def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     ).withColumns({"score": sum(parts), "main_reason": F.greatest(*reasons)["name"]})
     highest_first = materialize(scored).withColumn("descending", -F.col("score"))
     order = ["descending", "transaction_id"]
-    return ordered_window(highest_first, ["account_id"], order, place=row_number()).drop("descending")
+    return ordered_window(highest_first, ["account_id"], order, place=row_number()).drop(
+        "descending"
+    )
 
 
 def _traits(facts: DataFrame) -> DataFrame:
@@ -84,7 +93,9 @@ def _traits(facts: DataFrame) -> DataFrame:
 
 def _amount_habit() -> Column:
     size = F.col("size")
-    return F.struct(F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares"))
+    return F.struct(
+        F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
+    )
 
 
 def _visits() -> list[Column]:

@@ -23,7 +23,7 @@ CATEGORY_RULES = Table(
 )
 
 _NO_CLUE = "any"
-# Every clue is held to have been wrong this often already, so that a rare one isn't trusted blindly.
+# Every clue is held to have been wrong this often already, so a rare one isn't trusted blindly.
 _PRESUMED_MISSES = 1.0
 
 
@@ -44,7 +44,9 @@ def train_rules(examples: DataFrame) -> DataFrame:
     clues = F.explode(F.array_append(_clues(), _NO_CLUE)).alias("clue")
     votes = examples.select("actual_category", clues).groupBy("clue", "actual_category").count()
     return votes.groupBy("clue").agg(
-        F.min_by("actual_category", F.struct(-F.col("count"), "actual_category")).alias("category_name"),
+        F.min_by("actual_category", F.struct(-F.col("count"), "actual_category")).alias(
+            "category_name"
+        ),
         (F.max("count") / (F.sum("count") + _PRESUMED_MISSES)).alias("confidence"),
         F.sum("count").alias("facts"),
     )
@@ -61,7 +63,12 @@ def suggest_categories(facts: DataFrame, rules: DataFrame, *kept: str) -> DataFr
         .groupBy("transaction_id", *kept)
         .agg(F.max("verdict").alias("verdict"))
         .withColumn("verdict", F.coalesce("verdict", fallback))
-        .select("transaction_id", *kept, F.col("verdict.category_name").alias("predicted_category"), "verdict.confidence")
+        .select(
+            "transaction_id",
+            *kept,
+            F.col("verdict.category_name").alias("predicted_category"),
+            "verdict.confidence",
+        )
     )
 
 

@@ -23,7 +23,7 @@ _WEIGHT_DIGITS = 6
 
 
 def deficit_risk(facts: DataFrame, cutoff: date, min_months: int = 3) -> DataFrame:
-    """Learn from the months before `cutoff`; give each later active month its `risk` and outcome."""
+    """Learn from the months before `cutoff`, and give each later active month its `risk`."""
     months = materialize(_with_features(account_months(facts), min_months))
     is_past = F.col("month") < cutoff.replace(day=1)
     risk = _fit(months.where(is_past))

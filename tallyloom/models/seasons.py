@@ -63,10 +63,14 @@ def _refit(accounts: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg(
             F.expr(_by_month("sum(seen[{m}] * accounts)")).alias("observations"),
-            F.expr(_by_month("nvl(try_divide(sum(spent[{m}]), sum(seen[{m}] * level)), 0)")).alias("factors"),
+            F.expr(_by_month("nvl(try_divide(sum(spent[{m}]), sum(seen[{m}] * level)), 0)")).alias(
+                "factors"
+            ),
         )
     )
-    mean = F.aggregate("factors", F.lit(0.0), lambda a, b: a + b) / F.size(F.array_remove("observations", 0))
+    mean = F.aggregate("factors", F.lit(0.0), lambda a, b: a + b) / F.size(
+        F.array_remove("observations", 0)
+    )
     return categories.withColumn("factors", F.transform("factors", lambda factor: factor / mean))
 
 

@@ -40,7 +40,10 @@ class Segmentation:
 
 def spending_profiles(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     """The `total_spent` of each account that spent anything, and its `profile` of shares."""
-    spent = [total(F.when(F.col("category_name") == name, F.col("amount"))) for name in PROFILE_CATEGORIES]
+    spent = [
+        total(F.when(F.col("category_name") == name, F.col("amount")))
+        for name in PROFILE_CATEGORIES
+    ]
     shares = [ratio(part, total("amount")) for part in [*spent, total("amount") - sum(spent)]]
     return (
         with_category(facts.where(is_debit()), dim_category, "left")
@@ -64,20 +67,28 @@ def segment_accounts(
 
 
 def _fit_centres(profiles: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    accounts = profiles.count()
-    if not accounts:
+    accounts, differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not differ:
         return [[0.0] * len(SHARE_NAMES)]
     # k-means draws its first centres by position, so the layout must depend on the data alone.
     laid_out = profiles.repartition(math.ceil(accounts / _ACCOUNTS_PER_TASK), "account_id")
     kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3)
-    model = kmeans.fit(laid_out.sortWithinPartitions("account_id").select(array_to_vector("profile").alias("features")))
+    model = kmeans.fit(
+        laid_out.sortWithinPartitions("account_id").select(
+            array_to_vector("profile").alias("features")
+        )
+    )
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(*[_squared_distance([f"{share!r}D" for share in centre]) for centre in centres])
+    distances = F.array(
+        *[_squared_distance([f"{share!r}D" for share in centre]) for centre in centres]
+    )
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _squared_distance(centre: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"pow(profile[{place}] - {share}, 2)" for place, share in enumerate(centre)))
+    return F.expr(
+        " + ".join(f"pow(profile[{place}] - {share}, 2)" for place, share in enumerate(centre))
+    )

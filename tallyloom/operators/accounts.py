@@ -67,7 +67,9 @@ def account_statements(facts: DataFrame) -> DataFrame:
     # Each active month also yields the quiet months after it, which keep its closing balance.
     filled = active.withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_months")))
     flows = ("transactions", "income", "expenses")
-    filled = filled.withColumns({c: F.when(F.col("later") == 0, F.col(c)).otherwise(0) for c in flows})
+    filled = filled.withColumns(
+        {c: F.when(F.col("later") == 0, F.col(c)).otherwise(0) for c in flows}
+    )
     return filled.select(
         "account_id",
         month_key(F.add_months("month", "later")).alias("month"),
@@ -81,16 +83,22 @@ def account_statements(facts: DataFrame) -> DataFrame:
 
 def running_balance(facts: DataFrame) -> DataFrame:
     """The account's balance after every fact, taken by day and then by id."""
-    moves = facts.select("transaction_id", "account_id", "date_id", signed_amount().alias("signed_amount"))
+    moves = facts.select(
+        "transaction_id", "account_id", "date_id", signed_amount().alias("signed_amount")
+    )
     balances = ordered_window(
-        moves, ["account_id"], ["date_id", "transaction_id"], balance=running_sum(F.col("signed_amount"))
+        moves, ["account_id"], ["date_id", "transaction_id"], balance=running_sum(
+            F.col("signed_amount")
+        )
     )
     return balances.withColumn("balance", F.col("balance").cast(BALANCE))
 
 
 def rolling_spend(facts: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Each day's debits, and their totals over trailing spans of so many calendar days."""
-    days = facts.where(is_debit()).groupBy("account_id", "date_id").agg(total("amount").alias("spent"))
+    days = (
+        facts.where(is_debit()).groupBy("account_id", "date_id").agg(total("amount").alias("spent"))
+    )
     by_day = Window.partitionBy("account_id").orderBy("day")
     trailing = {
         f"spent_{span}d": F.sum("spent").over(by_day.rangeBetween(1 - span, 0)).cast(TOTAL)
@@ -152,7 +160,9 @@ def pay_cycle_spending(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     )
     next_payday = F.lead("payday").over(Window.partitionBy("account_id").orderBy("payday"))
     return cycles.select(
-        "account_id", "payday", next_payday.alias("next_payday"), "pay", "debits", "spent", "run_out_day"
+        "account_id", "payday", next_payday.alias(
+            "next_payday"
+        ), "pay", "debits", "spent", "run_out_day"
     )
 
 

@@ -14,7 +14,10 @@ from tallyloom.sources.scratch import materialize
 def calendar_rollup(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Income, expenses and savings by month, with quarter, year and grand totals."""
     days = facts.groupBy("date_id").agg(
-        total(credited()).alias("income"), total(debited()).alias("expenses"), F.count("*").alias("facts")
+        total(credited())
+        .alias("income"), total(debited())
+        .alias("expenses"), F.count("*")
+        .alias("facts")
     )
     # The dimension's numbers are never null, so a null one marks a level that was rolled up.
     periods = {
@@ -23,7 +26,9 @@ def calendar_rollup(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
         "year": F.format_string("%04d", "year"),
     }
     level = F.coalesce(*[F.when(F.isnotnull(name), name) for name in periods], F.lit("all"))
-    period = F.coalesce(*[F.when(F.isnotnull(n), text) for n, text in periods.items()], F.lit("all"))
+    period = F.coalesce(
+        *[F.when(F.isnotnull(n), text) for n, text in periods.items()], F.lit("all")
+    )
     return (
         days.join(dim_date, "date_id")
         .rollup("year", "quarter", "month")
@@ -59,7 +64,10 @@ def weekday_spending(facts: DataFrame, dim_category: DataFrame, dim_date: DataFr
     )
     whole_week = F.sum("total_spent").over(Window.partitionBy("category_name"))
     return spending.withColumns(
-        {"spent_per_day": ratio("total_spent", "such_days"), "share": ratio("total_spent", whole_week)}
+        {
+            "spent_per_day": ratio("total_spent", "such_days"),
+            "share": ratio("total_spent", whole_week),
+        }
     ).drop("such_days")
 
 
@@ -73,7 +81,9 @@ def category_month_matrix(facts: DataFrame, dim_category: DataFrame) -> DataFram
         .agg(total("amount").alias("spent"))
     )
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "spent")))
-    sheets = cells.groupBy(*sheet_row).agg(by_month.alias("by_month"), total("spent").alias("year_total"))
+    sheets = cells.groupBy(*sheet_row).agg(
+        by_month.alias("by_month"), total("spent").alias("year_total")
+    )
     months = [f"coalesce(try_element_at(by_month, {m}), 0) AS m{m:02d}" for m in range(1, 13)]
     return sheets.selectExpr(*sheet_row, *months, "year_total")
 
@@ -111,15 +121,21 @@ def peer_spending_rank(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
         .agg(total("amount").alias("spent"))
     )
     ranked = materialize(
-        ordered_window(spending, field, ["spent", "account_id"], place=row_number(), peers=group_size())
+        ordered_window(
+            spending, field, ["spent", "account_id"], place=row_number(), peers=group_size()
+        )
+    )
+    medians = ranked.where("place = (peers + 1) div 2").select(
+        *field, F.col("spent").alias("peer_median")
     )
-    medians = ranked.where("place = (peers + 1) div 2").select(*field, F.col("spent").alias("peer_median"))
     ties = ranked.groupBy(*field, "spent").agg((F.min("place") - 1).alias("below"))
     share_below = F.coalesce(ratio("below", F.col("peers") - 1), F.lit(0.0))
     return (
         ranked.transform(lookup_join, medians, field, spread_by=["account_id"])
         .transform(lookup_join, ties, [*field, "spent"], spread_by=["account_id"])
-        .select("account_id", *field, "spent", "peers", "peer_median", share_below.alias("share_below"))
+        .select(
+            "account_id", *field, "spent", "peers", "peer_median", share_below.alias("share_below")
+        )
     )
 
 

@@ -49,7 +49,9 @@ def with_category_type(rows: DataFrame, master: DataFrame, spread_by: str) -> Da
 
 def classify_categories(ledger: DataFrame, master: DataFrame) -> DataFrame:
     """Add `category_name` and `category_type` to every line."""
-    return with_category_type(ledger.withColumn("category_name", category_name()), master, "line_id")
+    return with_category_type(
+        ledger.withColumn("category_name", category_name()), master, "line_id"
+    )
 
 
 def resolve_category_ids(ledger: DataFrame, dim_category: DataFrame) -> DataFrame:

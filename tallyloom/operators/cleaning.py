@@ -5,6 +5,7 @@ or missing. Any other line is faulty. A missing description or category is no fa
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,34 +31,11 @@ def assess_lines(lines: DataFrame) -> DataFrame:
     The five ledger fields are replaced by their clean values, and their text as typed moves to the
     struct `raw`. One boolean column for each rule is added, and `is_good`. Other columns stay.
     """
-    lines = conform_columns(lines)
-    text = {name: F.col(name).cast("string") for name in LEDGER_FIELDS}
-    parsed = F.struct(
-        parse_date(text["date"]).alias("date"),
-        parse_amount(text["amount"]).alias("amount"),
-        parse_type(text["type"]).alias("type"),
-    )
+    parsed, assessed = _assessment()
     # Spark copies a column's expression into each filter that uses it, but not through a
     # generator. Behind one, a line is parsed once however often its values are tested.
-    lines = lines.withColumn("_parsed", F.explode(F.array(parsed)))
-    no_date = F.col("_parsed.date").isNull()
-    bad_amount = F.col("_parsed.amount").isNull() & ~is_blank(text["amount"])
-    bad_type = F.col("_parsed.type").isNull()
-    return lines.withColumns(
-        {
-            "raw": F.struct(*[value.alias(name) for name, value in text.items()]),
-            "date": F.col("_parsed.date"),
-            "description": clean_text(text["description"]),
-            "category": clean_text(text["category"]),
-            "amount": F.col("_parsed.amount"),
-            "type": F.col("_parsed.type"),
-            "null_date": no_date & is_blank(text["date"]),
-            "bad_date": no_date & ~is_blank(text["date"]),
-            "bad_amount": bad_amount,
-            "bad_type": bad_type,
-            "is_good": ~(no_date | bad_amount | bad_type),
-        }
-    ).drop("_parsed")
+    lines = conform_columns(lines).withColumn("_parsed", F.explode(F.array(parsed)))
+    return lines.withColumns(assessed).drop("_parsed")
 
 
 def good_lines(assessed: DataFrame) -> DataFrame:
@@ -72,9 +50,38 @@ def clean_ledger(lines: DataFrame) -> DataFrame:
 
 def faulty_lines(assessed: DataFrame) -> DataFrame:
     """The other lines, exactly as typed, with the `reasons` for which they were set aside."""
-    return assessed.where(~F.col("is_good")).select(*LINE_IDS, "raw.*", broken_rules().alias("reasons"))
+    return assessed.where(~F.col("is_good")).select(
+        *LINE_IDS, "raw.*", broken_rules().alias("reasons")
+    )
 
 
 def broken_rules() -> Column:
     """The names of the rules that an assessed line breaks."""
     return names_where(**{rule: F.col(rule) for rule in FAULT_FIELDS})
+
+
+@cache
+def _assessment() -> tuple[Column, dict[str, Column]]:
+    """The struct of parsed values, and the columns that follow once it is there as `_parsed`."""
+    text = {name: F.col(name).cast("string") for name in LEDGER_FIELDS}
+    parsed = F.struct(
+        parse_date(text["date"]).alias("date"),
+        parse_amount(text["amount"]).alias("amount"),
+        parse_type(text["type"]).alias("type"),
+    )
+    no_date, blank_date = F.isnull("_parsed.date"), is_blank(text["date"])
+    bad_amount = F.isnull("_parsed.amount") & ~is_blank(text["amount"])
+    bad_type = F.isnull("_parsed.type")
+    return parsed, {
+        "raw": F.struct(*[value.alias(name) for name, value in text.items()]),
+        "date": F.col("_parsed.date"),
+        "description": clean_text(text["description"]),
+        "category": clean_text(text["category"]),
+        "amount": F.col("_parsed.amount"),
+        "type": F.col("_parsed.type"),
+        "null_date": no_date & blank_date,
+        "bad_date": no_date & ~blank_date,
+        "bad_amount": bad_amount,
+        "bad_type": bad_type,
+        "is_good": ~(no_date | bad_amount | bad_type),
+    }

@@ -33,7 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = [F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")]
+    ends = [
+        F.least("node", "neighbour").alias("node"),
+        F.greatest("node", "neighbour").alias("neighbour"),
+    ]
     return materialize(edges.where("node != neighbour").select(*ends).distinct())
 
 

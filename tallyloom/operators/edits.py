@@ -62,7 +62,9 @@ def fact_history(facts: DataFrame, edits: DataFrame) -> DataFrame:
     values = {name: F.when(~F.col("is_delete"), F.col(name)) for name in FACT_VALUES}
     changes = edits.select(*EDIT_COLUMNS).distinct().withColumns(values)
     originals = facts.select(*FACT_COLUMNS).withColumn("is_delete", F.lit(False))
-    originals = originals.join(edits.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    originals = originals.join(
+        edits.select("transaction_id").distinct(), "transaction_id", "left_semi"
+    )
     # An original has neither time nor edit id, and so sorts first.
     versions = ordered_window(
         materialize(changes.unionByName(originals, allowMissingColumns=True)),

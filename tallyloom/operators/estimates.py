@@ -95,8 +95,12 @@ def audit_sample(
     def points_up_to(spent: Column) -> Column:
         return F.call_function("div", spent + F.lit(interval - first_point), F.lit(interval))
 
-    debits = facts.where(is_debit() & (F.col("amount") > 0)).select("transaction_id", "account_id", "amount")
-    running = ordered_window(debits, [], ["transaction_id"], cumulative_amount=running_sum(F.col("amount")))
+    debits = facts.where(is_debit() & (F.col("amount") > 0)).select(
+        "transaction_id", "account_id", "amount"
+    )
+    running = ordered_window(
+        debits, [], ["transaction_id"], cumulative_amount=running_sum(F.col("amount"))
+    )
     spent = F.col("cumulative_amount").cast(TOTAL)
     hits = points_up_to(spent) - points_up_to(spent - F.col("amount"))
     return running.withColumns({"cumulative_amount": spent, "hits": hits}).where(F.col("hits") > 0)

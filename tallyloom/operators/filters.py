@@ -26,7 +26,9 @@ def in_date_range(facts: DataFrame, start: date | None, end: date | None) -> Dat
         raise ValueError(f"The range starts on {start}, after its end on {end}.")
     first, last = (F.lit(day.isoformat()).cast("date") for day in (start, end))
     if MONTH_PARTITION in facts.columns:
-        facts = facts.where(F.col(MONTH_PARTITION).between(month_partition(first), month_partition(last)))
+        facts = facts.where(
+            F.col(MONTH_PARTITION).between(month_partition(first), month_partition(last))
+        )
     return facts.where(F.col("date_id").between(first, last))
 
 

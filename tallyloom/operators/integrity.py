@@ -54,7 +54,9 @@ def bad_row_counts(star: Star) -> DataFrame:
             rows, flawed = _with_orphan_flags(star), _is_orphan()
         else:
             flawed = _lacks_required(table)
-        per_key = rows.groupBy(key).agg(F.count("*").alias("held"), F.count_if(flawed).alias("flawed"))
+        per_key = rows.groupBy(key).agg(
+            F.count("*").alias("held"), F.count_if(flawed).alias("flawed")
+        )
         bad = F.when(key.isNull() | (F.col("held") > 1), F.col("held")).otherwise(F.col("flawed"))
         counts.append(
             per_key.agg(

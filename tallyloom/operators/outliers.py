@@ -26,7 +26,9 @@ def unusual_expenses(facts: DataFrame, deviations: int = 10, min_debits: int = 1
     distances = distances.withColumn("distance", F.abs(excess).cast(AMOUNT))
     norms = _lower_medians(distances, "distance", "median_deviation", min_debits, "median_amount")
     return (
-        lookup_join(purchases, norms.where("median_deviation > 0"), _HABIT, spread_by=["transaction_id"])
+        lookup_join(
+            purchases, norms.where("median_deviation > 0"), _HABIT, spread_by=["transaction_id"]
+        )
         .where(excess > deviations * F.col("median_deviation"))
         .select("transaction_id", *_HABIT, "amount", "median_amount", "median_deviation")
     )
@@ -42,7 +44,9 @@ def usual_spend(facts: DataFrame, deviations: int = 3) -> DataFrame:
     sums over the sorted amounts find it in one pass.
     """
     amounts = _purchases(facts).groupBy(*_HABIT, "amount").agg(F.count("*").alias("copies"))
-    amounts = materialize(amounts).withColumn("cents", (F.col("amount") * 100).cast("decimal(12,0)"))
+    amounts = materialize(amounts).withColumn(
+        "cents", (F.col("amount") * 100).cast("decimal(12,0)")
+    )
     copies, cents = F.col("copies"), F.col("cents")
     prefixes = ordered_window(
         amounts,

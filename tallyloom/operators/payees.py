@@ -57,7 +57,9 @@ def recurring_payments(
         .groupBy(*series, "date_id")
         .agg(F.min_by("amount", "transaction_id").alias("amount"))
     )
-    gap = F.datediff("date_id", F.lag("date_id").over(Window.partitionBy(*series).orderBy("date_id")))
+    gap = F.datediff(
+        "date_id", F.lag("date_id").over(Window.partitionBy(*series).orderBy("date_id"))
+    )
     payments = F.col("payments")
     return (
         days.withColumn("gap", gap)
@@ -111,6 +113,23 @@ def refund_matches(facts: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def net_spending_by_category(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Spending per category without the purchases that were refunded, each at most once."""
+    refunded = refund_matches(facts).select(F.col("debit_id").alias("transaction_id")).distinct()
+    refunded = materialize(refunded.withColumn("is_refunded", F.lit(True)))
+    spending = (
+        with_category(facts.where(is_debit()), dim_category)
+        .join(refunded, "transaction_id", "left")
+        .groupBy("category_name")
+        .agg(
+            total("amount").alias("total_spent"),
+            F.count("is_refunded").alias("refunded_debits"),
+            total(F.when(F.col("is_refunded"), F.col("amount"))).alias("refunded"),
+        )
+    )
+    return spending.withColumn("net_spent", F.col("total_spent") - F.col("refunded"))
+
+
 def payee_clusters(facts: DataFrame, min_length: int = 8) -> DataFrame:
     """Each payee with the most used spelling that a chain of one-letter slips connects it to.
 
@@ -118,9 +137,13 @@ def payee_clusters(facts: DataFrame, min_length: int = 8) -> DataFrame:
     """
     counted = with_payee(facts).groupBy("payee").agg(F.count("*").alias("transactions"))
     payees = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_one_letter_links(payees.where(F.length("payee") >= min_length)))
+    components = connected_components(
+        _one_letter_links(payees.where(F.length("payee") >= min_length))
+    )
     members = materialize(
-        payees.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        payees.join(components, "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
+        )
     )
     clusters = members.groupBy("component").agg(
         F.min_by("payee", F.struct(-F.col("transactions"), "payee")).alias("canonical_payee"),
@@ -130,6 +153,21 @@ def payee_clusters(facts: DataFrame, min_length: int = 8) -> DataFrame:
     return named.select("payee", "transactions", "canonical_payee", "cluster_size")
 
 
+def merged_payee_spending(facts: DataFrame) -> DataFrame:
+    """Debits per payee, with the mistyped spellings counted under the usual one."""
+    by_spelling = with_payee(facts.where(is_debit())).groupBy("payee")
+    return (
+        by_spelling.agg(F.count("*").alias("debits"), total("amount").alias("spent"))
+        .join(payee_clusters(facts), "payee")
+        .groupBy("canonical_payee")
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("debits").alias("debits"),
+            total("spent").alias("total_spent"),
+        )
+    )
+
+
 def _one_letter_links(payees: DataFrame) -> DataFrame:
     """Edges that connect exactly the payees that one-letter edits connect.
 
@@ -140,7 +178,9 @@ def _one_letter_links(payees: DataFrame) -> DataFrame:
     patterns = (
         payees.withColumn("length", F.length("payee"))
         .withColumn("covered", F.explode(F.lit([0, 1])))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + 1 - F.col("covered"))))
+        .withColumn(
+            "place", F.explode(F.sequence(F.lit(1), F.col("length") + 1 - F.col("covered")))
+        )
         .withColumn("pattern", F.overlay("payee", F.lit(_ANY_LETTER), "place", "covered"))
     )
     is_short = F.col("length") + 1 - F.col("covered") <= _LONGEST_PLAIN_PATTERN
@@ -152,4 +192,6 @@ def _one_letter_links(payees: DataFrame) -> DataFrame:
         .where(F.col("names") > 1)
         .drop("names")
     )
-    return lookup_join(patterns, shared, ["pattern"], spread_by=["node"]).select("node", "neighbour")
+    return lookup_join(patterns, shared, ["pattern"], spread_by=["node"]).select(
+        "node", "neighbour"
+    )

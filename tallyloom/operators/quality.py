@@ -1,12 +1,10 @@
 """Reports on what is wrong or doubtful in arriving lines. They list; they never raise."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import CREDIT, DEBIT, total
-from tallyloom.functions.text import column, is_blank, names_where
+from tallyloom.functions.text import clean_text, column, is_blank, names_where
 from tallyloom.operators.categories import EXPENSE, INCOME, classify_categories
 from tallyloom.operators.cleaning import FAULT_FIELDS, broken_rules
 from tallyloom.operators.skew import lookup_join
@@ -20,15 +18,15 @@ def typed_columns(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in _STAMPED_ON_ARRIVAL]
 
 
-def missing_value_counts(names: Sequence[str]) -> list[Column]:
-    """One aggregate per column, named like it, that counts its null and blank values."""
-    return [F.count_if(is_blank(column(name).cast("string"))).alias(name) for name in names]
+def is_missing(name: str) -> Column:
+    """Whether a raw column is null or blank. A value that doesn't parse isn't missing."""
+    return is_blank(column(name).cast("string"))
 
 
 def null_profile(lines: DataFrame) -> DataFrame:
     """How many raw lines lack a value, for each typed column in which any does."""
     names = typed_columns(lines)
-    counts = lines.agg(*missing_value_counts(names))
+    counts = lines.agg(*[F.count_if(is_missing(name)).alias(name) for name in names])
     profile = counts.unpivot([], [column(name) for name in names], "column_name", "null_count")
     return profile.where(F.col("null_count") > 0)
 
@@ -42,7 +40,10 @@ def type_counts(ledger: DataFrame) -> DataFrame:
 def ledger_faults(assessed: DataFrame) -> DataFrame:
     """One row per line and rule that it breaks, with the offending field as it was typed."""
     raw_value = F.coalesce(
-        *[F.when(F.col("rule") == rule, F.col(f"raw.{name}")) for rule, name in FAULT_FIELDS.items()]
+        *[
+            F.when(F.col("rule") == rule, F.col(f"raw.{name}"))
+            for rule, name in FAULT_FIELDS.items()
+        ]
     )
     return (
         assessed.where(~F.col("is_good"))
@@ -51,6 +52,12 @@ def ledger_faults(assessed: DataFrame) -> DataFrame:
     )
 
 
+def invalid_types(assessed: DataFrame) -> DataFrame:
+    """The lines that are neither credit nor debit, with the date and text to know them by."""
+    typed = F.lower(clean_text("raw.type")).alias("type")
+    return assessed.where("bad_type").select("line_id", "date", "description", typed)
+
+
 def upload_verdicts(assessed: DataFrame) -> DataFrame:
     """Each upload's faults by kind. It is accepted only if it has none."""
     verdicts = assessed.groupBy("upload_id").agg(
@@ -99,7 +106,9 @@ def unknown_categories(ledger: DataFrame, master: DataFrame, max_distance: int =
     unknown = usage.withColumn("name", F.when(F.length(name) <= longest + max_distance, name))
     unknown = unknown.withColumn("stub", F.explode(_shortened(F.col("name"), max_distance)))
     known = master.select(
-        F.col("category").alias("suggestion"), F.explode(_shortened(name, max_distance)).alias("stub")
+        F.col("category")
+        .alias("suggestion"), F.explode(_shortened(name, max_distance))
+        .alias("stub")
     )
     distance = F.levenshtein("name", F.lower("suggestion"))
     match = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "suggestion"))

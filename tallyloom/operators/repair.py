@@ -35,7 +35,9 @@ def candidate_readings(files: DataFrame) -> DataFrame:
     """Each record with its date in every order and its amount by every decimal mark."""
     sniffed = files.withColumn("delimiter", _delimiter(F.col("content")))
     by_delimiter = [
-        file_records(sniffed.where(F.col("delimiter") == mark), mark).withColumn("delimiter", F.lit(mark))
+        file_records(sniffed.where(F.col("delimiter") == mark), mark).withColumn(
+            "delimiter", F.lit(mark)
+        )
         for mark in DELIMITERS
     ]
     return reduce(DataFrame.unionByName, by_delimiter).select(
@@ -48,7 +50,9 @@ def candidate_readings(files: DataFrame) -> DataFrame:
         clean_text("description").alias("description"),
         clean_text("category").alias("category"),
         F.array(*[lenient_date(F.col("date"), order) for order in DATE_ORDERS]).alias("dates"),
-        F.array(*[lenient_amount(F.col("amount"), mark) for mark in DECIMAL_MARKS]).alias("amounts"),
+        F.array(*[lenient_amount(F.col("amount"), mark) for mark in DECIMAL_MARKS]).alias(
+            "amounts"
+        ),
         is_blank("amount").alias("no_amount"),
         parse_type(F.col("type")).alias("plain_type"),
         lenient_type(F.col("type")).alias("worded_type"),
@@ -70,12 +74,19 @@ def file_dialects(readings: DataFrame) -> DataFrame:
 
     evidence = readings.groupBy("file_id", "delimiter").agg(
         F.max("record_no").alias("records"),
-        *[F.bool_or(name).alias(name) for name in ("empty", "malformed", "missing_columns", "duplicate_columns")],
+        *[
+            F.bool_or(name).alias(name)
+            for name in ("empty", "malformed", "missing_columns", "duplicate_columns")
+        ],
         F.array(*[span(day) for day in dates]).alias("spans"),
         some(_readings_differ("dates")).alias("order_matters"),
         F.array(*[~some(a.isNull() & ~F.col("no_amount")) for a in amounts]).alias("marks_fit"),
         some(_readings_differ("amounts")).alias("mark_matters"),
-        (some(sign == DEBIT) & (F.coalesce(F.avg((sign == plain).cast("int")), F.lit(1)) >= _SIGN_AGREEMENT)).alias("signs_tell"),
+        (
+            some(sign == DEBIT) & (
+                F.coalesce(F.avg((sign == plain).cast("int")), F.lit(1)) >= _SIGN_AGREEMENT
+            )
+        ).alias("signs_tell"),
         some(plain.isNull() & worded.isNotNull()).alias("uses_words"),
         some(plain.isNull() & (worded != sign)).alias("word_against_sign"),
         some(worded.isNull()).alias("needs_signs"),
@@ -101,14 +112,19 @@ def file_dialects(readings: DataFrame) -> DataFrame:
     conventions = {
         "date_order": _choice(list(DATE_ORDERS), F.array_position("spans", tightest)),
         "decimal_mark": _choice(list(DECIMAL_MARKS), F.array_position("marks_fit", True)),
-        "types_from": F.when(F.col("needs_signs"), "signs").when(F.col("uses_words"), "words").otherwise("plain"),
+        "types_from": F.when(F.col("needs_signs"), "signs")
+        .when(F.col("uses_words"), "words")
+        .otherwise("plain"),
     }
     return evidence.withColumn("outcome", outcome).select(
         "file_id",
         "outcome",
         "records",
         "delimiter",
-        *[F.when(F.col("outcome") == RECOVERED, value).alias(n) for n, value in conventions.items()],
+        *[
+            F.when(F.col("outcome") == RECOVERED, value).alias(n)
+            for n, value in conventions.items()
+        ],
     )
 
 

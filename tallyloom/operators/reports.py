@@ -53,7 +53,9 @@ def expense_categories(dim_category: DataFrame) -> DataFrame:
 
 def period_kpis(facts: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The headline figures of a range, and whether it is empty, without income or in deficit."""
-    kpis = kpi_summary(in_date_range(facts, start, end)).toDF("income", "expenses", "savings", "txns")
+    kpis = kpi_summary(in_date_range(facts, start, end)).toDF(
+        "income", "expenses", "savings", "txns"
+    )
     return kpis.withColumns(
         {
             "is_empty": F.col("txns") == 0,

@@ -38,6 +38,40 @@ def request_kpis(requests: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def request_hints(requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """Help for each request whose range has no transactions, or no income.
+
+    It tells from when to when there is data for the request's account, and on which day of the
+    month most of its income arrives, so that a better range can be chosen.
+    """
+    hint = F.when(F.col("status") == "empty", "no_transactions").when(
+        F.col("income") == 0, "no_income"
+    )
+    hints = request_kpis(requests, facts).select("request_id", hint.alias("hint")).dropna()
+    day = F.col("day_of_month")
+    habits = (
+        facts.withColumn("day_of_month", F.dayofmonth("date_id"))
+        .groupingSets([["account_id", day], [day]], "account_id", day)
+        .agg(
+            F.min("date_id").alias("first"),
+            F.max("date_id").alias("last"),
+            F.sum(credited()).alias("income"),
+        )
+        .withColumns(_scope(F.isnull("account_id")))
+        .groupBy(*_SCOPE)
+        .agg(
+            F.min("first").alias("first_day"),
+            F.max("last").alias("last_day"),
+            F.min_by(day, F.when(F.col("income") > 0, F.struct(-F.col("income"), day))).alias(
+                "usual_payday"
+            ),
+        )
+    )
+    hinted = _answerable(requests).join(hints, "request_id")
+    helped = lookup_join(hinted, habits, _SCOPE, "left", spread_by=["request_id"])
+    return helped.select("request_id", "hint", "first_day", "last_day", "usual_payday")
+
+
 def request_monthly(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Each request's income and expenses in every month in which it covers a fact."""
     return _covered_money(requests, facts, ["request_id", "month"]).select(
@@ -56,7 +90,9 @@ def request_spending(requests: DataFrame, facts: DataFrame, dim_category: DataFr
     """
     debits = facts.where(is_debit() & F.isnotnull("category_id"))
     cells = _covering_cells(requests, debits, ["category_id"], F.sum("amount").alias("spent"))
-    is_expense = F.bool_or(F.col("category_type") == EXPENSE).over(Window.partitionBy("category_name"))
+    is_expense = F.bool_or(F.col("category_type") == EXPENSE).over(
+        Window.partitionBy("category_name")
+    )
     names = dim_category.select("category_id", "category_name", is_expense.alias("is_default"))
     spending = (
         with_category(cells, names, spread_by="request_id")
@@ -100,7 +136,14 @@ def request_listing_page(
         .where(F.col("row_no") <= F.col("match_count"))
         .withColumn("place", F.col("newer") + F.col("row_no"))
     )
-    shown = ["transaction_id", "date_id", "description", "category_name", "amount", "transaction_type"]
+    shown = [
+        "transaction_id",
+        "date_id",
+        "description",
+        "category_name",
+        "amount",
+        "transaction_type",
+    ]
     pages = slots.join(_first_places(entries, days, page_size), [*_LISTING, "place"])
     pages = pages.join(listed.select(*shown), "transaction_id")
     answers = lookup_join(asked, pages, [*_LISTING, *_RANGE], spread_by=["request_id"])
@@ -173,7 +216,9 @@ def _listing_entries(listed: DataFrame, questions: DataFrame) -> DataFrame:
     """Each fact's day and id, once for each listing that holds it and that anyone asked for."""
     own_direction = F.when(is_credit(), "Income").otherwise("Expenses")
     entries = (
-        listed.withColumn("list_category", F.explode(F.array_distinct(F.array("category_name", F.lit(ALL)))))
+        listed.withColumn(
+            "list_category", F.explode(F.array_distinct(F.array("category_name", F.lit(ALL))))
+        )
         .withColumn("direction", F.explode(F.array(own_direction, F.lit(ALL))))
         .withColumn("all_accounts", F.explode(F.lit([False, True])))
         .withColumns(_scope(F.col("all_accounts")))

@@ -61,7 +61,9 @@ def lookup_join(
 
     def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop("_key", "_salts")
+        return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop(
+            "_key", "_salts"
+        )
 
     spread = salted(rows, lambda salts: F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -130,27 +132,39 @@ def ordered_window(
 
     `order` lists ascending columns that tell a group's rows apart. Large groups are cut into
     blocks of consecutive rows, each block gets an ordinary window, and a summary row per block
-    carries results across the cuts. The rows are shuffled once but scanned four times, three of
-    them narrowly, so materialize an input that is costly to compute.
+    carries results across the cuts. The rows are shuffled once but scanned up to four times, all
+    but one of them narrowly, so materialize an input that is costly to compute.
     """
     position = F.struct(*order)
     # Ungrouped rows all get group 0. It is computed, or Spark would drop it as a join key.
     group = F.xxhash64(*keys) if keys else F.pmod(F.xxhash64(*order), F.lit(1))
     rows = rows.withColumn("_group", group)
-    count = rows.count()
+    by_id = not keys and [dict(rows.dtypes)[name] for name in order] == ["bigint"]
+    id_span = F.try_subtract(F.max(order[0]), F.min(order[0])) if by_id else F.lit(None)
+    count, span = rows.agg(F.count("*"), id_span).collect()[0]
     if count <= _split_rows(rows):
         window = Window.partitionBy("_group", *keys).orderBy(*order)
         whole = {n: c.stitch(c.within_block(window), F.lit(None)) for n, c in columns.items()}
         return rows.withColumns(whole).drop("_group")
 
-    blocks = _with_blocks(rows, position, count)
+    block_rows = max(_split_rows(rows), math.ceil(count / min(_pieces(rows), MAX_CUTS // 2)))
+    if span is not None and span <= 2 * count:
+        # Ids with few gaps can be cut at round numbers, which saves looking for cuts.
+        block = F.call_function("div", F.col(order[0]), F.lit(block_rows))
+        blocks = rows.withColumns({"_block": block, "_is_cut": F.lit(True)})
+    else:
+        blocks = _with_sampled_blocks(rows, position, count, block_rows)
     summaries = (
         blocks.where("_is_cut")
         .groupBy("_group", *keys, "_block")
         .agg(*[c.block_summary(position).alias(f"_{name}") for name, c in columns.items()])
     )
     across = Window.partitionBy("_group", *keys).orderBy("_block")
-    block_key = F.struct(*[_of_fixed_width(rows, key) for key in keys], "_block")
+    block_key = (
+        F.struct(*[_of_fixed_width(rows, key) for key in keys], "_block")
+        if keys
+        else F.col("_block")
+    )
     # Only groups with a cut are here, so there are at most two narrow rows for each cut.
     carried = summaries.select(
         block_key.alias("_block_key"),
@@ -159,19 +173,22 @@ def ordered_window(
     window = Window.partitionBy("_group", *keys, "_block").orderBy(*order)
     return (
         blocks.withColumns({name: c.within_block(window) for name, c in columns.items()})
-        .join(F.broadcast(carried), F.when(F.col("_is_cut"), block_key) == F.col("_block_key"), "left")
+        .join(
+            F.broadcast(carried), F.when(F.col("_is_cut"), block_key) == F.col("_block_key"), "left"
+        )
         .withColumns({n: c.stitch(F.col(n), F.col(f"_{n}")) for n, c in columns.items()})
         .drop("_group", "_block", "_is_cut", *carried.columns)
     )
 
 
-def _with_blocks(rows: DataFrame, position: Column, count: int) -> DataFrame:
+def _with_sampled_blocks(
+    rows: DataFrame, position: Column, count: int, block_rows: int
+) -> DataFrame:
     """Add `_block`, which rises with `position` inside each group, and `_is_cut`.
 
     Every row whose hash is a multiple of the block size starts a new block. That gives blocks of
     similar size whatever the values are, and the same blocks when a lost task is run again.
     """
-    block_rows = max(_split_rows(rows), count // min(_pieces(rows), MAX_CUTS // 2))
     search_steps = math.ceil(math.log2(min(2 * count / block_rows + 2, MAX_CUTS)))
     draw = F.xxhash64("_group", "_cut")
     cuts = (

@@ -1,8 +1,8 @@
 """The star: a fact for each ledger line, between a category and a date dimension."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import credited, debited, total
@@ -29,10 +29,22 @@ class Star:
         return {DIM_CATEGORY: self.dim_category, DIM_DATE: self.dim_date, FACTS: self.facts}
 
 
-def build_star(ledger: DataFrame, master: DataFrame) -> Star:
-    """Model a ledger. It is scanned several times, so pass one that is already parsed and stored."""
-    dim_category = materialize(category_dimension(ledger, master))
-    return Star(dim_category, date_dimension(ledger), transaction_facts(ledger, dim_category))
+def build_star(ledger: DataFrame, master: DataFrame) -> tuple[Star, DataFrame]:
+    """Model a ledger. Returns its star, and the `star_totals` that the star must have.
+
+    One pass sums the ledger by day and category, and both dimensions and the totals come from
+    those sums. The facts scan it again, so pass a ledger that is already parsed and stored.
+    """
+    cells = materialize(
+        in_fact_terms(ledger)
+        .groupBy("date_id", "category", "transaction_type")
+        .agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
+    )
+    dim_category = materialize(category_dimension(cells, master))
+    star = Star(
+        dim_category, date_dimension(cells, "date_id"), transaction_facts(ledger, dim_category)
+    )
+    return star, _totals(replace(star, facts=cells), F.col("facts"))
 
 
 def date_dimension(rows: DataFrame, day_column: str = "date") -> DataFrame:
@@ -55,7 +67,9 @@ def in_fact_terms(ledger: DataFrame) -> DataFrame:
     return renamed.withColumn("amount", F.abs("amount"))
 
 
-def assign_transaction_ids(rows: DataFrame, order_by: str = "line_id", last_id: int = 0) -> DataFrame:
+def assign_transaction_ids(
+    rows: DataFrame, order_by: str = "line_id", last_id: int = 0
+) -> DataFrame:
     """Number the rows on from `last_id` without gaps, however they are stored or split."""
     numbered = ordered_window(rows, [], [order_by], transaction_id=row_number())
     return numbered.withColumn("transaction_id", F.col("transaction_id") + last_id)
@@ -77,17 +91,7 @@ def with_category_columns(facts: DataFrame, dim_category: DataFrame) -> DataFram
 
 def star_totals(star: Star) -> DataFrame:
     """One row: the size of each table under its name, then income, expenses and net."""
-    facts = star.facts.select(credited().alias("credited"), debited().alias("debited"))
-    stacked = facts.withColumn("table_name", F.lit(FACTS.name))
-    for table in (DIM_CATEGORY, DIM_DATE):
-        tags = star.tables()[table].select(F.lit(table.name).alias("table_name"))
-        stacked = stacked.unionByName(tags, allowMissingColumns=True)
-    totals = stacked.agg(
-        *[F.count_if(F.col("table_name") == t.name).alias(t.name) for t in star.tables()],
-        total("credited").alias("income"),
-        total("debited").alias("expenses"),
-    )
-    return totals.withColumn("net", F.col("income") - F.col("expenses"))
+    return _totals(star, F.lit(1))
 
 
 def table_sizes(star: Star) -> DataFrame:
@@ -96,11 +100,24 @@ def table_sizes(star: Star) -> DataFrame:
     return star_totals(star).unpivot([], names, "table_name", "row_count")
 
 
-def control_totals(built: Star, written: Star) -> DataFrame:
-    """Each of the star's totals before and after it was loaded, side by side."""
+def control_totals(before_load: DataFrame, after_load: DataFrame) -> DataFrame:
+    """Two rows of `star_totals` side by side, with one row for each `measure`."""
 
-    def measures(star: Star, side: str) -> DataFrame:
-        totals = star_totals(star)
+    def measures(totals: DataFrame, side: str) -> DataFrame:
         return totals.unpivot([], [F.col(c).cast(BALANCE) for c in totals.columns], "measure", side)
 
-    return measures(built, "before_load").join(measures(written, "after_load"), "measure")
+    return measures(before_load, "before_load").join(measures(after_load, "after_load"), "measure")
+
+
+def _totals(star: Star, facts_per_row: Column) -> DataFrame:
+    money = [credited().alias("income"), debited().alias("expenses")]
+    stacked = star.facts.select(facts_per_row.alias(FACTS.name), *money)
+    for table in (DIM_CATEGORY, DIM_DATE):
+        ones = star.tables()[table].select(F.lit(1).alias(table.name))
+        stacked = stacked.unionByName(ones, allowMissingColumns=True)
+    totals = stacked.agg(
+        *[F.coalesce(F.sum(table.name), F.lit(0)).alias(table.name) for table in star.tables()],
+        total("income").alias("income"),
+        total("expenses").alias("expenses"),
+    )
+    return totals.withColumn("net", F.col("income") - F.col("expenses"))

@@ -35,7 +35,9 @@ def file_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
     cut = cut.withColumn("names", header_names(F.get("records", 0), delimiter))
     records = (
         cut.withColumn("header", _header_layout(F.col("names")))
-        .select("file_id", "account_id", "header", F.posexplode_outer("records").alias("pos", "record"))
+        .select(
+            "file_id", "account_id", "header", F.posexplode_outer("records").alias("pos", "record")
+        )
         .withColumn("record_no", F.coalesce("pos", F.lit(0)).cast("bigint"))
         .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_CHUNK))
         .withColumn("cells", split_fields(F.col("record"), delimiter))

@@ -29,7 +29,7 @@ _MEASURES = ("total_income", "total_expenses", "transactions")
 
 
 def merge_edits(warehouse: Warehouse, edits: DataFrame) -> Snapshot:
-    """Update, insert and delete facts, all at once. Only folders with edited facts are rewritten."""
+    """Update, insert and delete facts at once. Only folders with edited facts are rewritten."""
     draft = warehouse.draft()
     with scratch_scope():
         if not apply_edits(draft, edits):
@@ -52,7 +52,9 @@ def apply_edits(draft: Draft, edits: DataFrame) -> int:
 def store_monthly_totals(warehouse: Warehouse, facts: DataFrame) -> Snapshot:
     """Summarise the facts by month, afresh."""
     no_edits = warehouse.draft().read(SUMMARISED_EDITS).limit(0)
-    return import_tables(warehouse, {MONTHLY_TOTALS: monthly_totals(facts), SUMMARISED_EDITS: no_edits})
+    return import_tables(
+        warehouse, {MONTHLY_TOTALS: monthly_totals(facts), SUMMARISED_EDITS: no_edits}
+    )
 
 
 def restate_monthly_totals(warehouse: Warehouse, facts: DataFrame, edits: DataFrame) -> DataFrame:
@@ -81,6 +83,8 @@ def restate_monthly_totals(warehouse: Warehouse, facts: DataFrame, edits: DataFr
 
 def _plus(months: DataFrame, others: DataFrame, sign: int) -> DataFrame:
     """The rows of `months`, with the same month's totals in `others` added or subtracted."""
-    paired = months.join(others.select("month", F.struct(*_MEASURES).alias("other")), "month", "left")
+    paired = months.join(
+        others.select("month", F.struct(*_MEASURES).alias("other")), "month", "left"
+    )
     sums = {name: F.col(name) + sign * F.coalesce(f"other.{name}", F.lit(0)) for name in _MEASURES}
     return paired.withColumns(sums).drop("other")

@@ -39,8 +39,12 @@ class Dashboard:
         """Every card and chart value as `panel`, `item`, `value` and `display`; none if empty."""
         titled = [F.col(name).cast(BALANCE).alias(title) for name, title in _CARDS.items()]
         cards = self.kpis.where(~F.col("is_empty")).unpivot([], titled, "item", "value")
-        series = self.monthly.unpivot(F.col("label").alias("item"), ["income", "expenses"], "panel", "value")
-        slices = self.spending.selectExpr("'spending' AS panel", "category_name AS item", "total_spent AS value")
+        series = self.monthly.unpivot(
+            F.col("label").alias("item"), ["income", "expenses"], "panel", "value"
+        )
+        slices = self.spending.selectExpr(
+            "'spending' AS panel", "category_name AS item", "total_spent AS value"
+        )
         figures = cards.withColumn("panel", F.lit("kpi")).unionByName(series).unionByName(slices)
         is_count = (F.col("panel") == "kpi") & (F.col("item") == _COUNT_CARD)
         plain_digits = F.col("value").cast("bigint").cast("string")
@@ -57,7 +61,7 @@ def open_dashboard(
     list_category: str = ALL,
     direction: str = ALL,
 ) -> Dashboard:
-    """Build the page. What isn't chosen comes from the data: its whole span, its expense categories.
+    """Build the page. By default it covers the data's whole span and all its expense categories.
 
     `categories` filters only the spending chart; `list_category` and `direction` only the listing.
     """
@@ -72,5 +76,7 @@ def open_dashboard(
         kpis=reports.period_kpis(facts, start, end),
         monthly=monthly,
         spending=reports.period_spending(facts, dim_category, start, end, categories),
-        listing=reports.transaction_listing(facts, dim_category, start, end, list_category, direction),
+        listing=reports.transaction_listing(
+            facts, dim_category, start, end, list_category, direction
+        ),
     )

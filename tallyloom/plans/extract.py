@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import CREDIT, DEBIT
+from tallyloom.functions.text import is_blank
 from tallyloom.operators import uploads
 from tallyloom.operators.cleaning import assess_lines, conform_columns, faulty_lines, good_lines
-from tallyloom.operators.quality import missing_value_counts, typed_columns
+from tallyloom.operators.quality import is_missing, typed_columns
 from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS
 from tallyloom.sources.scratch import materialize
 
@@ -38,23 +39,39 @@ class FileExtract:
 def extract_lines(lines: DataFrame) -> Extract:
     """Parse and count raw lines in a single pass. Absent columns fail it; missing values warn."""
     lines = conform_columns(lines, (*LINE_IDS, *LEDGER_FIELDS))
-    missing, parsed = Observation(), Observation()
+    extras = [name for name in typed_columns(lines) if name not in LEDGER_FIELDS]
+    flagged = lines.select(
+        *LINE_IDS, *LEDGER_FIELDS, F.array(*map(is_missing, extras)).alias("_missing")
+    )
     is_good = F.col("is_good")
+    missing = {
+        "date": F.col("null_date"),
+        "description": F.isnull("description"),
+        "category": F.isnull("category"),
+        "amount": F.isnull("amount") & ~F.col("bad_amount"),
+        "type": F.col("bad_type") & is_blank("raw.type"),
+        **{name: F.get("_missing", place) for place, name in enumerate(extras)},
+    }
+    types = {kind: is_good & (F.col("type") == kind) for kind in (CREDIT, DEBIT)}
+    seen = Observation()
     assessed = materialize(
-        lines.observe(missing, *missing_value_counts(typed_columns(lines)))
-        .select(*LINE_IDS, *LEDGER_FIELDS)
-        .transform(assess_lines)
+        assess_lines(flagged)
         .withColumn("raw", F.when(~is_good, F.col("raw")))
         .observe(
-            parsed,
+            seen,
             F.count_if(~is_good).alias("faulty"),
-            *[F.count_if(is_good & (F.col("type") == kind)).alias(kind) for kind in (CREDIT, DEBIT)],
+            *_counters("type", types),
+            *_counters("missing", missing),
         )
+        .drop("_missing")
+    )
+    counts = seen.get
+    extract = Extract(
+        good_lines(assessed), faulty_lines(assessed), counts["faulty"], _counted(
+            "type", counts
+        ), _counted("missing", counts)
     )
-    counts = _positive(parsed.get)
-    faulty_count = counts.pop("faulty", 0)
-    extract = Extract(good_lines(assessed), faulty_lines(assessed), faulty_count, counts, _positive(missing.get))
-    log.info("Extracted lines by type: %s. Faulty lines: %d.", counts, faulty_count)
+    log.info("Good lines by type: %s. Faulty lines: %d.", extract.type_counts, extract.faulty_count)
     if extract.null_counts:
         log.warning("Missing values by column: %s", extract.null_counts)
     return extract
@@ -63,9 +80,19 @@ def extract_lines(lines: DataFrame) -> Extract:
 def extract_files(files: DataFrame) -> FileExtract:
     """Read uploaded files into one ledger. A file with any fault is refused whole."""
     assessed = materialize(uploads.assess_records(uploads.file_records(files)))
-    refused = materialize(uploads.file_verdicts(assessed).where(F.col("status") != uploads.ACCEPTED))
+    refused = materialize(
+        uploads.file_verdicts(assessed).where(F.col("status") != uploads.ACCEPTED)
+    )
     return FileExtract(uploads.accepted_records(assessed, refused), refused)
 
 
-def _positive(counts: dict[str, int]) -> dict[str, int]:
-    return {name: count for name, count in counts.items() if count}
+def _counters(group: str, conditions: dict[str, Column]) -> list[Column]:
+    return [F.count_if(met).alias(f"{group}:{name}") for name, met in conditions.items()]
+
+
+def _counted(group: str, counts: dict[str, int]) -> dict[str, int]:
+    """One group's counters that aren't 0, largest first."""
+    found = [
+        (key.partition(":")[2], n) for key, n in counts.items() if n and key.startswith(f"{group}:")
+    ]
+    return dict(sorted(found, key=lambda item: -item[1]))

@@ -9,6 +9,7 @@ from tallyloom.operators.categories import category_dimension, default_master
 from tallyloom.operators.integrity import within_range_of
 from tallyloom.operators.star import date_dimension, transaction_facts
 from tallyloom.plans.extract import extract_lines
+from tallyloom.plans.together import run_together
 from tallyloom.schemas import DIM_CATEGORY, DIM_DATE, FACTS, LOADED_LINES, QUARANTINE, Table
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Draft, Warehouse
@@ -16,7 +17,9 @@ from tallyloom.sources.warehouse import Draft, Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, master: DataFrame | None = None) -> DataFrame:
+def load_lines(
+    warehouse: Warehouse, lines: DataFrame, master: DataFrame | None = None
+) -> DataFrame:
     """Load the raw lines that aren't loaded yet, and return the facts that they became.
 
     A line is known by its `line_id`. Facts, dimensions and the record of loaded lines are published
@@ -34,13 +37,22 @@ def add_lines(draft: Draft, lines: DataFrame, master: DataFrame | None = None) -
     master = default_master(draft.spark) if master is None else master
     extract = extract_lines(lines)
     ledger = _not_yet_in(draft, LOADED_LINES, extract.ledger)
-    known = draft.read(DIM_CATEGORY)
-    draft.append(DIM_CATEGORY, category_dimension(ledger, master, known, draft.last_id(DIM_CATEGORY)))
-    add_days(draft, ledger, "date")
-    facts = transaction_facts(ledger, draft.read(DIM_CATEGORY), draft.last_id(FACTS))
-    log.info("Added %d facts.", draft.append(FACTS, facts))
-    draft.append(LOADED_LINES, ledger)
-    draft.append(QUARANTINE, _not_yet_in(draft, QUARANTINE, extract.quarantine).hint("rebalance"))
+    cells = materialize(ledger.select("date", "category").distinct())
+
+    def add_facts() -> None:
+        known, last_id = draft.read(DIM_CATEGORY), draft.last_id(DIM_CATEGORY)
+        draft.append(DIM_CATEGORY, category_dimension(cells, master, known, last_id))
+        facts = transaction_facts(ledger, draft.read(DIM_CATEGORY), draft.last_id(FACTS))
+        log.info("Added %d facts.", draft.append(FACTS, facts))
+
+    def keep_books() -> None:
+        add_days(draft, cells, "date")
+        draft.append(LOADED_LINES, ledger)
+        draft.append(
+            QUARANTINE, _not_yet_in(draft, QUARANTINE, extract.quarantine).hint("rebalance")
+        )
+
+    run_together(draft.spark, add_facts, keep_books)
 
 
 def add_days(draft: Draft, rows: DataFrame, day_column: str) -> None:

@@ -27,7 +27,13 @@ RECOVERED_RECORDS = Table(
 )
 RECOVERY_REPORT = Table(
     "recovery_report",
-    {"file_id": "bigint", "status": "string", "outcome": "string", "records": "bigint", **_CONVENTIONS},
+    {
+        "file_id": "bigint",
+        "status": "string",
+        "outcome": "string",
+        "records": "bigint",
+        **_CONVENTIONS,
+    },
     key=("file_id",),
 )
 
@@ -41,7 +47,9 @@ def recover_files(warehouse: Warehouse, files: DataFrame) -> Snapshot:
     draft = warehouse.draft()
     with scratch_scope():
         refused = extract_files(files).refused.select("file_id", "status")
-        readings = materialize(candidate_readings(materialize(files.join(refused, "file_id", "left_semi"))))
+        readings = materialize(
+            candidate_readings(materialize(files.join(refused, "file_id", "left_semi")))
+        )
         dialects = materialize(file_dialects(readings))
         draft.upsert(RECOVERED_RECORDS, recovered_records(readings, dialects))
         draft.upsert(RECOVERY_REPORT, refused.join(dialects, "file_id"))

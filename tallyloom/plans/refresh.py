@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,19 @@ from tallyloom.errors import FaultyLinesError, IntegrityError
 from tallyloom.operators.categories import default_master
 from tallyloom.operators.integrity import bad_row_counts
 from tallyloom.operators.skew import lookup_join
-from tallyloom.operators.star import Star, build_star, control_totals
+from tallyloom.operators.star import Star, build_star, control_totals, star_totals
 from tallyloom.plans.extract import Extract, extract_lines
-from tallyloom.plans.staging import write_star
+from tallyloom.plans.staging import forget_history, write_tables
+from tallyloom.plans.together import run_together
 from tallyloom.plans.views import register_views
-from tallyloom.schemas import CONTROL_TOTALS, FACTS, LOADED_LINES, QUARANTINE, Table
+from tallyloom.schemas import (
+    CONTROL_TOTALS,
+    DIM_CATEGORY,
+    DIM_DATE,
+    FACTS,
+    LOADED_LINES,
+    QUARANTINE,
+)
 from tallyloom.sources.ledger_csv import read_ledger_csv, source_errors
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Draft, Snapshot, Warehouse
@@ -34,6 +43,14 @@ class OnFault(StrEnum):
     SKIP_LINE = "skip-line"
 
 
+class Stage(StrEnum):
+    """How far a refresh has come. Nothing is visible to readers at any of these."""
+
+    DIMENSIONS_WRITTEN = "dimensions written"
+    FACTS_WRITTEN = "facts written"
+    CHECKED = "keys and totals checked"
+
+
 @dataclass(frozen=True)
 class Refresh:
     """A published refresh and what it has to report."""
@@ -75,7 +92,7 @@ def refresh(
     lines: DataFrame,
     master: DataFrame | None = None,
     on_fault: OnFault = OnFault.FAIL,
-    on_table_written: Callable[[Table], None] | None = None,
+    on_progress: Callable[[Stage], None] = partial(log.info, "Refresh: %s."),
 ) -> Refresh:
     """Replace the warehouse with the star of these raw lines, and point the report views at it.
 
@@ -86,11 +103,19 @@ def refresh(
     draft = warehouse.draft()
     with scratch_scope():
         extract = extract_lines(lines)
-        star = build_star(_accepted_lines(extract, OnFault(on_fault)), master)
-        write_star(draft, star, on_table_written)
-        draft.replace(LOADED_LINES, draft.read(FACTS))
-        draft.replace(QUARANTINE, extract.quarantine.hint("rebalance"))
-        _verify(draft, star)
+        ledger = _accepted_lines(extract, OnFault(on_fault))
+        star, totals = build_star(ledger, master)
+        forget_history(draft)
+        write_tables(draft, {DIM_CATEGORY: star.dim_category, DIM_DATE: star.dim_date})
+        on_progress(Stage.DIMENSIONS_WRITTEN)
+        quarantine = extract.quarantine.hint("rebalance")
+        write_tables(draft, {FACTS: star.facts, LOADED_LINES: ledger, QUARANTINE: quarantine})
+        on_progress(Stage.FACTS_WRITTEN)
+        written = Star.read(draft)
+        run_together(
+            draft.spark, partial(_check_keys, written), partial(_reconcile, draft, totals, written)
+        )
+        on_progress(Stage.CHECKED)
     done = Refresh(draft.publish(), extract.type_counts, extract.null_counts)
     register_views(done.star)
     return done
@@ -104,16 +129,20 @@ def _accepted_lines(extract: Extract, on_fault: OnFault) -> DataFrame:
         listed = "".join(f"\n  {row.asDict()}" for row in examples)
         raise FaultyLinesError(f"Faulty lines: {extract.faulty_count}. The first are:{listed}")
     refused = materialize(extract.quarantine.select("upload_id").distinct())
-    log.warning("Refused %d uploads; %s has their faulty lines.", refused.count(), QUARANTINE.name)
+    log.warning(
+        "Refused the uploads of %d faulty lines; see %s.", extract.faulty_count, QUARANTINE.name
+    )
     return lookup_join(extract.ledger, refused, ["upload_id"], "left_anti", spread_by=["line_id"])
 
 
-def _verify(draft: Draft, built: Star) -> None:
-    """Check the tables as they were written, and keep the control totals with them."""
-    written = Star.read(draft)
+def _check_keys(written: Star) -> None:
     if broken := bad_row_counts(written).where(F.col("bad_rows") > 0).collect():
         raise IntegrityError(f"The new tables break their keys: {[row.asDict() for row in broken]}")
-    draft.replace(CONTROL_TOTALS, control_totals(built, written))
+
+
+def _reconcile(draft: Draft, built_totals: DataFrame, written: Star) -> None:
+    """Compare the written tables' totals with the built ones, and keep both in the warehouse."""
+    draft.replace(CONTROL_TOTALS, control_totals(built_totals, star_totals(written)))
     totals = draft.read(CONTROL_TOTALS).collect()
     if unequal := [row.asDict() for row in totals if row.before_load != row.after_load]:
         raise IntegrityError(f"The written tables don't add up to the built ones: {unequal}")

@@ -1,8 +1,8 @@
 """Loading tables that were built elsewhere: a whole star, or batches of facts."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,13 @@ from tallyloom.operators.integrity import (
 )
 from tallyloom.operators.skew import lookup_join
 from tallyloom.operators.star import Star, table_sizes
+from tallyloom.plans.together import run_together
 from tallyloom.schemas import APPLIED_EDITS, CONTROL_TOTALS, FACTS, LOADED_LINES, QUARANTINE, Table
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Draft, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-# These describe the rows of one star, and mean nothing for the star that replaces it.
-_BOOKKEEPING = (LOADED_LINES, QUARANTINE, APPLIED_EDITS, CONTROL_TOTALS)
-
 
 @dataclass(frozen=True)
 class Append:
@@ -33,26 +31,27 @@ class Append:
     clashes: DataFrame
 
 
-def write_star(
-    draft: Draft, star: Star, on_table_written: Callable[[Table], None] | None = None
-) -> None:
-    """Put a star in the place of the draft's own, dimensions first."""
-    for table in _BOOKKEEPING:
-        draft.drop(table)
-    for table, rows in star.tables().items():
-        log.info("Wrote %d rows to %s.", draft.replace(table, rows), table.name)
-        if on_table_written:
-            on_table_written(table)
+def write_tables(draft: Draft, tables: dict[Table, DataFrame]) -> None:
+    """Replace several of the draft's tables, side by side."""
+    counts = run_together(
+        draft.spark, *[partial(draft.replace, *table) for table in tables.items()]
+    )
+    log.info("Rows written: %s", {table.name: count for table, count in zip(tables, counts)})
 
 
 def import_tables(warehouse: Warehouse, tables: dict[Table, DataFrame]) -> Snapshot:
-    """Take over the tables of an existing warehouse as they are, without checking them."""
+    """Publish tables as they are, without checking them."""
     draft = warehouse.draft()
-    for table, rows in tables.items():
-        draft.replace(table, rows)
+    write_tables(draft, tables)
     return draft.publish()
 
 
+def forget_history(draft: Draft) -> None:
+    """Drop the tables that describe the rows of the present star, before it is replaced."""
+    for table in (LOADED_LINES, QUARANTINE, APPLIED_EDITS, CONTROL_TOTALS):
+        draft.drop(table)
+
+
 def replace_star(warehouse: Warehouse, star: Star) -> DataFrame:
     """Replace all three tables, or none of them if any offered row breaks a constraint.
 
@@ -64,10 +63,10 @@ def replace_star(warehouse: Warehouse, star: Star) -> DataFrame:
     draft = warehouse.draft()
     absent = [table for table in star.tables() if not draft.has(table)]
     if accepted:
-        write_star(draft, star)
-    else:
-        for table in absent:
-            draft.replace(table, draft.read(table))
+        forget_history(draft)
+        write_tables(draft, star.tables())
+    elif absent:
+        write_tables(draft, {table: draft.read(table) for table in absent})
     snapshot = draft.publish() if accepted or absent else warehouse.snapshot()
     sizes = table_sizes(Star.read(snapshot)).withColumnRenamed("row_count", "rows_after")
     return audit.withColumn("replaced", F.lit(accepted)).join(sizes, "table_name")

@@ -43,7 +43,9 @@ def denormalized_facts(star: Star) -> DataFrame:
     weekdays = star.dim_date.select("date_id", "weekday")
     dated = lookup_join(star.facts, weekdays, ["date_id"], "left", spread_by=["transaction_id"])
     id_column, day_column, *others = FACT_COLUMNS
-    return with_category_columns(dated.select(id_column, day_column, "weekday", *others), star.dim_category)
+    return with_category_columns(
+        dated.select(id_column, day_column, "weekday", *others), star.dim_category
+    )
 
 
 def register_views(star: Star) -> None:

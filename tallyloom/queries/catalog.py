@@ -34,7 +34,9 @@ _SQL = files(__package__) / "sql"
 def check_statements() -> dict[str, str]:
     """The statement of every query whose result SQL can state exactly."""
     paths = {name: _SQL / f"{name}.sql" for name in QUERIES}
-    return {name: with_steps(path.read_text("utf-8")) for name, path in paths.items() if path.is_file()}
+    return {
+        name: with_steps(path.read_text("utf-8")) for name, path in paths.items() if path.is_file()
+    }
 
 
 def with_steps(sql: str) -> str:

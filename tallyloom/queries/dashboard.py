@@ -36,8 +36,8 @@ SELECT month,
        spent,
        weekend_spent,
        coalesce(m.total_expenses, 0) AS month_expenses,
-       coalesce((SELECT total_spent FROM vw_spending_by_category WHERE category_name = :category), 0)
-           AS category_total,
+       coalesce((SELECT total_spent FROM vw_spending_by_category
+                 WHERE category_name = :category), 0) AS category_total,
        coalesce((SELECT total_expenses FROM vw_kpi_summary), 0) AS ledger_expenses
 FROM spending
 JOIN vw_monthly_summary AS m USING (month)
@@ -69,17 +69,23 @@ def expense_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.expense_categories(inputs.dim_category(spark, data_dir))
 
 
-def period_kpis(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
+def period_kpis(
+    spark: SparkSession, data_dir: str, start: date = START, end: date = END
+) -> DataFrame:
     """The headline figures of a period."""
     return reports.period_kpis(inputs.facts(spark, data_dir), start, end)
 
 
-def period_monthly(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
+def period_monthly(
+    spark: SparkSession, data_dir: str, start: date = START, end: date = END
+) -> DataFrame:
     """The labelled monthly series of a period."""
     return reports.period_monthly(inputs.facts(spark, data_dir), start, end)
 
 
-def monthly_long(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
+def monthly_long(
+    spark: SparkSession, data_dir: str, start: date = START, end: date = END
+) -> DataFrame:
     """The monthly series with one row per month and metric, for a grouped bar chart."""
     return reports.monthly_long(period_monthly(spark, data_dir, start, end))
 
@@ -92,7 +98,9 @@ def period_spending(
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """A period's spending per chosen category, with shares and chart labels."""
-    return reports.period_spending(*inputs.categorised_facts(spark, data_dir), start, end, categories)
+    return reports.period_spending(
+        *inputs.categorised_facts(spark, data_dir), start, end, categories
+    )
 
 
 def transaction_listing(
@@ -130,6 +138,11 @@ def request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_kpis(_requests(spark, data_dir), inputs.facts(spark, data_dir))
 
 
+def request_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For requests that show nothing, or no income: when there is data, and when pay comes."""
+    return requests.request_hints(_requests(spark, data_dir), inputs.facts(spark, data_dir))
+
+
 def request_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's monthly series."""
     return requests.request_monthly(_requests(spark, data_dir), inputs.facts(spark, data_dir))
@@ -137,12 +150,16 @@ def request_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's spending in the categories that it chose."""
-    return requests.request_spending(_requests(spark, data_dir), *inputs.categorised_facts(spark, data_dir))
+    return requests.request_spending(
+        _requests(spark, data_dir), *inputs.categorised_facts(spark, data_dir)
+    )
 
 
 def request_listing_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of every request's statement, and its number of matches."""
-    return requests.request_listing_page(_requests(spark, data_dir), *inputs.categorised_facts(spark, data_dir))
+    return requests.request_listing_page(
+        _requests(spark, data_dir), *inputs.categorised_facts(spark, data_dir)
+    )
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def table(spark: SparkSession, data_dir: str, wanted: Table) -> DataFrame:
     """A delivered table. The folder may also be a warehouse that this library keeps."""
     warehouse = Warehouse(spark, data_dir)
     source = TableFolder(spark, data_dir)
-    if not source.has(wanted) and warehouse.exists() and (newest := warehouse.snapshot()).has(wanted):
+    if not source.has(wanted) and warehouse.exists() and (newest := warehouse.snapshot()).has(
+        wanted
+    ):
         source = newest
     return source.read(wanted, with_partition=True)
 
@@ -65,7 +67,9 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(*[table(spark, data_dir, t) for t in (STAGED_CATEGORIES, STAGED_DATES, STAGED_FACTS)])
+    return Star(
+        *[table(spark, data_dir, t) for t in (STAGED_CATEGORIES, STAGED_DATES, STAGED_FACTS)]
+    )
 
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
@@ -74,7 +78,9 @@ def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     return warehouse
 
 
-def working_copy(spark: SparkSession, data_dir: str, output: str | None, *tables: Table) -> Warehouse:
+def working_copy(
+    spark: SparkSession, data_dir: str, output: str | None, *tables: Table
+) -> Warehouse:
     """The output warehouse, begun from the delivered tables if it doesn't have them yet."""
     warehouse = output_warehouse(spark, output)
     present = warehouse.draft()

@@ -47,7 +47,9 @@ def spending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expenses and savings by month, quarter and year, and overall."""
-    return breakdowns.calendar_rollup(inputs.facts(spark, data_dir), inputs.table(spark, data_dir, DIM_DATE))
+    return breakdowns.calendar_rollup(
+        inputs.facts(spark, data_dir), inputs.table(spark, data_dir, DIM_DATE)
+    )
 
 
 def weekday_spending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +93,21 @@ def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return payees.refund_matches(inputs.facts(spark, data_dir))
 
 
+def net_spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending in each category once the refunded purchases are taken out."""
+    return payees.net_spending_by_category(*inputs.categorised_facts(spark, data_dir))
+
+
 def payee_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistyped spellings of a payee merged into one name."""
     return payees.payee_clusters(inputs.facts(spark, data_dir))
 
 
+def merged_payee_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending per payee, its mistyped spellings included."""
+    return payees.merged_payee_spending(inputs.facts(spark, data_dir))
+
+
 def unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases far above what their owner usually spends in the category."""
     return outliers.unusual_expenses(inputs.facts(spark, data_dir))

@@ -20,18 +20,16 @@ from tallyloom.plans.corrections import (
     store_monthly_totals,
 )
 from tallyloom.plans.incremental import load_lines
-from tallyloom.plans.refresh import OnFault, refresh
+from tallyloom.plans.refresh import OnFault, Stage, refresh
 from tallyloom.plans.staging import append_batches, replace_star
 from tallyloom.queries import inputs
 from tallyloom.schemas import (
     DIM_CATEGORY,
-    DIM_DATE,
     FACT_COLUMNS,
     FACT_EDITS,
     FACTS,
     STAGED_FACTS,
     STAR_TABLES,
-    Table,
 )
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
@@ -45,7 +43,7 @@ def control_totals(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: what readers see before a refresh, once it is stopped, and after a restart."""
+    """A drill: what readers see before a refresh, once it is stopped, and after a restart."""
     warehouse = inputs.working_copy(spark, data_dir, output, *STAR_TABLES)
     lines, master = inputs.lines(spark, data_dir), inputs.master(spark, data_dir)
     stages = [_readers_view(warehouse, "before")]
@@ -80,7 +78,9 @@ def incremental_load(spark: SparkSession, data_dir: str, output: str | None = No
     """Add the good lines to the stored star, and return the new facts with their categories."""
     warehouse = inputs.working_copy(spark, data_dir, output, *STAR_TABLES)
     added = load_lines(warehouse, inputs.lines(spark, data_dir), inputs.master(spark, data_dir))
-    return with_category_columns(added.select(*FACT_COLUMNS), warehouse.snapshot().read(DIM_CATEGORY))
+    return with_category_columns(
+        added.select(*FACT_COLUMNS), warehouse.snapshot().read(DIM_CATEGORY)
+    )
 
 
 def fact_merge_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,7 +90,9 @@ def fact_merge_edits(spark: SparkSession, data_dir: str, output: str | None = No
     return merged.read(FACTS).select(*FACT_COLUMNS)
 
 
-def monthly_summary_upkeep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monthly_summary_upkeep(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring a stored monthly summary up to date with the edits, and show how each month moved."""
     warehouse = inputs.output_warehouse(spark, output)
     facts = inputs.facts(spark, data_dir)
@@ -101,11 +103,13 @@ def monthly_summary_upkeep(spark: SparkSession, data_dir: str, output: str | Non
 
 def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail: each version of every edited fact, and when it held."""
-    return edits.fact_history(inputs.facts(spark, data_dir), inputs.table(spark, data_dir, FACT_EDITS))
+    return edits.fact_history(
+        inputs.facts(spark, data_dir), inputs.table(spark, data_dir, FACT_EDITS)
+    )
 
 
-def _stop_before_the_facts(written: Table) -> None:
-    if written is DIM_DATE:
+def _stop_before_the_facts(stage: Stage) -> None:
+    if stage is Stage.DIMENSIONS_WRITTEN:
         raise InterruptedError("Stopped on purpose, with both dimensions written.")
 
 

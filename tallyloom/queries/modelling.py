@@ -22,13 +22,15 @@ def ledger_extract(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_files_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The records of the sound uploaded files. The refused files are exported with their reasons."""
+    """The records of the sound uploaded files. Refused files are exported with their reasons."""
     extract = extract_files(inputs.table(spark, data_dir, LEDGER_FILES))
     inputs.deliver(extract.refused, output, "refused_files")
     return extract.ledger
 
 
-def refused_upload_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refused_upload_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The records recovered from refused files, with the conventions found in each file."""
     files = inputs.table(spark, data_dir, LEDGER_FILES)
     return recover_files(inputs.output_warehouse(spark, output), files).read(RECOVERED_RECORDS)
@@ -36,7 +38,9 @@ def refused_upload_repair(spark: SparkSession, data_dir: str, output: str | None
 
 def category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category of the good lines, numbered and typed."""
-    return categories.category_dimension(inputs.ledger(spark, data_dir), inputs.master(spark, data_dir))
+    return categories.category_dimension(
+        inputs.ledger(spark, data_dir), inputs.master(spark, data_dir)
+    )
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +50,18 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_category_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good line's category, its type, and its id in the stored dimension if it has one."""
-    typed = categories.classify_categories(inputs.ledger(spark, data_dir), inputs.master(spark, data_dir))
+    typed = categories.classify_categories(
+        inputs.ledger(spark, data_dir), inputs.master(spark, data_dir)
+    )
     resolved = categories.resolve_category_ids(typed, inputs.dim_category(spark, data_dir))
     return resolved.select("line_id", "category_name", "category_type", "category_id")
 
 
 def star_transform(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The facts of the good lines. Their two dimensions are written, and their totals logged."""
-    built = star.build_star(extract_lines(inputs.lines(spark, data_dir)).ledger, inputs.master(spark, data_dir))
+    ledger = extract_lines(inputs.lines(spark, data_dir)).ledger
+    built, totals = star.build_star(ledger, inputs.master(spark, data_dir))
     dimensions = {DIM_CATEGORY: built.dim_category, DIM_DATE: built.dim_date}
     import_tables(inputs.output_warehouse(spark, output), dimensions)
-    log.info("Built a star with these totals: %s", star.star_totals(built).first())
+    log.info("Built a star with these totals: %s", totals.first())
     return built.facts.select(*FACT_COLUMNS)

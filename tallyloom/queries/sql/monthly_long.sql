@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT ym, strftime(date_id, '%b %Y') AS label, sum(credited) AS Income, sum(debited) AS Expenses
+    SELECT ym, strftime(date_id, '%b %Y') AS label,
+           sum(credited) AS Income, sum(debited) AS Expenses
     FROM $period_facts
     GROUP BY ALL
 )

@@ -7,5 +7,6 @@ SELECT now.account_id, now.date_id, now.spent,
        sum(past.spent) FILTER (now.date_id - past.date_id < 7) AS spent_7d,
        sum(past.spent) AS spent_30d
 FROM days AS now
-JOIN days AS past ON past.account_id = now.account_id AND now.date_id - past.date_id BETWEEN 0 AND 29
+JOIN days AS past
+    ON past.account_id = now.account_id AND now.date_id - past.date_id BETWEEN 0 AND 29
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH RECURSIVE observed AS (
-    SELECT category_id, account_id, ym, month(date_id) AS month_of_year, sum(amount)::DOUBLE AS spent
+    SELECT category_id, account_id, ym, month(date_id) AS month_of_year,
+           sum(amount)::DOUBLE AS spent
     FROM $facts
     WHERE transaction_type = 'debit' AND amount > 0 AND category_id IS NOT NULL
     GROUP BY ALL

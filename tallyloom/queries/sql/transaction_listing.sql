@@ -1,5 +1,7 @@
 WITH listings (place, listing, only_type, only_category) AS (
-    VALUES (1, 'all', NULL, NULL), (2, 'income', 'credit', NULL), (3, 'food_expenses', 'debit', 'Food')
+    VALUES (1, 'all', NULL, NULL),
+           (2, 'income', 'credit', NULL),
+           (3, 'food_expenses', 'debit', 'Food')
 )
 SELECT listing, transaction_id, strftime(date_id, '%d %b %Y') AS date, description,
        category_name AS category,

@@ -9,7 +9,7 @@ SELECT * FROM unknown AS u
 LEFT JOIN LATERAL (
     -- levenshtein counts bytes, so every letter beyond ASCII is first made a single one.
     SELECT m.category AS suggestion,
-           levenshtein(regexp_replace(lower(u.category), '[^\x00-\x7f]', '?', 'g'), lower(m.category))
-               AS distance
+           levenshtein(regexp_replace(lower(u.category), '[^\x00-\x7f]', '?', 'g'),
+                       lower(m.category)) AS distance
     FROM category_master AS m WHERE distance <= 2 ORDER BY distance, suggestion LIMIT 1
 ) ON true

@@ -4,6 +4,7 @@ WITH spending AS (
     GROUP BY ALL
 )
 SELECT *,
-       total_spent / (SELECT count(*) FROM dim_date AS d WHERE d.weekday = s.weekday) AS spent_per_day,
+       total_spent / (SELECT count(*) FROM dim_date AS d WHERE d.weekday = s.weekday)
+           AS spent_per_day,
        total_spent / nullif(sum(total_spent) OVER (PARTITION BY category_name), 0) AS share
 FROM spending AS s

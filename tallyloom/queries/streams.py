@@ -13,7 +13,9 @@ from tallyloom.sources.tables import TableFolder
 from tallyloom.streaming import loads, repeats, totals
 
 
-def stream_warehouse_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_warehouse_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the lines into a star as they arrive, and return its facts with their categories."""
     warehouse = inputs.output_warehouse(spark, output)
     master = inputs.master(spark, data_dir)
@@ -31,14 +33,18 @@ def stream_warehouse_ingest(spark: SparkSession, data_dir: str, output: str | No
     return with_category_columns(facts, warehouse.read(DIM_CATEGORY))
 
 
-def stream_monthly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The live monthly summary, late lines included."""
     warehouse = inputs.output_warehouse(spark, output)
     totals.start_monthly_summary(_lines(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(totals.LIVE_MONTHLY_SUMMARY)
 
 
-def stream_category_spending(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_category_spending(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every account's live spending by month and category."""
     warehouse = inputs.output_warehouse(spark, output)
     master = inputs.master(spark, data_dir)
@@ -46,7 +52,9 @@ def stream_category_spending(spark: SparkSession, data_dir: str, output: str | N
     return warehouse.read(totals.LIVE_CATEGORY_SPENDING)
 
 
-def stream_account_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_account_balances(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every account's live balance and latest line."""
     warehouse = inputs.output_warehouse(spark, output)
     totals.start_account_balances(_lines(spark, data_dir), warehouse).awaitTermination()
@@ -60,7 +68,9 @@ def stream_fault_rates(spark: SparkSession, data_dir: str, output: str | None =
     return warehouse.read(totals.LIVE_FAULT_RATES)
 
 
-def stream_repeated_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_repeated_entries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Entries that more than one upload brought, and that the reports would count twice."""
     warehouse = inputs.output_warehouse(spark, output)
     repeats.start_repeated_entries(_lines(spark, data_dir), warehouse).awaitTermination()
@@ -80,7 +90,9 @@ def stream_apply_edits(spark: SparkSession, data_dir: str, output: str | None =
     warehouse = inputs.working_copy(spark, data_dir, output, FACTS)
     loads.start_edits(TableFolder(spark, data_dir).stream(FACT_EDITS), warehouse).awaitTermination()
     edited = warehouse.snapshot()
-    return edit_outcomes(edited.read(APPLIED_EDITS), inputs.facts(spark, data_dir), edited.read(FACTS))
+    return edit_outcomes(
+        edited.read(APPLIED_EDITS), inputs.facts(spark, data_dir), edited.read(FACTS)
+    )
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import arrivals, integrity, quality, uploads
 from tallyloom.operators.cleaning import assess_lines
+from tallyloom.operators.star import Star
 from tallyloom.queries import inputs
 from tallyloom.schemas import (
     DIM_CATEGORY,
@@ -15,6 +16,7 @@ from tallyloom.schemas import (
     STAGED_FACTS,
 )
 from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import open_tables
 
 
 def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,11 @@ def ledger_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ledger_faults(assess_lines(inputs.lines(spark, data_dir)))
 
 
+def invalid_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose type is neither credit nor debit."""
+    return quality.invalid_types(assess_lines(inputs.lines(spark, data_dir)))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in each column of the raw lines."""
     return quality.null_profile(inputs.lines(spark, data_dir))
@@ -45,17 +52,25 @@ def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose sign or category contradicts their type."""
-    return quality.direction_mismatches(inputs.ledger(spark, data_dir), inputs.master(spark, data_dir))
+    return quality.direction_mismatches(
+        inputs.ledger(spark, data_dir), inputs.master(spark, data_dir)
+    )
 
 
 def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories outside the master, and the known names that they may misspell."""
-    return quality.unknown_categories(inputs.ledger(spark, data_dir), inputs.master(spark, data_dir))
+    return quality.unknown_categories(
+        inputs.ledger(spark, data_dir), inputs.master(spark, data_dir)
+    )
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys, and missing required values, in the staged star."""
-    names = {DIM_CATEGORY: STAGED_CATEGORIES.name, DIM_DATE: STAGED_DATES.name, FACTS: STAGED_FACTS.name}
+    names = {
+        DIM_CATEGORY: STAGED_CATEGORIES.name,
+        DIM_DATE: STAGED_DATES.name,
+        FACTS: STAGED_FACTS.name,
+    }
     return integrity.key_violations(inputs.staged_star(spark, data_dir), names)
 
 
@@ -65,6 +80,12 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select("transaction_id", "batch_id", "rule", "missing_key")
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored table's size, and how many of its rows break a key or lack a required value."""
+    counts = integrity.bad_row_counts(Star.read(open_tables(spark, data_dir)))
+    return counts.withColumnRenamed("rows_offered", "row_count")
+
+
 def overlapping_uploads_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines without what overlapping uploads brought again."""
     return arrivals.without_overlaps(materialize(inputs.ledger(spark, data_dir)))

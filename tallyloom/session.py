@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default 100, and a stream repeats it in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

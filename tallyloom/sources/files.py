@@ -21,8 +21,12 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def subfolder_sizes(self) -> dict[str, int]:
-        folders = [item.getPath() for item in self._system.listStatus(self._path) if item.isDirectory()]
-        return {path.getName(): self._system.getContentSummary(path).getLength() for path in folders}
+        folders = [
+            item.getPath() for item in self._system.listStatus(self._path) if item.isDirectory()
+        ]
+        return {
+            path.getName(): self._system.getContentSummary(path).getLength() for path in folders
+        }
 
     def last_match(self) -> str | None:
         """Taking this place as a glob, the name of the match that sorts last."""

@@ -89,7 +89,9 @@ def _headers(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("_file")
         .agg(F.min_by("line", F.struct("_split", "_row")).alias("line"))
     )
-    names = F.transform(header_names(line), lambda name: F.when(name == "", "unnamed").otherwise(name))
+    names = F.transform(
+        header_names(line), lambda name: F.when(name == "", "unnamed").otherwise(name)
+    )
     return firsts.select("_file", F.coalesce(names, F.array()).alias("names"))
 
 
@@ -108,7 +110,9 @@ def _checked_columns(
     # An id column can't be made up for some files and given in others.
     needed = [*required, *[name for name in LINE_IDS if name in extra]]
     lacks_any = F.size(F.array_except(F.lit(needed), names)) > 0
-    for unfit in headers.where(lacks_any | (F.array_distinct(names) != names)).orderBy("_file").take(1):
+    for unfit in headers.where(lacks_any | (F.array_distinct(names) != names)).orderBy(
+        "_file"
+    ).take(1):
         require_columns(unfit["names"], needed, unfit["_file"])
     return [*LEDGER_FIELDS, *extra], max((row.widest for row in found), key=len)
 
@@ -121,12 +125,18 @@ def _records(spark: SparkSession, path: str, widest: list[str], multiline: bool)
     misfit = F.btrim("_misfit", F.lit("\r\n"))
     width = F.when(misfit.isNull(), len(widest)).otherwise(F.size(split_fields(misfit)))
     cells = F.array(*[column(name) for name in widest])
-    return reader.schema(schema).csv(path).select(*_origin(), cells.alias("_cells"), width.alias("_width"))
+    return (
+        reader.schema(schema)
+        .csv(path)
+        .select(*_origin(), cells.alias("_cells"), width.alias("_width"))
+    )
 
 
 def _bind_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
     places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = headers.withColumns({"_places": places, "_header_width": F.size("names")}).drop("names")
+    layouts = headers.withColumns({"_places": places, "_header_width": F.size("names")}).drop(
+        "names"
+    )
     values = {name: F.get("_cells", F.col("_places")[index]) for index, name in enumerate(names)}
     for name in set(LINE_IDS) & set(names):
         values[name] = F.coalesce(values[name].try_cast("bigint"), _complaint(f"no valid {name}"))
@@ -135,7 +145,9 @@ def _bind_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> D
     return (
         lookup_join(records, layouts, ["_file"], "left", spread_by=["_split", "_row"])
         .where(fits.otherwise(_complaint("more or fewer fields than its header")))
-        .select("_file", "_split", "_row", *made_up, *[value.alias(n) for n, value in values.items()])
+        .select(
+            "_file", "_split", "_row", *made_up, *[value.alias(n) for n, value in values.items()]
+        )
     )
 
 

@@ -11,6 +11,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.errors import ConcurrentWriteError
 from tallyloom.functions.months import month_partition
 from tallyloom.schemas import MONTH_PARTITION, Table
 from tallyloom.sources.files import Location
@@ -32,6 +33,12 @@ class TableFiles:
     folders: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
     last_id: int | None = None
+    writes: int = 0
+
+    @property
+    def next_write(self) -> str:
+        """The start of the next folder's name. Names sort in the order of writing."""
+        return f"{self.writes:010d}"
 
 
 class Snapshot:
@@ -48,6 +55,14 @@ class Snapshot:
     def files(self, table: Table) -> TableFiles:
         return self._tables.get(table.name, TableFiles())
 
+    def folders(self) -> set[str]:
+        """The path of every folder that this version reads."""
+        return {
+            f"{self.root}/{name}/{folder}"
+            for name, files in self._tables.items()
+            for folder in files.folders | files.changes
+        }
+
     def last_id(self, table: Table) -> int:
         """The greatest serial id that the table has held since it was last replaced, or 0."""
         return self.files(table).last_id or 0
@@ -58,20 +73,24 @@ class Snapshot:
         return rows if with_partition else rows.drop(MONTH_PARTITION)
 
     def _current_rows(self, table: Table, files: TableFiles) -> DataFrame:
-        stored = self._stored_rows(table, files).drop(_WRITE)
+        stored = self._stored_rows(table, files)
         if not files.changes:
-            return stored
+            return stored.drop(_WRITE)
         changes = self._changes(table, files)
         upserted = table.conform(_newest(table, changes).where(~F.col(_DELETED)))
-        unchanged = stored.join(changes.select(*table.key), list(table.key), "left_anti")
-        return _with_partition(table, upserted).unionByName(unchanged)
+        changed_since = [
+            stored[_WRITE] < changes[_ORDER],
+            *[stored[c] == changes[c] for c in table.key],
+        ]
+        unchanged = stored.join(changes, changed_since, "left_anti").drop(_WRITE)
+        return unchanged.unionByName(_with_partition(table, upserted))
 
     def _stored_rows(self, table: Table, files: TableFiles) -> DataFrame:
         month = f", {MONTH_PARTITION} int" if table.month_of else ""
         return self._scan(table, files.folders, f"{table.ddl}, {_WRITE} string{month}")
 
     def _changes(self, table: Table, files: TableFiles) -> DataFrame:
-        schema = f"{table.ddl}, {_ORDER} int, {_DELETED} boolean, {_WRITE} string"
+        schema = f"{table.ddl}, {_ORDER} string, {_DELETED} boolean, {_WRITE} string"
         return self._scan(table, files.changes, schema).drop(_WRITE)
 
     def _scan(self, table: Table, folders: dict[str, int], schema: str) -> DataFrame:
@@ -122,17 +141,20 @@ class Draft(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> int:
         """Replace, add or delete one row per key, and return the number of keys."""
-        waiting = self.files(table).changes
-        marks = {_ORDER: F.lit(len(waiting)), _DELETED: F.lit(False if delete_if is None else delete_if)}
+        files = self.files(table)
+        marks = {
+            _ORDER: F.lit(files.next_write),
+            _DELETED: F.lit(False) if delete_if is None else delete_if,
+        }
         changes = table.conform(rows.withColumns(marks), _ORDER, _DELETED)
-        if not self.files(table).folders:
+        if not files.folders:
             return self.append(table, changes.where(~F.col(_DELETED)))
         count, written = self._write(table, changes)
-        files = self._update(table, changes=waiting | written)
+        files = self._update(table, changes=files.changes | written)
         if sum(files.changes.values()) >= COMPACT_AT_SHARE * sum(files.folders.values()):
             self.compact(table)
         elif len(files.changes) > MAX_CHANGE_FOLDERS:
-            folded = _newest(table, self._changes(table, files)).withColumn(_ORDER, F.lit(0))
+            folded = _newest(table, self._changes(table, files))
             self._update(table, changes=self._write(table, folded)[1])
         return count
 
@@ -157,7 +179,9 @@ class Draft(Snapshot):
         tables = dict(newest._tables)
         for table, files in self._relied_on.items():
             if newest.files(table) != files:
-                raise ConcurrentWriteError(f"Another job changed {table.name} in {self.root} first.")
+                raise ConcurrentWriteError(
+                    f"Another job changed {table.name} in {self.root} first."
+                )
             if self.has(table):
                 tables[table.name] = self._tables[table.name]
             else:
@@ -181,18 +205,21 @@ class Draft(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, int]]:
         """Write to a new folder. Returns the row count, and the sizes of the folders with rows."""
-        folder = f"{_WRITE}=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        files = self.files(table)
+        folder = f"{_WRITE}={files.next_write}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{folder}"
         partitions = [MONTH_PARTITION] if MONTH_PARTITION in rows.columns else []
         ids = F.col(table.serial) if table.serial else F.lit(None).cast("bigint")
         if _DELETED in rows.columns:
             ids = F.when(~F.col(_DELETED), ids)
         observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows"), F.max(ids).alias("last_id"))
+        observed = rows.observe(
+            observation, F.count("*").alias("rows"), F.max(ids).alias("last_id")
+        )
         observed.write.partitionBy(*partitions).parquet(path)
         seen = observation.get
-        known_ids = {seen["last_id"], self.files(table).last_id} - {None}
-        self._update(table, last_id=max(known_ids, default=None))
+        known_ids = {seen["last_id"], files.last_id} - {None}
+        self._update(table, last_id=max(known_ids, default=None), writes=files.writes + 1)
         written = Location(self.spark, path)
         if partitions:
             sizes = {f"{folder}/{name}": size for name, size in written.subfolder_sizes().items()}
@@ -217,7 +244,9 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or an earlier one. Fails if it was never published."""
         version = version or latest_version(self.spark, self.root)
-        return Snapshot(self.spark, self.root, version, read_manifest(self.spark, self.root, version))
+        return Snapshot(
+            self.spark, self.root, version, read_manifest(self.spark, self.root, version)
+        )
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now; empty if nothing has been published yet."""

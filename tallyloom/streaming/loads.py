@@ -12,7 +12,10 @@ from tallyloom.streaming.runner import start_stream
 
 
 def start_ingest(
-    lines: DataFrame, warehouse: Warehouse, master: DataFrame | None = None, every: str | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    master: DataFrame | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Load raw lines into the star as they arrive, and quarantine the faulty ones.
 

@@ -26,7 +26,9 @@ _SIGHTING = {
     "last_line_id": "bigint",
     "line_count": "bigint",
 }
-ENTRY_SIGHTINGS = Table("entry_sightings", {**_SIGHTING, "upload_id": "bigint"}, month_of="entry.date")
+ENTRY_SIGHTINGS = Table(
+    "entry_sightings", {**_SIGHTING, "upload_id": "bigint"}, month_of="entry.date"
+)
 REPEATED_ENTRIES = Table("repeated_entries", {**_SIGHTING, "uploads": "bigint"}, key=("entry",))
 
 

@@ -146,4 +146,6 @@ def start_fault_rates(
 def _keep_current(
     table: Table, totals: DataFrame, warehouse: Warehouse, every: str | None
 ) -> StreamingQuery:
-    return start_stream(totals, warehouse, table.name, lambda draft, rows: draft.upsert(table, rows), every)
+    return start_stream(
+        totals, warehouse, table.name, lambda draft, rows: draft.upsert(table, rows), every
+    )
