@@ -47,7 +47,6 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         _master(spark, options),
         options.on_fault,
         account_id=options.account_id,
-        multiline=options.multiline,
     )
     for name, report in report_views(done.star).items():
         _show(name, report, options)
@@ -60,7 +59,6 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.source,
         required=("line_id", *LEDGER_FIELDS),
         account_id=options.account_id,
-        multiline=options.multiline,
     )
     load_lines(Warehouse(spark, options.warehouse), lines, _master(spark, options))
 
@@ -147,12 +145,6 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_ACCOUNT_ID,
             help="for files without that column",
         )
-        sub.add_argument(
-            "--multiline",
-            action=argparse.BooleanOptionalAction,
-            default=True,
-            help="whether quoted text may hold line breaks",
-        )
 
     command(_merge, "edits", "warehouse")
     command(_compact, "warehouse").add_argument("--keep-versions", type=int, default=2)

@@ -3,47 +3,58 @@
 `from_csv` reads one record against a schema known in advance, and mends broken quoting silently.
 Uploads have many records, each file has its own header, and broken quoting must be reported. The
 patterns are possessive, so matching takes linear time and no stack however long a field is.
-"""
 
-import re
+A `delimiter` is one character that is no letter or digit. It may be a column, differing by file.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip
 
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# In these patterns a comma stands for the delimiter.
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_EVEN_IF_BROKEN = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD_EVEN_IF_BROKEN}(?:,{_FIELD_EVEN_IF_BROKEN})*+"
 
 
 def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def split_records(content: Column, delimiter: str = ",") -> Column:
+def split_records(content: Column, delimiter: Column | str = ",") -> Column:
     """The text of each record, header first. Empty lines outside quotes are left out."""
-    mark = re.escape(delimiter)
-    field = rf"(?:{_QUOTED})?+(?:[^{mark}\r\n]++|\r(?!\n))*+"
-    record = rf"(?!\r?\n|\z){field}(?:{mark}{field})*+"
-    return F.regexp_extract_all(without_byte_order_mark(content), F.lit(record), 0)
+    return F.regexp_extract_all(without_byte_order_mark(content), _pattern(_RECORD, delimiter), 0)
+
 
+def is_well_quoted(record: Column, delimiter: Column | str = ",") -> Column:
+    """Whether every quoted field closes, with no text after its closing quote."""
+    return ~record.contains('"') | F.regexp_like(record, _pattern(_WELL_QUOTED, delimiter))
 
-def split_fields(record: Column, delimiter: str = ",") -> Column:
-    """A record's values, unquoted; null if a quote never closes or text follows its close."""
-    mark = re.escape(delimiter)
-    field = rf'(?:{_QUOTED}|(?!")[^{mark}]*+)'
-    cells = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(f"({field}){mark}"), 1)
-    return F.when(~record.contains('"'), F.split(record, mark, -1)).when(
-        record.rlike(rf"\A{field}(?:{mark}{field})*+\z"), F.transform(cells, _unquote)
-    )
 
+def split_fields(record: Column, delimiter: Column | str = ",") -> Column:
+    """A record's values, unquoted; null if it isn't well quoted."""
+    plain = F.split(record, _pattern(",", delimiter), -1)
+    closed = F.concat(record, F.lit(delimiter))
+    cells = F.transform(F.regexp_extract_all(closed, _pattern(f"({_FIELD}),", delimiter)), _unquote)
+    return F.when(~record.contains('"'), plain).when(is_well_quoted(record, delimiter), cells)
 
-def header_names(header: Column, delimiter: str = ",") -> Column:
-    """A header's column names, stripped and in lower case; null if its quoting is broken."""
+
+def header_names(header: Column, delimiter: Column | str = ",") -> Column:
+    """A header's column names, stripped and in lower case; null if it isn't well quoted."""
     return F.transform(split_fields(header, delimiter), lambda name: F.lower(strip(name)))
 
 
+def _pattern(with_commas: str, delimiter: Column | str) -> Column:
+    if isinstance(delimiter, str):
+        return F.lit(with_commas.replace(",", "\\" + delimiter))
+    return F.replace(F.lit(with_commas), F.lit(","), F.concat(F.lit("\\"), delimiter))
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import credited, debited, total
 from tallyloom.functions.months import month_key, month_start
+from tallyloom.operators.integrity import stored_counterparts
 from tallyloom.operators.skew import next_value, ordered_window, running_sum
 from tallyloom.schemas import EDIT_COLUMNS, FACT_COLUMNS, FACT_VALUES
 from tallyloom.sources.scratch import materialize
@@ -23,7 +24,8 @@ def winning_edits(edits: DataFrame) -> DataFrame:
 
 def edits_to_apply(edits: DataFrame, applied: DataFrame) -> DataFrame:
     """The winners among `edits` that also beat the edit already applied to their fact."""
-    current = applied.select("transaction_id", _precedence().alias("applied"))
+    current = stored_counterparts(applied, edits, "transaction_id")
+    current = current.select("transaction_id", _precedence().alias("applied"))
     return (
         winning_edits(edits)
         .join(current, "transaction_id", "left")
@@ -86,6 +88,7 @@ def fact_history(facts: DataFrame, edits: DataFrame) -> DataFrame:
 
 def edit_outcomes(applied: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """What became of each edited fact: updated, deleted, inserted or absent, and its values now."""
+    before, after = (stored_counterparts(f, applied, "transaction_id") for f in (before, after))
     was_stored = before.select("transaction_id", F.lit(True).alias("was_stored"))
     outcome = F.when(
         F.col("was_stored"), F.when(F.col("is_delete"), "deleted").otherwise("updated")

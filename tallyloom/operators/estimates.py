@@ -15,7 +15,7 @@ from tallyloom.schemas import TOTAL
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
-# The tasks' frequency sketches are first merged in this many groups, so no task merges them all.
+# The tasks' sketches are first merged in this many groups, so that no task merges them all.
 _MERGE_GROUPS = 512
 
 
@@ -37,7 +37,7 @@ def approx_active_accounts(facts: DataFrame) -> DataFrame:
 
     The facts are sketched once, by month. Longer periods are unions of those sketches.
     """
-    months = facts.groupBy(month_start().alias("month")).agg(
+    months = facts.groupBy(month_start().alias("month"), _merge_group()).agg(
         F.count("*").alias("transactions"),
         F.hll_sketch_agg("account_id", _HLL_PRECISION).alias("accounts"),
         F.hll_sketch_agg(payee(), _HLL_PRECISION).alias("payees"),
@@ -67,7 +67,7 @@ def approx_frequent_payees(
     most_items = int(1 / (min_share - tolerance)) + 1
     sketches = (
         with_payee(facts.where(is_debit()))
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(payee, {counters})").alias("sketch"),
             F.count("*").alias("debits"),
@@ -104,3 +104,7 @@ def audit_sample(
     spent = F.col("cumulative_amount").cast(TOTAL)
     hits = points_up_to(spent) - points_up_to(spent - F.col("amount"))
     return running.withColumns({"cumulative_amount": spent, "hits": hits}).where(F.col("hits") > 0)
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

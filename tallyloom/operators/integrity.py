@@ -78,18 +78,20 @@ def without_bad_rows(star: Star) -> Star:
     return Star(dim_category, dim_date, flagged.where(~_is_orphan()).select(*facts.columns))
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """The stored rows whose column lies between the batch's least and greatest value.
+def stored_counterparts(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose unique key also occurs in the batch.
 
-    The bounds reach the Parquet scan, so comparing new ids with old ones skips most old files.
+    The batch's least and greatest key reach the Parquet scan, so checking new ids against old ones
+    skips most files. And while the batch is small enough to broadcast, no stored row is shuffled.
     """
-    least, greatest = batch.agg(F.min(name), F.max(name)).first()
-    return stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return in_range.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def id_clashes(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that keep a batch from being appended: null, repeated, or stored already."""
-    taken = within_range_of(stored, staged, "transaction_id").select("transaction_id")
+    taken = stored_counterparts(stored, staged, "transaction_id").select("transaction_id")
     uses = staged.groupBy("batch_id", "transaction_id").agg(F.count("*").alias("clashing_rows"))
     reason = F.when(F.col("is_stored"), "stored").when(F.col("uses") > 1, "repeated")
     clashing = (

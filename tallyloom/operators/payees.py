@@ -14,7 +14,7 @@ _SAME_CHARGE = ["account_id", "payee", "amount"]
 
 # Stands for any one letter. A payee ends before its first #, so none holds it.
 _ANY_LETTER = "#"
-_LONGEST_PLAIN_PATTERN = 64
+_SHORTEST_BLOCK = 64
 
 
 def with_payee(facts: DataFrame) -> DataFrame:
@@ -175,17 +175,7 @@ def _one_letter_links(payees: DataFrame) -> DataFrame:
     names are one edit apart just when they fit a common pattern. Linking each name to the
     pattern's first one connects them all, without listing the pairs.
     """
-    patterns = (
-        payees.withColumn("length", F.length("payee"))
-        .withColumn("covered", F.explode(F.lit([0, 1])))
-        .withColumn(
-            "place", F.explode(F.sequence(F.lit(1), F.col("length") + 1 - F.col("covered")))
-        )
-        .withColumn("pattern", F.overlay("payee", F.lit(_ANY_LETTER), "place", "covered"))
-    )
-    is_short = F.col("length") + 1 - F.col("covered") <= _LONGEST_PLAIN_PATTERN
-    compact = F.when(is_short, F.col("pattern")).otherwise(F.sha2("pattern", 256))
-    patterns = patterns.select("node", compact.alias("pattern"))
+    patterns = _wildcard_patterns(payees)
     shared = materialize(
         patterns.groupBy("pattern")
         .agg(F.min("node").alias("neighbour"), F.count("*").alias("names"))
@@ -195,3 +185,27 @@ def _one_letter_links(payees: DataFrame) -> DataFrame:
     return lookup_join(patterns, shared, ["pattern"], spread_by=["node"]).select(
         "node", "neighbour"
     )
+
+
+def _wildcard_patterns(payees: DataFrame) -> DataFrame:
+    """The patterns that each name fits.
+
+    Spelling them all out would take time and space quadratic in a name's length. So of a long
+    pattern only the block with the wildcard is spelt out, after one digest of all the rest.
+    """
+    name, size, start, width = map(F.col, ("payee", "size", "start", "width"))
+    # A wildcard that is put before a letter covers none, and makes the pattern one longer.
+    inserted = 1 - F.col("covered")
+    block = F.greatest(F.sqrt(size).cast("int"), F.lit(_SHORTEST_BLOCK))
+    before, after = F.left(name, start - 1), F.substr(name, start + width - inserted)
+    rest = F.when(width < size, F.sha2(F.concat(before, F.lit(_ANY_LETTER), after), 256))
+    wildcarded = F.overlay("letters", F.lit(_ANY_LETTER), "place", "covered")
+    return (
+        payees.withColumn("covered", F.explode(F.lit([0, 1])))
+        .withColumn("size", F.length(name) + inserted)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, block)))
+        .withColumn("width", F.least(block, size - start + 1))
+        .withColumns({"rest": rest, "letters": F.substr(name, start, width - inserted)})
+        .withColumn("place", F.explode(F.sequence(F.lit(1), width)))
+        .select("node", F.concat_ws("", "rest", wildcarded).alias("pattern"))
+    )

@@ -6,7 +6,6 @@ doubt, or the file is cut off or ragged, it stays refused.
 """
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +28,14 @@ DELIMITERS = (",", ";", "\t", "|")
 
 # A file's signs show direction if at least this share of those beside a plain type agree with it.
 _SIGN_AGREEMENT = 0.9
+_BEYOND_REPAIR = ("empty", "malformed", "missing_columns", "duplicate_columns")
 
 
 def candidate_readings(files: DataFrame) -> DataFrame:
     """Each record with its date in every order and its amount by every decimal mark."""
-    sniffed = files.withColumn("delimiter", _delimiter(F.col("content")))
-    by_delimiter = [
-        file_records(sniffed.where(F.col("delimiter") == mark), mark).withColumn(
-            "delimiter", F.lit(mark)
-        )
-        for mark in DELIMITERS
-    ]
-    return reduce(DataFrame.unionByName, by_delimiter).select(
+    dates = [lenient_date(F.col("date"), order) for order in DATE_ORDERS]
+    amounts = [lenient_amount(F.col("amount"), mark) for mark in DECIMAL_MARKS]
+    return file_records(files, _delimiter(F.col("content"))).select(
         *RECORD_IDS,
         "delimiter",
         "empty",
@@ -49,10 +44,8 @@ def candidate_readings(files: DataFrame) -> DataFrame:
         F.arrays_overlap("absent", F.lit(["date", "amount"])).alias("missing_columns"),
         clean_text("description").alias("description"),
         clean_text("category").alias("category"),
-        F.array(*[lenient_date(F.col("date"), order) for order in DATE_ORDERS]).alias("dates"),
-        F.array(*[lenient_amount(F.col("amount"), mark) for mark in DECIMAL_MARKS]).alias(
-            "amounts"
-        ),
+        F.array(*dates).alias("dates"),
+        F.array(*amounts).alias("amounts"),
         is_blank("amount").alias("no_amount"),
         parse_type(F.col("type")).alias("plain_type"),
         lenient_type(F.col("type")).alias("worded_type"),
@@ -61,71 +54,30 @@ def candidate_readings(files: DataFrame) -> DataFrame:
 
 def file_dialects(readings: DataFrame) -> DataFrame:
     """Each file's conventions, and its `outcome`: recovered, or what still stands in the way."""
-    is_data = F.col("record_no") > 0
-    dates = [F.col("dates")[place] for place in range(len(DATE_ORDERS))]
-    amounts = [F.col("amounts")[place] for place in range(len(DECIMAL_MARKS))]
-    sign, plain, worded = _type_by_sign(), F.col("plain_type"), F.col("worded_type")
-
-    def some(condition: Column) -> Column:
-        return F.count_if(is_data & condition) > 0
-
-    def span(day: Column) -> Column:
-        return F.when(~some(day.isNull()), F.coalesce(F.datediff(F.max(day), F.min(day)), F.lit(0)))
-
-    evidence = readings.groupBy("file_id", "delimiter").agg(
-        F.max("record_no").alias("records"),
-        *[
-            F.bool_or(name).alias(name)
-            for name in ("empty", "malformed", "missing_columns", "duplicate_columns")
-        ],
-        F.array(*[span(day) for day in dates]).alias("spans"),
-        some(_readings_differ("dates")).alias("order_matters"),
-        F.array(*[~some(a.isNull() & ~F.col("no_amount")) for a in amounts]).alias("marks_fit"),
-        some(_readings_differ("amounts")).alias("mark_matters"),
-        (
-            some(sign == DEBIT) & (
-                F.coalesce(F.avg((sign == plain).cast("int")), F.lit(1)) >= _SIGN_AGREEMENT
-            )
-        ).alias("signs_tell"),
-        some(plain.isNull() & worded.isNotNull()).alias("uses_words"),
-        some(plain.isNull() & (worded != sign)).alias("word_against_sign"),
-        some(worded.isNull()).alias("needs_signs"),
-        some(worded.isNull() & sign.isNull()).alias("no_clue"),
-    )
     # Where several date orders fit, the right one packs the records into far fewer days.
     spans = F.array_sort(F.array_compact("spans"))
     tightest, runner_up = F.get(spans, 0), F.get(spans, 1)
-    signs_tell = F.col("signs_tell")
+    signs_tell = F.col("has_minus") & (F.nvl("sign_agreement", F.lit(1)) >= _SIGN_AGREEMENT)
+    needs_signs = F.col("needs_signs")
     obstacles = {
-        "empty": F.col("empty"),
-        "malformed": F.col("malformed"),
-        "missing_columns": F.col("missing_columns"),
-        "duplicate_columns": F.col("duplicate_columns"),
+        **{name: F.col(name) for name in _BEYOND_REPAIR},
         "unreadable_date": tightest.isNull(),
         "ambiguous_date": F.col("order_matters") & (runner_up <= 2 * tightest),
         "unreadable_amount": ~F.array_contains("marks_fit", True),
         "ambiguous_amount": F.col("mark_matters") & ~F.array_contains("marks_fit", False),
-        "unreadable_type": F.col("no_clue") | (F.col("needs_signs") & ~signs_tell),
+        "unreadable_type": F.col("no_clue") | (needs_signs & ~signs_tell),
         "ambiguous_type": F.col("word_against_sign") & signs_tell,
     }
     outcome = F.coalesce(*[F.when(met, name) for name, met in obstacles.items()], F.lit(RECOVERED))
+    types_from = F.when(needs_signs, "signs").when(F.col("uses_words"), "words").otherwise("plain")
     conventions = {
         "date_order": _choice(list(DATE_ORDERS), F.array_position("spans", tightest)),
         "decimal_mark": _choice(list(DECIMAL_MARKS), F.array_position("marks_fit", True)),
-        "types_from": F.when(F.col("needs_signs"), "signs")
-        .when(F.col("uses_words"), "words")
-        .otherwise("plain"),
+        "types_from": types_from,
     }
-    return evidence.withColumn("outcome", outcome).select(
-        "file_id",
-        "outcome",
-        "records",
-        "delimiter",
-        *[
-            F.when(F.col("outcome") == RECOVERED, value).alias(n)
-            for n, value in conventions.items()
-        ],
-    )
+    found = [F.when(F.col("outcome") == RECOVERED, c).alias(n) for n, c in conventions.items()]
+    judged = _evidence(readings).withColumn("outcome", outcome)
+    return judged.select("file_id", "outcome", "records", "delimiter", *found)
 
 
 def recovered_records(readings: DataFrame, dialects: DataFrame) -> DataFrame:
@@ -150,6 +102,35 @@ def recovered_records(readings: DataFrame, dialects: DataFrame) -> DataFrame:
     )
 
 
+def _evidence(readings: DataFrame) -> DataFrame:
+    """What each file's records say for and against every convention."""
+    is_data = F.col("record_no") > 0
+    dates = [F.col("dates")[place] for place in range(len(DATE_ORDERS))]
+    amounts = [F.col("amounts")[place] for place in range(len(DECIMAL_MARKS))]
+    sign, plain, worded = _type_by_sign(), F.col("plain_type"), F.col("worded_type")
+
+    def some(condition: Column) -> Column:
+        return F.count_if(is_data & condition) > 0
+
+    def span_if_all_fit(day: Column) -> Column:
+        return F.when(~some(day.isNull()), F.coalesce(F.datediff(F.max(day), F.min(day)), F.lit(0)))
+
+    return readings.groupBy("file_id", "delimiter").agg(
+        F.max("record_no").alias("records"),
+        *[F.bool_or(name).alias(name) for name in _BEYOND_REPAIR],
+        F.array(*map(span_if_all_fit, dates)).alias("spans"),
+        some(_readings_differ("dates")).alias("order_matters"),
+        F.array(*[~some(a.isNull() & ~F.col("no_amount")) for a in amounts]).alias("marks_fit"),
+        some(_readings_differ("amounts")).alias("mark_matters"),
+        some(sign == DEBIT).alias("has_minus"),
+        F.avg((sign == plain).cast("int")).alias("sign_agreement"),
+        some(plain.isNull() & worded.isNotNull()).alias("uses_words"),
+        some(plain.isNull() & (worded != sign)).alias("word_against_sign"),
+        some(worded.isNull()).alias("needs_signs"),
+        some(worded.isNull() & sign.isNull()).alias("no_clue"),
+    )
+
+
 def _delimiter(content: Column) -> Column:
     """The candidate that the header holds most often; a comma if it holds none."""
     header = F.regexp_extract(content, r"\A\x{FEFF}?+[\r\n]*+([^\n]*+)", 1)

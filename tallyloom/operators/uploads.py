@@ -22,29 +22,36 @@ REFUSALS = (
 )
 RECORD_IDS = ("file_id", "record_no", "account_id")
 
+_LARGE_FILE_BYTES = 128 << 10
 _RECORDS_PER_CHUNK = 256
 
 
-def file_records(files: DataFrame, delimiter: str = ",") -> DataFrame:
+def file_records(files: DataFrame, delimiter: Column | str = ",") -> DataFrame:
     """Every record's five ledger fields as typed, found by its own file's header.
 
-    Record 0 is the header, and stands for the file even if that is empty. Only the cutting into
-    records happens where a file is read; a large file's records are then spread over many tasks.
+    Record 0 is the header, and stands for the file even if that is empty. An ordinary file is
+    parsed where it is read, without a shuffle. A large one is only cut into records there, and
+    those are spread over many tasks.
     """
-    cut = files.withColumn("records", split_records(F.col("content"), delimiter))
-    cut = cut.withColumn("names", header_names(F.get("records", 0), delimiter))
+    files = files.withColumn("delimiter", F.lit(delimiter))
+    mark = F.col("delimiter")
     records = (
-        cut.withColumn("header", _header_layout(F.col("names")))
-        .select(
-            "file_id", "account_id", "header", F.posexplode_outer("records").alias("pos", "record")
-        )
-        .withColumn("record_no", F.coalesce("pos", F.lit(0)).cast("bigint"))
-        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_CHUNK))
-        .withColumn("cells", split_fields(F.col("record"), delimiter))
+        files.withColumn("is_large", F.nvl(F.octet_length("content"), F.lit(0)) > _LARGE_FILE_BYTES)
+        .withColumn("records", split_records(F.col("content"), mark))
+        .withColumn("names", header_names(F.get("records", 0), mark))
+        .withColumn("header", _header_layout(F.col("names")))
+        .select("*", F.posexplode_outer("records").alias("place", "record"))
+        .withColumn("record_no", F.coalesce("place", F.lit(0)).cast("bigint"))
+        .select(*RECORD_IDS, "is_large", "delimiter", "header", "record")
     )
+    chunk = F.floor(F.col("record_no") / _RECORDS_PER_CHUNK)
+    spread = records.where("is_large").repartition("file_id", chunk)
+    records = records.where(~F.col("is_large")).unionByName(spread)
+    records = records.withColumn("cells", split_fields(F.col("record"), mark))
     return records.select(
         *RECORD_IDS,
-        F.col("header.absent"),
+        "delimiter",
+        "header.absent",
         F.isnull("record").alias("empty"),
         (F.isnull("cells") | (F.size("cells") != F.col("header.width"))).alias("malformed"),
         (F.size("header.absent") > 0).alias("missing_columns"),

@@ -26,7 +26,7 @@ from tallyloom.schemas import (
     LOADED_LINES,
     QUARANTINE,
 )
-from tallyloom.sources.ledger_csv import read_ledger_csv, source_errors
+from tallyloom.sources.ledger_csv import DEFAULT_ACCOUNT_ID, read_ledger_csv, source_errors
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -79,11 +79,11 @@ def refresh_from_csv(
     root: str,
     master: DataFrame | None = None,
     on_fault: OnFault = OnFault.FAIL,
-    **csv_options,
+    account_id: int = DEFAULT_ACCOUNT_ID,
 ) -> Refresh:
     """Refresh the warehouse at `root` from a CSV file or folder; see `read_ledger_csv`."""
     with scratch_scope(), source_errors():
-        lines = read_ledger_csv(spark, source, **csv_options)
+        lines = read_ledger_csv(spark, source, account_id=account_id)
         return refresh(Warehouse(spark, root), lines, master, on_fault)
 
 

@@ -1,10 +1,5 @@
 WITH debits AS (
-    SELECT *, EXISTS (
-        SELECT 1 FROM $facts AS c
-        WHERE c.transaction_type = 'credit' AND c.account_id = d.account_id AND c.payee = d.payee
-          AND c.amount = d.amount AND c.amount > 0 AND c.date_id - d.date_id BETWEEN 0 AND 30
-    ) AS is_refunded
-    FROM $named_debits AS d
+    SELECT *, transaction_id IN (SELECT debit_id FROM $refunds) AS is_refunded FROM $named_debits
 )
 SELECT category_name, coalesce(sum(amount), 0) AS total_spent,
        count(*) FILTER (is_refunded) AS refunded_debits,

@@ -58,7 +58,8 @@ class FreshFolder(Location):
     """A folder with a new random name. It is the only kind of place that can be discarded."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
 
     def discard(self) -> None:

@@ -1,8 +1,8 @@
 """Ledger lines from headed CSV files, each file's columns being bound by its own header.
 
 Spark's reader takes one file's header for all of them, which silently mixes up files whose columns
-come in another order. So the files are read by position, in one scan, and a table of their headers
-says which position holds what.
+come in another order. So the files are read by position, and a table of their headers says
+which position holds what.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,19 +11,24 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.errors import SourceError
-from tallyloom.functions.csv_text import header_names, split_fields, without_byte_order_mark
+from tallyloom.functions.csv_text import (
+    header_names,
+    is_well_quoted,
+    split_fields,
+    without_byte_order_mark,
+)
 from tallyloom.functions.text import column
 from tallyloom.operators.skew import lookup_join, ordered_window, row_number, running_sum
 from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS, require_columns
 from tallyloom.sources.files import Location
 from tallyloom.sources.scratch import materialize
 
-MAX_COLUMNS = 1000
+MAX_COLUMN_SETS = 1000
 DEFAULT_ACCOUNT_ID = 1
 
 _FILE_OPTIONS = {"recursiveFileLookup": True}
@@ -36,7 +41,6 @@ def read_ledger_csv(
     *,
     required: Sequence[str] = LEDGER_FIELDS,
     account_id: int = DEFAULT_ACCOUNT_ID,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a file, or all files below a folder, as raw lines: three ids, then columns of text.
 
@@ -44,19 +48,20 @@ def read_ledger_csv(
     in path order; without `upload_id`, each file is an upload; without `account_id`, all lines
     belong to the account given here.
 
-    A file that may have line breaks inside quotes must be read by one task. If there are none, pass
-    `multiline=False`, and Spark splits large files. A record with too many or too few fields fails
-    whichever job reads it; inside `source_errors()`, that is a `SourceError`.
+    A large file is read by many tasks, unless it has line breaks inside quotes. A record with too
+    many or too few fields fails whichever job reads it; inside `source_errors()`, that is a
+    `SourceError`.
     """
     path = str(path)
     if not Location(spark, path).exists():
         raise SourceError(f"Source not found: {path}")
     headers = materialize(_headers(spark, path))
-    names, widest = _checked_columns(headers, path, required)
+    column_sets = _column_sets(headers, path)
+    names = _checked_names(column_sets, required)
     if "upload_id" not in names:
         headers = materialize(ordered_window(headers, [], ["_file"], upload_id=row_number()))
 
-    lines = _bind_columns(_records(spark, path, widest, multiline), headers, names)
+    lines = _bind_columns(_records(spark, path, column_sets), headers, names)
     if "line_id" not in names:
         lines = _number_lines(materialize(lines))
     if "account_id" not in names:
@@ -76,72 +81,85 @@ def source_errors() -> Iterator[None]:
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The column names in the first line of each file that isn't empty."""
+    """Each file's column `names`, its `size`, and whether its records are all `single_lines`."""
     text = spark.read.options(**_FILE_OPTIONS).text(path)
-    text = text.select(*_origin(), without_byte_order_mark(F.col("value")).alias("line"))
-    # Only a line that could be a ledger's header is kept. The rest collapse into a row per block.
+    text = text.select(*_origin(), _file_size(), without_byte_order_mark(text.value).alias("line"))
+    # Only a line that could be a ledger's header is kept. The rest collapse into a row per split.
     line = F.col("line")
     names_a_field = reduce(or_, [F.lower(line).contains(name) for name in LEDGER_FIELDS])
-    firsts = (
+    files = (
         text.where(F.trim(line) != "")
-        .groupBy("_file", "_split", F.when(names_a_field, line).otherwise("").alias("line"))
-        .agg(F.min("_row").alias("_row"))
-        .groupBy("_file")
-        .agg(F.min_by("line", F.struct("_split", "_row")).alias("line"))
-    )
-    names = F.transform(
-        header_names(line), lambda name: F.when(name == "", "unnamed").otherwise(name)
+        .groupBy("_file", "size", "_split", F.when(names_a_field, line).alias("candidate"))
+        .agg(F.min("_row").alias("_row"), F.bool_and(is_well_quoted(line)).alias("single_lines"))
+        .groupBy("_file", "size")
+        .agg(
+            F.min_by("candidate", F.struct("_split", "_row")).alias("line"),
+            F.bool_and("single_lines").alias("single_lines"),
+        )
     )
-    return firsts.select("_file", F.coalesce(names, F.array()).alias("names"))
+    names = F.transform(header_names(line), lambda name: F.regexp_replace(name, "^$", "unnamed"))
+    return files.withColumn("names", F.coalesce(names, F.array())).drop("line")
 
 
-def _checked_columns(
-    headers: DataFrame, path: str, required: Sequence[str]
-) -> tuple[list[str], list[str]]:
-    """All column names in use, and the widest header. Fails on the first file that is unfit."""
-    names = F.col("names")
-    in_use = headers.select(F.explode(names).alias("name"), names).groupBy("name")
-    found = in_use.agg(F.max_by(names, F.size(names)).alias("widest")).take(MAX_COLUMNS + 1)
+def _column_sets(headers: DataFrame, path: str) -> list[Row]:
+    """One row for each set of columns in use, whatever their order."""
+    sets = headers.groupBy(F.sort_array("names")).agg(
+        F.min("_file").alias("first_file"),
+        F.min_by("names", "_file").alias("names"),
+        F.max("size").alias("largest"),
+        F.max(F.when(F.col("single_lines"), 0).otherwise(F.col("size"))).alias("largest_multiline"),
+    )
+    found = sets.take(MAX_COLUMN_SETS + 1)
     if not found:
         raise SourceError(f"No CSV header found in {path}")
-    if len(found) > MAX_COLUMNS:
-        raise SourceError(f"The files in {path} have more than {MAX_COLUMNS} different columns")
-    extra = sorted({row.name for row in found} - set(LEDGER_FIELDS))
+    if len(found) > MAX_COLUMN_SETS:
+        raise SourceError(f"The files in {path} have over {MAX_COLUMN_SETS} sets of columns")
+    return sorted(found, key=lambda row: row.first_file)
+
+
+def _checked_names(column_sets: list[Row], required: Sequence[str]) -> list[str]:
+    """All column names in use. Fails on the first file that is unfit."""
+    extra = sorted({name for row in column_sets for name in row.names} - set(LEDGER_FIELDS))
     # An id column can't be made up for some files and given in others.
     needed = [*required, *[name for name in LINE_IDS if name in extra]]
-    lacks_any = F.size(F.array_except(F.lit(needed), names)) > 0
-    for unfit in headers.where(lacks_any | (F.array_distinct(names) != names)).orderBy(
-        "_file"
-    ).take(1):
-        require_columns(unfit["names"], needed, unfit["_file"])
-    return [*LEDGER_FIELDS, *extra], max((row.widest for row in found), key=len)
+    for row in column_sets:
+        require_columns(row.names, needed, row.first_file)
+    return [*LEDGER_FIELDS, *extra]
 
 
-def _records(spark: SparkSession, path: str, widest: list[str], multiline: bool) -> DataFrame:
+def _records(spark: SparkSession, path: str, column_sets: list[Row]) -> DataFrame:
     """Every record's values by position, and how many it really has."""
+    widest = max((row.names for row in column_sets), key=len)
     schema = StructType([StructField(name, StringType()) for name in [*widest, "_misfit"]])
-    reader = spark.read.options(**_FILE_OPTIONS, **_CSV_OPTIONS, multiLine=multiline)
+    cells = F.array(*[column(name) for name in widest])
     # Spark hands over the text of each record that isn't exactly as wide as the schema.
     misfit = F.btrim("_misfit", F.lit("\r\n"))
     width = F.when(misfit.isNull(), len(widest)).otherwise(F.size(split_fields(misfit)))
-    cells = F.array(*[column(name) for name in widest])
-    return (
-        reader.schema(schema)
-        .csv(path)
-        .select(*_origin(), cells.alias("_cells"), width.alias("_width"))
-    )
+
+    def scan(files: Column, multiline: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_FILE_OPTIONS, **_CSV_OPTIONS)
+        records = reader.csv(path, multiLine=multiline).where(files)
+        return records.select(*_origin(), cells.alias("_cells"), width.alias("_width"))
+
+    # Every file larger than the largest one with quoted line breaks is safe to split. Spark picks
+    # files by their size while planning, so each is opened by only one of the two scans.
+    limit = max(row.largest_multiline for row in column_sets)
+    scans = [scan(_file_size() <= limit, multiline=True)] if limit else []
+    if any(row.largest > limit for row in column_sets):
+        scans.append(scan(_file_size() > limit, multiline=False))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def _bind_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
     places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = headers.withColumns({"_places": places, "_header_width": F.size("names")}).drop(
-        "names"
+    made_up = [name for name in LINE_IDS if name in headers.columns]
+    layouts = headers.select(
+        "_file", *made_up, places.alias("_places"), F.size("names").alias("_header_width")
     )
     values = {name: F.get("_cells", F.col("_places")[index]) for index, name in enumerate(names)}
     for name in set(LINE_IDS) & set(names):
         values[name] = F.coalesce(values[name].try_cast("bigint"), _complaint(f"no valid {name}"))
     fits = F.when(F.col("_width") == F.col("_header_width"), True)
-    made_up = [name for name in LINE_IDS if name in layouts.columns]
     return (
         lookup_join(records, layouts, ["_file"], "left", spread_by=["_split", "_row"])
         .where(fits.otherwise(_complaint("more or fewer fields than its header")))
@@ -168,5 +186,9 @@ def _origin() -> list[Column]:
     ]
 
 
+def _file_size() -> Column:
+    return F.col("_metadata.file_size").alias("size")
+
+
 def _complaint(fault: str) -> Column:
     return F.raise_error(F.concat(F.col("_file"), F.lit(f" has a record with {fault}")))

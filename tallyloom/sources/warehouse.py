@@ -5,8 +5,9 @@ ordinary Spark jobs, checks what it wrote, and publishes one manifest that names
 every table. Files of earlier versions are never touched, so running reports keep working.
 """
 
-import uuid
+import threading
 from dataclasses import asdict, dataclass, field, replace
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,16 +15,20 @@ from pyspark.sql import functions as F
 from tallyloom.errors import ConcurrentWriteError
 from tallyloom.functions.months import month_partition
 from tallyloom.schemas import MONTH_PARTITION, Table
-from tallyloom.sources.files import Location
+from tallyloom.sources.files import FreshFolder
 from tallyloom.sources.manifests import latest_version, publish_manifest, read_manifest
 
 # Upserted rows wait beside a table until they reach this share of its size. A small batch then
 # costs in proportion to itself, not to the table.
 COMPACT_AT_SHARE = 0.1
 MAX_CHANGE_FOLDERS = 16
+# Frequent appends leave many small folders. A partition's are merged once it has more than this.
+MAX_SMALL_FOLDERS = 16
 SMALL_FOLDER_BYTES = 64 << 20
 
 _WRITE, _ORDER, _DELETED = "write", "_change_order", "_deleted"
+# Streams in one application take turns, so that they don't race for a version number.
+_publishing = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -73,17 +78,20 @@ class Snapshot:
         return rows if with_partition else rows.drop(MONTH_PARTITION)
 
     def _current_rows(self, table: Table, files: TableFiles) -> DataFrame:
-        stored = self._stored_rows(table, files)
+        unchanged = self._unchanged_rows(table, files)
         if not files.changes:
-            return stored.drop(_WRITE)
-        changes = self._changes(table, files)
-        upserted = table.conform(_newest(table, changes).where(~F.col(_DELETED)))
-        changed_since = [
-            stored[_WRITE] < changes[_ORDER],
-            *[stored[c] == changes[c] for c in table.key],
-        ]
-        unchanged = stored.join(changes, changed_since, "left_anti").drop(_WRITE)
-        return unchanged.unionByName(_with_partition(table, upserted))
+            return unchanged
+        upserted = _newest(table, self._changes(table, files)).where(~F.col(_DELETED))
+        return unchanged.unionByName(_with_partition(table, table.conform(upserted)))
+
+    def _unchanged_rows(self, table: Table, files: TableFiles) -> DataFrame:
+        stored = self._stored_rows(table, files)
+        if files.changes:
+            changes = self._changes(table, files)
+            same_key = [stored[name] == changes[name] for name in table.key]
+            is_later = changes[_ORDER] > stored[_WRITE]
+            stored = stored.join(changes, [*same_key, is_later], "left_anti")
+        return stored.drop(_WRITE)
 
     def _stored_rows(self, table: Table, files: TableFiles) -> DataFrame:
         month = f", {MONTH_PARTITION} int" if table.month_of else ""
@@ -107,12 +115,12 @@ class Draft(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str, version: int, manifest: dict) -> None:
         super().__init__(spark, root, version, manifest)
-        self._relied_on: dict[Table, TableFiles] = {}
+        self._tables_at_start = dict(self._tables)
+        self._used: set[str] = set()
         self._applied_batches: dict[str, int] = {}
-        self._base = Snapshot(spark, root, version, manifest)
 
     def files(self, table: Table) -> TableFiles:
-        self._relied_on[table] = self._base.files(table)
+        self._used.add(table.name)
         return super().files(table)
 
     def mark_batch(self, stream: str, batch_id: int) -> None:
@@ -125,18 +133,14 @@ class Draft(Snapshot):
         return self.append(table, rows)
 
     def drop(self, table: Table) -> None:
-        self._relied_on[table] = self._base.files(table)
+        self._used.add(table.name)
         self._tables.pop(table.name, None)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add `rows` as they are, without looking at their keys, and return their number."""
-        rows = _with_partition(table, table.conform(rows))
-        if table.month_of:
-            # Rebalancing gathers each month into few files and splits a month that is too large.
-            rows = rows.hint("rebalance", MONTH_PARTITION)
-            rows = rows.sortWithinPartitions(MONTH_PARTITION, *table.key)
-        count, written = self._write(table, rows)
-        self._update(table, folders=self.files(table).folders | written)
+        count = self._add(table, rows)
+        if crumbs := _small_folders(self.files(table), more_than=MAX_SMALL_FOLDERS):
+            self._add(table, self._unchanged_rows(table, self._take_out(table, crumbs)))
         return count
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> int:
@@ -161,13 +165,10 @@ class Draft(Snapshot):
     def compact(self, table: Table) -> None:
         """Fold waiting changes into the folders that they touch, and merge small folders."""
         files = self.files(table)
-        rewritten = self._changed_folders(table, files) | _mergeable_folders(files)
-        if not rewritten and not files.changes:
-            return
-        kept = {folder: size for folder, size in files.folders.items() if folder not in rewritten}
-        affected = replace(files, folders={folder: files.folders[folder] for folder in rewritten})
-        self._update(table, folders=kept, changes={})
-        self.append(table, self._current_rows(table, affected))
+        rewritten = self._changed_folders(table, files) | _small_folders(files, more_than=1)
+        if rewritten or files.changes:
+            self._add(table, self._current_rows(table, self._take_out(table, rewritten)))
+            self._update(table, changes={})
 
     def publish(self) -> Snapshot:
         """Show all of the draft's writes to new readers at once.
@@ -175,24 +176,36 @@ class Draft(Snapshot):
         Other jobs may have published since the draft began. That is refused only if they changed
         a table that this draft has read or written.
         """
-        newest = Warehouse(self.spark, self.root).draft()
-        tables = dict(newest._tables)
-        for table, files in self._relied_on.items():
-            if newest.files(table) != files:
-                raise ConcurrentWriteError(
-                    f"Another job changed {table.name} in {self.root} first."
-                )
-            if self.has(table):
-                tables[table.name] = self._tables[table.name]
-            else:
-                tables.pop(table.name, None)
-        manifest = {
-            "tables": {name: asdict(files) for name, files in tables.items()},
-            "stream_batches": newest.stream_batches | self._applied_batches,
-        }
-        publish_manifest(self.spark, self.root, newest.version + 1, manifest)
+        with _publishing:
+            newest = Warehouse(self.spark, self.root).draft()
+            for name in self._used:
+                if newest._tables.get(name) != self._tables_at_start.get(name):
+                    raise ConcurrentWriteError(f"Another job changed {self.root}/{name} first.")
+            others = {name: at for name, at in newest._tables.items() if name not in self._used}
+            own = {name: at for name, at in self._tables.items() if name in self._used}
+            manifest = {
+                "tables": {name: asdict(files) for name, files in (others | own).items()},
+                "stream_batches": newest.stream_batches | self._applied_batches,
+            }
+            publish_manifest(self.spark, self.root, newest.version + 1, manifest)
         return Snapshot(self.spark, self.root, newest.version + 1, manifest)
 
+    def _add(self, table: Table, rows: DataFrame) -> int:
+        rows = _with_partition(table, table.conform(rows))
+        if table.month_of:
+            # Rebalancing gathers each month into few files and splits a month that is too large.
+            rows = rows.hint("rebalance", MONTH_PARTITION)
+            rows = rows.sortWithinPartitions(MONTH_PARTITION, *table.key)
+        count, written = self._write(table, rows)
+        self._update(table, folders=self.files(table).folders | written)
+        return count
+
+    def _take_out(self, table: Table, folders: set[str]) -> TableFiles:
+        """Strike folders from the table's list, and return them with the waiting changes."""
+        files = self.files(table)
+        self._update(table, folders={f: n for f, n in files.folders.items() if f not in folders})
+        return replace(files, folders={folder: files.folders[folder] for folder in folders})
+
     def _changed_folders(self, table: Table, files: TableFiles) -> set[str]:
         if not files.changes:
             return set()
@@ -206,26 +219,25 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, int]]:
         """Write to a new folder. Returns the row count, and the sizes of the folders with rows."""
         files = self.files(table)
-        folder = f"{_WRITE}={files.next_write}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{table.name}/{folder}"
+        folder = FreshFolder(
+            self.spark, f"{self.root}/{table.name}", f"{_WRITE}={files.next_write}"
+        )
         partitions = [MONTH_PARTITION] if MONTH_PARTITION in rows.columns else []
         ids = F.col(table.serial) if table.serial else F.lit(None).cast("bigint")
         if _DELETED in rows.columns:
             ids = F.when(~F.col(_DELETED), ids)
-        observation = Observation()
-        observed = rows.observe(
-            observation, F.count("*").alias("rows"), F.max(ids).alias("last_id")
-        )
-        observed.write.partitionBy(*partitions).parquet(path)
-        seen = observation.get
-        known_ids = {seen["last_id"], files.last_id} - {None}
+        seen = Observation()
+        observed = rows.observe(seen, F.count("*").alias("count"), F.max(ids).alias("last_id"))
+        observed.write.partitionBy(*partitions).parquet(folder.path)
+        count, last_id = itemgetter("count", "last_id")(seen.get)
+        known_ids = {last_id, files.last_id} - {None}
         self._update(table, last_id=max(known_ids, default=None), writes=files.writes + 1)
-        written = Location(self.spark, path)
-        if partitions:
-            sizes = {f"{folder}/{name}": size for name, size in written.subfolder_sizes().items()}
-        else:
-            sizes = {folder: written.size()} if seen["rows"] else {}
-        return seen["rows"], sizes
+        if not count:
+            folder.discard()
+            return 0, {}
+        if not partitions:
+            return count, {folder.name: folder.size()}
+        return count, {f"{folder.name}/{month}": n for month, n in folder.subfolder_sizes().items()}
 
     def _update(self, table: Table, **parts) -> TableFiles:
         self._tables[table.name] = replace(self.files(table), **parts)
@@ -272,10 +284,10 @@ def _newest(table: Table, changes: DataFrame) -> DataFrame:
     return ranked.where(F.col("_age") == 1).drop("_age")
 
 
-def _mergeable_folders(files: TableFiles) -> set[str]:
-    """The small folders that share their partition with another small folder."""
+def _small_folders(files: TableFiles, more_than: int) -> set[str]:
+    """The small folders of the partitions that have more than so many."""
     by_partition: dict[str, list[str]] = {}
     for folder, size in files.folders.items():
         if size < SMALL_FOLDER_BYTES:
             by_partition.setdefault(folder.partition("/")[2], []).append(folder)
-    return {folder for small in by_partition.values() if len(small) > 1 for folder in small}
+    return {folder for small in by_partition.values() if len(small) > more_than for folder in small}

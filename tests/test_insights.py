@@ -30,6 +30,17 @@ def test_clusters_equal_a_comparison_of_all_pairs(spark):
         "".join(draw.choices("ab\N{BALLOON}", (5, 5, 1), k=draw.randint(7, 10))) for _ in range(400)
     ]
     names += ["x" * length + tail for length in (62, 63, 64, 65, 2000) for tail in ("", "y")]
+    long = "".join(draw.choices("abcdef", k=20_000))
+    for length, place in [
+        (128, 0),
+        (128, 63),
+        (129, 64),
+        (129, 128),
+        (20_000, 141),
+        (20_000, 19_999),
+    ]:
+        head, tail = long[-length:][:place], long[-length:][place:]
+        names += [head + tail, head + "z" + tail, head + "y" + tail[1:], head + tail[1:]]
     names += [None, "#1", "seven a", "seven b", "swap the", "swap hte", "Swap  The #2"]
     rows = facts(as_if_huge(spark), *[{"description": name} for name in names])
     assert tuples(payees.payee_clusters(rows)) == brute_force.payee_clusters(names)

@@ -37,14 +37,15 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    def records(numbers):
-        return HEADER + "".join(f"2024-01-01,{n},Food,-1,debit\n" for n in numbers)
+def test_large_files_are_split_where_that_is_safe_and_lines_keep_their_order(spark, tmp_path):
+    def records(numbers, category):
+        return HEADER + "".join(f"2024-01-01,{n},{category},-1,debit\n" for n in numbers)
 
-    source = folder_of(tmp_path, a=records(range(1, 3001)), b=records(range(3001, 5001)))
+    splittable, multiline = records(range(1, 4001), '"a,b"'), records(range(4001, 5001), '"a\nb"')
     in_small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 7000})
-    read = read_ledger_csv(in_small_splits, source, multiline=False)
+    read = read_ledger_csv(in_small_splits, folder_of(tmp_path, a=splittable, b=multiline))
     assert tuples(read, "line_id", "description") == [(n, str(n)) for n in range(1, 5001)]
+    assert len(read.inputFiles()) > len(splittable) / 7000
 
 
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_path):

@@ -102,6 +102,18 @@ def test_a_waiting_delete_does_not_hide_a_row_appended_later(spark, warehouse, m
     assert tuples(draft.read(FACTS), "transaction_id", "amount") == [(1, 77), (2, 10), (3, 10)]
 
 
+def test_frequent_appends_are_merged_without_reviving_changed_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AT_SHARE", 1000)
+    monkeypatch.setattr(store, "MAX_SMALL_FOLDERS", 2)
+    draft = warehouse.draft()
+    draft.append(FACTS, facts(spark, {}, {}))
+    draft.upsert(FACTS, facts(spark, {"amount": None}, {"amount": 77}), F.isnull("amount"))
+    for number in (3, 4):
+        draft.append(FACTS, facts(spark, {"transaction_id": number}))
+    assert len(draft.files(FACTS).folders) == 1
+    assert tuples(draft.read(FACTS), "transaction_id", "amount") == [(2, 77), (3, 10), (4, 10)]
+
+
 def test_compaction_rewrites_only_what_it_must(spark, warehouse):
     before = import_tables(warehouse, {FACTS: three_months(spark)}).folders()
     draft = warehouse.draft()
