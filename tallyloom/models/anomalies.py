@@ -23,6 +23,8 @@ from tallyloom.sources.scratch import materialize
 _ACCOUNT = ["account_id", "transaction_type"]
 _CATEGORY = [*_ACCOUNT, "category_key"]
 _PAYEE = [*_ACCOUNT, "payee_key"]
+_HABIT = [*_CATEGORY, "payee_key"]
+_SHOWN = ["transaction_id", *_ACCOUNT, "date_id", "payee", "category_name", "amount"]
 _CYCLES = ("month", "week")
 
 # The spread of log amounts presumed before anything is known, and the least ever believed.
@@ -36,51 +38,34 @@ _TIMING_DOUBT = 3
 
 def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Every fact with its `score`, the three surprises in it, and its `place` in its account."""
-    traits = materialize(_traits(with_category(facts, dim_category, "left")))
-    payees = materialize(
-        traits.groupBy(*_PAYEE).agg(_amount_habit().alias("payee_amounts"), *_visits())
-    )
-    categories = materialize(
-        traits.groupBy(*_CATEGORY).agg(_amount_habit().alias("category_amounts"))
-    )
-    accounts = payees.groupBy(*_ACCOUNT).agg(
-        (F.sum(F.col("visits") * _familiarity()) / F.sum("visits")).alias("usual_familiarity")
-    )
-    for habits, keys in ((payees, _PAYEE), (categories, _CATEGORY), (accounts, _ACCOUNT)):
-        traits = lookup_join(traits, habits, keys, spread_by=["transaction_id"])
-
+    traits = _traits(with_category(facts, dim_category, "left"))
     surprises = {
         "payee": F.greatest(F.col("usual_familiarity") - _familiarity(), F.lit(0.0)),
         "amount": _amount_surprise(),
         "timing": _timing_surprise("month") + _timing_surprise("week"),
     }
-    parts = [F.col(f"{name}_surprise") for name in surprises]
-    reasons = [
-        F.struct(part.alias("size"), F.lit(name).alias("name"))
-        for name, part in zip(surprises, parts)
-    ]
-    scored = traits.select(
-        "transaction_id",
-        "account_id",
-        "date_id",
-        "payee",
-        "category_name",
-        "amount",
-        "transaction_type",
-        # Rounded, so that the ranking doesn't hang on the order in which doubles were summed.
-        *[F.round(surprise, 6).alias(f"{name}_surprise") for name, surprise in surprises.items()],
-    ).withColumns({"score": sum(parts), "main_reason": F.greatest(*reasons)["name"]})
-    highest_first = materialize(scored).withColumn("descending", -F.col("score"))
-    order = ["descending", "transaction_id"]
-    return ordered_window(highest_first, ["account_id"], order, place=row_number()).drop(
-        "descending"
+    # Rounded, so that the ranking doesn't hang on the order in which doubles were summed.
+    rounded = [(F.rint(s * 1e4) / 1e4).alias(f"{name}_surprise") for name, s in surprises.items()]
+    judged = lookup_join(traits, _habits(traits), _HABIT, spread_by=["transaction_id"])
+    scored = materialize(judged.select(*_SHOWN, *rounded))
+
+    parts = {name: F.col(f"{name}_surprise") for name in surprises}
+    largest = F.greatest(*parts.values())
+    main_reason = F.coalesce(*[F.when(part == largest, name) for name, part in parts.items()])
+    scored = scored.withColumns({"score": sum(parts.values()), "main_reason": main_reason})
+    ranked = ordered_window(
+        scored.withColumn("descending", -F.col("score")),
+        ["account_id"],
+        ["descending", "transaction_id"],
+        place=row_number(),
     )
+    return ranked.drop("descending")
 
 
 def _traits(facts: DataFrame) -> DataFrame:
     """Days are angles on the circles of the month and the week, so the 31st lies beside the 1st."""
     days_in_month = F.dayofmonth(F.last_day("date_id"))
-    return facts.withColumn("payee", payee()).drop("description", "line_id").withColumns(
+    return facts.withColumn("payee", payee()).withColumns(
         {
             "payee_key": F.coalesce("payee", F.lit("")),
             "category_key": F.coalesce("category_name", F.lit("")),
@@ -91,31 +76,44 @@ def _traits(facts: DataFrame) -> DataFrame:
     )
 
 
-def _amount_habit() -> Column:
-    size = F.col("size")
-    return F.struct(
-        F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
-    )
-
+def _habits(traits: DataFrame) -> DataFrame:
+    """For each payee and category of an account, the sums over that payee and over that category.
 
-def _visits() -> list[Column]:
-    pulls = [
-        F.sum(part(f"{cycle}_angle")).alias(f"{cycle}_{part.__name__}")
-        for cycle in _CYCLES
-        for part in (F.cos, F.sin)
-    ]
-    return [F.count("*").alias("visits"), *pulls]
+    They are put together on aggregated rows, so the facts need only one join.
+    """
+    size = F.col("size")
+    sums = {
+        "visits": F.count("*"),
+        "n": F.count(size),
+        "sum": F.sum(size),
+        "squares": F.sum(size * size),
+    }
+    for cycle in _CYCLES:
+        sums[f"{cycle}_cos"] = F.sum(F.cos(f"{cycle}_angle"))
+        sums[f"{cycle}_sin"] = F.sum(F.sin(f"{cycle}_angle"))
+    cells = materialize(traits.groupBy(*_HABIT).agg(*[s.alias(name) for name, s in sums.items()]))
+    added_up = F.struct(*[F.sum(name).alias(name) for name in sums])
+    payees = cells.groupBy(*_PAYEE).agg(added_up.alias("of_payee"))
+    categories = cells.groupBy(*_CATEGORY).agg(added_up.alias("of_category"))
+    usual = F.sum(F.col("of_payee.visits") * _familiarity()) / F.sum("of_payee.visits")
+    accounts = payees.groupBy(*_ACCOUNT).agg(usual.alias("usual_familiarity"))
+    habits = cells.select(*_HABIT)
+    for level, keys in ((payees, _PAYEE), (categories, _CATEGORY), (accounts, _ACCOUNT)):
+        habits = lookup_join(
+            habits, level, keys, spread_by=_HABIT, read_often=level is not accounts
+        )
+    return materialize(habits)
 
 
 def _familiarity() -> Column:
     """The logarithm of the account's other dealings with the payee, plus a half."""
-    return F.log(F.col("visits") - 0.5)
+    return F.log(F.col("of_payee.visits") - 0.5)
 
 
 def _amount_surprise() -> Column:
     size = F.col("size")
-    mean, variance = _others("category_amounts", size, F.lit(_PRESUMED_VARIANCE))
-    mean, variance = _others("payee_amounts", mean, variance)
+    mean, variance = _others("of_category", size, F.lit(_PRESUMED_VARIANCE))
+    mean, variance = _others("of_payee", mean, variance)
     deviation = F.pow(size - mean, 2) / F.greatest(variance, F.lit(_LEAST_VARIANCE))
     return F.coalesce((_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES), F.lit(0.0))
 
@@ -131,6 +129,7 @@ def _others(habit: str, prior_mean: Column, prior_variance: Column) -> tuple[Col
 def _timing_surprise(cycle: str) -> Column:
     """By a wrapped Cauchy distribution around the payee's usual day, relative to its peak."""
     east, north = F.cos(f"{cycle}_angle"), F.sin(f"{cycle}_angle")
-    others = F.col("visits") - 1 + _TIMING_DOUBT
-    x, y = (F.col(f"{cycle}_cos") - east) / others, (F.col(f"{cycle}_sin") - north) / others
+    others = F.col("of_payee.visits") - 1 + _TIMING_DOUBT
+    x = (F.col(f"of_payee.{cycle}_cos") - east) / others
+    y = (F.col(f"of_payee.{cycle}_sin") - north) / others
     return F.greatest(2 * F.log(F.hypot(east - x, north - y) / (1 - F.hypot(x, y))), F.lit(0.0))

@@ -1,7 +1,6 @@
 """Segments of accounts that divide their spending alike, found with k-means."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -58,37 +57,22 @@ def segment_accounts(
 ) -> Segmentation:
     """Group the accounts. The same facts give the same grouping, however they are stored."""
     profiles = materialize(spending_profiles(facts, dim_category))
-    assigned = profiles.withColumn("segment", _nearest(_fit_centres(profiles, segments, seed)))
-    means = [F.avg(F.col("profile")[place]).alias(name) for place, name in enumerate(SHARE_NAMES)]
+    assigned = _with_segments(profiles, segments, seed)
+    shares = {name: F.get("profile", place) for place, name in enumerate(SHARE_NAMES)}
+    means = [F.avg(share).alias(name) for name, share in shares.items()]
     centres = materialize(assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *means))
-    distance = F.sqrt(_squared_distance(SHARE_NAMES)).alias("distance")
+    distance = F.sqrt(sum((share - F.col(name)) ** 2 for name, share in shares.items()))
     placed = lookup_join(assigned, centres, ["segment"], spread_by=["account_id"])
-    return Segmentation(placed.select("account_id", "total_spent", "segment", distance), centres)
+    accounts = placed.select("account_id", "total_spent", "segment", distance.alias("distance"))
+    return Segmentation(accounts, centres)
 
 
-def _fit_centres(profiles: DataFrame, segments: int, seed: int) -> list[list[float]]:
+def _with_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     accounts, differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
     if not differ:
-        return [[0.0] * len(SHARE_NAMES)]
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
     # k-means draws its first centres by position, so the layout must depend on the data alone.
-    laid_out = profiles.repartition(math.ceil(accounts / _ACCOUNTS_PER_TASK), "account_id")
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3)
-    model = kmeans.fit(
-        laid_out.sortWithinPartitions("account_id").select(
-            array_to_vector("profile").alias("features")
-        )
-    )
-    return sorted(centre.tolist() for centre in model.clusterCenters())
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(
-        *[_squared_distance([f"{share!r}D" for share in centre]) for centre in centres]
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _squared_distance(centre: Sequence[str]) -> Column:
-    return F.expr(
-        " + ".join(f"pow(profile[{place}] - {share}, 2)" for place, share in enumerate(centre))
-    )
+    laid_out = points.repartition(math.ceil(accounts / _ACCOUNTS_PER_TASK), "account_id")
+    kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=1e-3)
+    return kmeans.fit(laid_out.sortWithinPartitions("account_id")).transform(points)

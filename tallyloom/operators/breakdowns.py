@@ -55,10 +55,8 @@ def weekday_spending(facts: DataFrame, dim_category: DataFrame, dim_date: DataFr
         "date_id", "weekday", F.count("*").over(Window.partitionBy("weekday")).alias("such_days")
     )
     spending = (
-        _named_debits(facts, dim_category)
-        .groupBy("category_name", "date_id")
-        .agg(F.count("*").alias("debits"), total("amount").alias("spent"))
-        .transform(lookup_join, weekdays, ["date_id"], spread_by=["category_name"])
+        _debits_by(facts, dim_category, "date_id")
+        .transform(lookup_join, weekdays, ["date_id"], spread_by=["category_id"])
         .groupBy("category_name", "weekday", "such_days")
         .agg(F.sum("debits").alias("debits"), total("spent").alias("total_spent"))
     )
@@ -91,9 +89,9 @@ def category_month_matrix(facts: DataFrame, dim_category: DataFrame) -> DataFram
 def category_month_change(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Each category's month against the month before and the year before, and its year so far."""
     months = (
-        _named_debits(facts, dim_category)
-        .groupBy("category_name", month_start().alias("month"))
-        .agg(total("amount").alias("spent"))
+        _debits_by(facts.withColumn("month", month_start()), dim_category, "month")
+        .groupBy("category_name", "month")
+        .agg(total("spent").alias("spent"))
         .withColumn("number", month_number("month"))
     )
     # The frames count calendar months, so an older row never stands in for a missing one.
@@ -143,5 +141,15 @@ def _named_debits(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     return with_category(facts.where(is_debit()), dim_category)
 
 
+def _debits_by(facts: DataFrame, dim_category: DataFrame, period: str) -> DataFrame:
+    """Debits summed per category id and period before the names are joined on."""
+    return (
+        facts.where(is_debit())
+        .groupBy("category_id", period)
+        .agg(F.count("*").alias("debits"), total("amount").alias("spent"))
+        .join(dim_category, "category_id")
+    )
+
+
 def _growth(earlier: Column) -> Column:
     return ratio(F.col("spent") - earlier, earlier)

@@ -22,13 +22,12 @@ def unusual_expenses(facts: DataFrame, deviations: int = 10, min_debits: int = 1
     purchases = _purchases(facts)
     medians = _lower_medians(purchases, "amount", "median_amount", min_debits)
     excess = F.col("amount") - F.col("median_amount")
-    distances = lookup_join(purchases, medians, _HABIT, spread_by=["transaction_id"])
-    distances = distances.withColumn("distance", F.abs(excess).cast(AMOUNT))
-    norms = _lower_medians(distances, "distance", "median_deviation", min_debits, "median_amount")
+    centred = lookup_join(purchases, medians, _HABIT, spread_by=["transaction_id"], read_often=True)
+    distances = centred.withColumn("distance", F.abs(excess).cast(AMOUNT))
+    spreads = _lower_medians(distances, "distance", "median_deviation", min_debits)
+    spreads = spreads.where(F.col("median_deviation") > 0)
     return (
-        lookup_join(
-            purchases, norms.where("median_deviation > 0"), _HABIT, spread_by=["transaction_id"]
-        )
+        lookup_join(centred.where(excess > 0), spreads, _HABIT, spread_by=["transaction_id"])
         .where(excess > deviations * F.col("median_deviation"))
         .select("transaction_id", *_HABIT, "amount", "median_amount", "median_deviation")
     )
@@ -75,12 +74,12 @@ def _purchases(facts: DataFrame) -> DataFrame:
     return debits.select("transaction_id", *_HABIT, "amount")
 
 
-def _lower_medians(rows: DataFrame, value: str, name: str, min_rows: int, *kept: str) -> DataFrame:
+def _lower_medians(rows: DataFrame, value: str, name: str, min_rows: int) -> DataFrame:
     """The exact median of each large enough group; of two middle values, the lower."""
     order = [value, "transaction_id"]
     ranked = ordered_window(rows, _HABIT, order, place=row_number(), size=group_size())
     middle = ranked.where((F.col("size") >= min_rows) & F.expr("place = (size + 1) div 2"))
-    return materialize(middle.select(*_HABIT, *kept, F.col(value).alias(name)))
+    return materialize(middle.select(*_HABIT, F.col(value).alias(name)))
 
 
 def _is_settled(deviations: int) -> Column:

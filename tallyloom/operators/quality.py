@@ -9,6 +9,7 @@ from tallyloom.operators.categories import EXPENSE, INCOME, classify_categories
 from tallyloom.operators.cleaning import FAULT_FIELDS, broken_rules
 from tallyloom.operators.skew import lookup_join
 from tallyloom.schemas import LINE_IDS
+from tallyloom.sources.scratch import materialize
 
 _STAMPED_ON_ARRIVAL = (*LINE_IDS, "received_at")
 
@@ -91,13 +92,14 @@ def unknown_categories(ledger: DataFrame, master: DataFrame, max_distance: int =
     """Categories outside the master, what they hold, and the known name each may misspell."""
     usage = (
         ledger.where(F.col("category").isNotNull())
-        .transform(lookup_join, master, ["category"], "left_anti", spread_by=["line_id"])
         .groupBy("category")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("account_id").alias("accounts"),
             total(F.abs("amount")).alias("total_amount"),
         )
+        .transform(materialize)
+        .join(master, "category", "left_anti")
     )
     # Two names within k edits become equal once up to k letters are taken from each, so candidates
     # come from an equi-join on the shortened names. A name too long to match isn't shortened.

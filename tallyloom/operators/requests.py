@@ -122,7 +122,7 @@ def request_listing_page(
     asked = _answerable(requests).fillna({"list_category": ALL}).withColumn("direction", direction)
     questions = materialize(asked.select(*_LISTING, *_RANGE).distinct())
     listed = with_category(facts, dim_category)
-    entries = _listing_entries(listed, questions)
+    entries = materialize(_listing_entries(listed, questions, page_size))
     days = materialize(_listing_days(entries, questions))
 
     ends = days.select(*_LISTING, F.col("date_id").alias("end_date"), "newer")
@@ -212,20 +212,37 @@ def _covered_money(requests: DataFrame, facts: DataFrame, per: Sequence[str]) ->
     )
 
 
-def _listing_entries(listed: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each fact's day and id, once for each listing that holds it and that anyone asked for."""
+def _listing_entries(listed: DataFrame, questions: DataFrame, page_size: int) -> DataFrame:
+    """What each listing that was asked for holds, between the first and last day asked for.
+
+    An entry stands for so many `facts`, and has a `transaction_id` if it could be on a page. For a
+    single account both are true of each fact. The listings of all accounts need only every day's
+    count and first facts, so the facts are boiled down to those before they are repeated.
+    """
+    cell = ["category_name", "transaction_type", "date_id"]
+    narrow = listed.select("account_id", *cell, "transaction_id")
+    counts = narrow.groupBy(*cell).agg(F.count("*").alias("facts"))
+    firsts = _first_by_id(narrow, cell, page_size).select(*cell, "transaction_id")
+    everyones = counts.unionByName(firsts, allowMissingColumns=True)
+    entries = narrow.withColumn("facts", F.lit(1)).unionByName(everyones, allowMissingColumns=True)
+
+    keys = [*_SCOPE, "list_category"]
+    wanted = questions.groupBy(*keys).agg(
+        F.collect_set("direction").alias("directions"),
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+    )
+    categories = F.array_distinct(F.array("category_name", F.lit(ALL)))
     own_direction = F.when(is_credit(), "Income").otherwise("Expenses")
-    entries = (
-        listed.withColumn(
-            "list_category", F.explode(F.array_distinct(F.array("category_name", F.lit(ALL))))
-        )
-        .withColumn("direction", F.explode(F.array(own_direction, F.lit(ALL))))
-        .withColumn("all_accounts", F.explode(F.lit([False, True])))
-        .withColumns(_scope(F.col("all_accounts")))
-        .select(*_LISTING, "date_id", "transaction_id")
+    return (
+        entries.withColumns(_scope(F.isnull("account_id")))
+        .withColumn("list_category", F.explode(categories))
+        .transform(lookup_join, wanted, keys, spread_by=["transaction_id", "date_id"])
+        .where(F.col("date_id").between(F.col("start_date"), F.col("end_date")))
+        .withColumn("direction", F.explode("directions"))
+        .where(F.col("direction").isin(ALL, own_direction))
+        .select(*_LISTING, "date_id", "transaction_id", "facts")
     )
-    listings = questions.select(*_LISTING).distinct()
-    return lookup_join(entries, listings, _LISTING, "left_semi", spread_by=["transaction_id"])
 
 
 def _listing_days(entries: DataFrame, questions: DataFrame) -> DataFrame:
@@ -234,21 +251,23 @@ def _listing_days(entries: DataFrame, questions: DataFrame) -> DataFrame:
     days = (
         entries.unionByName(bounds, allowMissingColumns=True)
         .groupBy(*_LISTING, "date_id")
-        .agg(F.count("transaction_id").alias("facts"))
+        .agg(F.coalesce(F.sum("facts"), F.lit(0)).alias("facts"))
     )
     so_far = F.sum("facts").over(Window.partitionBy(*_LISTING).orderBy(F.desc("date_id")))
     return days.withColumns({"newer_or_same": so_far, "newer": so_far - F.col("facts")})
 
 
 def _first_places(entries: DataFrame, days: DataFrame, page_size: int) -> DataFrame:
-    """The places of each day's first facts. A page starts with a day, so no others can be on one.
-
-    Spark applies the limit per day before it shuffles, which keeps a busy day small.
-    """
-    by_id = Window.partitionBy(*_LISTING, "date_id").orderBy("transaction_id")
+    """The places of each day's first facts. A page starts with a day, so no others are on one."""
+    day = [*_LISTING, "date_id"]
     return (
-        entries.withColumn("nth", F.row_number().over(by_id))
-        .where(F.col("nth") <= page_size)
-        .join(days, [*_LISTING, "date_id"])
+        _first_by_id(entries.where(F.isnotnull("transaction_id")), day, page_size)
+        .join(days, day)
         .select(*_LISTING, (F.col("newer") + F.col("nth")).alias("place"), "transaction_id")
     )
+
+
+def _first_by_id(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Spark applies this limit in each task before it shuffles, which keeps a busy day small."""
+    by_id = Window.partitionBy(*keys).orderBy("transaction_id")
+    return rows.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= count)

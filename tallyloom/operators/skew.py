@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyloom.sources.scratch import materialize
+
 # Session setting: keys with fewer rows than this aren't worth splitting.
 SPLIT_ROWS_SETTING = "spark.tallyloom.splitRows"
 DEFAULT_SPLIT_ROWS = 4096
@@ -36,12 +38,14 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    read_often: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` that has few rows for each key.
 
     `how` is inner, left, left_semi or left_anti. A small table is broadcast. Otherwise each hot
     key's rows are salted by a hash of `spread_by`, columns that vary within a key, and the table's
-    rows for that key are repeated for every salt.
+    rows for that key are repeated for every salt. If the result will be `read_often`, a join that
+    needs a shuffle is done at once and stored.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -67,7 +71,8 @@ def lookup_join(
 
     spread = salted(rows, lambda salts: F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    joined = spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return materialize(joined) if read_often else joined
 
 
 class Running(NamedTuple):

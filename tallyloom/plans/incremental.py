@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.categories import category_dimension, default_master
 from tallyloom.operators.integrity import stored_counterparts
-from tallyloom.operators.skew import fits_broadcast
+from tallyloom.operators.skew import lookup_join
 from tallyloom.operators.star import date_dimension, transaction_facts
 from tallyloom.plans.extract import extract_lines
 from tallyloom.plans.together import run_together
@@ -66,6 +66,6 @@ def _not_yet_in(draft: Draft, table: Table, lines: DataFrame) -> DataFrame:
     if not draft.has(table):
         return lines
     seen = materialize(stored_counterparts(draft.read(table), lines, "line_id").select("line_id"))
-    unseen = lines.join(seen, "line_id", "left_anti")
-    # The result is read several times, which is cheap only if the join needs no shuffle.
-    return unseen if fits_broadcast(seen) else materialize(unseen)
+    return lookup_join(
+        lines, seen, ["line_id"], "left_anti", spread_by=["line_id"], read_often=True
+    )

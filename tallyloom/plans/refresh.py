@@ -132,7 +132,9 @@ def _accepted_lines(extract: Extract, on_fault: OnFault) -> DataFrame:
     log.warning(
         "Refused the uploads of %d faulty lines; see %s.", extract.faulty_count, QUARANTINE.name
     )
-    return lookup_join(extract.ledger, refused, ["upload_id"], "left_anti", spread_by=["line_id"])
+    return lookup_join(
+        extract.ledger, refused, ["upload_id"], "left_anti", spread_by=["line_id"], read_often=True
+    )
 
 
 def _check_keys(written: Star) -> None:

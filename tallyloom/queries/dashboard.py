@@ -21,20 +21,25 @@ START, END = date(2023, 3, 15), date(2024, 2, 10)
 LISTINGS = (("all", ALL, ALL), ("income", ALL, "Income"), ("food_expenses", "Food", "Expenses"))
 
 CATEGORY_IN_CONTEXT = """
-WITH spending AS (
-    SELECT date_format(f.date_id, 'yyyy-MM') AS month,
-           coalesce(sum(f.amount), 0) AS spent,
-           coalesce(sum(f.amount) FILTER (WHERE d.weekday IN ('Saturday', 'Sunday')), 0)
+WITH daily AS (
+    SELECT category_id, date_id, sum(amount) AS amount
+    FROM fact_transactions
+    WHERE transaction_type = 'debit'
+    GROUP BY category_id, date_id
+), spending AS (
+    SELECT date_format(date_id, 'yyyy-MM') AS month,
+           coalesce(sum(amount), 0) AS spent,
+           coalesce(sum(amount) FILTER (WHERE weekday IN ('Saturday', 'Sunday')), 0)
                AS weekend_spent
-    FROM fact_transactions AS f
-    JOIN dim_category AS c USING (category_id)
-    LEFT JOIN dim_date AS d USING (date_id)
-    WHERE f.transaction_type = 'debit' AND c.category_name = :category
+    FROM daily
+    JOIN dim_category USING (category_id)
+    LEFT JOIN dim_date USING (date_id)
+    WHERE category_name = :category
     GROUP BY 1
 )
 SELECT month,
-       spent,
-       weekend_spent,
+       CAST(spent AS DECIMAL(22, 2)) AS spent,
+       CAST(weekend_spent AS DECIMAL(22, 2)) AS weekend_spent,
        coalesce(m.total_expenses, 0) AS month_expenses,
        coalesce((SELECT total_spent FROM vw_spending_by_category
                  WHERE category_name = :category), 0) AS category_total,
