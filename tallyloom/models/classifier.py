@@ -43,10 +43,9 @@ def train_rules(examples: DataFrame) -> DataFrame:
     """Learn the decision list from facts that have an `actual_category`."""
     clues = F.explode(F.array_append(_clues(), _NO_CLUE)).alias("clue")
     votes = examples.select("actual_category", clues).groupBy("clue", "actual_category").count()
+    commonest = F.min_by("actual_category", F.struct(-F.col("count"), "actual_category"))
     return votes.groupBy("clue").agg(
-        F.min_by("actual_category", F.struct(-F.col("count"), "actual_category")).alias(
-            "category_name"
-        ),
+        commonest.alias("category_name"),
         (F.max("count") / (F.sum("count") + _PRESUMED_MISSES)).alias("confidence"),
         F.sum("count").alias("facts"),
     )

@@ -71,9 +71,8 @@ def _clipped(history: DataFrame, min_months: int) -> DataFrame:
     account = Window.partitionBy("account_id")
     spent = F.col("spent")
     median = F.median(F.when(spent > 0, spent)).over(account)
-    clipped = F.when(
-        spent > 0, F.least(F.greatest(spent, median / _CLIP), median * _CLIP)
-    ).otherwise(0.0)
+    within_bounds = F.least(F.greatest(spent, median / _CLIP), median * _CLIP)
+    clipped = F.when(spent > 0, within_bounds).otherwise(0.0)
     return (
         history.withColumn("spent", F.col("expenses").cast("double"))
         .withColumn("typical", F.when(F.col("month") > F.min("month").over(account), clipped))
@@ -85,9 +84,8 @@ def _clipped(history: DataFrame, min_months: int) -> DataFrame:
 def _seasons(history: DataFrame) -> DataFrame:
     """One row with a map from month of the year to factor."""
     relative = F.try_divide("typical", F.avg("typical").over(Window.partitionBy("account_id")))
-    factor = (F.coalesce(F.sum("relative"), F.lit(0)) + _NEUTRAL_MONTHS) / (
-        F.count("relative") + _NEUTRAL_MONTHS
-    )
+    seen = F.coalesce(F.sum("relative"), F.lit(0))
+    factor = (seen + _NEUTRAL_MONTHS) / (F.count("relative") + _NEUTRAL_MONTHS)
     return (
         history.withColumn("relative", relative)
         .groupBy(F.month("month").alias("month_of_year"))

@@ -4,7 +4,7 @@ A month's plain total rises whenever a big spender joins. So an account's spendi
 modelled as its own level times a factor for the month of the year, and the two are fitted in turn.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_debit
@@ -46,34 +46,33 @@ def _account_groups(facts: DataFrame) -> DataFrame:
         .withColumn("index", F.month("month") - 1)
     )
     accounts = observations.groupBy("category_id", "account_id").agg(
-        F.expr(_by_month("count_if(index = {m})")).alias("seen"),
-        F.expr(_by_month("sum(if(index = {m}, value, 0))")).alias("spent"),
+        _by_month("count_if(index = {m})").alias("seen"),
+        _by_month("sum(if(index = {m}, value, 0))").alias("spent"),
     )
     return accounts.groupBy("category_id", "seen").agg(
-        F.count("*").alias("accounts"), F.expr(_by_month("sum(spent[{m}])")).alias("spent")
+        F.count("*").alias("accounts"), _by_month("sum(spent[{m}])").alias("spent")
     )
 
 
 def _refit(accounts: DataFrame) -> DataFrame:
     """Levels from the factors, then factors from the levels, scaled to average 1."""
-    spent = " + ".join(f"spent[{m}]" for m in _MONTHS)
-    exposure = " + ".join(f"seen[{m}] * factors[{m}]" for m in _MONTHS)
-    categories = (
-        accounts.withColumn("level", F.expr(f"({spent}) / ({exposure})"))
+    level = _sum_of_months("spent[{m}]") / _sum_of_months("seen[{m}] * factors[{m}]")
+    observations = _by_month("sum(seen[{m}] * accounts)")
+    unscaled = _by_month("nvl(try_divide(sum(spent[{m}]), sum(seen[{m}] * level)), 0)")
+    mean = _sum_of_months("unscaled[{m}]") / F.size(F.array_remove("observations", 0))
+    return (
+        accounts.withColumn("level", level)
         .groupBy("category_id")
-        .agg(
-            F.expr(_by_month("sum(seen[{m}] * accounts)")).alias("observations"),
-            F.expr(_by_month("nvl(try_divide(sum(spent[{m}]), sum(seen[{m}] * level)), 0)")).alias(
-                "factors"
-            ),
-        )
+        .agg(observations.alias("observations"), unscaled.alias("unscaled"))
+        .withColumn("mean", mean)
+        .select("category_id", "observations", _by_month("unscaled[{m}] / mean").alias("factors"))
     )
-    mean = F.aggregate("factors", F.lit(0.0), lambda a, b: a + b) / F.size(
-        F.array_remove("observations", 0)
-    )
-    return categories.withColumn("factors", F.transform("factors", lambda factor: factor / mean))
 
 
-def _by_month(template: str) -> str:
-    """SQL for an array with one element per month, `{m}` being the month's index from 0."""
-    return f"array({', '.join(template.format(m=m) for m in _MONTHS)})"
+def _by_month(template: str) -> Column:
+    """An array of a SQL expression for each month, `{m}` being the month's index from 0."""
+    return F.expr(f"array({', '.join(template.format(m=m) for m in _MONTHS)})")
+
+
+def _sum_of_months(template: str) -> Column:
+    return F.expr(" + ".join(template.format(m=m) for m in _MONTHS))

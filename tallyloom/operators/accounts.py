@@ -86,11 +86,8 @@ def running_balance(facts: DataFrame) -> DataFrame:
     moves = facts.select(
         "transaction_id", "account_id", "date_id", signed_amount().alias("signed_amount")
     )
-    balances = ordered_window(
-        moves, ["account_id"], ["date_id", "transaction_id"], balance=running_sum(
-            F.col("signed_amount")
-        )
-    )
+    order, so_far = ["date_id", "transaction_id"], running_sum(F.col("signed_amount"))
+    balances = ordered_window(moves, ["account_id"], order, balance=so_far)
     return balances.withColumn("balance", F.col("balance").cast(BALANCE))
 
 
@@ -159,10 +156,8 @@ def pay_cycle_spending(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
         )
     )
     next_payday = F.lead("payday").over(Window.partitionBy("account_id").orderBy("payday"))
-    return cycles.select(
-        "account_id", "payday", next_payday.alias(
-            "next_payday"
-        ), "pay", "debits", "spent", "run_out_day"
+    return cycles.withColumn("next_payday", next_payday).select(
+        "account_id", "payday", "next_payday", "pay", "debits", "spent", "run_out_day"
     )
 
 

@@ -61,12 +61,8 @@ def weekday_spending(facts: DataFrame, dim_category: DataFrame, dim_date: DataFr
         .agg(F.sum("debits").alias("debits"), total("spent").alias("total_spent"))
     )
     whole_week = F.sum("total_spent").over(Window.partitionBy("category_name"))
-    return spending.withColumns(
-        {
-            "spent_per_day": ratio("total_spent", "such_days"),
-            "share": ratio("total_spent", whole_week),
-        }
-    ).drop("such_days")
+    per_day, share = ratio("total_spent", "such_days"), ratio("total_spent", whole_week)
+    return spending.withColumns({"spent_per_day": per_day, "share": share}).drop("such_days")
 
 
 def category_month_matrix(facts: DataFrame, dim_category: DataFrame) -> DataFrame:

@@ -90,9 +90,9 @@ def edit_outcomes(applied: DataFrame, before: DataFrame, after: DataFrame) -> Da
     """What became of each edited fact: updated, deleted, inserted or absent, and its values now."""
     before, after = (stored_counterparts(f, applied, "transaction_id") for f in (before, after))
     was_stored = before.select("transaction_id", F.lit(True).alias("was_stored"))
-    outcome = F.when(
-        F.col("was_stored"), F.when(F.col("is_delete"), "deleted").otherwise("updated")
-    ).otherwise(F.when(F.col("is_delete"), "absent").otherwise("inserted"))
+    if_stored = F.when(F.col("is_delete"), "deleted").otherwise("updated")
+    if_new = F.when(F.col("is_delete"), "absent").otherwise("inserted")
+    outcome = F.when(F.col("was_stored"), if_stored).otherwise(if_new)
     return (
         applied.join(was_stored, "transaction_id", "left")
         .select("transaction_id", "edit_id", outcome.alias("outcome"))

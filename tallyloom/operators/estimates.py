@@ -1,7 +1,5 @@
 """Figures estimated from sketches of fixed size, and the sample drawn for audits."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,24 +83,21 @@ def approx_frequent_payees(
     )
 
 
-def audit_sample(
-    facts: DataFrame, interval: Decimal = Decimal(100_000), first_point: Decimal = Decimal(50_000)
-) -> DataFrame:
+def audit_sample(facts: DataFrame, interval: int = 100_000, first_point: int = 50_000) -> DataFrame:
     """A monetary-unit sample: the debits on which evenly spaced points of total spending fall."""
     if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval.")
 
     def points_up_to(spent: Column) -> Column:
-        return F.call_function("div", spent + F.lit(interval - first_point), F.lit(interval))
+        # The points are whole numbers, so the cents can be dropped before dividing.
+        return F.call_function(
+            "div", spent.cast("bigint") + interval - first_point, F.lit(interval)
+        )
 
-    debits = facts.where(is_debit() & (F.col("amount") > 0)).select(
-        "transaction_id", "account_id", "amount"
-    )
-    running = ordered_window(
-        debits, [], ["transaction_id"], cumulative_amount=running_sum(F.col("amount"))
-    )
-    spent = F.col("cumulative_amount").cast(TOTAL)
-    hits = points_up_to(spent) - points_up_to(spent - F.col("amount"))
+    amount, spent = F.col("amount"), F.col("cumulative_amount").cast(TOTAL)
+    debits = facts.where(is_debit() & (amount > 0)).select("transaction_id", "account_id", amount)
+    running = ordered_window(debits, [], ["transaction_id"], cumulative_amount=running_sum(amount))
+    hits = points_up_to(spent) - points_up_to(spent - amount)
     return running.withColumns({"cumulative_amount": spent, "hits": hits}).where(F.col("hits") > 0)
 
 

@@ -80,9 +80,7 @@ def recurring_payments(
 
 def double_charges(facts: DataFrame, within_days: int = 3) -> DataFrame:
     """Debits that closely follow one of the same account, payee and amount."""
-    charges = with_payee(facts.where(is_debit() & (F.col("amount") > 0)))
-    order = ["date_id", "transaction_id"]
-    paired = ordered_window(charges, _SAME_CHARGE, order, previous=last_before(F.struct(*order)))
+    paired = _with_previous_debit(facts.where(is_debit()))
     return paired.select(
         "transaction_id",
         F.col("previous.transaction_id").alias("previous_id"),
@@ -96,18 +94,14 @@ def double_charges(facts: DataFrame, within_days: int = 3) -> DataFrame:
 
 def refund_matches(facts: DataFrame, within_days: int = 30) -> DataFrame:
     """Each credit with the latest recent debit of the same account, payee and amount."""
-    moves = with_payee(facts.where(F.col("amount") > 0)).withColumn("is_credit", is_credit())
-    # A day's debits sort before its credits, so a refund finds a purchase of the same day.
-    order = ["date_id", "is_credit", "transaction_id"]
-    debit = F.when(is_debit(), F.struct("date_id", "transaction_id"))
     return (
-        ordered_window(moves, _SAME_CHARGE, order, purchase=last_before(debit))
+        _with_previous_debit(facts)
         .where("is_credit")
         .select(
             F.col("transaction_id").alias("credit_id"),
-            F.col("purchase.transaction_id").alias("debit_id"),
+            F.col("previous.transaction_id").alias("debit_id"),
             *_SAME_CHARGE,
-            F.datediff("date_id", "purchase.date_id").alias("days_after"),
+            F.datediff("date_id", "previous.date_id").alias("days_after"),
         )
         .where(F.col("days_after") <= within_days)
     )
@@ -168,6 +162,19 @@ def merged_payee_spending(facts: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous_debit(facts: DataFrame) -> DataFrame:
+    """Add `previous`: the day and id of the last debit of the same account, payee and amount."""
+    moves = facts.where(F.col("amount") > 0).withColumns(
+        {"payee": payee(), "is_credit": is_credit()}
+    )
+    # A day's debits sort before its credits, so a refund finds a purchase of the same day.
+    order = ["date_id", "is_credit", "transaction_id"]
+    debit = F.when(
+        ~F.col("is_credit") & F.isnotnull("payee"), F.struct("date_id", "transaction_id")
+    )
+    return ordered_window(moves, _SAME_CHARGE, order, previous=last_before(debit))
+
+
 def _one_letter_links(payees: DataFrame) -> DataFrame:
     """Edges that connect exactly the payees that one-letter edits connect.
 
@@ -182,9 +189,8 @@ def _one_letter_links(payees: DataFrame) -> DataFrame:
         .where(F.col("names") > 1)
         .drop("names")
     )
-    return lookup_join(patterns, shared, ["pattern"], spread_by=["node"]).select(
-        "node", "neighbour"
-    )
+    links = lookup_join(patterns, shared, ["pattern"], spread_by=["node"])
+    return links.select("node", "neighbour")
 
 
 def _wildcard_patterns(payees: DataFrame) -> DataFrame:

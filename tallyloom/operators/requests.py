@@ -44,31 +44,13 @@ def request_hints(requests: DataFrame, facts: DataFrame) -> DataFrame:
     It tells from when to when there is data for the request's account, and on which day of the
     month most of its income arrives, so that a better range can be chosen.
     """
-    hint = F.when(F.col("status") == "empty", "no_transactions").when(
-        F.col("income") == 0, "no_income"
-    )
+    is_empty, no_income = F.col("status") == "empty", F.col("income") == 0
+    hint = F.when(is_empty, "no_transactions").when(no_income, "no_income")
     hints = request_kpis(requests, facts).select("request_id", hint.alias("hint")).dropna()
-    day = F.col("day_of_month")
-    habits = (
-        facts.withColumn("day_of_month", F.dayofmonth("date_id"))
-        .groupingSets([["account_id", day], [day]], "account_id", day)
-        .agg(
-            F.min("date_id").alias("first"),
-            F.max("date_id").alias("last"),
-            F.sum(credited()).alias("income"),
-        )
-        .withColumns(_scope(F.isnull("account_id")))
-        .groupBy(*_SCOPE)
-        .agg(
-            F.min("first").alias("first_day"),
-            F.max("last").alias("last_day"),
-            F.min_by(day, F.when(F.col("income") > 0, F.struct(-F.col("income"), day))).alias(
-                "usual_payday"
-            ),
-        )
-    )
     hinted = _answerable(requests).join(hints, "request_id")
-    helped = lookup_join(hinted, habits, _SCOPE, "left", spread_by=["request_id"])
+    helped = lookup_join(
+        hinted, _spans_and_paydays(facts), _SCOPE, "left", spread_by=["request_id"]
+    )
     return helped.select("request_id", "hint", "first_day", "last_day", "usual_payday")
 
 
@@ -212,6 +194,27 @@ def _covered_money(requests: DataFrame, facts: DataFrame, per: Sequence[str]) ->
     )
 
 
+def _spans_and_paydays(facts: DataFrame) -> DataFrame:
+    day, income = F.col("day_of_month"), F.col("income")
+    richest_day = F.min_by(day, F.when(income > 0, F.struct(-income, day)))
+    return (
+        facts.withColumn("day_of_month", F.dayofmonth("date_id"))
+        .groupingSets([["account_id", day], [day]], "account_id", day)
+        .agg(
+            F.min("date_id").alias("first_day"),
+            F.max("date_id").alias("last_day"),
+            F.sum(credited()).alias("income"),
+        )
+        .withColumns(_scope(F.isnull("account_id")))
+        .groupBy(*_SCOPE)
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            richest_day.alias("usual_payday"),
+        )
+    )
+
+
 def _listing_entries(listed: DataFrame, questions: DataFrame, page_size: int) -> DataFrame:
     """What each listing that was asked for holds, between the first and last day asked for.
 

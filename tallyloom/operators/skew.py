@@ -65,9 +65,8 @@ def lookup_join(
 
     def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop(
-            "_key", "_salts"
-        )
+        marked = marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1))))
+        return marked.drop("_key", "_salts")
 
     spread = salted(rows, lambda salts: F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -154,33 +153,38 @@ def ordered_window(
 
     block_rows = max(_split_rows(rows), math.ceil(count / min(_pieces(rows), MAX_CUTS // 2)))
     if span is not None and span <= 2 * count:
-        # Ids with few gaps can be cut at round numbers, which saves looking for cuts.
+        # Ids with few gaps can be cut at even steps, which saves looking for cuts.
         block = F.call_function("div", F.col(order[0]), F.lit(block_rows))
         blocks = rows.withColumns({"_block": block, "_is_cut": F.lit(True)})
     else:
         blocks = _with_sampled_blocks(rows, position, count, block_rows)
-    summaries = (
-        blocks.where("_is_cut")
-        .groupBy("_group", *keys, "_block")
-        .agg(*[c.block_summary(position).alias(f"_{name}") for name, c in columns.items()])
-    )
-    across = Window.partitionBy("_group", *keys).orderBy("_block")
-    block_key = (
-        F.struct(*[_of_fixed_width(rows, key) for key in keys], "_block")
-        if keys
-        else F.col("_block")
-    )
+    return _stitched_window(blocks, keys, order, columns)
+
+
+def _stitched_window(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    """A window within each block, joined with what its group's other blocks carry over."""
+    group = ["_group", *keys]
+    block_key = F.col("_block")
+    if keys:
+        block_key = F.struct(*[_of_fixed_width(blocks, key) for key in keys], block_key)
+    summaries = [c.block_summary(F.struct(*order)).alias(f"_{n}") for n, c in columns.items()]
+    across = Window.partitionBy(*group).orderBy("_block")
+    carries = {f"_{n}": c.from_other_blocks(F.col(f"_{n}"), across) for n, c in columns.items()}
     # Only groups with a cut are here, so there are at most two narrow rows for each cut.
-    carried = summaries.select(
-        block_key.alias("_block_key"),
-        *[c.from_other_blocks(F.col(f"_{n}"), across).alias(f"_{n}") for n, c in columns.items()],
+    carried = (
+        blocks.where("_is_cut")
+        .groupBy(*group, "_block")
+        .agg(*summaries)
+        .withColumns(carries)
+        .select(block_key.alias("_block_key"), *carries)
     )
-    window = Window.partitionBy("_group", *keys, "_block").orderBy(*order)
+    within = Window.partitionBy(*group, "_block").orderBy(*order)
+    same_block = F.when(F.col("_is_cut"), block_key) == F.col("_block_key")
     return (
-        blocks.withColumns({name: c.within_block(window) for name, c in columns.items()})
-        .join(
-            F.broadcast(carried), F.when(F.col("_is_cut"), block_key) == F.col("_block_key"), "left"
-        )
+        blocks.withColumns({name: c.within_block(within) for name, c in columns.items()})
+        .join(F.broadcast(carried), same_block, "left")
         .withColumns({n: c.stitch(F.col(n), F.col(f"_{n}")) for n, c in columns.items()})
         .drop("_group", "_block", "_is_cut", *carried.columns)
     )

@@ -51,7 +51,7 @@ def apply_edits(draft: Draft, edits: DataFrame) -> int:
 
 def store_monthly_totals(warehouse: Warehouse, facts: DataFrame) -> Snapshot:
     """Summarise the facts by month, afresh."""
-    no_edits = warehouse.draft().read(SUMMARISED_EDITS).limit(0)
+    no_edits = warehouse.read(SUMMARISED_EDITS).limit(0)
     return import_tables(
         warehouse, {MONTHLY_TOTALS: monthly_totals(facts), SUMMARISED_EDITS: no_edits}
     )

@@ -67,9 +67,11 @@ def extract_lines(lines: DataFrame) -> Extract:
     )
     counts = seen.get
     extract = Extract(
-        good_lines(assessed), faulty_lines(assessed), counts["faulty"], _counted(
-            "type", counts
-        ), _counted("missing", counts)
+        ledger=good_lines(assessed),
+        quarantine=faulty_lines(assessed),
+        faulty_count=counts["faulty"],
+        type_counts=_counted("type", counts),
+        null_counts=_counted("missing", counts),
     )
     log.info("Good lines by type: %s. Faulty lines: %d.", extract.type_counts, extract.faulty_count)
     if extract.null_counts:

@@ -117,12 +117,10 @@ def transaction_listing(
 ) -> DataFrame:
     """A period's formatted statements, one after the other, told apart by `listing`."""
     facts, dim_category = inputs.categorised_facts(spark, data_dir)
-    statements = [
-        reports.transaction_listing(facts, dim_category, start, end, category, direction).select(
-            F.lit(name).alias("listing"), "*"
-        )
-        for name, category, direction in listings
-    ]
+    statements = []
+    for name, category, direction in listings:
+        rows = reports.transaction_listing(facts, dim_category, start, end, category, direction)
+        statements.append(rows.select(F.lit(name).alias("listing"), "*"))
     return reduce(DataFrame.unionByName, statements)
 
 

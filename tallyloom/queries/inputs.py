@@ -29,12 +29,9 @@ log = logging.getLogger(__name__)
 
 def table(spark: SparkSession, data_dir: str, wanted: Table) -> DataFrame:
     """A delivered table. The folder may also be a warehouse that this library keeps."""
-    warehouse = Warehouse(spark, data_dir)
     source = TableFolder(spark, data_dir)
-    if not source.has(wanted) and warehouse.exists() and (newest := warehouse.snapshot()).has(
-        wanted
-    ):
-        source = newest
+    if not source.has(wanted) and Warehouse(spark, data_dir).has(wanted):
+        source = Warehouse(spark, data_dir).snapshot()
     return source.read(wanted, with_partition=True)
 
 
@@ -83,8 +80,7 @@ def working_copy(
 ) -> Warehouse:
     """The output warehouse, begun from the delivered tables if it doesn't have them yet."""
     warehouse = output_warehouse(spark, output)
-    present = warehouse.draft()
-    if absent := {t: table(spark, data_dir, t) for t in tables if not present.has(t)}:
+    if absent := {t: table(spark, data_dir, t) for t in tables if not warehouse.has(t)}:
         import_tables(warehouse, absent)
     return warehouse
 

@@ -96,7 +96,7 @@ def monthly_summary_upkeep(
     """Bring a stored monthly summary up to date with the edits, and show how each month moved."""
     warehouse = inputs.output_warehouse(spark, output)
     facts = inputs.facts(spark, data_dir)
-    if not warehouse.draft().has(MONTHLY_TOTALS):
+    if not warehouse.has(MONTHLY_TOTALS):
         store_monthly_totals(warehouse, facts)
     return restate_monthly_totals(warehouse, facts, inputs.table(spark, data_dir, FACT_EDITS))
 

@@ -36,9 +36,8 @@ def category_classifier(
     labelled = classifier.with_labels(*inputs.categorised_facts(spark, data_dir))
     examples, others = classifier.split_by_date(labelled, cutoff)
     model = {classifier.CATEGORY_RULES: classifier.train_rules(examples)}
-    rules = import_tables(inputs.output_warehouse(spark, output), model).read(
-        classifier.CATEGORY_RULES
-    )
+    saved = import_tables(inputs.output_warehouse(spark, output), model)
+    rules = saved.read(classifier.CATEGORY_RULES)
     suggestions = materialize(classifier.suggest_categories(others, rules, "actual_category"))
     log.info("Accuracy on the held-out facts: %s", classifier.accuracy(suggestions))
     return suggestions

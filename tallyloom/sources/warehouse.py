@@ -260,6 +260,9 @@ class Warehouse:
             self.spark, self.root, version, read_manifest(self.spark, self.root, version)
         )
 
+    def has(self, table: Table) -> bool:
+        return self.draft().has(table)
+
     def read(self, table: Table) -> DataFrame:
         """One table as it is now; empty if nothing has been published yet."""
         return self.draft().read(table)

@@ -96,18 +96,16 @@ def odd_files(draw: random.Random, count: int) -> list[str | None]:
     files: list[str | None] = [None, "", "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\n", " ", '"', ",,"]
     files.append("date;description;category;amount;type\n2026-01-05;Shop;Food;-1,50;debit\n")
     while len(files) < count:
-        columns = draw.sample(range(6), 6)[: draw.choice([6] * 8 + [5])] + [3] * (
-            draw.random() < 0.05
-        )
+        columns = draw.sample(range(6), 6)[: draw.choice([6] * 8 + [5])]
+        columns += [3] * (draw.random() < 0.05)
         records = [[header[c] for c in columns]]
         records += [[draw.choice(choices[c]) for c in columns] for _ in range(draw.randrange(4))]
         ending = draw.choice(["\n", "\r\n", "\n\n"])
         text = ending.join(map(",".join, records)) + draw.choice(["", ending])
         if draw.random() < 0.3:
             place = draw.randrange(len(text))
-            text = text[:place] + draw.choice(
-                ['"', ",", "\n", ""]
-            ) + text[place + draw.choice([0, 1, 999]) :]
+            damage, lost = draw.choice(['"', ",", "\n", ""]), draw.choice([0, 1, 999])
+            text = text[:place] + damage + text[place + lost :]
         files.append(draw.choice(["", "", "\n", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text)
     return files
 

@@ -47,9 +47,8 @@ def test_clusters_equal_a_comparison_of_all_pairs(spark):
 
 
 def test_clusters_of_the_delivered_payees(spark, data_root):
-    descriptions = exactly(
-        data_root / "sf0.01", "SELECT list(description) FROM fact_transactions"
-    )[0][0]
+    rows = exactly(data_root / "sf0.01", "SELECT description FROM fact_transactions")
+    descriptions = [description for (description,) in rows]
     found = insights.payee_clusters(spark, str(data_root / "sf0.01"))
     assert tuples(found) == brute_force.payee_clusters(descriptions)
 
@@ -79,11 +78,8 @@ def test_usual_spend_equals_trimming_again_and_again(spark):
     ]
     found = outliers.usual_spend(facts(as_if_huge(spark), *rows))
     assert tuples(found, "account_id", "usual_debits", "one_off_total") == [
-        (
-            account,
-            len(trimmed(group)),
-            sum(group) - sum(trimmed(group)),
-        ) for account, group in enumerate(groups)
+        (account, len(trimmed(group)), sum(group) - sum(trimmed(group)))
+        for account, group in enumerate(groups)
     ]
 
 

@@ -51,9 +51,8 @@ def test_large_files_are_split_where_that_is_safe_and_lines_keep_their_order(spa
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_path):
     draw = random.Random(2)
     texts = ["".join(draw.choices('a,"\\\n\t #é\'', k=draw.randint(1, 6))) for _ in range(3000)]
-    written = lines(spark, *[{"description": text, "type": text} for text in texts]).drop(
-        "received_at"
-    )
+    changes = [{"description": text, "type": text} for text in texts]
+    written = lines(spark, *changes).drop("received_at")
     export_csv(lines(spark, {}), str(tmp_path))
     export_csv(written, str(tmp_path))
     assert tuples(read_ledger_csv(spark, current_export(spark, str(tmp_path)))) == tuples(written)

@@ -45,9 +45,8 @@ def test_a_load_extends_the_star_and_adds_no_line_twice(spark, warehouse, star):
 
 def test_a_load_knows_the_lines_of_the_last_refresh(spark, warehouse):
     refresh(warehouse, lines(spark, {}, {}))
-    assert tuples(load_lines(warehouse, lines(spark, {}, {}, {})), "transaction_id", "line_id") == [
-        (3, 3)
-    ]
+    added = load_lines(warehouse, lines(spark, {}, {}, {}))
+    assert tuples(added, "transaction_id", "line_id") == [(3, 3)]
 
 
 def test_a_refused_star_changes_nothing_and_an_accepted_one_everything(spark, warehouse, star):

@@ -35,9 +35,8 @@ def test_segments_are_tight_and_do_not_depend_on_the_layout(small):
     stored, dim_category = small
     found = segments.segment_accounts(stored, dim_category)
     members = found.accounts.join(segments.spending_profiles(*small), "account_id").collect()
-    profiles, labels = np.array([m.profile for m in members]), np.array(
-        [m.segment for m in members]
-    )
+    profiles = np.array([member.profile for member in members])
+    labels = np.array([member.segment for member in members])
     centres = np.array([profiles[labels == segment].mean(axis=0) for segment in range(5)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     own = distances[np.arange(len(members)), labels]
@@ -119,9 +118,8 @@ def test_an_account_that_never_spends_is_forecast_to_spend_nothing(spark):
     wages = [
         {"date_id": date(2024, month, 1), "transaction_type": "credit"} for month in range(1, 7)
     ]
-    assert tuples(
-        forecast.forecast_expenses(facts(spark, *wages), FIRST_FORECAST_MONTH), "forecast"
-    ) == [(0,)] * 3
+    forecasts = forecast.forecast_expenses(facts(spark, *wages), FIRST_FORECAST_MONTH)
+    assert tuples(forecasts, "forecast") == [(0,)] * 3
 
 
 def test_deficit_risks_rank_the_months_well(spark, large):

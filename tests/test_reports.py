@@ -37,9 +37,8 @@ def test_a_figure_is_null_only_when_nothing_is_known_of_it(star):
 
 
 def test_one_day_without_income_and_a_range_without_facts(star):
-    assert tuples(reports.period_kpis(star.facts, JANUARY_15, JANUARY_15)) == [
-        (0, 5, -5, 2, False, True, True)
-    ]
+    one_day = reports.period_kpis(star.facts, JANUARY_15, JANUARY_15)
+    assert tuples(one_day) == [(0, 5, -5, 2, False, True, True)]
     february = reports.period_kpis(star.facts, date(2024, 2, 1), date(2024, 2, 29))
     assert tuples(february) == [(None, None, None, 0, True, False, False)]
 
@@ -92,9 +91,8 @@ def test_sql_parameters_are_data(spark, warehouse, star):
     assert tuples(run_sql(spark, warehouse.root, question, {"name": "Kid's"})) == [("Kid's",)]
     # A made-up attempt at injection.
     assert run_sql(spark, warehouse.root, question, {"name": "x' OR '1' = '1"}).isEmpty()
-    assert run_sql(spark, warehouse.root, "SELECT * FROM fact_transactions").columns == [
-        *FACT_COLUMNS
-    ]
+    everything = run_sql(spark, warehouse.root, "SELECT * FROM fact_transactions")
+    assert everything.columns == list(FACT_COLUMNS)
 
 
 def test_a_missing_warehouse_is_reported_and_not_created(spark, tmp_path):

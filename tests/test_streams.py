@@ -80,9 +80,8 @@ def test_ingest_loads_each_line_once_and_never_changes_an_id(run_in_pieces, odd_
     values = "line_id, account_id, date, category_name, category_type, description, magnitude, type"
     without_ids = [(row[0], *row[2:4], *row[5:]) for row in final]
     assert_same_rows(without_ids, expected(odd_dir, f"SELECT {values} FROM $typed_lines"))
-    assert len({row[4] for row in final}) == len({row[4:6] for row in final}) == len(
-        {row[5] for row in final}
-    )
+    ids, names = zip(*{row[4:6] for row in final})
+    assert len(set(ids)) == len(set(names)) == len(ids)
     assert bad_row_counts(Star.read(warehouse.snapshot())).where("bad_rows > 0").isEmpty()
     faulty = expected(odd_dir, "SELECT line_id FROM $assessed_lines WHERE NOT is_good")
     assert_same_rows(tuples(warehouse.read(QUARANTINE), "line_id"), faulty)

@@ -87,9 +87,8 @@ def test_upserts_behave_like_a_dictionary(spark, warehouse, monkeypatch, compact
         wanted = sorted((key, *value) for key, value in expected.items())
         assert tuples(draft.publish().read(FACTS), "transaction_id", "date_id", "amount") == wanted
         assert len(draft.files(FACTS).changes) <= 2
-    assert tuples(
-        compact_tables(warehouse).read(FACTS), "transaction_id", "date_id", "amount"
-    ) == wanted
+    compacted = compact_tables(warehouse).read(FACTS)
+    assert tuples(compacted, "transaction_id", "date_id", "amount") == wanted
     assert not warehouse.snapshot().files(FACTS).changes
 
 
