@@ -16,7 +16,7 @@ from tallyloom.plans.dashboard import open_dashboard
 from tallyloom.plans.incremental import load_lines
 from tallyloom.plans.refresh import OnFault, refresh_from_csv
 from tallyloom.plans.upkeep import compact_tables, unused_folders
-from tallyloom.plans.views import report_views, run_sql
+from tallyloom.plans.views import report_views, run_sql, summarised
 from tallyloom.queries.catalog import QUERIES
 from tallyloom.schemas import CATEGORY_MASTER, FACT_EDITS, LEDGER_FIELDS
 from tallyloom.session import build_session
@@ -48,7 +48,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         options.on_fault,
         account_id=options.account_id,
     )
-    for name, report in report_views(done.star).items():
+    for name, report in report_views(summarised(done.star)).items():
         _show(name, report, options)
 
 

@@ -30,6 +30,8 @@ _CYCLES = ("month", "week")
 # The spread of log amounts presumed before anything is known, and the least ever believed.
 _PRESUMED_VARIANCE = 1.0
 _LEAST_VARIANCE = 0.01
+# An amount counts as no lower than a tenth of the usual, or every zero would top the ranking.
+_DEEPEST_DROP = math.log(10)
 # Amounts follow a Student's t of this many degrees of freedom, whose tails allow the odd big one.
 _TAIL_DEGREES = 6
 # A payee's days are taken to be this many transactions less regular than they look.
@@ -114,8 +116,10 @@ def _amount_surprise() -> Column:
     size = F.col("size")
     mean, variance = _others("of_category", size, F.lit(_PRESUMED_VARIANCE))
     mean, variance = _others("of_payee", mean, variance)
-    deviation = F.pow(size - mean, 2) / F.greatest(variance, F.lit(_LEAST_VARIANCE))
-    return F.coalesce((_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES), F.lit(0.0))
+    gap = F.greatest(size - mean, F.lit(-_DEEPEST_DROP))
+    deviation = gap * gap / F.greatest(variance, F.lit(_LEAST_VARIANCE))
+    surprise = (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES)
+    return F.when(size.isNull(), 0.0).otherwise(surprise)
 
 
 def _others(habit: str, prior_mean: Column, prior_variance: Column) -> tuple[Column, Column]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_debit, ratio, total
 from tallyloom.operators.categories import with_category
-from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.scratch import materialize
 
 # The categories that have a share of their own in a profile. All other debits make one more share.
@@ -61,8 +60,9 @@ def segment_accounts(
     shares = {name: F.get("profile", place) for place, name in enumerate(SHARE_NAMES)}
     means = [F.avg(share).alias(name) for name, share in shares.items()]
     centres = materialize(assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *means))
-    distance = F.sqrt(sum((share - F.col(name)) ** 2 for name, share in shares.items()))
-    placed = lookup_join(assigned, centres, ["segment"], spread_by=["account_id"])
+    by_segment = F.map_from_entries(F.collect_list(F.struct("segment", F.struct(*SHARE_NAMES))))
+    placed = assigned.withColumn("centre", centres.agg(by_segment).scalar()[F.col("segment")])
+    distance = F.sqrt(sum((share - F.col("centre")[name]) ** 2 for name, share in shares.items()))
     accounts = placed.select("account_id", "total_spent", "segment", distance.alias("distance"))
     return Segmentation(accounts, centres)
 

@@ -2,6 +2,8 @@
 
 Income sums credits and expenses sum debits. Unknown amounts add nothing, but a figure is null
 when nothing at all is known of it: there are no facts, or all are of its type and lack an amount.
+
+All but the listing take either the facts or their `daily_totals`, and give the same result.
 """
 
 from collections.abc import Sequence
@@ -23,10 +25,24 @@ from tallyloom.functions.months import month_key, month_label, month_start
 from tallyloom.operators.categories import EXPENSE, with_category
 from tallyloom.operators.filters import ALL, filter_listing, in_categories, in_date_range
 
+_FACTS_IN_ROW = "fact_count"
+
+
+def daily_totals(facts: DataFrame, category: str = "category_id") -> DataFrame:
+    """The facts summed by day, category and type, so that several reports can share one scan."""
+    cells = facts.groupBy("date_id", category, "transaction_type")
+    return cells.agg(F.sum("amount").alias("amount"), F.count("*").alias(_FACTS_IN_ROW))
+
+
+def fact_count(rows: DataFrame) -> Column:
+    """How many facts each of these rows stands for."""
+    return F.col(_FACTS_IN_ROW) if _FACTS_IN_ROW in rows.columns else F.lit(1)
+
 
 def kpi_summary(facts: DataFrame) -> DataFrame:
     """One row: income, expenses, savings and the number of transactions."""
-    return facts.agg(*_money_totals(), F.count("*").alias("total_transactions"))
+    transactions = F.coalesce(F.sum(fact_count(facts)), F.lit(0))
+    return facts.agg(*_money_totals(), transactions.alias("total_transactions"))
 
 
 def monthly_summary(facts: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import credited, debited, total
 from tallyloom.operators.categories import category_dimension, resolve_category_ids, with_category
+from tallyloom.operators.reports import daily_totals, fact_count
 from tallyloom.operators.skew import ordered_window, row_number
 from tallyloom.schemas import BALANCE, DIM_CATEGORY, DIM_DATE, FACTS, Table
 from tallyloom.sources.scratch import materialize
@@ -35,16 +36,12 @@ def build_star(ledger: DataFrame, master: DataFrame) -> tuple[Star, DataFrame]:
     One pass sums the ledger by day and category, and both dimensions and the totals come from
     those sums. The facts scan it again, so pass a ledger that is already parsed and stored.
     """
-    cells = materialize(
-        in_fact_terms(ledger)
-        .groupBy("date_id", "category", "transaction_type")
-        .agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
-    )
+    cells = materialize(daily_totals(in_fact_terms(ledger), "category"))
     dim_category = materialize(category_dimension(cells, master))
     star = Star(
         dim_category, date_dimension(cells, "date_id"), transaction_facts(ledger, dim_category)
     )
-    return star, _totals(replace(star, facts=cells), F.col("facts"))
+    return star, star_totals(replace(star, facts=cells))
 
 
 def date_dimension(rows: DataFrame, day_column: str = "date") -> DataFrame:
@@ -91,7 +88,17 @@ def with_category_columns(facts: DataFrame, dim_category: DataFrame) -> DataFram
 
 def star_totals(star: Star) -> DataFrame:
     """One row: the size of each table under its name, then income, expenses and net."""
-    return _totals(star, F.lit(1))
+    money = [credited().alias("income"), debited().alias("expenses")]
+    stacked = star.facts.select(fact_count(star.facts).alias(FACTS.name), *money)
+    for table in (DIM_CATEGORY, DIM_DATE):
+        ones = star.tables()[table].select(F.lit(1).alias(table.name))
+        stacked = stacked.unionByName(ones, allowMissingColumns=True)
+    totals = stacked.agg(
+        *[F.coalesce(F.sum(table.name), F.lit(0)).alias(table.name) for table in star.tables()],
+        total("income").alias("income"),
+        total("expenses").alias("expenses"),
+    )
+    return totals.withColumn("net", F.col("income") - F.col("expenses"))
 
 
 def table_sizes(star: Star) -> DataFrame:
@@ -107,17 +114,3 @@ def control_totals(before_load: DataFrame, after_load: DataFrame) -> DataFrame:
         return totals.unpivot([], [F.col(c).cast(BALANCE) for c in totals.columns], "measure", side)
 
     return measures(before_load, "before_load").join(measures(after_load, "after_load"), "measure")
-
-
-def _totals(star: Star, facts_per_row: Column) -> DataFrame:
-    money = [credited().alias("income"), debited().alias("expenses")]
-    stacked = star.facts.select(facts_per_row.alias(FACTS.name), *money)
-    for table in (DIM_CATEGORY, DIM_DATE):
-        ones = star.tables()[table].select(F.lit(1).alias(table.name))
-        stacked = stacked.unionByName(ones, allowMissingColumns=True)
-    totals = stacked.agg(
-        *[F.coalesce(F.sum(table.name), F.lit(0)).alias(table.name) for table in star.tables()],
-        total("income").alias("income"),
-        total("expenses").alias("expenses"),
-    )
-    return totals.withColumn("net", F.col("income") - F.col("expenses"))

@@ -1,4 +1,4 @@
-"""The data behind a dashboard page, all from one version of the warehouse. It only reads."""
+"""The data behind a dashboard page, all from one version of the warehouse."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import display_amount
 from tallyloom.operators import reports
-from tallyloom.operators.filters import ALL
+from tallyloom.operators.filters import ALL, in_date_range
 from tallyloom.schemas import BALANCE, DIM_CATEGORY, FACTS
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import open_tables
 
 _COUNT_CARD = "TRANSACTIONS"
@@ -64,19 +65,19 @@ def open_dashboard(
     """Build the page. By default it covers the data's whole span and all its expense categories.
 
     `categories` filters only the spending chart; `list_category` and `direction` only the listing.
+    One scan of the facts serves all cards and charts. Nothing is written to the warehouse.
     """
     tables = open_tables(spark, root)
     facts, dim_category = tables.read(FACTS, with_partition=True), tables.read(DIM_CATEGORY)
-    monthly = reports.period_monthly(facts, start, end)
-    bounds = reports.date_bounds(facts).first() if start is None or end is None else None
+    listing = reports.transaction_listing(facts, dim_category, start, end, list_category, direction)
+    totals = materialize(reports.daily_totals(in_date_range(facts, start, end)))
+    bounds = reports.date_bounds(totals).first()
     return Dashboard(
         start=start or bounds.default_start,
         end=end or bounds.default_end,
         category_choices=reports.expense_categories(dim_category),
-        kpis=reports.period_kpis(facts, start, end),
-        monthly=monthly,
-        spending=reports.period_spending(facts, dim_category, start, end, categories),
-        listing=reports.transaction_listing(
-            facts, dim_category, start, end, list_category, direction
-        ),
+        kpis=reports.period_kpis(totals, start, end),
+        monthly=reports.period_monthly(totals, start, end),
+        spending=reports.period_spending(totals, dim_category, start, end, categories),
+        listing=listing,
     )

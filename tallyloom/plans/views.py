@@ -1,6 +1,7 @@
 """The warehouse under names that SQL can use: three tables and three report views."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 from typing import Any
 
@@ -10,6 +11,7 @@ from tallyloom.operators import reports
 from tallyloom.operators.skew import lookup_join
 from tallyloom.operators.star import Star, with_category_columns
 from tallyloom.schemas import DIM_CATEGORY, DIM_DATE, FACT_COLUMNS, FACTS
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import open_tables
 
 KPI_VIEW = "vw_kpi_summary"
@@ -25,9 +27,14 @@ def report_views(star: Star) -> dict[str, DataFrame]:
     }
 
 
+def summarised(star: Star) -> Star:
+    """The star with daily totals for facts. All three reports then cost one scan between them."""
+    return replace(star, facts=materialize(reports.daily_totals(star.facts)))
+
+
 def stacked_reports(star: Star) -> DataFrame:
     """The three report views as one table, told apart by `report`: kpi, monthly or spending."""
-    views = report_views(star)
+    views = report_views(summarised(star))
     parts = [
         views[KPI_VIEW].selectExpr("'kpi' AS report", "'all' AS label", "*"),
         views[MONTHLY_VIEW].selectExpr("'monthly' AS report", "month AS label", "* EXCEPT (month)"),

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.errors import ConcurrentWriteError
+from tallyloom.errors import ConcurrentWriteError, LedgerError
 from tallyloom.sources.scratch import scratch_scope
 from tallyloom.sources.warehouse import Draft, Warehouse
 
@@ -49,7 +49,10 @@ def apply_batch(
     """Publish a batch's effects together with its number, so that a replay is recognised."""
     for attempts_left in reversed(range(MAX_ATTEMPTS)):
         draft = warehouse.draft()
-        if batch_id <= draft.stream_batches.get(stream, -1):
+        last_applied = draft.stream_batches.get(stream, -1)
+        if batch_id < last_applied:
+            raise LedgerError(f"The checkpoint of stream {stream} is older than its tables.")
+        if batch_id == last_applied:
             # Spark saves an aggregation's state only when the batch is really computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyloom.queries.catalog import QUERIES, check_statements
+from tallyloom.schemas import AMOUNT, BALANCE, TOTAL
 from tests.odd_tables import odd_tables
 from tests.support import (
     as_if_huge,
@@ -38,7 +39,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 
 class Result(NamedTuple):
-    columns: list[str]
+    types: dict[str, str]
     rows: list[tuple]
     plans: list[str]
 
@@ -64,7 +65,7 @@ def results(request, spark, folders):
         session = as_if_huge(spark) if tables == "awkward" else session_with(spark, elsewhere)
         plans[session] = []
         rows = QUERIES[name](session, str(folders[tables]))
-        return Result(rows.columns, in_order(rows), [*plans[session], plan_of(rows)])
+        return Result(dict(rows.dtypes), in_order(rows), [*plans[session], plan_of(rows)])
 
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -81,9 +82,10 @@ def results(request, spark, folders):
 def test_query(results, folders, name, tables):
     result = results[name, tables].result()
     assert [step for step in UNSCALABLE_STEPS for plan in result.plans if step in plan] == []
+    assert {kind for kind in result.types.values() if "decimal" in kind} <= {AMOUNT, TOTAL, BALANCE}
     if name in STATEMENTS:
         expected = duckdb_over(folders[tables]).execute(STATEMENTS[name])
-        assert result.columns == [column[0] for column in expected.description]
+        assert list(result.types) == [column[0] for column in expected.description]
         assert_same_rows(result.rows, expected.fetchall(), ordered=name in SORTED)
     else:
         assert bool(result.rows) == (tables != "empty")

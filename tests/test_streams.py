@@ -7,12 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom.errors import LedgerError
 from tallyloom.operators.integrity import bad_row_counts
 from tallyloom.operators.star import Star
+from tallyloom.plans.staging import import_tables
 from tallyloom.queries.catalog import QUERIES, check_statements, with_steps
 from tallyloom.schemas import FACT_COLUMNS, FACT_EDITS, FACTS, LEDGER_LINES, QUARANTINE
 from tallyloom.sources import warehouse as store
-from tests.support import assert_same_rows, duckdb_over, tuples
+from tallyloom.sources.tables import TableFolder
+from tallyloom.streaming import loads, totals
+from tallyloom.streaming.runner import apply_batch
+from tests.support import assert_same_rows, duckdb_over, facts, tuples
 
 
 @pytest.fixture
@@ -85,3 +90,30 @@ def test_ingest_loads_each_line_once_and_never_changes_an_id(run_in_pieces, odd_
     assert bad_row_counts(Star.read(warehouse.snapshot())).where("bad_rows > 0").isEmpty()
     faulty = expected(odd_dir, "SELECT line_id FROM $assessed_lines WHERE NOT is_good")
     assert_same_rows(tuples(warehouse.read(QUARANTINE), "line_id"), faulty)
+
+
+def test_continuous_streams_share_one_warehouse(spark, odd_dir, warehouse):
+    def arriving():
+        return TableFolder(spark, odd_dir).stream(LEDGER_LINES)
+
+    starters = (loads.start_ingest, totals.start_monthly_summary, totals.start_account_balances)
+    running = [start(arriving(), warehouse, every="1 second") for start in starters]
+    for stream in running:
+        stream.processAllAvailable()
+        stream.stop()
+    loaded = warehouse.read(FACTS).count()
+    assert [(loaded,)] == expected(odd_dir, "SELECT count(*) FROM $good_lines")
+    for table in (totals.LIVE_MONTHLY_SUMMARY, totals.LIVE_ACCOUNT_BALANCES):
+        assert tuples(warehouse.read(table).groupBy().sum("transactions")) == [(loaded,)]
+
+
+def test_a_batch_is_redone_when_another_job_got_in_first(spark, warehouse):
+    def append_while_another_job_publishes(draft, batch):
+        if not warehouse.exists():
+            import_tables(warehouse, {FACTS: facts(spark, {"transaction_id": 9})})
+        draft.append(FACTS, batch)
+
+    apply_batch(warehouse, "appends", 3, facts(spark, {}), append_while_another_job_publishes)
+    assert tuples(warehouse.read(FACTS), "transaction_id") == [(1,), (9,)]
+    with pytest.raises(LedgerError, match="older than its tables"):
+        apply_batch(warehouse, "appends", 0, facts(spark, {}), append_while_another_job_publishes)
