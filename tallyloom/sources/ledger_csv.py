@@ -32,7 +32,12 @@ MAX_COLUMN_SETS = 1000
 DEFAULT_ACCOUNT_ID = 1
 
 _FILE_OPTIONS = {"recursiveFileLookup": True}
-_CSV_OPTIONS = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "_misfit"}
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnNameOfCorruptRecord": "_misfit",
+}
 
 
 def read_ledger_csv(
@@ -81,20 +86,31 @@ def source_errors() -> Iterator[None]:
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's column `names`, its `size`, and whether its records are all `single_lines`."""
+    """Each file's column `names` and `size`, and whether it `is_multiline` or `is_cut_off`."""
     text = spark.read.options(**_FILE_OPTIONS).text(path)
     text = text.select(*_origin(), _file_size(), without_byte_order_mark(text.value).alias("line"))
+    line, row = F.col("line"), F.col("_row")
     # Only a line that could be a ledger's header is kept. The rest collapse into a row per split.
-    line = F.col("line")
     names_a_field = reduce(or_, [F.lower(line).contains(name) for name in LEDGER_FIELDS])
+    leaves_quote_open = ~is_well_quoted(line)
+    can_close_quote = line.contains('"') & is_well_quoted(F.concat(F.lit('"'), line))
+
+    def last(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.array("_split", name)))
+
     files = (
         text.where(F.trim(line) != "")
         .groupBy("_file", "size", "_split", F.when(names_a_field, line).alias("candidate"))
-        .agg(F.min("_row").alias("_row"), F.bool_and(is_well_quoted(line)).alias("single_lines"))
+        .agg(
+            F.min(row).alias("first"),
+            F.max(F.when(leaves_quote_open, row)).alias("opening"),
+            F.max(F.when(can_close_quote, row)).alias("closing"),
+        )
         .groupBy("_file", "size")
         .agg(
-            F.min_by("candidate", F.struct("_split", "_row")).alias("line"),
-            F.bool_and("single_lines").alias("single_lines"),
+            F.min_by("candidate", F.array("_split", "first")).alias("line"),
+            last("opening").isNotNull().alias("is_multiline"),
+            (last("opening") > F.coalesce(last("closing"), F.array())).alias("is_cut_off"),
         )
     )
     names = F.transform(header_names(line), lambda name: F.regexp_replace(name, "^$", "unnamed"))
@@ -107,7 +123,8 @@ def _column_sets(headers: DataFrame, path: str) -> list[Row]:
         F.min("_file").alias("first_file"),
         F.min_by("names", "_file").alias("names"),
         F.max("size").alias("largest"),
-        F.max(F.when(F.col("single_lines"), 0).otherwise(F.col("size"))).alias("largest_multiline"),
+        F.max(F.when(F.col("is_multiline"), F.col("size")).otherwise(0)).alias("largest_multiline"),
+        F.min(F.when(F.col("is_cut_off"), F.col("_file"))).alias("cut_off_file"),
     )
     found = sets.take(MAX_COLUMN_SETS + 1)
     if not found:
@@ -124,6 +141,8 @@ def _checked_names(column_sets: list[Row], required: Sequence[str]) -> list[str]
     needed = [*required, *[name for name in LINE_IDS if name in extra]]
     for row in column_sets:
         require_columns(row.names, needed, row.first_file)
+        if row.cut_off_file:
+            raise SourceError(f"{row.cut_off_file} has broken quoting")
     return [*LEDGER_FIELDS, *extra]
 
 

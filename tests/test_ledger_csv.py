@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallyloom.errors import SourceError
 from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS
@@ -70,7 +71,9 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_p
         ("line_id," + HEADER, "a.csv lacks required columns: line_id"),
         (HEADER + "2024-01-01,Shop,Food,-1,debit,stray\n", "b.csv has a record with more or fewer"),
         (HEADER + "2024-01-01,Shop,Food,-1\n", "b.csv has a record with more or fewer"),
-        (HEADER + '2024-01-01,"cut off', "b.csv has a record with more or fewer"),
+        (HEADER + '2024-01-01,"cut off', "b.csv has broken quoting"),
+        (HEADER + '2024-01-01,"Shop"s,Food,-1,debit\n', "b.csv has broken quoting"),
+        (HEADER + '2024-01-01,,,-1,"debit\n2024-01-02,,,-1,debit\n', "b.csv has broken quoting"),
     ],
 )
 def test_an_unfit_file_is_named(spark, tmp_path, second_file, complaint):
@@ -79,6 +82,12 @@ def test_an_unfit_file_is_named(spark, tmp_path, second_file, complaint):
         read_ledger_csv(spark, source).count()
 
 
+def test_an_unclosed_quote_does_not_swallow_records_up_to_a_later_quote(spark, tmp_path):
+    source = folder_of(tmp_path, a=HEADER + '2024-01-01,,,-1,"debit\n2024-01-02,,,-1,"a\nb"\n')
+    with pytest.raises(Py4JJavaError, match="a.csv"):
+        read_ledger_csv(spark, source).collect()
+
+
 def test_an_id_that_is_no_number_is_refused(spark, tmp_path):
     source = folder_of(tmp_path, a=f"line_id,{HEADER}first,2024-01-01,Shop,Food,-1,debit\n")
     with pytest.raises(SourceError, match="no valid line_id"), source_errors():
