@@ -72,6 +72,11 @@ class Refresh:
         """Each faulty line as typed, with its upload and reasons."""
         return self.snapshot.read(QUARANTINE)
 
+    @property
+    def faulty_uploads(self) -> DataFrame:
+        """The uploads that have faulty lines. Under `REFUSE_UPLOAD`, these were refused."""
+        return self.faulty_lines.groupBy("upload_id").agg(F.count("*").alias("faulty_lines"))
+
 
 def refresh_from_csv(
     spark: SparkSession,

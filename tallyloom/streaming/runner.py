@@ -1,8 +1,9 @@
 """Applying each micro-batch of a stream to the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.errors import ConcurrentWriteError, LedgerError
@@ -12,6 +13,8 @@ from tallyloom.sources.warehouse import Draft, Warehouse
 # How often a batch is tried when other jobs keep changing the same tables.
 MAX_ATTEMPTS = 10
 
+_FEW_STATE_STORES = 4
+
 
 def start_stream(
     rows: DataFrame,
@@ -39,6 +42,22 @@ def start_stream(
     )
 
 
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Start, inside this block, a stream whose groups are no more than the calendar's days.
+
+    Spark gives a stream a state store for each shuffle partition that is set when it first starts,
+    and commits them all in every batch. A cluster's thousands would nearly all be empty.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), _FEW_STATE_STORES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def apply_batch(
     warehouse: Warehouse,
     stream: str,

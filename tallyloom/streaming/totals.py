@@ -16,7 +16,7 @@ from tallyloom.operators.cleaning import assess_lines, clean_ledger
 from tallyloom.operators.star import in_fact_terms
 from tallyloom.schemas import BALANCE, TOTAL, Table
 from tallyloom.sources.warehouse import Draft, Warehouse
-from tallyloom.streaming.runner import start_stream
+from tallyloom.streaming.runner import few_state_stores, start_stream
 
 LIVE_MONTHLY_SUMMARY = Table(
     "live_monthly_summary",
@@ -81,7 +81,8 @@ def start_monthly_summary(
         )
         .withColumn("month", month_key("month"))
     )
-    return _keep_current(LIVE_MONTHLY_SUMMARY, months, warehouse, every)
+    with few_state_stores(lines.sparkSession):
+        return _keep_current(LIVE_MONTHLY_SUMMARY, months, warehouse, every)
 
 
 def start_category_spending(
@@ -140,7 +141,8 @@ def start_fault_rates(
             }
         )
     )
-    return _keep_current(LIVE_FAULT_RATES, windows, warehouse, every)
+    with few_state_stores(lines.sparkSession):
+        return _keep_current(LIVE_FAULT_RATES, windows, warehouse, every)
 
 
 def _keep_current(

@@ -1,6 +1,7 @@
 """Payees, outliers and estimates. The misspelt names here are made up for the tests."""
 
 import random
+import re
 from bisect import bisect_left, bisect_right
 from datetime import date
 from fractions import Fraction
@@ -12,7 +13,7 @@ from tallyloom.operators import estimates, outliers, payees
 from tallyloom.queries import insights
 from tallyloom.queries.catalog import with_steps
 from tests import brute_force
-from tests.support import as_if_huge, duckdb_over, facts, tuples
+from tests.support import as_if_huge, duckdb_over, facts, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,10 @@ def test_usual_spend_equals_trimming_again_and_again(spark):
     ]
 
 
+def test_top_payees_are_picked_in_each_task_before_the_shuffle(spark, odd_dir):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(insights.top_payees(spark, odd_dir)))
+
+
 def test_the_next_due_day_stays_within_its_month(spark):
     days = ["2023-10-31", "2023-11-30", "2023-12-31", "2024-01-31"]
     found = payees.recurring_payments(facts(spark, *[{"date_id": day} for day in days]))

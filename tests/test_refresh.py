@@ -93,6 +93,7 @@ def test_what_a_fault_takes_down(spark, warehouse, on_fault, loaded):
     )
     assert tuples(done.star.facts, "transaction_id", "line_id") == loaded
     assert tuples(done.faulty_lines, "upload_id", "line_id", "type") == [(1, 2, "transfer")]
+    assert tuples(done.faulty_uploads) == [(1, 1)]
 
 
 def test_a_failed_or_stopped_refresh_changes_nothing_and_can_be_restarted(spark, warehouse):
