@@ -7,7 +7,7 @@ from tallyloom.functions.money import is_credit, is_debit, ratio, total
 from tallyloom.functions.text import payee
 from tallyloom.operators.categories import with_category
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.skew import last_before, lookup_join, ordered_window
+from tallyloom.operators.skew import last_before, lookup_join, ordered_window, over_all_cores
 from tallyloom.sources.scratch import materialize
 
 _SAME_CHARGE = ["account_id", "payee", "amount"]
@@ -194,24 +194,38 @@ def _one_letter_links(payees: DataFrame) -> DataFrame:
 
 
 def _wildcard_patterns(payees: DataFrame) -> DataFrame:
-    """The patterns that each name fits.
+    """The patterns that each name fits, leaving out most of those that no other name can fit.
 
-    Spelling them all out would take time and space quadratic in a name's length. So of a long
-    pattern only the block with the wildcard is spelt out, after one digest of all the rest.
+    Spelling them all out would take time and space quadratic in a name's length. So a long name is
+    taken in blocks, and a block gets its patterns only if another name agrees in all the `rest`.
     """
+    is_long = F.length("payee") >= _SHORTEST_BLOCK
+    payees = over_all_cores(payees, "node")
+    blocks = materialize(_blocks(payees.where(is_long)))
+    lonely = blocks.groupBy("rest").count().where(F.col("count") == 1)
+    promising = lookup_join(blocks, lonely, ["rest"], "left_anti", spread_by=["node"])
+    wildcarded = F.overlay("letters", F.lit(_ANY_LETTER), "place", "covered")
+    return (
+        _blocks(payees.where(~is_long))
+        .unionByName(promising)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "width")))
+        .select("node", F.concat_ws("", "rest", wildcarded).alias("pattern"))
+    )
+
+
+def _blocks(payees: DataFrame) -> DataFrame:
+    """The stretches in which a wildcard can stand, each with a digest of any `rest` of the name."""
     name, size, start, width = map(F.col, ("payee", "size", "start", "width"))
     # A wildcard that is put before a letter covers none, and makes the pattern one longer.
     inserted = 1 - F.col("covered")
     block = F.greatest(F.sqrt(size).cast("int"), F.lit(_SHORTEST_BLOCK))
     before, after = F.left(name, start - 1), F.substr(name, start + width - inserted)
     rest = F.when(width < size, F.sha2(F.concat(before, F.lit(_ANY_LETTER), after), 256))
-    wildcarded = F.overlay("letters", F.lit(_ANY_LETTER), "place", "covered")
+    letters = F.substr(name, start, width - inserted)
     return (
         payees.withColumn("covered", F.explode(F.lit([0, 1])))
         .withColumn("size", F.length(name) + inserted)
         .withColumn("start", F.explode(F.sequence(F.lit(1), size, block)))
         .withColumn("width", F.least(block, size - start + 1))
-        .withColumns({"rest": rest, "letters": F.substr(name, start, width - inserted)})
-        .withColumn("place", F.explode(F.sequence(F.lit(1), width)))
-        .select("node", F.concat_ws("", "rest", wildcarded).alias("pattern"))
+        .select("node", "covered", "width", rest.alias("rest"), letters.alias("letters"))
     )

@@ -31,6 +31,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def over_all_cores(scan: DataFrame, spread_by: str) -> DataFrame:
+    """Before costly work, spread a scan that has far fewer splits than the cluster has cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, spread_by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.cleaning import clean_ledger, conform_columns
+from tallyloom.operators.skew import over_all_cores
 from tallyloom.operators.star import Star
 from tallyloom.plans.staging import import_tables
 from tallyloom.schemas import (
@@ -59,6 +60,11 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_columns(delivered, (*LINE_IDS, *LEDGER_FIELDS))
 
 
+def lines_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines, for a job that parses and stores all of them."""
+    return over_all_cores(lines(spark, data_dir), "line_id")
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ledger(lines(spark, data_dir))
 

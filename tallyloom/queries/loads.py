@@ -38,14 +38,14 @@ from tallyloom.sources.warehouse import Warehouse
 def control_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the good lines, and show that the written star adds up to the built one."""
     warehouse = inputs.output_warehouse(spark, output)
-    lines, master = inputs.lines(spark, data_dir), inputs.master(spark, data_dir)
+    lines, master = inputs.lines_to_load(spark, data_dir), inputs.master(spark, data_dir)
     return refresh(warehouse, lines, master, OnFault.SKIP_LINE).control_totals
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A drill: what readers see before a refresh, once it is stopped, and after a restart."""
     warehouse = inputs.working_copy(spark, data_dir, output, *STAR_TABLES)
-    lines, master = inputs.lines(spark, data_dir), inputs.master(spark, data_dir)
+    lines, master = inputs.lines_to_load(spark, data_dir), inputs.master(spark, data_dir)
     stages = [_readers_view(warehouse, "before")]
     with suppress(InterruptedError):
         refresh(warehouse, lines, master, OnFault.REFUSE_UPLOAD, _stop_before_the_facts)
@@ -77,7 +77,9 @@ def fact_append(spark: SparkSession, data_dir: str, output: str | None = None) -
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the good lines to the stored star, and return the new facts with their categories."""
     warehouse = inputs.working_copy(spark, data_dir, output, *STAR_TABLES)
-    added = load_lines(warehouse, inputs.lines(spark, data_dir), inputs.master(spark, data_dir))
+    added = load_lines(
+        warehouse, inputs.lines_to_load(spark, data_dir), inputs.master(spark, data_dir)
+    )
     return with_category_columns(
         added.select(*FACT_COLUMNS), warehouse.snapshot().read(DIM_CATEGORY)
     )

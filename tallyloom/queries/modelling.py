@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def ledger_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The good lines, typed and clean. The faulty ones are written to a quarantine table."""
-    extract = extract_lines(inputs.lines(spark, data_dir))
+    extract = extract_lines(inputs.lines_to_load(spark, data_dir))
     import_tables(inputs.output_warehouse(spark, output), {QUARANTINE: extract.quarantine})
     return extract.ledger
 
@@ -59,7 +59,7 @@ def resolve_category_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_transform(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The facts of the good lines. Their two dimensions are written, and their totals logged."""
-    ledger = extract_lines(inputs.lines(spark, data_dir)).ledger
+    ledger = extract_lines(inputs.lines_to_load(spark, data_dir)).ledger
     built, totals = star.build_star(ledger, inputs.master(spark, data_dir))
     dimensions = {DIM_CATEGORY: built.dim_category, DIM_DATE: built.dim_date}
     import_tables(inputs.output_warehouse(spark, output), dimensions)
