@@ -14,10 +14,9 @@ from tallyloom.sources.scratch import materialize
 def calendar_rollup(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Income, expenses and savings by month, with quarter, year and grand totals."""
     days = facts.groupBy("date_id").agg(
-        total(credited())
-        .alias("income"), total(debited())
-        .alias("expenses"), F.count("*")
-        .alias("facts")
+        total(credited()).alias("income"),
+        total(debited()).alias("expenses"),
+        F.count("*").alias("facts"),
     )
     # The dimension's numbers are never null, so a null one marks a level that was rolled up.
     periods = {
@@ -67,19 +66,17 @@ def weekday_spending(facts: DataFrame, dim_category: DataFrame, dim_date: DataFr
 
 def category_month_matrix(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Each account's yearly sheet: a row per category, and a column per month, m01 to m12."""
-    sheet_row = ["account_id", "year", "category_name"]
-    cells = (
+    months = range(1, 13)
+    sheets = (
         _named_debits(facts, dim_category)
-        .withColumns({"year": F.year("date_id"), "month": F.month("date_id")})
-        .groupBy(*sheet_row, "month")
-        .agg(total("amount").alias("spent"))
-    )
-    by_month = F.map_from_entries(F.collect_list(F.struct("month", "spent")))
-    sheets = cells.groupBy(*sheet_row).agg(
-        by_month.alias("by_month"), total("spent").alias("year_total")
+        .withColumn("month", F.month("date_id"))
+        .groupBy("account_id", F.year("date_id").alias("year"), "category_name")
+        .pivot("month", list(months))
+        .sum("amount")
     )
-    months = [f"coalesce(try_element_at(by_month, {m}), 0) AS m{m:02d}" for m in range(1, 13)]
-    return sheets.selectExpr(*sheet_row, *months, "year_total")
+    cells = {f"m{month:02d}": F.coalesce(str(month), F.lit(0)) for month in months}
+    year_total = sum(cells.values()).cast(TOTAL)
+    return sheets.withColumns({**cells, "year_total": year_total}).drop(*map(str, months))
 
 
 def category_month_change(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -119,9 +116,8 @@ def peer_spending_rank(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
             spending, field, ["spent", "account_id"], place=row_number(), peers=group_size()
         )
     )
-    medians = ranked.where("place = (peers + 1) div 2").select(
-        *field, F.col("spent").alias("peer_median")
-    )
+    middle = ranked.where("place = (peers + 1) div 2")
+    medians = middle.select(*field, F.col("spent").alias("peer_median"))
     ties = ranked.groupBy(*field, "spent").agg((F.min("place") - 1).alias("below"))
     share_below = F.coalesce(ratio("below", F.col("peers") - 1), F.lit(0.0))
     return (

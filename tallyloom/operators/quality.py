@@ -108,9 +108,8 @@ def unknown_categories(ledger: DataFrame, master: DataFrame, max_distance: int =
     unknown = usage.withColumn("name", F.when(F.length(name) <= longest + max_distance, name))
     unknown = unknown.withColumn("stub", F.explode(_shortened(F.col("name"), max_distance)))
     known = master.select(
-        F.col("category")
-        .alias("suggestion"), F.explode(_shortened(name, max_distance))
-        .alias("stub")
+        F.col("category").alias("suggestion"),
+        F.explode(_shortened(name, max_distance)).alias("stub"),
     )
     distance = F.levenshtein("name", F.lower("suggestion"))
     match = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "suggestion"))

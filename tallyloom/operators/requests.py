@@ -1,8 +1,9 @@
 """Answers to many dashboard requests at once, each with its own account, range and choices.
 
 Joining requests to the facts that they cover would pair every request for a busy account, or for
-all accounts, with every one of those facts. Here the facts are summed or ranked once, and each
-request then looks up a number of rows that depends on the calendar, not on the facts.
+all accounts, with every one of those facts. Here the facts are summed or ranked once. Each
+distinct question then looks up a number of rows that depends on the calendar, not on the facts, and
+its answer is handed to all the requests that ask it.
 """
 
 from collections.abc import Sequence
@@ -19,16 +20,18 @@ from tallyloom.sources.scratch import materialize
 
 _SCOPE = ["all_accounts", "account_id"]
 _RANGE = ["start_date", "end_date"]
+_QUESTION = [*_SCOPE, *_RANGE]
 # A listing is all the facts that pass one combination of the listing's filters, newest first.
 _LISTING = [*_SCOPE, "list_category", "direction"]
 
 
 def request_kpis(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Each request's headline figures, with a status of ok, empty or invalid_range."""
-    figures = _covered_money(requests, facts, ["request_id"])
+    asked = _in_closed_form(requests)
+    figures = _covered_money(asked, facts)
     is_invalid = F.col("start_date") > F.col("end_date")
     status = F.when(is_invalid, "invalid_range").when(F.isnull("txns"), "empty").otherwise("ok")
-    return requests.join(figures, "request_id", "left").select(
+    return _hand_out(asked, figures, _QUESTION, "left").select(
         "request_id",
         status.alias("status"),
         "income",
@@ -47,16 +50,15 @@ def request_hints(requests: DataFrame, facts: DataFrame) -> DataFrame:
     is_empty, no_income = F.col("status") == "empty", F.col("income") == 0
     hint = F.when(is_empty, "no_transactions").when(no_income, "no_income")
     hints = request_kpis(requests, facts).select("request_id", hint.alias("hint")).dropna()
-    hinted = _answerable(requests).join(hints, "request_id")
-    helped = lookup_join(
-        hinted, _spans_and_paydays(facts), _SCOPE, "left", spread_by=["request_id"]
-    )
+    hinted = _in_closed_form(requests).join(hints, "request_id")
+    helped = _hand_out(hinted, _spans_and_paydays(facts), _SCOPE, "left")
     return helped.select("request_id", "hint", "first_day", "last_day", "usual_payday")
 
 
 def request_monthly(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Each request's income and expenses in every month in which it covers a fact."""
-    return _covered_money(requests, facts, ["request_id", "month"]).select(
+    asked = _in_closed_form(requests)
+    return _hand_out(asked, _covered_money(asked, facts, "month"), _QUESTION).select(
         "request_id",
         month_key("month").alias("ym"),
         month_label("month").alias("label"),
@@ -70,22 +72,22 @@ def request_spending(requests: DataFrame, facts: DataFrame, dim_category: DataFr
 
     A null `categories` list chooses the expense categories, and an empty one means no filter.
     """
+    asked = _in_closed_form(requests)
     debits = facts.where(is_debit() & F.isnotnull("category_id"))
-    cells = _covering_cells(requests, debits, ["category_id"], F.sum("amount").alias("spent"))
-    is_expense = F.bool_or(F.col("category_type") == EXPENSE).over(
-        Window.partitionBy("category_name")
-    )
-    names = dim_category.select("category_id", "category_name", is_expense.alias("is_default"))
+    cells = _covering_cells(asked, debits, ["category_id"], F.sum("amount").alias("spent"))
+    same_name = Window.partitionBy("category_name")
+    is_default = F.bool_or(F.col("category_type") == EXPENSE).over(same_name)
+    names = dim_category.withColumn("is_default", is_default)
     spending = (
-        with_category(cells, names, spread_by="request_id")
-        .groupBy("request_id", "category_name", "is_default")
+        lookup_join(cells, names, ["category_id"], spread_by=_QUESTION)
+        .groupBy(*_QUESTION, "category_name", "is_default")
         .agg(known_total("spent").alias("total_spent"))
     )
     choice = F.col("categories")
     is_named = (F.size(choice) == 0) | F.array_contains(choice, F.col("category_name"))
     request_total = F.sum("total_spent").over(Window.partitionBy("request_id"))
     return (
-        spending.join(requests.select("request_id", "categories"), "request_id")
+        _hand_out(asked, spending, _QUESTION)
         .where(F.when(choice.isNull(), F.col("is_default")).otherwise(is_named))
         .select("request_id", "category_name", "total_spent")
         .withColumn("share", ratio("total_spent", request_total))
@@ -101,8 +103,9 @@ def request_listing_page(
     begins and how long it is. The page is then fetched by its places in the listing.
     """
     direction = F.when(F.col("direction").isin(*DIRECTIONS), F.col("direction")).otherwise(ALL)
-    asked = _answerable(requests).fillna({"list_category": ALL}).withColumn("direction", direction)
-    questions = materialize(asked.select(*_LISTING, *_RANGE).distinct())
+    asked = _in_closed_form(requests).withColumn("direction", direction)
+    asked = asked.fillna({"list_category": ALL})
+    questions = materialize(_questions(asked, [*_LISTING, *_RANGE]))
     listed = with_category(facts, dim_category)
     entries = materialize(_listing_entries(listed, questions, page_size))
     days = materialize(_listing_days(entries, questions))
@@ -128,7 +131,7 @@ def request_listing_page(
     ]
     pages = slots.join(_first_places(entries, days, page_size), [*_LISTING, "place"])
     pages = pages.join(listed.select(*shown), "transaction_id")
-    answers = lookup_join(asked, pages, [*_LISTING, *_RANGE], spread_by=["request_id"])
+    answers = _hand_out(asked, pages, [*_LISTING, *_RANGE])
     return answers.select("request_id", "row_no", "match_count", *shown)
 
 
@@ -138,22 +141,31 @@ def _scope(all_accounts: Column) -> dict[str, Column]:
     return {"all_accounts": all_accounts, "account_id": account_id}
 
 
-def _answerable(requests: DataFrame) -> DataFrame:
-    """The requests with a valid range, its open ends moved to the ends of the calendar."""
-    closed = requests.withColumns(
+def _in_closed_form(requests: DataFrame) -> DataFrame:
+    """The requests with their scope, and with open ends moved to the ends of the calendar."""
+    return requests.withColumns(
         {
             **_scope(F.isnull("account_id")),
             "start_date": F.coalesce("start_date", F.lit("0001-01-01").cast("date")),
             "end_date": F.coalesce("end_date", F.lit("9999-12-31").cast("date")),
         }
     )
-    return closed.where(F.col("start_date") <= F.col("end_date"))
+
+
+def _questions(asked: DataFrame, choices: Sequence[str]) -> DataFrame:
+    return asked.where(F.col("start_date") <= F.col("end_date")).select(*choices).distinct()
+
+
+def _hand_out(
+    asked: DataFrame, answers: DataFrame, choices: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    return lookup_join(asked, answers, choices, how, spread_by=["request_id"])
 
 
 def _covering_cells(
-    requests: DataFrame, facts: DataFrame, by: Sequence[str], *sums: Column
+    asked: DataFrame, facts: DataFrame, by: Sequence[str], *sums: Column
 ) -> DataFrame:
-    """For each request, partial sums that together cover exactly its facts.
+    """For each question, partial sums that together cover exactly its facts.
 
     A month wholly inside the range is one cell; in the two edge months each day is a cell.
     """
@@ -169,25 +181,25 @@ def _covering_cells(
     start, end = F.col("start_date"), F.col("end_date")
     touched = F.filter("months", lambda month: month.between(month_start(start), end))
     wanted = (
-        _answerable(requests)
+        _questions(asked, _QUESTION)
         .withColumn("months", dated.agg(F.collect_set("month")).scalar())
-        .select("request_id", *_SCOPE, *_RANGE, F.explode(touched).alias("month"))
+        .select(*_QUESTION, F.explode(touched).alias("month"))
         .withColumn("whole_month", (start <= F.col("month")) & (F.last_day("month") <= end))
     )
-    found = lookup_join(wanted, cells, [*_SCOPE, "month", "whole_month"], spread_by=["request_id"])
+    found = lookup_join(wanted, cells, [*_SCOPE, "month", "whole_month"], spread_by=_RANGE)
     return found.where(F.col("whole_month") | F.col("date_id").between(start, end))
 
 
-def _covered_money(requests: DataFrame, facts: DataFrame, per: Sequence[str]) -> DataFrame:
+def _covered_money(asked: DataFrame, facts: DataFrame, *per: str) -> DataFrame:
     cells = _covering_cells(
-        requests,
+        asked,
         facts,
         [],
         F.sum(credited()).alias("income"),
         F.sum(debited()).alias("expenses"),
         F.count("*").alias("txns"),
     )
-    return cells.groupBy(*per).agg(
+    return cells.groupBy(*_QUESTION, *per).agg(
         known_total("income").alias("income"),
         known_total("expenses").alias("expenses"),
         F.sum("txns").alias("txns"),

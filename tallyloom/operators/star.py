@@ -26,7 +26,7 @@ class Star:
         return cls(source.read(DIM_CATEGORY), source.read(DIM_DATE), source.read(FACTS))
 
     def tables(self) -> dict[Table, DataFrame]:
-        """The three tables in the order in which they are written: dimensions first."""
+        """The rows of each of the three tables, dimensions first."""
         return {DIM_CATEGORY: self.dim_category, DIM_DATE: self.dim_date, FACTS: self.facts}
 
 

@@ -82,10 +82,8 @@ def test_a_header_alone_gives_three_empty_tables(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("on_fault", "loaded"), [
-        (OnFault.REFUSE_UPLOAD, [(1, 3)]),
-        (OnFault.SKIP_LINE, [(1, 1), (2, 3)]),
-    ]
+    ("on_fault", "loaded"),
+    [(OnFault.REFUSE_UPLOAD, [(1, 3)]), (OnFault.SKIP_LINE, [(1, 1), (2, 3)]),],
 )
 def test_what_a_fault_takes_down(spark, warehouse, on_fault, loaded):
     done = refresh(
