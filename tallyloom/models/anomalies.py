@@ -6,7 +6,7 @@ transaction is than a typical one, and the score is their sum. So 1,000 for a su
 always 199 stands out, though 1,000 is nothing for the same account's groceries.
 
 A transaction is always judged by the others, never by figures that include itself. Where a payee
-has few others, the habits of the category stand in. All habits are plain sums, which Spark
+has few others, the habits of its usual category stand in. Habits are plain sums, which Spark
 combines before it shuffles.
 """
 
@@ -23,7 +23,6 @@ from tallyloom.sources.scratch import materialize
 _ACCOUNT = ["account_id", "transaction_type"]
 _CATEGORY = [*_ACCOUNT, "category_key"]
 _PAYEE = [*_ACCOUNT, "payee_key"]
-_HABIT = [*_CATEGORY, "payee_key"]
 _SHOWN = ["transaction_id", *_ACCOUNT, "date_id", "payee", "category_name", "amount"]
 _CYCLES = ("month", "week")
 
@@ -48,7 +47,7 @@ def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     }
     # Rounded, so that the ranking doesn't hang on the order in which doubles were summed.
     rounded = [(F.rint(s * 1e4) / 1e4).alias(f"{name}_surprise") for name, s in surprises.items()]
-    judged = lookup_join(traits, _habits(traits), _HABIT, spread_by=["transaction_id"])
+    judged = lookup_join(traits, _habits(traits), _PAYEE, spread_by=["transaction_id"])
     scored = materialize(judged.select(*_SHOWN, *rounded))
 
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
@@ -70,7 +69,6 @@ def _traits(facts: DataFrame) -> DataFrame:
     return facts.withColumn("payee", payee()).withColumns(
         {
             "payee_key": F.coalesce("payee", F.lit("")),
-            "category_key": F.coalesce("category_name", F.lit("")),
             "size": F.log1p("amount"),
             "month_angle": math.tau * (F.dayofmonth("date_id") - 1) / days_in_month,
             "week_angle": math.tau * F.weekday("date_id") / 7,
@@ -79,32 +77,32 @@ def _traits(facts: DataFrame) -> DataFrame:
 
 
 def _habits(traits: DataFrame) -> DataFrame:
-    """For each payee and category of an account, the sums over that payee and over that category.
+    """For each payee of an account, the sums over that payee and over its usual category.
 
     They are put together on aggregated rows, so the facts need only one join.
     """
     size = F.col("size")
-    sums = {
-        "visits": F.count("*"),
-        "n": F.count(size),
-        "sum": F.sum(size),
-        "squares": F.sum(size * size),
-    }
+    amounts = {"n": F.count(size), "sum": F.sum(size), "squares": F.sum(size * size)}
+    sums = {"visits": F.count("*"), **amounts}
     for cycle in _CYCLES:
         sums[f"{cycle}_cos"] = F.sum(F.cos(f"{cycle}_angle"))
         sums[f"{cycle}_sin"] = F.sum(F.sin(f"{cycle}_angle"))
-    cells = materialize(traits.groupBy(*_HABIT).agg(*[s.alias(name) for name, s in sums.items()]))
-    added_up = F.struct(*[F.sum(name).alias(name) for name in sums])
-    payees = cells.groupBy(*_PAYEE).agg(added_up.alias("of_payee"))
-    categories = cells.groupBy(*_CATEGORY).agg(added_up.alias("of_category"))
-    usual = F.sum(F.col("of_payee.visits") * _familiarity()) / F.sum("of_payee.visits")
-    accounts = payees.groupBy(*_ACCOUNT).agg(usual.alias("usual_familiarity"))
-    habits = cells.select(*_HABIT)
-    for level, keys in ((payees, _PAYEE), (categories, _CATEGORY), (accounts, _ACCOUNT)):
-        habits = lookup_join(
-            habits, level, keys, spread_by=_HABIT, read_often=level is not accounts
+    usual_category = F.coalesce(F.mode("category_name", deterministic=True), F.lit(""))
+    payees = materialize(
+        traits.groupBy(*_PAYEE).agg(
+            usual_category.alias("category_key"),
+            F.struct(*[value.alias(name) for name, value in sums.items()]).alias("of_payee"),
         )
-    return materialize(habits)
+    )
+    categories = payees.groupBy(*_CATEGORY).agg(
+        F.struct(*[F.sum(f"of_payee.{name}").alias(name) for name in amounts]).alias("of_category"),
+        F.sum("of_payee.visits").alias("visits"),
+        F.sum(F.col("of_payee.visits") * _familiarity()).alias("familiarity"),
+    )
+    usual = (F.sum("familiarity") / F.sum("visits")).alias("usual_familiarity")
+    accounts = categories.groupBy(*_ACCOUNT).agg(usual)
+    context = materialize(lookup_join(categories, accounts, _ACCOUNT, spread_by=["category_key"]))
+    return lookup_join(payees, context, _CATEGORY, spread_by=["payee_key"])
 
 
 def _familiarity() -> Column:
