@@ -36,6 +36,11 @@ def is_well_quoted(record: Column, delimiter: Column | str = ",") -> Column:
     return ~record.contains('"') | F.regexp_like(record, _pattern(_WELL_QUOTED, delimiter))
 
 
+def can_close_quote(line: Column) -> Column:
+    """Whether a line would end its record, if it began inside a quoted field."""
+    return line.contains('"') & is_well_quoted(F.concat(F.lit('"'), line))
+
+
 def split_fields(record: Column, delimiter: Column | str = ",") -> Column:
     """A record's values, unquoted; null if it isn't well quoted."""
     plain = F.split(record, _pattern(",", delimiter), -1)

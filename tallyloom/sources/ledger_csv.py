@@ -17,19 +17,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.errors import SourceError
 from tallyloom.functions.csv_text import (
+    can_close_quote,
     header_names,
     is_well_quoted,
     split_fields,
-    without_byte_order_mark,
 )
 from tallyloom.functions.text import column
 from tallyloom.operators.skew import lookup_join, ordered_window, row_number, running_sum
 from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS, require_columns
 from tallyloom.sources.files import Location
+from tallyloom.sources.multiline_csv import records_from_lines
 from tallyloom.sources.scratch import materialize
 
 MAX_COLUMN_SETS = 1000
 DEFAULT_ACCOUNT_ID = 1
+# A file with line breaks inside quotes is read by a single task only up to this size.
+MAX_UNSPLIT_BYTES = 1 << 30
 
 _FILE_OPTIONS = {"recursiveFileLookup": True}
 _CSV_OPTIONS = {
@@ -53,9 +56,8 @@ def read_ledger_csv(
     in path order; without `upload_id`, each file is an upload; without `account_id`, all lines
     belong to the account given here.
 
-    A large file is read by many tasks, unless it has line breaks inside quotes. A record with too
-    many or too few fields fails whichever job reads it; inside `source_errors()`, that is a
-    `SourceError`.
+    A record with too many or too few fields fails whichever job reads it. Inside `source_errors()`,
+    that is a `SourceError`.
     """
     path = str(path)
     if not Location(spark, path).exists():
@@ -87,24 +89,21 @@ def source_errors() -> Iterator[None]:
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:
     """Each file's column `names` and `size`, and whether it `is_multiline` or `is_cut_off`."""
-    text = spark.read.options(**_FILE_OPTIONS).text(path)
-    text = text.select(*_origin(), _file_size(), without_byte_order_mark(text.value).alias("line"))
     line, row = F.col("line"), F.col("_row")
     # Only a line that could be a ledger's header is kept. The rest collapse into a row per split.
     names_a_field = reduce(or_, [F.lower(line).contains(name) for name in LEDGER_FIELDS])
-    leaves_quote_open = ~is_well_quoted(line)
-    can_close_quote = line.contains('"') & is_well_quoted(F.concat(F.lit('"'), line))
 
     def last(name: str) -> Column:
         return F.max(F.when(F.isnotnull(name), F.array("_split", name)))
 
     files = (
-        text.where(F.trim(line) != "")
+        _text_lines(spark.read.options(**_FILE_OPTIONS).text(path))
+        .where(F.trim(line) != "")
         .groupBy("_file", "size", "_split", F.when(names_a_field, line).alias("candidate"))
         .agg(
             F.min(row).alias("first"),
-            F.max(F.when(leaves_quote_open, row)).alias("opening"),
-            F.max(F.when(can_close_quote, row)).alias("closing"),
+            F.max(F.when(~is_well_quoted(line), row)).alias("opening"),
+            F.max(F.when(can_close_quote(line), row)).alias("closing"),
         )
         .groupBy("_file", "size")
         .agg(
@@ -160,15 +159,27 @@ def _records(spark: SparkSession, path: str, column_sets: list[Row]) -> DataFram
         records = reader.csv(path, multiLine=multiline).where(files)
         return records.select(*_origin(), cells.alias("_cells"), width.alias("_width"))
 
-    # Every file larger than the largest one with quoted line breaks is safe to split. Spark picks
-    # files by their size while planning, so each is opened by only one of the two scans.
-    limit = max(row.largest_multiline for row in column_sets)
-    scans = [scan(_file_size() <= limit, multiline=True)] if limit else []
-    if any(row.largest > limit for row in column_sets):
-        scans.append(scan(_file_size() > limit, multiline=False))
+    # Spark picks files by their size while planning, so each is opened by only one of these scans.
+    # Those larger than the largest with quoted line breaks are safe to split anywhere.
+    size, largest_multiline = _file_size(), max(row.largest_multiline for row in column_sets)
+    scans = []
+    if any(row.largest > largest_multiline for row in column_sets):
+        scans.append(scan(size > largest_multiline, multiline=False))
+    if largest_multiline:
+        scans.append(scan(size <= min(largest_multiline, MAX_UNSPLIT_BYTES), multiline=True))
+    if largest_multiline > MAX_UNSPLIT_BYTES:
+        huge = size.between(MAX_UNSPLIT_BYTES + 1, largest_multiline)
+        scans.append(_reassembled_records(spark, path, huge))
     return reduce(DataFrame.unionByName, scans)
 
 
+def _reassembled_records(spark: SparkSession, path: str, files: Column) -> DataFrame:
+    text = spark.read.options(**_FILE_OPTIONS).text(path, lineSep="\n").where(files)
+    records = records_from_lines(_text_lines(text))
+    records = records.withColumn("_cells", split_fields(F.col("record")))
+    return records.withColumn("_width", F.size("_cells")).drop("record")
+
+
 def _bind_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
     places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
     made_up = [name for name in LINE_IDS if name in headers.columns]
@@ -191,12 +202,18 @@ def _bind_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> D
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Add `line_id` without shuffling the lines: `_row` already counts up within each split."""
     split = ["_file", "_split"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
+    rows = F.max("_row") - F.min("_row") + 1
+    sizes = lines.groupBy(*split).agg(rows.alias("_rows"), F.max("_row").alias("_last_row"))
     ends = ordered_window(materialize(sizes), [], split, _last_id=running_sum(F.col("_rows")))
     numbered = lookup_join(lines, materialize(ends), split, spread_by=["_row"])
     return numbered.withColumn("line_id", F.col("_last_id") - (F.col("_last_row") - F.col("_row")))
 
 
+def _text_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan, which leaves out a leading byte-order mark, with their origin."""
+    return text.select(*_origin(), _file_size(), text.value.alias("line"))
+
+
 def _origin() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("_file"),

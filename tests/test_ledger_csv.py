@@ -49,6 +49,32 @@ def test_large_files_are_split_where_that_is_safe_and_lines_keep_their_order(spa
     assert len(read.inputFiles()) > len(splittable) / 7000
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n\r\n"])
+def test_a_huge_file_with_quoted_line_breaks_is_read_in_pieces(
+    spark, tmp_path, monkeypatch, ending
+):
+    monkeypatch.setattr("tallyloom.sources.ledger_csv.MAX_UNSPLIT_BYTES", 100)
+    draw = random.Random(9)
+    pieces = ["a", ",", '"', "\n", "\n", "\r\n", " "]
+    records = [
+        tuple("".join(draw.choices(pieces, k=draw.choice([1, 1, 2, 5]))) for _ in LEDGER_FIELDS)
+        for _ in range(2000)
+    ]
+    records += [("1", 'six" nails', "line\n" * 3000, "2", "3"), ("1", "2", "3", "4", "5")]
+
+    def written(value):
+        needs_quotes = value.startswith('"') or any(mark in value for mark in ",\n")
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    header = '\N{ZERO WIDTH NO-BREAK SPACE}"date",description,category,amount,type'
+    text = ending.join([header, *[",".join(map(written, record)) for record in records]])
+    source = folder_of(tmp_path, a=text, b=HEADER + 'a,b,"c\n",d,e')
+    in_small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 5000})
+    read = tuples(read_ledger_csv(in_small_splits, source))
+    assert [row[3:] for row in read] == [*records, ("a", "b", "c\n", "d", "e")]
+    assert len({row[0] for row in read}) == len(read)
+
+
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_path):
     draw = random.Random(2)
     texts = ["".join(draw.choices('a,"\\\n\t #é\'', k=draw.randint(1, 6))) for _ in range(3000)]
