@@ -45,4 +45,6 @@ def payee() -> Column:
 
 def names_where(**conditions: Column) -> Column:
     """An array of the names of those conditions that are true."""
-    return F.array_compact(F.array(*[F.when(met, name) for name, met in conditions.items()]))
+    # Removing blanks stays in generated code, which compacting nulls away would not.
+    names = [F.when(met, name).otherwise("") for name, met in conditions.items()]
+    return F.array_remove(F.array(*names), "")

@@ -45,15 +45,16 @@ def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
         "amount": _amount_surprise(),
         "timing": _timing_surprise("month") + _timing_surprise("week"),
     }
-    # Rounded, so that the ranking doesn't hang on the order in which doubles were summed.
-    rounded = [(F.rint(s * 1e4) / 1e4).alias(f"{name}_surprise") for name, s in surprises.items()]
+    rounded = [_rounded(part).alias(f"{name}_surprise") for name, part in surprises.items()]
     judged = lookup_join(traits, _habits(traits), _PAYEE, spread_by=["transaction_id"])
     scored = materialize(judged.select(*_SHOWN, *rounded))
 
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
     largest = F.greatest(*parts.values())
     main_reason = F.coalesce(*[F.when(part == largest, name) for name, part in parts.items()])
-    scored = scored.withColumns({"score": sum(parts.values()), "main_reason": main_reason})
+    scored = scored.withColumns(
+        {"score": _rounded(sum(parts.values())), "main_reason": main_reason}
+    )
     ranked = ordered_window(
         scored.withColumn("descending", -F.col("score")),
         ["account_id"],
@@ -63,12 +64,19 @@ def anomaly_scores(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
     return ranked.drop("descending")
 
 
+def _rounded(value: Column) -> Column:
+    """Four places, so that the ranking doesn't hang on the order in which doubles were summed."""
+    return F.rint(value * 1e4) / 1e4
+
+
 def _traits(facts: DataFrame) -> DataFrame:
     """Days are angles on the circles of the month and the week, so the 31st lies beside the 1st."""
     days_in_month = F.dayofmonth(F.last_day("date_id"))
+    # Facts without a payee are one payee in each category. No real one starts with a #.
+    unnamed = F.concat_ws("", F.lit("#"), "category_name")
     return facts.withColumn("payee", payee()).withColumns(
         {
-            "payee_key": F.coalesce("payee", F.lit("")),
+            "payee_key": F.coalesce("payee", unnamed),
             "size": F.log1p("amount"),
             "month_angle": math.tau * (F.dayofmonth("date_id") - 1) / days_in_month,
             "week_angle": math.tau * F.weekday("date_id") / 7,

@@ -22,7 +22,7 @@ CATEGORY_RULES = Table(
     key=("clue",),
 )
 
-_NO_CLUE = "any"
+_NO_CLUE = "any:"
 # Every clue is held to have been wrong this often already, so a rare one isn't trusted blindly.
 _PRESUMED_MISSES = 1.0
 
@@ -78,12 +78,12 @@ def accuracy(suggestions: DataFrame) -> float | None:
 
 
 def _clues() -> Column:
+    """A fact's clues. All but its words have a colon, so that the kinds can't be confused."""
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)
     size = F.floor(2 * F.log2(F.col("amount") + 1))
     others = F.array(
-        F.concat(F.lit("payee:"), payee()),
-        F.concat(F.lit("size:"), "transaction_type", F.lit(":"), size),
+        F.concat(F.lit("payee:"), F.coalesce(payee(), F.lit(""))),
+        F.concat_ws(":", F.lit("size"), "transaction_type", size),
         F.concat(F.lit("type:"), "transaction_type"),
     )
-    tagged = F.transform(F.array_distinct(words), lambda word: F.concat(F.lit("word:"), word))
-    return F.concat(F.array_compact(others), F.coalesce(tagged, F.array()))
+    return F.concat(others, F.coalesce(F.array_distinct(words), F.array()))

@@ -6,16 +6,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.money import is_credit, is_debit, ratio, total
 from tallyloom.functions.text import payee
 from tallyloom.operators.categories import with_category
-from tallyloom.operators.components import connected_components
-from tallyloom.operators.skew import last_before, lookup_join, ordered_window, over_all_cores
+from tallyloom.operators.skew import last_before, ordered_window
 from tallyloom.sources.scratch import materialize
 
 _SAME_CHARGE = ["account_id", "payee", "amount"]
 
-# Stands for any one letter. A payee ends before its first #, so none holds it.
-_ANY_LETTER = "#"
-_SHORTEST_BLOCK = 64
-
 
 def with_payee(facts: DataFrame) -> DataFrame:
     """The facts that name a payee, with it as a column."""
@@ -57,9 +52,8 @@ def recurring_payments(
         .groupBy(*series, "date_id")
         .agg(F.min_by("amount", "transaction_id").alias("amount"))
     )
-    gap = F.datediff(
-        "date_id", F.lag("date_id").over(Window.partitionBy(*series).orderBy("date_id"))
-    )
+    by_day = Window.partitionBy(*series).orderBy("date_id")
+    gap = F.datediff("date_id", F.lag("date_id").over(by_day))
     payments = F.col("payments")
     return (
         days.withColumn("gap", gap)
@@ -124,108 +118,12 @@ def net_spending_by_category(facts: DataFrame, dim_category: DataFrame) -> DataF
     return spending.withColumn("net_spent", F.col("total_spent") - F.col("refunded"))
 
 
-def payee_clusters(facts: DataFrame, min_length: int = 8) -> DataFrame:
-    """Each payee with the most used spelling that a chain of one-letter slips connects it to.
-
-    Names shorter than `min_length` are never merged: there, one letter makes another name.
-    """
-    counted = with_payee(facts).groupBy("payee").agg(F.count("*").alias("transactions"))
-    payees = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(
-        _one_letter_links(payees.where(F.length("payee") >= min_length))
-    )
-    members = materialize(
-        payees.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
-    clusters = members.groupBy("component").agg(
-        F.min_by("payee", F.struct(-F.col("transactions"), "payee")).alias("canonical_payee"),
-        F.count("*").alias("cluster_size"),
-    )
-    named = lookup_join(members, clusters, ["component"], spread_by=["node"])
-    return named.select("payee", "transactions", "canonical_payee", "cluster_size")
-
-
-def merged_payee_spending(facts: DataFrame) -> DataFrame:
-    """Debits per payee, with the mistyped spellings counted under the usual one."""
-    by_spelling = with_payee(facts.where(is_debit())).groupBy("payee")
-    return (
-        by_spelling.agg(F.count("*").alias("debits"), total("amount").alias("spent"))
-        .join(payee_clusters(facts), "payee")
-        .groupBy("canonical_payee")
-        .agg(
-            F.count("*").alias("spellings"),
-            F.sum("debits").alias("debits"),
-            total("spent").alias("total_spent"),
-        )
-    )
-
-
 def _with_previous_debit(facts: DataFrame) -> DataFrame:
     """Add `previous`: the day and id of the last debit of the same account, payee and amount."""
-    moves = facts.where(F.col("amount") > 0).withColumns(
-        {"payee": payee(), "is_credit": is_credit()}
-    )
+    moves = facts.where(F.col("amount") > 0)
+    moves = moves.withColumns({"payee": payee(), "is_credit": is_credit()})
     # A day's debits sort before its credits, so a refund finds a purchase of the same day.
     order = ["date_id", "is_credit", "transaction_id"]
-    debit = F.when(
-        ~F.col("is_credit") & F.isnotnull("payee"), F.struct("date_id", "transaction_id")
-    )
+    is_charge = ~F.col("is_credit") & F.isnotnull("payee")
+    debit = F.when(is_charge, F.struct("date_id", "transaction_id"))
     return ordered_window(moves, _SAME_CHARGE, order, previous=last_before(debit))
-
-
-def _one_letter_links(payees: DataFrame) -> DataFrame:
-    """Edges that connect exactly the payees that one-letter edits connect.
-
-    A name fits the patterns made by putting a wildcard over, or before, each of its letters. Two
-    names are one edit apart just when they fit a common pattern. Linking each name to the
-    pattern's first one connects them all, without listing the pairs.
-    """
-    patterns = _wildcard_patterns(payees)
-    shared = materialize(
-        patterns.groupBy("pattern")
-        .agg(F.min("node").alias("neighbour"), F.count("*").alias("names"))
-        .where(F.col("names") > 1)
-        .drop("names")
-    )
-    links = lookup_join(patterns, shared, ["pattern"], spread_by=["node"])
-    return links.select("node", "neighbour")
-
-
-def _wildcard_patterns(payees: DataFrame) -> DataFrame:
-    """The patterns that each name fits, leaving out most of those that no other name can fit.
-
-    Spelling them all out would take time and space quadratic in a name's length. So a long name is
-    taken in blocks, and a block gets its patterns only if another name agrees in all the `rest`.
-    """
-    is_long = F.length("payee") >= _SHORTEST_BLOCK
-    payees = over_all_cores(payees, "node")
-    blocks = materialize(_blocks(payees.where(is_long)))
-    lonely = blocks.groupBy("rest").count().where(F.col("count") == 1)
-    promising = lookup_join(blocks, lonely, ["rest"], "left_anti", spread_by=["node"])
-    wildcarded = F.overlay("letters", F.lit(_ANY_LETTER), "place", "covered")
-    return (
-        _blocks(payees.where(~is_long))
-        .unionByName(promising)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "width")))
-        .select("node", F.concat_ws("", "rest", wildcarded).alias("pattern"))
-    )
-
-
-def _blocks(payees: DataFrame) -> DataFrame:
-    """The stretches in which a wildcard can stand, each with a digest of any `rest` of the name."""
-    name, size, start, width = map(F.col, ("payee", "size", "start", "width"))
-    # A wildcard that is put before a letter covers none, and makes the pattern one longer.
-    inserted = 1 - F.col("covered")
-    block = F.greatest(F.sqrt(size).cast("int"), F.lit(_SHORTEST_BLOCK))
-    before, after = F.left(name, start - 1), F.substr(name, start + width - inserted)
-    rest = F.when(width < size, F.sha2(F.concat(before, F.lit(_ANY_LETTER), after), 256))
-    letters = F.substr(name, start, width - inserted)
-    return (
-        payees.withColumn("covered", F.explode(F.lit([0, 1])))
-        .withColumn("size", F.length(name) + inserted)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, block)))
-        .withColumn("width", F.least(block, size - start + 1))
-        .select("node", "covered", "width", rest.alias("rest"), letters.alias("letters"))
-    )

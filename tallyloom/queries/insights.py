@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators import accounts, breakdowns, estimates, outliers, payees
+from tallyloom.operators import accounts, breakdowns, estimates, outliers, payees, spellings
 from tallyloom.queries import inputs
 from tallyloom.schemas import DIM_DATE
 from tallyloom.sources.scratch import materialize
@@ -100,12 +100,12 @@ def net_spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payee_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistyped spellings of a payee merged into one name."""
-    return payees.payee_clusters(inputs.facts(spark, data_dir))
+    return spellings.payee_clusters(inputs.facts(spark, data_dir))
 
 
 def merged_payee_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per payee, its mistyped spellings included."""
-    return payees.merged_payee_spending(inputs.facts(spark, data_dir))
+    return spellings.merged_payee_spending(inputs.facts(spark, data_dir))
 
 
 def unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:

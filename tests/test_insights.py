@@ -9,7 +9,7 @@ from statistics import mean, pvariance
 
 import pytest
 
-from tallyloom.operators import estimates, outliers, payees
+from tallyloom.operators import estimates, outliers, payees, spellings
 from tallyloom.queries import insights
 from tallyloom.queries.catalog import with_steps
 from tests import brute_force
@@ -44,7 +44,7 @@ def test_clusters_equal_a_comparison_of_all_pairs(spark):
         names += [head + tail, head + "z" + tail, head + "y" + tail[1:], head + tail[1:]]
     names += [None, "#1", "seven a", "seven b", "swap the", "swap hte", "Swap  The #2"]
     rows = facts(as_if_huge(spark), *[{"description": name} for name in names])
-    assert tuples(payees.payee_clusters(rows)) == brute_force.payee_clusters(names)
+    assert tuples(spellings.payee_clusters(rows)) == brute_force.payee_clusters(names)
 
 
 def test_clusters_of_the_delivered_payees(spark, data_root):

@@ -173,6 +173,15 @@ def test_planted_anomalies_rank_first_each_for_its_own_reason(spark):
     ]
 
 
+def test_overcharges_planted_in_the_delivered_facts_reach_their_accounts_top_ten(spark, large):
+    stored, dim_category = inputs.categorised_facts(spark, str(large))
+    amount = F.col("amount")
+    is_planted = (F.col("transaction_id") % 700 == 0) & (amount > 0)
+    inflated = stored.withColumn("amount", F.when(is_planted, amount * 30).otherwise(amount))
+    places = tuples(anomalies.anomaly_scores(inflated, dim_category).where(is_planted), "place")
+    assert (np.array(places) <= 10).mean() >= 0.8
+
+
 def test_every_awkward_fact_gets_a_finite_score(spark, odd_dir):
     scores = [
         row.score for row in predictions.expense_anomaly_scores(spark, str(odd_dir)).collect()
