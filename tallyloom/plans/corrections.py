@@ -83,8 +83,7 @@ def restate_monthly_totals(warehouse: Warehouse, facts: DataFrame, edits: DataFr
 
 def _plus(months: DataFrame, others: DataFrame, sign: int) -> DataFrame:
     """The rows of `months`, with the same month's totals in `others` added or subtracted."""
-    paired = months.join(
-        others.select("month", F.struct(*_MEASURES).alias("other")), "month", "left"
-    )
+    others = others.select("month", F.struct(*_MEASURES).alias("other"))
+    paired = months.join(others, "month", "left")
     sums = {name: F.col(name) + sign * F.coalesce(f"other.{name}", F.lit(0)) for name in _MEASURES}
     return paired.withColumns(sums).drop("other")

@@ -9,7 +9,6 @@ class Location:
     """A file or folder on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,12 +20,9 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def subfolder_sizes(self) -> dict[str, int]:
-        folders = [
-            item.getPath() for item in self._system.listStatus(self._path) if item.isDirectory()
-        ]
-        return {
-            path.getName(): self._system.getContentSummary(path).getLength() for path in folders
-        }
+        entries = self._system.listStatus(self._path)
+        folders = [entry.getPath() for entry in entries if entry.isDirectory()]
+        return {f.getName(): self._system.getContentSummary(f).getLength() for f in folders}
 
     def last_match(self) -> str | None:
         """Taking this place as a glob, the name of the match that sorts last."""

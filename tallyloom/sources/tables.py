@@ -29,9 +29,7 @@ class TableFolder:
     def stream(self, table: Table, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches of bounded size."""
         self._existing_path(table)
-        reader = self.spark.readStream.schema(table.ddl).option(
-            "maxBytesPerTrigger", max_batch_bytes
-        )
+        reader = self.spark.readStream.schema(table.ddl).options(maxBytesPerTrigger=max_batch_bytes)
         # A stream takes a folder or a glob, and the braces make a glob that fits a single file too.
         return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
 

@@ -2,7 +2,9 @@
 
 Each is a streaming aggregation whose changed groups are upserted. There is no watermark, because a
 ledger line counts however late it is. The state has a row per group, never per line; for the
-per-account totals on a large cluster, configure Spark's RocksDB state store.
+per-account totals on a large cluster, configure Spark's RocksDB state store. A stream keeps as many
+state stores as there were shuffle partitions when it first started, so start the two small ones,
+by month and by window, from a session that has few.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from tallyloom.operators.cleaning import assess_lines, clean_ledger
 from tallyloom.operators.star import in_fact_terms
 from tallyloom.schemas import BALANCE, TOTAL, Table
 from tallyloom.sources.warehouse import Draft, Warehouse
-from tallyloom.streaming.runner import few_state_stores, start_stream
+from tallyloom.streaming.runner import start_stream
 
 LIVE_MONTHLY_SUMMARY = Table(
     "live_monthly_summary",
@@ -81,8 +83,7 @@ def start_monthly_summary(
         )
         .withColumn("month", month_key("month"))
     )
-    with few_state_stores(lines.sparkSession):
-        return _keep_current(LIVE_MONTHLY_SUMMARY, months, warehouse, every)
+    return _keep_current(LIVE_MONTHLY_SUMMARY, months, warehouse, every)
 
 
 def start_category_spending(
@@ -141,8 +142,7 @@ def start_fault_rates(
             }
         )
     )
-    with few_state_stores(lines.sparkSession):
-        return _keep_current(LIVE_FAULT_RATES, windows, warehouse, every)
+    return _keep_current(LIVE_FAULT_RATES, windows, warehouse, every)
 
 
 def _keep_current(

@@ -101,8 +101,6 @@ def test_continuous_streams_share_one_warehouse(spark, odd_dir, warehouse):
     for stream in running:
         stream.processAllAvailable()
         stream.stop()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert running[1].recentProgress[0].stateOperators[0].numShufflePartitions == 4
     loaded = warehouse.read(FACTS).count()
     assert [(loaded,)] == expected(odd_dir, "SELECT count(*) FROM $good_lines")
     for table in (totals.LIVE_MONTHLY_SUMMARY, totals.LIVE_ACCOUNT_BALANCES):
