@@ -18,7 +18,8 @@ from tallyloom.sources.scratch import materialize
 SPLIT_ROWS_SETTING = "spark.tallyloom.splitRows"
 DEFAULT_SPLIT_ROWS = 4096
 
-# Hard bounds on the two helper tables that are broadcast.
+# Hard bounds on the helper tables that are broadcast. They limit only how finely the work is split:
+# every row is joined and windowed exactly, whether or not its key was salted or its group cut.
 MAX_HOT_KEYS = 10_000
 MAX_CUTS = 1 << 18
 

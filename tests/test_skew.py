@@ -93,6 +93,19 @@ def test_ids_do_not_depend_on_how_rows_are_split(spark):
         assert tuples(assign_transaction_ids(laid_out, last_id=100)) == expected
 
 
+def test_rows_come_out_the_same_after_an_executors_shuffle_output_is_lost(spark):
+    session = as_if_huge(spark)
+    rows = session.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key").repartition(7)
+    joined = skew.lookup_join(rows, session.range(3000).toDF("key"), ["key"], spread_by=["id"])
+    numbered = skew.ordered_window(joined, ["key"], ["id"], place=skew.row_number())
+    expected = sorted((n, n, 1) if n % 3 else (0, n, n // 3 + 1) for n in range(3000))
+    assert tuples(numbered) == expected
+    # The broadcast cuts and carries stay, so the recomputed rows must fall into the same blocks.
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert tuples(numbered) == expected
+
+
 def test_components_of_long_chains_and_a_star(spark):
     chains = spark.range(1000).where("id != 499").selectExpr("id AS node", "id + 1 AS neighbour")
     star = spark.range(2000, 2300).selectExpr("id AS node", "2000L AS neighbour")
