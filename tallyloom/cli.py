@@ -102,8 +102,14 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables or on a warehouse."""
     query = QUERIES[options.name]
-    writes = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
-    _deliver(options.name, query(spark, options.folder, **writes), options)
+    parameters = inspect.signature(query).parameters
+    arguments = {"output": options.output} if "output" in parameters else {}
+    for name, text in options.param:
+        default = parameters[name].default if name in parameters else None
+        if not isinstance(default, date | str):
+            raise ValueError(f"{options.name} has no date or text parameter {name!r}.")
+        arguments[name] = date.fromisoformat(text) if isinstance(default, date) else text
+    _deliver(options.name, query(spark, options.folder, **arguments), options)
 
 
 def _master(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
@@ -149,9 +155,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge, "edits", "warehouse")
     command(_compact, "warehouse").add_argument("--keep-versions", type=int, default=2)
 
-    sql = command(_sql, "warehouse", "text")
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-
     dashboard = command(_dashboard, "warehouse")
     dashboard.add_argument("--start", type=date.fromisoformat)
     dashboard.add_argument("--end", type=date.fromisoformat)
@@ -165,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder")
     query.add_argument("--output", help="where a query that writes keeps its tables and exports")
-    for sub in (sql, query):
+    for sub in (query, command(_sql, "warehouse", "text")):
+        sub.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
         sub.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser

@@ -30,10 +30,11 @@ _MEASURES = ("total_income", "total_expenses", "transactions")
 
 def merge_edits(warehouse: Warehouse, edits: DataFrame) -> Snapshot:
     """Update, insert and delete facts at once. Only folders with edited facts are rewritten."""
+    before = warehouse.snapshot()
     draft = warehouse.draft()
     with scratch_scope():
         if not apply_edits(draft, edits):
-            return warehouse.snapshot()
+            return before
         draft.compact(FACTS)
     return draft.publish()
 

@@ -44,14 +44,15 @@ def add_lines(draft: Draft, lines: DataFrame, master: DataFrame | None = None) -
         known, last_id = draft.read(DIM_CATEGORY), draft.last_id(DIM_CATEGORY)
         draft.append(DIM_CATEGORY, category_dimension(cells, master, known, last_id))
         facts = transaction_facts(ledger, draft.read(DIM_CATEGORY), draft.last_id(FACTS))
-        log.info("Added %d facts.", draft.append(FACTS, facts))
+        added = draft.append(FACTS, facts)
+        skipped = sum(extract.type_counts.values()) - added
+        log.info("Added %d facts. Skipped %d lines whose ids were loaded before.", added, skipped)
 
     def keep_books() -> None:
         add_days(draft, cells, "date")
         draft.append(LOADED_LINES, ledger)
-        draft.append(
-            QUARANTINE, _not_yet_in(draft, QUARANTINE, extract.quarantine).hint("rebalance")
-        )
+        faulty = _not_yet_in(draft, QUARANTINE, extract.quarantine)
+        draft.append(QUARANTINE, faulty.hint("rebalance"))
 
     run_together(draft.spark, add_facts, keep_books)
 

@@ -27,6 +27,7 @@ def test_from_a_csv_file_to_reports(spark, warehouse, tmp_path, capsys):
     run("merge", tmp_path / "edits", root)
     assert "year_month=202401" in run("compact", root, "--keep-versions", 1)
     assert tuples(warehouse.read(FACTS), "transaction_id") == [(2,), (3,)]
+    assert "-70.00" in run("query", "period_kpis", root, "--param", "start", "2024-02-01")
     run("query", "kpi_summary", root, "--save", tmp_path / "kpis")
     assert tuples(spark.read.parquet(str(tmp_path / "kpis"))) == [(0, 1470, -1470, 2)]
 
@@ -34,3 +35,5 @@ def test_from_a_csv_file_to_reports(spark, warehouse, tmp_path, capsys):
 def test_a_refusal_is_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert main(["dashboard", str(tmp_path)], spark) == 1
     assert "No warehouse found" in capsys.readouterr().err
+    assert main(["query", "kpi_summary", str(tmp_path), "--param", "start", "x"], spark) == 1
+    assert "no date or text parameter" in capsys.readouterr().err

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tallyloom.errors import WarehouseNotFoundError
 from tallyloom.operators.edits import edited_facts, monthly_totals, winning_edits
 from tallyloom.operators.integrity import bad_row_counts
 from tallyloom.operators.star import Star, date_dimension
@@ -77,6 +78,8 @@ def test_batches_with_a_clash_are_refused_and_so_is_a_second_append(spark, wareh
 
 
 def test_a_merge_is_not_undone_by_repeated_or_older_edits(spark, warehouse, star):
+    with pytest.raises(WarehouseNotFoundError):
+        merge_edits(warehouse, edits(spark, {}))
     import_tables(warehouse, star.tables())
     corrections = edits(
         spark,
