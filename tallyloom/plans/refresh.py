@@ -56,13 +56,10 @@ class Refresh:
     """A published refresh and what it has to report."""
 
     snapshot: Snapshot
+    star: Star
     type_counts: dict[str, int]
     null_counts: dict[str, int]
 
-    @property
-    def star(self) -> Star:
-        return Star.read(self.snapshot)
-
     @property
     def control_totals(self) -> DataFrame:
         return self.snapshot.read(CONTROL_TOTALS)
@@ -121,7 +118,7 @@ def refresh(
             draft.spark, partial(_check_keys, written), partial(_reconcile, draft, totals, written)
         )
         on_progress(Stage.CHECKED)
-    done = Refresh(draft.publish(), extract.type_counts, extract.null_counts)
+    done = Refresh(draft.publish(), written, extract.type_counts, extract.null_counts)
     register_views(done.star)
     return done
 
