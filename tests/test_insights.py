@@ -54,6 +54,21 @@ def test_clusters_of_the_delivered_payees(spark, data_root):
     assert tuples(found) == brute_force.payee_clusters(descriptions)
 
 
+def test_spending_is_added_up_under_each_clusters_usual_spelling(spark, odd_dir):
+    rows = exactly(odd_dir, "SELECT description, transaction_type, amount FROM fact_transactions")
+    usual = {row[0]: row[2] for row in brute_force.payee_clusters([row[0] for row in rows])}
+    debits = {}
+    for description, kind, amount in rows:
+        if kind == "debit" and (name := brute_force.payee(description)):
+            debits.setdefault(usual[name], []).append((name, amount or 0))
+    expected = sorted(
+        (payee, len(dict(paid)), len(paid), sum(amount for _, amount in paid))
+        for payee, paid in debits.items()
+    )
+    assert max(row[1] for row in expected) > 1
+    assert tuples(insights.merged_payee_spending(spark, str(odd_dir))) == expected
+
+
 def test_usual_spend_equals_trimming_again_and_again(spark):
     draw = random.Random(6)
     groups = [
