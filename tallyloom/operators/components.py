@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.scratch import materialize
 
+# Under an unchanged draw a hub's leader attracts all its other spokes, so a star takes two steps.
+_STEPS_PER_DRAW = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (`node`, `neighbour`) to a `component` for each node that has a link.
@@ -20,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(steps))
+        leaders = _leaders(edges, seed=len(steps) // _STEPS_PER_DRAW)
         steps.append(leaders)
         edges = _simplified(_follow(_follow(edges, "node", leaders), "neighbour", leaders))
     if not steps:
