@@ -1,0 +1,33 @@
+"""A filter of bounded size that spares a join from shuffling rows that have no partner."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast filter has at most this many 64-bit words, however many keys there are.
+MAX_WORDS = 1 << 21
+
+_KEYS_PER_WORD = 3
+_BITS_PER_KEY = 4
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All `rows` whose `keys` occur in the stored table `wanted`, and a few others.
+
+    This is a blocked Bloom filter. Beyond some ten million keys it lets more and more rows pass,
+    so it only saves work, and an exact join has to follow.
+    """
+    size = min(MAX_WORDS, wanted.count() // _KEYS_PER_WORD + 1)
+    word, bits = F.pmod(F.shiftright("_hash", 6 * _BITS_PER_KEY), F.lit(size)), _bits("_hash")
+    words = (
+        wanted.select(F.xxhash64(*keys).alias("_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    return hashed.join(F.broadcast(words), passes).select(*rows.columns)
+
+
+def _bits(name: str) -> Column:
+    places = [f"int(shiftright({name}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY)]
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
