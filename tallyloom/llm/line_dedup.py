@@ -201,7 +201,7 @@ def _later_variants(
 
 
 def _variant_rows(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) -> np.ndarray:
-    """The rows that are close to an earlier row of their tile. Each stops at its first partner."""
+    """The rows close to a different, earlier line of their tile. Each stops at the first such."""
     lines, lengths = texts.to_pylist(), pc.utf8_length(texts).to_numpy().astype(np.int64)
     cuts = [0, *np.flatnonzero(np.diff(np.cumsum(lengths) // (SLICE_BYTES // 2))) + 1, len(lines)]
     sketches = np.dstack([parity_sketches(lines[a:b]) for a, b in zip(cuts, cuts[1:])])
@@ -217,6 +217,7 @@ def _variant_rows(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) ->
         fitting = abs(lengths[later] - lengths[earlier]) <= limits
         pairs = np.array([later, earlier, limits])[:, fitting]
         for row, partner, limit in pairs[:, may_be_within(sketches, *pairs)].T.tolist():
-            is_variant[row] = is_variant[row] or within_edits(lines[row], lines[partner], limit)
+            if not is_variant[row] and lines[row] != lines[partner]:
+                is_variant[row] = within_edits(lines[row], lines[partner], limit)
         untried = untried + counts
     return np.flatnonzero(is_variant)
