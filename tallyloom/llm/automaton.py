@@ -43,7 +43,8 @@ class _Nfa:
         if len(patterns) > 63:
             raise ValueError("One automaton takes at most 63 patterns.")
         self._backwards = backwards
-        self._moves: list[list[tuple[frozenset[int], int]]] = [[(_TEXT_BYTES, 0)] * backwards]
+        skipping = [(frozenset(range(256)), 0)] if backwards else []
+        self._moves: list[list[tuple[frozenset[int], int]]] = [skipping]
         self._jumps: dict[int, list[int]] = defaultdict(list)
         trees = [syntax.parse(pattern.encode()) for pattern in patterns]
         self._finals = [self._add(tree, self._after(0), tree.state.flags) for tree in trees]
