@@ -108,7 +108,7 @@ def close_pairs(
                 yield pa.record_batch({"node": prints[rows], "neighbour": prints[partners]})
 
     dealt = entries.repartition(*bucket).sortWithinPartitions(*bucket)
-    return dealt.mapInArrow(compare, "node long, neighbour long")
+    return dealt.mapInArrow(compare, "node long, neighbour long").where("node != neighbour")
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:
