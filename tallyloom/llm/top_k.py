@@ -20,13 +20,10 @@ from tallyloom.sources.scratch import materialize
 
 BLOCK_ROWS = 4096
 
-# The longest vector of a bucket is at most this many times as long as its shortest. With lengths
-# below MAX_NORM, there are fewer than 240 buckets.
+# The longest vector of a bucket is at most this many times as long as its shortest. Vectors of
+# 64-bit integers therefore fall into fewer than 600 buckets.
 BUCKET_RATIO = 1.1
 
-# Inner products of shorter vectors fit a signed 64-bit integer.
-MAX_NORM = 3e9
-
 # From this local cosine threshold on, a few coordinates rule out more than lengths do.
 _COORDINATE_COSINE = 0.9
 _FOCUS_COORDINATES = 4
@@ -35,15 +32,14 @@ _QUERIES_AT_ONCE = 128
 
 # Bounds are computed in floating point, and loosened by this much so that rounding never prunes.
 _SLACK = 1e-6
-_NO_FLOOR = -(2**63)
+_NO_FLOOR, _MAX_SCORE = -(2**63), 2**63 - 1
 
 
 def quantized(vector: Column, scale: float) -> Column:
-    """floor(scale * x) of each component; null where that is not a finite 64-bit number."""
+    """floor(scale * x) of each component, held within 64 bits; null where x is not finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(component) < math.inf, F.floor(component.cast("double") * scale))
 
     return F.transform(vector, whole)
 
@@ -58,10 +54,10 @@ def top_k(
 ) -> DataFrame:
     """Each query's k best candidates (all, if fewer): `query_id`, `rank`, `vec_id` and `score`.
 
-    Both tables have a `vec_id` and an integer `vector`. The score is the exact inner product, ties
-    go to the smaller id, and a shorter vector counts as padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if its length reaches `MAX_NORM`. Of rows that
-    repeat an id, the vector that sorts first counts. `exclude_self` skips a query's own id.
+    Both tables have a `vec_id` and an integer `vector`. The score is the exact inner product, held
+    within 64 bits. Ties go to the smaller id, and a shorter vector counts as padded with zeros. A
+    row takes no part if its id, its vector or a component is null. Of rows that repeat an id, the
+    vector that sorts first counts. `exclude_self` skips a query's own id.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -78,7 +74,7 @@ def top_k(
 
     unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR))
     seeds = _longest(vectors, buckets, max(block_rows // 4, 2 * k)).withColumn("bucket", F.lit(0))
-    first = search(seeds, unbounded, [Row(bucket=0, blocks=1, longest=MAX_NORM)])
+    first = search(seeds, unbounded, [Row(bucket=0, blocks=1, longest=1.0)])
     floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     bounded = queries.join(floors, "vec_id", "left").select(
         *queries.columns, F.coalesce("score", F.lit(_NO_FLOOR)).alias("floor")
@@ -92,7 +88,7 @@ def _usable(rows: DataFrame) -> DataFrame:
         rows.where("vec_id IS NOT NULL")
         .select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
         .withColumn("norm", F.sqrt(squares))
-        .where(F.col("norm") < MAX_NORM)
+        .where("norm IS NOT NULL")
         .groupBy("vec_id")
         .agg(F.min(F.struct("vector", "norm")).alias("first"))
         .select("vec_id", "first.*")
@@ -163,12 +159,14 @@ def _search_block(
     ids, norms = block["vec_id"].to_numpy(), block["norm"].to_numpy()
     query_ids, query_norms, floors = (queries[n].to_numpy() for n in ("vec_id", "norm", "floor"))
     # Floating point is much faster, and exact while no partial sum can exceed 2**53.
-    kind = np.float64 if norms.max() * query_norms.max() < 2.0**52 else np.int64
-    vectors, asked = vectors.astype(kind), asked.astype(kind)
+    largest = norms.max() * query_norms.max()
+    kind = np.float64 if largest < 2.0**52 else np.int64 if largest < 2.0**62 else object
+    factors = vectors.astype(kind)
     for rows, kept in _prune(asked, query_norms, floors, vectors, norms):
         if not len(kept):
             continue
-        scores = (asked[rows] @ vectors[kept].T).astype(np.int64)
+        scores = asked[rows].astype(kind) @ factors[kept].T
+        scores = scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
         if exclude_self:
             scores[query_ids[rows, None] == ids[kept]] = _NO_FLOOR
         last = max(len(kept) - k, 0)
@@ -201,8 +199,9 @@ def _prune(
     if len(by_coordinates):
         angles = np.arccos(np.clip(vectors.T / np.maximum(norms, 1), -1, 1), order="C")
     for row in by_coordinates:
-        focus = np.argsort(-abs(queries[row]))[:_FOCUS_COORDINATES]
-        own = np.arccos(np.clip(queries[row, focus, None] / query_norms[row], -1, 1))
+        direction = queries[row] / query_norms[row]
+        focus = np.argsort(-abs(direction))[:_FOCUS_COORDINATES]
+        own = np.arccos(direction[focus, None].clip(-1, 1))
         feasible = abs(angles[focus] - own) <= np.arccos(cosines[row]) + _SLACK
         yield np.array([row]), np.flatnonzero(feasible.all(axis=0))
 
