@@ -138,11 +138,15 @@ def _with_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     places = located.select(
         "host", "path", F.explode(F.array_distinct(F.array(*domains))).alias("domain")
     )
+    # A path is cut to each length that its domain's rules have, so it never meets all those rules.
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    cuts = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    prefixes = lookup_join(places, lengths, ["domain"], spread_by=["host", "path"])
+    prefixes = prefixes.select("host", "path", "domain", F.explode(cuts).alias("prefix"))
     rule = F.concat("domain", "prefix")
     preference = F.struct((-F.length(rule)).alias("brevity"), "verdict", rule.alias("rule"))
     decisions = materialize(
-        lookup_join(places, rules, ["domain"], spread_by=["host", "path"])
-        .where(F.startswith("path", "prefix"))
+        lookup_join(prefixes, rules, ["domain", "prefix"], spread_by=["host", "path"])
         .groupBy("host", "path")
         .agg(F.min(preference).alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
