@@ -81,7 +81,7 @@ def drop_near_duplicates(
         .where("count > 1 OR NOT stays")
         .drop("count")
     )
-    marked = lookup_join(keyed_rows(docs), surplus, ["doc"], "left", spread_by=["doc"])
+    marked = keyed_rows(docs).join(surplus, "doc", "left")
     kept = marked.where("stays IS NULL")
     if not surplus.where("stays").isEmpty():
         kept = kept.unionByName(marked.where("stays").dropDuplicates(["doc"]))
