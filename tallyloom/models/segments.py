@@ -26,6 +26,7 @@ PROFILE_CATEGORIES = (
 SHARE_NAMES = (*[name.lower() for name in PROFILE_CATEGORIES], "everything_else")
 
 _ACCOUNTS_PER_TASK = 250_000
+_MIN_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,7 @@ def _with_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # k-means draws its first centres by position, so the layout must depend on the data alone.
-    laid_out = points.repartition(math.ceil(accounts / _ACCOUNTS_PER_TASK), "account_id")
+    tasks = max(math.ceil(accounts / _ACCOUNTS_PER_TASK), _MIN_TASKS)
+    laid_out = points.repartition(tasks, "account_id")
     kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=1e-3)
     return kmeans.fit(laid_out.sortWithinPartitions("account_id")).transform(points)

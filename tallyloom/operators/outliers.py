@@ -1,16 +1,12 @@
 """Purchases that stand out from what their owner spends in a category."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_debit, ratio
-from tallyloom.operators.skew import (
-    group_size,
-    lookup_join,
-    ordered_window,
-    row_number,
-    running_sum,
-)
+from tallyloom.operators.skew import group_sum, lookup_join, ordered_window, running_sum
 from tallyloom.schemas import AMOUNT, TOTAL
 from tallyloom.sources.scratch import materialize
 
@@ -20,14 +16,15 @@ _HABIT = ["account_id", "category_id"]
 def unusual_expenses(facts: DataFrame, deviations: int = 10, min_debits: int = 10) -> DataFrame:
     """Debits more than so many median absolute deviations above their group's median."""
     purchases = _purchases(facts)
-    medians = _lower_medians(purchases, "amount", "median_amount", min_debits)
+    amounts = _counted_amounts(purchases)
+    medians = _lower_medians(amounts, _HABIT, "amount", "median_amount", min_debits)
     excess = F.col("amount") - F.col("median_amount")
-    centred = lookup_join(purchases, medians, _HABIT, spread_by=["transaction_id"], read_often=True)
+    centred = lookup_join(amounts, medians, _HABIT, spread_by=["amount"], read_often=True)
     distances = centred.withColumn("distance", F.abs(excess).cast(AMOUNT))
-    spreads = _lower_medians(distances, "distance", "median_deviation", min_debits)
-    spreads = spreads.where(F.col("median_deviation") > 0)
+    habits = _lower_medians(distances, medians.columns, "distance", "median_deviation", min_debits)
+    habits = habits.where(F.col("median_deviation") > 0)
     return (
-        lookup_join(centred.where(excess > 0), spreads, _HABIT, spread_by=["transaction_id"])
+        lookup_join(purchases, habits, _HABIT, spread_by=["transaction_id"])
         .where(excess > deviations * F.col("median_deviation"))
         .select("transaction_id", *_HABIT, "amount", "median_amount", "median_deviation")
     )
@@ -42,10 +39,8 @@ def usual_spend(facts: DataFrame, deviations: int = 3) -> DataFrame:
     a settled one out, so the removal stops exactly at the largest settled amount, and running
     sums over the sorted amounts find it in one pass.
     """
-    amounts = _purchases(facts).groupBy(*_HABIT, "amount").agg(F.count("*").alias("copies"))
-    amounts = materialize(amounts).withColumn(
-        "cents", (F.col("amount") * 100).cast("decimal(12,0)")
-    )
+    amounts = _counted_amounts(_purchases(facts))
+    amounts = amounts.withColumn("cents", (F.col("amount") * 100).cast("decimal(12,0)"))
     copies, cents = F.col("copies"), F.col("cents")
     prefixes = ordered_window(
         amounts,
@@ -74,23 +69,30 @@ def _purchases(facts: DataFrame) -> DataFrame:
     return debits.select("transaction_id", *_HABIT, "amount")
 
 
-def _lower_medians(rows: DataFrame, value: str, name: str, min_rows: int) -> DataFrame:
+def _counted_amounts(purchases: DataFrame) -> DataFrame:
+    return materialize(purchases.groupBy(*_HABIT, "amount").agg(F.count("*").alias("copies")))
+
+
+def _lower_medians(
+    amounts: DataFrame, kept: Sequence[str], value: str, name: str, min_rows: int
+) -> DataFrame:
     """The exact median of each large enough group; of two middle values, the lower."""
-    order = [value, "transaction_id"]
-    ranked = ordered_window(rows, _HABIT, order, place=row_number(), size=group_size())
-    middle = ranked.where((F.col("size") >= min_rows) & F.expr("place = (size + 1) div 2"))
-    return materialize(middle.select(*_HABIT, F.col(value).alias(name)))
+    copies, order = F.col("copies"), list(dict.fromkeys([value, "amount"]))
+    ranked = ordered_window(amounts, _HABIT, order, last=running_sum(copies), size=group_sum(copies))
+    holds_middle = F.expr("(size + 1) div 2 BETWEEN last - copies + 1 AND last")
+    middle = ranked.where((F.col("size") >= min_rows) & holds_middle)
+    return materialize(middle.select(*kept, F.col(value).alias(name)))
 
 
 def _is_settled(deviations: int) -> Column:
     """Whether a prefix's largest amount x is at most its mean plus k standard deviations.
 
-    With d = x - amount over the prefix, that is (k² + 1)(Σd)² <= k² n Σd². This form has no root
-    and no division, so whole cents decide it exactly. Doubles stand in only beyond 38 digits.
+    With d = x - amount over the prefix, that is (k² + 1)(Σd)² <= k² n Σd². Writing Σd as qn + r
+    and dividing by n leaves whole cents of at most 38 digits, which decide it exactly.
     """
-    n, x = F.col("debits"), F.col("cents")
+    n, x, factor = F.col("debits"), F.col("cents"), deviations**2 + 1
     gaps = n * x - F.col("sum")
     squared_gaps = F.col("squares") + x * (gaps - F.col("sum"))
-    left, right = (deviations**2 + 1) * gaps, deviations**2 * n
-    exact = F.try_multiply(left, gaps) <= F.try_multiply(right, squared_gaps)
-    return F.coalesce(exact, left.cast("double") * gaps <= right.cast("double") * squared_gaps)
+    quotient, rest = F.call_function("div", gaps, n), gaps % n
+    fraction_rounded_up = F.call_function("div", factor * rest * rest + n - 1, n)
+    return factor * quotient * (gaps + rest) + fraction_rounded_up <= deviations**2 * squared_gaps

@@ -1,15 +1,19 @@
 """What the descriptions tell: who is paid most, regularly, twice, or pays back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import is_credit, is_debit, ratio, total
 from tallyloom.functions.text import payee
 from tallyloom.operators.categories import with_category
-from tallyloom.operators.skew import last_before, ordered_window
+from tallyloom.operators.skew import group_sum, last_before, ordered_window, running_sum
 from tallyloom.sources.scratch import materialize
 
 _SAME_CHARGE = ["account_id", "payee", "amount"]
+# A day's debits sort before its credits, so a refund finds a purchase of the same day.
+_IN_TIME = ["date_id", "is_credit", "transaction_id"]
 
 
 def with_payee(facts: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def recurring_payments(
 
 def double_charges(facts: DataFrame, within_days: int = 3) -> DataFrame:
     """Debits that closely follow one of the same account, payee and amount."""
-    paired = _with_previous_debit(facts.where(is_debit()))
+    paired = _with_previous_debit(_moves(facts.where(is_debit())))
     return paired.select(
         "transaction_id",
         F.col("previous.transaction_id").alias("previous_id"),
@@ -89,7 +93,7 @@ def double_charges(facts: DataFrame, within_days: int = 3) -> DataFrame:
 def refund_matches(facts: DataFrame, within_days: int = 30) -> DataFrame:
     """Each credit with the latest recent debit of the same account, payee and amount."""
     return (
-        _with_previous_debit(facts)
+        _with_previous_debit(_moves(facts))
         .where("is_credit")
         .select(
             F.col("transaction_id").alias("credit_id"),
@@ -101,29 +105,58 @@ def refund_matches(facts: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def refunded_debits(facts: DataFrame, within_days: int = 30) -> DataFrame:
+    """The debits that a credit pays back, one to one: `transaction_id`, `category_id`, `amount`.
+
+    A credit takes the latest recent debit of the same account, payee and amount that no earlier
+    credit took. Debits and credits so nest like brackets, and a pair shares its level of nesting.
+    """
+    credit = F.col("is_credit").cast("int")
+    counts = {"depth": running_sum(1 - 2 * credit), "credits": group_sum(credit)}
+    nested = ordered_window(
+        _moves(facts, "category_id"), _SAME_CHARGE, _IN_TIME, debits=group_sum(1 - credit), **counts
+    )
+    levelled = nested.where("credits > 0 AND debits > 0").withColumn("level", nested.depth + credit)
+    paired = _with_previous_debit(materialize(levelled), ["level"], ["category_id"])
+    is_recent = F.datediff("date_id", "previous.date_id") <= within_days
+    refunds = paired.where(F.col("is_credit") & is_recent)
+    return refunds.select("previous.transaction_id", "previous.category_id", "amount")
+
+
 def net_spending_by_category(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """Spending per category without the purchases that were refunded, each at most once."""
-    refunded = refund_matches(facts).select(F.col("debit_id").alias("transaction_id")).distinct()
-    refunded = materialize(refunded.withColumn("is_refunded", F.lit(True)))
+    """Spending per category without the purchases that were refunded; see `refunded_debits`."""
+    debits = facts.where(is_debit()).select("category_id", "amount")
+    refunds = refunded_debits(facts).select("category_id", F.col("amount").alias("refund"))
+    sums = (
+        debits.unionByName(refunds, allowMissingColumns=True)
+        .groupBy("category_id")
+        .agg(
+            total("amount").alias("total_spent"),
+            F.count("refund").alias("refunded_debits"),
+            total("refund").alias("refunded"),
+        )
+    )
     spending = (
-        with_category(facts.where(is_debit()), dim_category)
-        .join(refunded, "transaction_id", "left")
+        with_category(materialize(sums), dim_category, spread_by="category_id")
         .groupBy("category_name")
         .agg(
-            total("amount").alias("total_spent"),
-            F.count("is_refunded").alias("refunded_debits"),
-            total(F.when(F.col("is_refunded"), F.col("amount"))).alias("refunded"),
+            total("total_spent").alias("total_spent"),
+            F.sum("refunded_debits").alias("refunded_debits"),
+            total("refunded").alias("refunded"),
         )
     )
     return spending.withColumn("net_spent", F.col("total_spent") - F.col("refunded"))
 
 
-def _with_previous_debit(facts: DataFrame) -> DataFrame:
-    """Add `previous`: the day and id of the last debit of the same account, payee and amount."""
-    moves = facts.where(F.col("amount") > 0)
-    moves = moves.withColumns({"payee": payee(), "is_credit": is_credit()})
-    # A day's debits sort before its credits, so a refund finds a purchase of the same day.
-    order = ["date_id", "is_credit", "transaction_id"]
-    is_charge = ~F.col("is_credit") & F.isnotnull("payee")
-    debit = F.when(is_charge, F.struct("date_id", "transaction_id"))
-    return ordered_window(moves, _SAME_CHARGE, order, previous=last_before(debit))
+def _moves(facts: DataFrame, *extra: str) -> DataFrame:
+    """The facts with a payee and an amount, stored narrowly so that payees are worked out once."""
+    named = with_payee(facts.where(F.col("amount") > 0)).withColumn("is_credit", is_credit())
+    return materialize(named.select(*_SAME_CHARGE, *_IN_TIME, *extra))
+
+
+def _with_previous_debit(
+    moves: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ()
+) -> DataFrame:
+    """Add `previous`: the day, id and `values` of the last debit of the same charge and `keys`."""
+    debit = F.when(~F.col("is_credit"), F.struct("date_id", "transaction_id", *values))
+    return ordered_window(moves, [*_SAME_CHARGE, *keys], _IN_TIME, previous=last_before(debit))

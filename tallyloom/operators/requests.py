@@ -23,12 +23,14 @@ _RANGE = ["start_date", "end_date"]
 _QUESTION = [*_SCOPE, *_RANGE]
 # A listing is all the facts that pass one combination of the listing's filters, newest first.
 _LISTING = [*_SCOPE, "list_category", "direction"]
+_CELL = ["date_id", "category_id", "transaction_type"]
+_SHOWN = ["transaction_id", "date_id", "description", "category_name", "amount", "transaction_type"]
 
 
 def request_kpis(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Each request's headline figures, with a status of ok, empty or invalid_range."""
     asked = _in_closed_form(requests)
-    figures = _covered_money(asked, facts)
+    figures = _covered_money(asked, _money_cells(facts))
     is_invalid = F.col("start_date") > F.col("end_date")
     status = F.when(is_invalid, "invalid_range").when(F.isnull("txns"), "empty").otherwise("ok")
     return _hand_out(asked, figures, _QUESTION, "left").select(
@@ -47,18 +49,20 @@ def request_hints(requests: DataFrame, facts: DataFrame) -> DataFrame:
     It tells from when to when there is data for the request's account, and on which day of the
     month most of its income arrives, so that a better range can be chosen.
     """
-    is_empty, no_income = F.col("status") == "empty", F.col("income") == 0
-    hint = F.when(is_empty, "no_transactions").when(no_income, "no_income")
-    hints = request_kpis(requests, facts).select("request_id", hint.alias("hint")).dropna()
-    hinted = _in_closed_form(requests).join(hints, "request_id")
-    helped = _hand_out(hinted, _spans_and_paydays(facts), _SCOPE, "left")
+    asked, cells = _in_closed_form(requests), _money_cells(facts)
+    hint = F.when(F.isnull("txns"), "no_transactions").when(F.col("income") == 0, "no_income")
+    answered = _questions(asked, _QUESTION).join(_covered_money(asked, cells), _QUESTION, "left")
+    hints = materialize(answered.select(*_QUESTION, hint.alias("hint")).dropna())
+    advice = lookup_join(hints, _spans_and_paydays(cells), _SCOPE, "left", spread_by=_RANGE)
+    helped = _hand_out(asked, advice, _QUESTION)
     return helped.select("request_id", "hint", "first_day", "last_day", "usual_payday")
 
 
 def request_monthly(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Each request's income and expenses in every month in which it covers a fact."""
     asked = _in_closed_form(requests)
-    return _hand_out(asked, _covered_money(asked, facts, "month"), _QUESTION).select(
+    months = _covered_money(asked, _money_cells(facts), "month")
+    return _hand_out(asked, months, _QUESTION).select(
         "request_id",
         month_key("month").alias("ym"),
         month_label("month").alias("label"),
@@ -74,7 +78,7 @@ def request_spending(requests: DataFrame, facts: DataFrame, dim_category: DataFr
     """
     asked = _in_closed_form(requests)
     debits = facts.where(is_debit() & F.isnotnull("category_id"))
-    cells = _covering_cells(asked, debits, ["category_id"], F.sum("amount").alias("spent"))
+    cells = _covering(asked, _cells(debits, ["category_id"], F.sum("amount").alias("spent")))
     same_name = Window.partitionBy("category_name")
     is_default = F.bool_or(F.col("category_type") == EXPENSE).over(same_name)
     names = dim_category.withColumn("is_default", is_default)
@@ -99,40 +103,33 @@ def request_listing_page(
 ) -> DataFrame:
     """The first page of each request's statement, and how many facts match in all.
 
-    A date range is an unbroken stretch of its listing, so counts per day tell where the stretch
-    begins and how long it is. The page is then fetched by its places in the listing.
+    Counts per day tell how many facts match, and on which few days the page lies. A page holds only
+    a day's first facts, so the facts are ranked once, and looked up just for those days.
     """
     direction = F.when(F.col("direction").isin(*DIRECTIONS), F.col("direction")).otherwise(ALL)
     asked = _in_closed_form(requests).withColumn("direction", direction)
     asked = asked.fillna({"list_category": ALL})
     questions = materialize(_questions(asked, [*_LISTING, *_RANGE]))
-    listed = with_category(facts, dim_category)
-    entries = materialize(_listing_entries(listed, questions, page_size))
-    days = materialize(_listing_days(entries, questions))
-
-    ends = days.select(*_LISTING, F.col("date_id").alias("end_date"), "newer")
-    starts = days.select(*_LISTING, F.col("date_id").alias("start_date"), "newer_or_same")
-    slots = (
-        questions.join(ends, [*_LISTING, "end_date"])
-        .join(starts, [*_LISTING, "start_date"])
-        .withColumn("match_count", F.col("newer_or_same") - F.col("newer"))
-        .where(F.col("match_count") > 0)
-        .withColumn("row_no", F.explode(F.sequence(F.lit(1), F.lit(page_size))))
-        .where(F.col("row_no") <= F.col("match_count"))
-        .withColumn("place", F.col("newer") + F.col("row_no"))
+    scoped = facts.withColumn("all_accounts", F.explode(F.lit([False, True])))
+    scoped = scoped.withColumns(_scope(F.col("all_accounts"))).where(F.isnotnull("category_id"))
+    counts = materialize(scoped.groupBy(*_SCOPE, *_CELL).agg(F.count("*").alias("facts")))
+    names = dim_category.select("category_id", "category_name")
+    cells = lookup_join(
+        counts, names, ["category_id"], spread_by=["account_id", "date_id"], read_often=True
+    )
+    page_days = materialize(_page_days(questions, cells, page_size))
+
+    day = [*_LISTING, "date_id"]
+    wanted = page_days.select(*day).distinct().join(cells, [*_SCOPE, "date_id"]).where(_is_listed())
+    firsts = _first_by_id(scoped, [*_SCOPE, *_CELL], page_size).join(wanted, [*_SCOPE, *_CELL])
+    entries = _first_by_id(firsts.select(*_LISTING, *_SHOWN), day, page_size)
+    pages = (
+        lookup_join(page_days, entries, day, spread_by=_RANGE)
+        .withColumn("row_no", F.col("newer") + F.col("nth"))
+        .where(F.col("row_no") <= page_size)
     )
-    shown = [
-        "transaction_id",
-        "date_id",
-        "description",
-        "category_name",
-        "amount",
-        "transaction_type",
-    ]
-    pages = slots.join(_first_places(entries, days, page_size), [*_LISTING, "place"])
-    pages = pages.join(listed.select(*shown), "transaction_id")
     answers = _hand_out(asked, pages, [*_LISTING, *_RANGE])
-    return answers.select("request_id", "row_no", "match_count", *shown)
+    return answers.select("request_id", "row_no", "match_count", *_SHOWN)
 
 
 def _scope(all_accounts: Column) -> dict[str, Column]:
@@ -162,27 +159,35 @@ def _hand_out(
     return lookup_join(asked, answers, choices, how, spread_by=["request_id"])
 
 
-def _covering_cells(
-    asked: DataFrame, facts: DataFrame, by: Sequence[str], *sums: Column
-) -> DataFrame:
-    """For each question, partial sums that together cover exactly its facts.
-
-    A month wholly inside the range is one cell; in the two edge months each day is a cell.
-    """
+def _cells(facts: DataFrame, by: Sequence[str], *sums: Column) -> DataFrame:
+    """Stored sums for each account and for all, by day and by whole month."""
     dated = facts.where(F.isnotnull("date_id")).withColumn("month", month_start())
     levels = [
         [*who, "month", *day, *by] for who in (["account_id"], []) for day in (["date_id"], [])
     ]
-    cells = (
+    return materialize(
         dated.groupingSets(levels, "account_id", "month", "date_id", *by)
         .agg(*sums)
         .withColumns({**_scope(F.isnull("account_id")), "whole_month": F.isnull("date_id")})
     )
+
+
+def _money_cells(facts: DataFrame) -> DataFrame:
+    income, expenses = F.sum(credited()).alias("income"), F.sum(debited()).alias("expenses")
+    return _cells(facts, [], income, expenses, F.count("*").alias("txns"))
+
+
+def _covering(asked: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each question, cells that together cover exactly its facts.
+
+    A month wholly inside the range is one cell; in the two edge months each day is a cell.
+    """
     start, end = F.col("start_date"), F.col("end_date")
+    months = cells.where("all_accounts AND whole_month").agg(F.collect_set("month")).scalar()
     touched = F.filter("months", lambda month: month.between(month_start(start), end))
     wanted = (
         _questions(asked, _QUESTION)
-        .withColumn("months", dated.agg(F.collect_set("month")).scalar())
+        .withColumn("months", months)
         .select(*_QUESTION, F.explode(touched).alias("month"))
         .withColumn("whole_month", (start <= F.col("month")) & (F.last_day("month") <= end))
     )
@@ -190,34 +195,26 @@ def _covering_cells(
     return found.where(F.col("whole_month") | F.col("date_id").between(start, end))
 
 
-def _covered_money(asked: DataFrame, facts: DataFrame, *per: str) -> DataFrame:
-    cells = _covering_cells(
-        asked,
-        facts,
-        [],
-        F.sum(credited()).alias("income"),
-        F.sum(debited()).alias("expenses"),
-        F.count("*").alias("txns"),
-    )
-    return cells.groupBy(*_QUESTION, *per).agg(
+def _covered_money(asked: DataFrame, cells: DataFrame, *per: str) -> DataFrame:
+    covering = _covering(asked, cells).groupBy(*_QUESTION, *per)
+    return covering.agg(
         known_total("income").alias("income"),
         known_total("expenses").alias("expenses"),
         F.sum("txns").alias("txns"),
     )
 
 
-def _spans_and_paydays(facts: DataFrame) -> DataFrame:
+def _spans_and_paydays(cells: DataFrame) -> DataFrame:
     day, income = F.col("day_of_month"), F.col("income")
     richest_day = F.min_by(day, F.when(income > 0, F.struct(-income, day)))
     return (
-        facts.withColumn("day_of_month", F.dayofmonth("date_id"))
-        .groupingSets([["account_id", day], [day]], "account_id", day)
+        cells.where("NOT whole_month")
+        .groupBy(*_SCOPE, F.dayofmonth("date_id").alias("day_of_month"))
         .agg(
             F.min("date_id").alias("first_day"),
             F.max("date_id").alias("last_day"),
-            F.sum(credited()).alias("income"),
+            F.sum("income").alias("income"),
         )
-        .withColumns(_scope(F.isnull("account_id")))
         .groupBy(*_SCOPE)
         .agg(
             F.min("first_day").alias("first_day"),
@@ -227,58 +224,43 @@ def _spans_and_paydays(facts: DataFrame) -> DataFrame:
     )
 
 
-def _listing_entries(listed: DataFrame, questions: DataFrame, page_size: int) -> DataFrame:
-    """What each listing that was asked for holds, between the first and last day asked for.
-
-    An entry stands for so many `facts`, and has a `transaction_id` if it could be on a page. For a
-    single account both are true of each fact. The listings of all accounts need only every day's
-    count and first facts, so the facts are boiled down to those before they are repeated.
-    """
-    cell = ["category_name", "transaction_type", "date_id"]
-    narrow = listed.select("account_id", *cell, "transaction_id")
-    counts = narrow.groupBy(*cell).agg(F.count("*").alias("facts"))
-    firsts = _first_by_id(narrow, cell, page_size).select(*cell, "transaction_id")
-    everyones = counts.unionByName(firsts, allowMissingColumns=True)
-    entries = narrow.withColumn("facts", F.lit(1)).unionByName(everyones, allowMissingColumns=True)
-
-    keys = [*_SCOPE, "list_category"]
-    wanted = questions.groupBy(*keys).agg(
-        F.collect_set("direction").alias("directions"),
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
-    )
-    categories = F.array_distinct(F.array("category_name", F.lit(ALL)))
+def _is_listed() -> Column:
+    """Whether a cell passes a listing's filters."""
     own_direction = F.when(is_credit(), "Income").otherwise("Expenses")
-    return (
-        entries.withColumns(_scope(F.isnull("account_id")))
-        .withColumn("list_category", F.explode(categories))
-        .transform(lookup_join, wanted, keys, spread_by=["transaction_id", "date_id"])
-        .where(F.col("date_id").between(F.col("start_date"), F.col("end_date")))
-        .withColumn("direction", F.explode("directions"))
-        .where(F.col("direction").isin(ALL, own_direction))
-        .select(*_LISTING, "date_id", "transaction_id", "facts")
-    )
+    in_category = F.col("list_category").isin(ALL, F.col("category_name"))
+    return in_category & F.col("direction").isin(ALL, own_direction)
+
 
+def _page_days(questions: DataFrame, cells: DataFrame, page_size: int) -> DataFrame:
+    """Each question's `match_count`, and each day on its page with the number of `newer` facts.
 
-def _listing_days(entries: DataFrame, questions: DataFrame) -> DataFrame:
-    """How many of a listing's facts are newer than each day that has facts or bounds a range."""
-    bounds = questions.select(*_LISTING, F.explode(F.array(*_RANGE)).alias("date_id"))
-    days = (
-        entries.unionByName(bounds, allowMissingColumns=True)
+    A listing's days are gathered in one row, which the calendar bounds.
+    """
+    listings = questions.groupBy(*_SCOPE).agg(
+        F.collect_set(F.struct("list_category", "direction")).alias("listings")
+    )
+    calendars = (
+        lookup_join(cells, listings, _SCOPE, spread_by=_CELL)
+        .select("*", F.inline("listings"))
+        .where(_is_listed())
         .groupBy(*_LISTING, "date_id")
-        .agg(F.coalesce(F.sum("facts"), F.lit(0)).alias("facts"))
+        .agg(F.sum("facts").alias("facts"))
+        .groupBy(*_LISTING)
+        .agg(F.sort_array(F.collect_list(F.struct("date_id", "facts")), False).alias("days"))
     )
-    so_far = F.sum("facts").over(Window.partitionBy(*_LISTING).orderBy(F.desc("date_id")))
-    return days.withColumns({"newer_or_same": so_far, "newer": so_far - F.col("facts")})
 
+    def facts_in(days: Column) -> Column:
+        return F.aggregate(days, F.lit(0).cast("bigint"), lambda count, day: count + day["facts"])
 
-def _first_places(entries: DataFrame, days: DataFrame, page_size: int) -> DataFrame:
-    """The places of each day's first facts. A page starts with a day, so no others are on one."""
-    day = [*_LISTING, "date_id"]
+    in_range = F.filter("days", lambda day: day["date_id"].between(*map(F.col, _RANGE)))
     return (
-        _first_by_id(entries.where(F.isnotnull("transaction_id")), day, page_size)
-        .join(days, day)
-        .select(*_LISTING, (F.col("newer") + F.col("nth")).alias("place"), "transaction_id")
+        lookup_join(questions, calendars, _LISTING, spread_by=_RANGE)
+        .withColumn("days", F.explode(F.array(in_range)))
+        .withColumns({"match_count": facts_in(F.col("days")), "days": F.slice("days", 1, page_size)})
+        .select("*", F.posexplode("days.date_id").alias("place", "date_id"))
+        .withColumn("newer", facts_in(F.slice("days", 1, F.col("place"))))
+        .where(F.col("newer") < page_size)
+        .select(*_LISTING, *_RANGE, "match_count", "date_id", F.col("newer").cast("int"))
     )
 
 

@@ -105,16 +105,21 @@ def row_number() -> Running:
     return running_sum(F.lit(1))
 
 
-def group_size() -> Running:
-    """The number of rows in each row's group."""
+def group_sum(value: Column) -> Running:
+    """The sum of a never-null value over each row's whole group."""
     return Running(
-        lambda window: F.count("*").over(_up_to(window, Window.unboundedFollowing)),
-        lambda position: F.count("*"),
-        lambda counts, blocks: F.sum(counts).over(_up_to(blocks, Window.unboundedFollowing)),
+        lambda window: F.sum(value).over(_up_to(window, Window.unboundedFollowing)),
+        lambda position: F.sum(value),
+        lambda sums, blocks: F.sum(sums).over(_up_to(blocks, Window.unboundedFollowing)),
         lambda own, carried: F.coalesce(carried, own),
     )
 
 
+def group_size() -> Running:
+    """The number of rows in each row's group."""
+    return group_sum(F.lit(1))
+
+
 def last_before(value: Column) -> Running:
     """The last non-null value among the rows before each row."""
     return Running(
@@ -158,16 +163,23 @@ def ordered_window(
         whole = {n: c.stitch(c.within_block(window), F.lit(None)) for n, c in columns.items()}
         return rows.withColumns(whole).drop("_group")
 
-    block_rows = max(_split_rows(rows), math.ceil(count / min(_pieces(rows), MAX_CUTS // 2)))
-    if span is not None and span <= 2 * count:
-        # Ids with few gaps can be cut at even steps, which saves looking for cuts.
-        block = F.call_function("div", F.col(order[0]), F.lit(block_rows))
+    if (block := even_blocks(rows, order[0], count, span)) is not None:
         blocks = rows.withColumns({"_block": block, "_is_cut": F.lit(True)})
     else:
-        blocks = _with_sampled_blocks(rows, position, count, block_rows)
+        blocks = _with_sampled_blocks(rows, position, count, _block_rows(rows, count))
     return _stitched_window(blocks, keys, order, columns)
 
 
+def even_blocks(rows: DataFrame, name: str, count: int, span: int | None) -> Column | None:
+    """For `count` ids with few gaps in their `span`, at most `MAX_CUTS` blocks that rise with them.
+
+    Such ids can be cut at even steps, which saves looking for cuts. Others give None.
+    """
+    if span is None or span > 2 * count:
+        return None
+    return F.call_function("div", F.col(name), F.lit(_block_rows(rows, count)))
+
+
 def _stitched_window(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
@@ -232,6 +244,10 @@ def _up_to(window: WindowSpec, last: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
 
 
+def _block_rows(rows: DataFrame, count: int) -> int:
+    return max(_split_rows(rows), math.ceil(count / min(_pieces(rows), MAX_CUTS // 2)))
+
+
 def _split_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS)))
 

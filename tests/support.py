@@ -114,7 +114,8 @@ def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSessi
 
 def as_if_huge(spark: SparkSession) -> SparkSession:
     """A session in which nothing is small enough to broadcast and a few rows make a key hot."""
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, SPLIT_ROWS_SETTING: 4})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, SPLIT_ROWS_SETTING: 4}
+    return session_with(spark, {**settings, "spark.sql.maxMetadataStringLength": 300})
 
 
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:

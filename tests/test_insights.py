@@ -3,7 +3,7 @@
 import random
 import re
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 from statistics import mean, pvariance
 
@@ -13,7 +13,7 @@ from tallyloom.operators import estimates, outliers, payees, spellings
 from tallyloom.queries import insights
 from tallyloom.queries.catalog import with_steps
 from tests import brute_force
-from tests.support import as_if_huge, duckdb_over, facts, plan_of, tuples
+from tests.support import as_if_huge, categories, duckdb_over, facts, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +182,51 @@ def test_frequent_payees_among_far_more_payees_than_counters(spark):
     assert tuples(estimates.approx_frequent_payees(rows)) == [
         ("often", pytest.approx(2000, abs=400), 400_000)
     ]
+
+
+def test_refunds_and_purchases_are_paired_one_to_one(spark):
+    histories = {"Two and two": "DDCC", "Two and one": "DDC", "One and two": "DCC", "Early": "CD"}
+    rows = [
+        {
+            "account_id": number,
+            "category_id": number,
+            "date_id": f"2024-01-{day:02}",
+            "transaction_type": "debit" if move == "D" else "credit",
+        }
+        for number, moves in enumerate(histories.values(), 1)
+        for day, move in enumerate(moves, 1)
+    ]
+    found = payees.net_spending_by_category(facts(spark, *rows), categories(spark, *histories))
+    assert tuples(found) == [
+        ("Early", 10, 0, 0, 10),
+        ("One and two", 10, 1, 10, 0),
+        ("Two and one", 20, 1, 10, 10),
+        ("Two and two", 20, 2, 20, 0),
+    ]
+
+
+def test_refunded_debits_equal_those_popped_from_a_stack(spark):
+    draw, day, rows, open_debits, expected = random.Random(3), date(2020, 1, 1), [], [], []
+    for number in range(1, 301):
+        day += timedelta(days=draw.choice([1, 1, 2, 9, 25]))
+        rows.append({"date_id": day, "transaction_type": draw.choice(["debit", "credit"])})
+        if rows[-1]["transaction_type"] == "debit":
+            open_debits.append((day, number))
+        elif open_debits and (day - open_debits[-1][0]).days <= 30:
+            expected.append((open_debits.pop()[1],))
+    found = payees.refunded_debits(facts(as_if_huge(spark), *rows))
+    assert tuples(found, "transaction_id") == sorted(expected)
+
+
+def test_an_amount_exactly_at_the_limit_stays_in_a_huge_group(spark):
+    # One in ten amounts is the largest possible, which puts it exactly three deviations out.
+    purchases = spark.range(30_000_010).selectExpr(
+        "id AS transaction_id",
+        "1 AS account_id",
+        "1 AS category_id",
+        "'debit' AS transaction_type",
+        "CAST(if(id % 10 = 0, 9999999999.99, 0.02) AS DECIMAL(12, 2)) AS amount",
+    )
+    assert tuples(outliers.usual_spend(purchases), "one_off_debits") == [(0,)]
+    just_beyond = outliers.usual_spend(purchases.where("transaction_id > 0"))
+    assert tuples(just_beyond, "one_off_debits") == [(3_000_000,)]

@@ -36,6 +36,16 @@ SORTED = {
     "type_counts",
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+# How often a query scans the facts when nothing can be broadcast.
+FACT_SCANS = {
+    "double_charges": 1,
+    "net_spending_by_category": 2,
+    "refund_matches": 1,
+    "request_hints": 1,
+    "request_kpis": 1,
+    "request_listing_page": 2,
+    "unusual_expenses": 3,
+}
 
 
 class Result(NamedTuple):
@@ -89,3 +99,6 @@ def test_query(results, folders, name, tables):
         assert_same_rows(result.rows, expected.fetchall(), ordered=name in SORTED)
     else:
         assert bool(result.rows) == (tables != "empty")
+    if name in FACT_SCANS and tables == "awkward":
+        executed = "".join(plan.partition("== Initial Plan ==")[0] for plan in result.plans)
+        assert executed.count("/fact_transactions.parquet") == FACT_SCANS[name]
