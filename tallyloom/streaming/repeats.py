@@ -2,20 +2,20 @@
 
 A repeat may come any time later, so every entry must be remembered for good. That memory grows
 with the ledger itself, and so lies in a warehouse table, not in the executors' state store. A batch
-reads back only the months in which its own lines are dated.
+reads back only what is stored for its own accounts and days.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.months import month_partition
 from tallyloom.operators.arrivals import ENTRY
 from tallyloom.operators.cleaning import clean_ledger
 from tallyloom.operators.skew import lookup_join
-from tallyloom.schemas import AMOUNT, MONTH_PARTITION, Table
+from tallyloom.schemas import AMOUNT, Table
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Draft, Warehouse
+from tallyloom.streaming.history import stored_near
 from tallyloom.streaming.runner import start_stream
 
 # As one struct, entries compare equal where both have a null, which separate join keys don't.
@@ -27,7 +27,10 @@ _SIGHTING = {
     "line_count": "bigint",
 }
 ENTRY_SIGHTINGS = Table(
-    "entry_sightings", {**_SIGHTING, "upload_id": "bigint"}, month_of="entry.date"
+    "entry_sightings",
+    {**_SIGHTING, "upload_id": "bigint"},
+    key=("entry", "first_line_id"),
+    month_of="entry.date",
 )
 REPEATED_ENTRIES = Table("repeated_entries", {**_SIGHTING, "uploads": "bigint"}, key=("entry",))
 
@@ -59,8 +62,6 @@ def _note_entries(draft: Draft, ledger: DataFrame) -> None:
 
 
 def _seen_before(draft: Draft, new: DataFrame) -> DataFrame:
-    months = new.agg(F.collect_set(month_partition("entry.date"))).first()[0]
-    earlier = draft.read(ENTRY_SIGHTINGS, with_partition=True)
-    earlier = earlier.where(F.col(MONTH_PARTITION).isin(months)).drop(MONTH_PARTITION)
+    earlier = stored_near(draft, ENTRY_SIGHTINGS, new, "entry.account_id", "entry.date")
     entries = new.select("entry").distinct()
     return lookup_join(earlier, entries, ["entry"], "left_semi", spread_by=["first_line_id"])

@@ -1,13 +1,15 @@
 """Totals of the arriving lines, kept current in warehouse tables.
 
-Each is a streaming aggregation whose changed groups are upserted. There is no watermark, because a
-ledger line counts however late it is. The state has a row per group, never per line; for the
-per-account totals on a large cluster, configure Spark's RocksDB state store. A stream keeps as many
-state stores as there were shuffle partitions when it first started, so start the two small ones,
-by month and by window, from a session that has few.
+There is no watermark, because a ledger line counts however late it is. Totals that the calendar
+bounds are streaming aggregations, whose changed groups are upserted. A stream keeps as many state
+stores as there were shuffle partitions when it first started, so start these from a session that
+has few. Totals by account grow without end, so they keep no state at all: each batch's sums are
+added to the stored rows of the same keys.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +19,9 @@ from tallyloom.operators.categories import category_name, with_category_type
 from tallyloom.operators.cleaning import assess_lines, clean_ledger
 from tallyloom.operators.star import in_fact_terms
 from tallyloom.schemas import BALANCE, TOTAL, Table
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Draft, Warehouse
+from tallyloom.streaming.history import stored_near
 from tallyloom.streaming.runner import start_stream
 
 LIVE_MONTHLY_SUMMARY = Table(
@@ -42,6 +46,7 @@ LIVE_CATEGORY_SPENDING = Table(
         "total_spent": TOTAL,
     },
     key=("account_id", "month", "category_name"),
+    month_of="to_date(month)",
 )
 LIVE_ACCOUNT_BALANCES = Table(
     "live_account_balances",
@@ -90,40 +95,47 @@ def start_category_spending(
     lines: DataFrame, warehouse: Warehouse, master: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Each account's debits by month and category."""
-    spending = (
-        in_fact_terms(clean_ledger(lines))
-        .where(is_debit())
-        .groupBy("account_id", month_start().alias("month"), category_name())
-        .agg(F.count("*").alias("debits"), total("amount").alias("total_spent"))
-        .withColumn("month", month_key("month"))
-    )
 
-    def upsert_typed(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(LIVE_CATEGORY_SPENDING, with_category_type(changed, master, "account_id"))
+    def summarise(ledger: DataFrame) -> DataFrame:
+        sums = (
+            ledger.where(is_debit())
+            .groupBy("account_id", month_start().alias("month"), category_name())
+            .agg(F.count("*").alias("debits"), total("amount").alias("total_spent"))
+            .withColumn("month", month_key("month"))
+        )
+        return with_category_type(sums, master, "account_id")
 
-    return start_stream(spending, warehouse, LIVE_CATEGORY_SPENDING.name, upsert_typed, every)
+    combined = {
+        "category_type": F.max("category_type"),
+        "debits": F.sum("debits"),
+        "total_spent": F.sum("total_spent"),
+    }
+    return _accumulate(LIVE_CATEGORY_SPENDING, lines, summarise, combined, warehouse, every)
 
 
 def start_account_balances(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Each account's balance, and its latest line by date rather than by arrival."""
-    line = F.struct(
-        F.col("date_id").alias("last_day"),
-        F.col("line_id").alias("last_line_id"),
-        F.col("description").alias("last_description"),
-    )
-    accounts = (
-        in_fact_terms(clean_ledger(lines))
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum(signed_amount()).alias("balance"),
-            F.max(line).alias("latest"),
+    latest = F.max(F.struct("last_day", "last_line_id", "last_description"))
+    combined = {
+        "transactions": F.sum("transactions"),
+        "balance": F.sum("balance"),
+        **{name: latest[name] for name in ("last_line_id", "last_day", "last_description")},
+    }
+
+    def summarise(ledger: DataFrame) -> DataFrame:
+        each_line = ledger.select(
+            "account_id",
+            F.lit(1).alias("transactions"),
+            signed_amount().alias("balance"),
+            F.col("line_id").alias("last_line_id"),
+            F.col("date_id").alias("last_day"),
+            F.col("description").alias("last_description"),
         )
-        .select("*", "latest.*")
-    )
-    return _keep_current(LIVE_ACCOUNT_BALANCES, accounts, warehouse, every)
+        return _combine(LIVE_ACCOUNT_BALANCES, each_line, combined)
+
+    return _accumulate(LIVE_ACCOUNT_BALANCES, lines, summarise, combined, warehouse, every)
 
 
 def start_fault_rates(
@@ -151,3 +163,29 @@ def _keep_current(
     return start_stream(
         totals, warehouse, table.name, lambda draft, rows: draft.upsert(table, rows), every
     )
+
+
+def _accumulate(
+    table: Table,
+    lines: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    combined: dict[str, Column],
+    warehouse: Warehouse,
+    every: str | None,
+) -> StreamingQuery:
+    """Summarise each batch, combine that with the stored rows of its keys, and upsert the result."""
+
+    def add_batch(draft: Draft, ledger: DataFrame) -> None:
+        changed = table.conform(summarise(ledger))
+        if draft.has(table):
+            new = materialize(changed)
+            stored = stored_near(draft, table, new, "account_id")
+            stored = stored.join(new, list(table.key), "left_semi")
+            changed = _combine(table, new.unionByName(stored), combined)
+        draft.upsert(table, changed)
+
+    return start_stream(in_fact_terms(clean_ledger(lines)), warehouse, table.name, add_batch, every)
+
+
+def _combine(table: Table, rows: DataFrame, combined: dict[str, Column]) -> DataFrame:
+    return rows.groupBy(*table.key).agg(*[value.alias(name) for name, value in combined.items()])

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,8 @@ from tallyloom.queries.catalog import QUERIES, check_statements, with_steps
 from tallyloom.schemas import FACT_COLUMNS, FACT_EDITS, FACTS, LEDGER_LINES, QUARANTINE
 from tallyloom.sources import warehouse as store
 from tallyloom.sources.tables import TableFolder
-from tallyloom.streaming import loads, totals
+from tallyloom.streaming import loads, repeats, totals
+from tallyloom.streaming.history import stored_near
 from tallyloom.streaming.runner import apply_batch
 from tests.support import assert_same_rows, duckdb_over, facts, tuples
 
@@ -65,10 +67,25 @@ def expected(odd_dir, sql):
         "stream_repeated_entries",
     ],
 )
-def test_totals_equal_those_of_one_batch(run_in_pieces, odd_dir, name):
+def test_totals_equal_those_of_one_batch(run_in_pieces, odd_dir, warehouse, name):
     assert_same_rows(
         run_in_pieces(name, LEDGER_LINES)[-1], expected(odd_dir, check_statements()[name])
     )
+    keeps_state = any(Path(warehouse.root).glob("_streams/*/state"))
+    assert keeps_state == (name in ("stream_monthly_summary", "stream_fault_rates"))
+
+
+def test_a_small_batch_reads_little_of_a_long_history(spark, warehouse):
+    history = spark.range(600_000).selectExpr(
+        "struct(id % 1000, date_add('2024-01-01', int(id % 59)), 'Shop', 'Food', 1, 'debit') AS entry",
+        *[f"id AS {name}" for name in ("first_line_id", "last_line_id", "line_count", "upload_id")],
+    )
+    stored = import_tables(warehouse, {repeats.ENTRY_SIGHTINGS: history})
+    batch = repeats.ENTRY_SIGHTINGS.conform(history).where("entry.account_id = 7")
+    near = stored_near(stored, repeats.ENTRY_SIGHTINGS, batch, "entry.account_id", "entry.date")
+    assert len(near.collect()) == 600
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 60_000
 
 
 def test_edits_give_the_same_facts_in_any_order(run_in_pieces, odd_dir, warehouse):
