@@ -26,6 +26,14 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def first_record(content: Column, delimiter: Column | str = ",") -> Column:
+    return F.regexp_substr(without_byte_order_mark(content), _pattern(_RECORD, delimiter))
+
+
 def split_records(content: Column, delimiter: Column | str = ",") -> Column:
     """The text of each record, header first. Empty lines outside quotes are left out."""
     return F.regexp_extract_all(without_byte_order_mark(content), _pattern(_RECORD, delimiter), 0)
@@ -49,6 +57,13 @@ def split_fields(record: Column, delimiter: Column | str = ",") -> Column:
     return F.when(~record.contains('"'), plain).when(is_well_quoted(record, delimiter), cells)
 
 
+def field_count(record: Column) -> Column:
+    """How many comma-separated fields a record has; null if it isn't well quoted."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    fields = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(~record.contains('"'), commas + 1).when(is_well_quoted(record), fields)
+
+
 def header_names(header: Column, delimiter: Column | str = ",") -> Column:
     """A header's column names, stripped and in lower case; null if it isn't well quoted."""
     return F.transform(split_fields(header, delimiter), lambda name: F.lower(strip(name)))

@@ -1,57 +1,50 @@
-"""Lenient readers of the dates, numbers and type words that banks and other countries write."""
+"""Readers of the dates, numbers and type words that banks and spreadsheets write.
+
+Each takes one stated convention, and gives null for what that doesn't explain.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import CREDIT, DEBIT
+from tallyloom.functions.money import CREDIT, CURRENCY_SIGN, DEBIT
 from tallyloom.functions.parsing import parse_amount, parse_date
-from tallyloom.functions.text import strip
+from tallyloom.functions.text import is_blank, strip
 
-# For each order of year, month and day: the pattern, and how to rewrite it as year-month-day.
-DATE_ORDERS = {
-    "YMD": (r"\A(\d{2})[-/.](\d{1,2})[-/.](\d{1,2})\z", "$1-$2-$3"),
-    "DMY": (r"\A(\d{1,2})[-/.](\d{1,2})[-/.](\d{4}|\d{2})\z", "$3-$2-$1"),
-    "MDY": (r"\A(\d{1,2})[-/.](\d{1,2})[-/.](\d{4}|\d{2})\z", "$3-$1-$2"),
-}
+# How to rewrite a date that ends in its year as year-month-day.
+DATE_ORDERS = {"day_first": "$4-$3-$1", "month_first": "$4-$1-$3"}
 # Each decimal mark with the mark that then groups the thousands.
 DECIMAL_MARKS = {".": ",", ",": "."}
-# What statements write in place of credit and debit.
+# What statements write for each direction.
 TYPE_WORDS = {
-    CREDIT: ("c", "cr", "deposit", "in", "income", "received"),
-    DEBIT: ("d", "db", "dr", "expense", "out", "paid", "payment", "withdrawal"),
+    CREDIT: ("credit", "cr", "c", "deposit"),
+    DEBIT: ("debit", "dr", "d", "withdrawal"),
 }
 
-_TIME_OF_DAY = r"[T ]\d{1,2}:\d{2}.*\z"
-_YEAR_FIRST = r"\A(\d{4})(?:[/.](\d{1,2})[/.](\d{1,2})|(\d{2})(\d{2}))\z"
-_CURRENCY_OR_SPACE = r"(?iU)\p{Sc}|\b(?:rs\.?|inr|usd|eur|gbp)|[\s']"
+_YEAR_FIRST = r"\A(\d{4})([-/.])(\d{1,2})\2(\d{1,2})\z"
+_YEAR_LAST = r"\A(\d{1,2})([-/.])(\d{1,2})\2(\d{4})\z"
+# Only the ledger's own currency. Rs.45 is left unread, or it would become 0.45.
+_CURRENCY = rf"\A([+-]?)(?:{CURRENCY_SIGN}|Rs(?![.,])|INR) ?"
 
 
-def lenient_date(text: Column, order: str) -> Column:
-    """The day, ignoring any time. A date that starts with its full year reads so in every order."""
-    day = F.regexp_replace(strip(text), _TIME_OF_DAY, "")
-    day = F.regexp_replace(day, _YEAR_FIRST, "$1-$2$4-$3$5")
-    day = F.regexp_replace(day, *DATE_ORDERS[order])
-    return parse_date(F.regexp_replace(day, r"\A(?=\d{2}-)", "20"))
+def foreign_date(text: Column, order: str) -> Column:
+    """The day. Its year needs four digits, and if it comes first, the order doesn't matter."""
+    day = F.regexp_replace(strip(text), _YEAR_FIRST, "$1-$3-$4")
+    return parse_date(F.regexp_replace(day, _YEAR_LAST, DATE_ORDERS[order]))
 
 
-def lenient_amount(text: Column, decimal_mark: str) -> Column:
-    """The amount, allowing a currency, grouped digits, and brackets or a trailing minus."""
-    group_mark = DECIMAL_MARKS[decimal_mark]
-    number = F.regexp_replace(F.translate(text, "\N{MINUS SIGN}", "-"), _CURRENCY_OR_SPACE, "")
-    number = F.regexp_replace(number, r"\A(?:\((.+)\)|(.+)-)\z", "-$1$2")
+def foreign_amount(text: Column, decimal_mark: str) -> Column:
+    """The amount, allowing the ledger's currency, grouped digits, and brackets for a minus."""
+    group = DECIMAL_MARKS[decimal_mark]
+    number = F.regexp_replace(strip(text), r"\A(?:\((.*)\)|\x{2212}(.*))\z", "-$1$2")
+    number = F.regexp_replace(number, _CURRENCY, "$1")
     # Grouping marks go only where they are well placed, by thousands or by lakhs.
-    whole = rf"[1-9]\d{{0,2}}(?:[{group_mark}]\d{{2,3}}){{0,4}}[{group_mark}]\d{{3}}"
-    grouped = rf"\A[+-]?{whole}(?:[{decimal_mark}]\d*)?\z"
-    readable = number.rlike(grouped) | ~number.contains(group_mark)
-    return F.when(readable, parse_amount(F.translate(number, decimal_mark + group_mark, ".")))
-
-
-def lenient_type(text: Column) -> Column:
-    """`credit` or `debit`, from a word for it or a spelling that is one letter off."""
-    word = F.regexp_replace(F.lower(text), r"\P{L}+", "")
-    return F.coalesce(
-        *[
-            F.when(word.isin(*words) | (F.levenshtein(word, F.lit(kind), 1) >= 0), kind)
-            for kind, words in TYPE_WORDS.items()
-        ]
-    )
+    whole = rf"[1-9]\d{{0,2}}(?:[{group}]\d{{2,3}}(?=[{group}]))*+[{group}]\d{{3}}(?!\d)"
+    readable = number.rlike(rf"\A[+-]?{whole}[^{group}]*+\z") | ~number.contains(group)
+    return F.when(readable, parse_amount(F.translate(number, decimal_mark + group, ".")))
+
+
+def foreign_type(text: Column, amount: Column) -> Column:
+    """`credit` or `debit`, from a word for it. The sign decides only where there is no word."""
+    by_sign = F.when(amount > 0, CREDIT).when(amount < 0, DEBIT)
+    by_word = [F.when(F.lower(strip(text)).isin(*words), kind) for kind, words in TYPE_WORDS.items()]
+    return F.when(is_blank(text), by_sign).otherwise(F.coalesce(*by_word))

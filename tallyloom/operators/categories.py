@@ -54,11 +54,13 @@ def classify_categories(ledger: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def resolve_category_ids(ledger: DataFrame, dim_category: DataFrame) -> DataFrame:
+def resolve_category_ids(
+    ledger: DataFrame, dim_category: DataFrame, spread_by: str = "line_id"
+) -> DataFrame:
     """Add `category_id` to every line: the smallest id of its name, or null if it has none."""
     ids = dim_category.groupBy("category_name").agg(F.min("category_id").alias("category_id"))
     named = ledger.withColumn("category_name", category_name())
-    return lookup_join(named, ids, ["category_name"], "left", spread_by=["line_id"])
+    return lookup_join(named, ids, ["category_name"], "left", spread_by=[spread_by])
 
 
 def category_dimension(

@@ -1,5 +1,6 @@
 """Primary keys, foreign keys and required values. Parquet enforces none, so jobs check them."""
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -7,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import names_where
+from tallyloom.operators.reports import daily_and_other_totals, fact_count
 from tallyloom.operators.skew import lookup_join, ordered_window, running_sum
-from tallyloom.operators.star import Star
+from tallyloom.operators.star import Star, star_totals
 from tallyloom.schemas import DIM_CATEGORY, DIM_DATE, FACTS, Table
 
 # Columns that may not be null, by table and rule.
@@ -68,6 +70,21 @@ def bad_row_counts(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def audit_star(star: Star) -> tuple[DataFrame, DataFrame]:
+    """From one scan of the facts, the `star_totals`, and each `table_name` that has a bad row.
+
+    Foreign keys are checked on the daily totals. Ids are gathered as bits, 64 to a row, so a null
+    or repeated one shows as a missing bit and far fewer rows are shuffled.
+    """
+    facts = star.facts.withColumn("_word", F.shiftright("transaction_id", 6))
+    ids = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(transaction_id & 63))"))).alias("ids")
+    cells, words = daily_and_other_totals(facts, "_word", ids)
+    clashes = words.where(F.coalesce("ids", F.lit(0)) < fact_count(words)).select(F.lit(FACTS.name))
+    keyed = cells.withColumn("transaction_id", F.struct("date_id", "category_id", "transaction_type"))
+    others = bad_row_counts(replace(star, facts=keyed)).where("bad_rows > 0").select("table_name")
+    return star_totals(replace(star, facts=cells)), others.union(clashes).distinct()
+
+
 def without_bad_rows(star: Star) -> Star:
     """The sound dimension rows, and the facts that are sound against those."""
     dim_category, dim_date, facts = (

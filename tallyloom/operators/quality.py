@@ -101,11 +101,19 @@ def unknown_categories(ledger: DataFrame, master: DataFrame, max_distance: int =
         .transform(materialize)
         .join(master, "category", "left_anti")
     )
+    return with_suggestion(usage, master, max_distance)
+
+
+def with_suggestion(names: DataFrame, master: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Add to distinct rows the master name nearest to their `category`, and its `distance`.
+
+    Both are compared in lower case, and ties go to the name that sorts first.
+    """
     # Two names within k edits become equal once up to k letters are taken from each, so candidates
     # come from an equi-join on the shortened names. A name too long to match isn't shortened.
     name = F.lower("category")
     longest = master.agg(F.max(F.length(name))).scalar()
-    unknown = usage.withColumn("name", F.when(F.length(name) <= longest + max_distance, name))
+    unknown = names.withColumn("name", F.when(F.length(name) <= longest + max_distance, name))
     unknown = unknown.withColumn("stub", F.explode(_shortened(F.col("name"), max_distance)))
     known = master.select(
         F.col("category").alias("suggestion"),
@@ -115,9 +123,9 @@ def unknown_categories(ledger: DataFrame, master: DataFrame, max_distance: int =
     match = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "suggestion"))
     return (
         lookup_join(unknown, known, ["stub"], "left", spread_by=["category"])
-        .groupBy(*usage.columns)
+        .groupBy(*names.columns)
         .agg(F.min(match).alias("nearest"))
-        .select(*usage.columns, "nearest.suggestion", "nearest.distance")
+        .select(*names.columns, "nearest.suggestion", "nearest.distance")
     )
 
 

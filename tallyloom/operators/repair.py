@@ -1,79 +1,70 @@
 """Recovering refused uploads that are sound ledgers written by other conventions.
 
-Every record is read in every way that it could be meant. A file's own records then vote on its
-delimiter, date order and decimal mark. Nothing is guessed: if the evidence leaves any record in
-doubt, or the file is cut off or ragged, it stays refused.
+A reading takes a whole file with one delimiter, one date order and one decimal mark, and fits if it
+explains every record. A file is recovered only if some reading fits and all that fit give the same
+records. Nothing is guessed: any other file stays refused, with the reason.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.csv_text import first_record, header_names
 from tallyloom.functions.dialects import (
     DATE_ORDERS,
     DECIMAL_MARKS,
-    lenient_amount,
-    lenient_date,
-    lenient_type,
+    foreign_amount,
+    foreign_date,
+    foreign_type,
 )
-from tallyloom.functions.money import CREDIT, DEBIT
-from tallyloom.functions.parsing import parse_type
 from tallyloom.functions.text import clean_text, is_blank
 from tallyloom.operators.skew import lookup_join
 from tallyloom.operators.uploads import RECORD_IDS, file_records
+from tallyloom.schemas import LEDGER_FIELDS
 
 RECOVERED = "recovered"
 DELIMITERS = (",", ";", "\t", "|")
 
-# A file's signs show direction if at least this share of those beside a plain type agree with it.
-_SIGN_AGREEMENT = 0.9
+# Without a type column, the signs give the directions.
+_REQUIRED = [name for name in LEDGER_FIELDS if name != "type"]
 _BEYOND_REPAIR = ("empty", "malformed", "missing_columns", "duplicate_columns")
 
 
 def candidate_readings(files: DataFrame) -> DataFrame:
-    """Each record with its date in every order and its amount by every decimal mark."""
-    dates = [lenient_date(F.col("date"), order) for order in DATE_ORDERS]
-    amounts = [lenient_amount(F.col("amount"), mark) for mark in DECIMAL_MARKS]
-    return file_records(files, _delimiter(F.col("content"))).select(
+    """Each record with its date in every order, and its amount and type by every decimal mark."""
+    dates = [foreign_date(F.col("date"), order) for order in DATE_ORDERS]
+    amounts = [foreign_amount(F.col("amount"), mark) for mark in DECIMAL_MARKS]
+    readings = file_records(files, _delimiter(F.col("content"))).select(
         *RECORD_IDS,
         "delimiter",
         "empty",
         "malformed",
-        "duplicate_columns",
-        F.arrays_overlap("absent", F.lit(["date", "amount"])).alias("missing_columns"),
+        F.arrays_overlap("absent", F.lit(_REQUIRED)).alias("missing_columns"),
+        F.col("duplicate_fields").alias("duplicate_columns"),
         clean_text("description").alias("description"),
         clean_text("category").alias("category"),
         F.array(*dates).alias("dates"),
         F.array(*amounts).alias("amounts"),
         is_blank("amount").alias("no_amount"),
-        parse_type(F.col("type")).alias("plain_type"),
-        lenient_type(F.col("type")).alias("worded_type"),
+        "type",
     )
+    types = F.transform("amounts", lambda amount: foreign_type(F.col("type"), amount))
+    return readings.withColumn("types", types).drop("type")
 
 
 def file_dialects(readings: DataFrame) -> DataFrame:
     """Each file's conventions, and its `outcome`: recovered, or what still stands in the way."""
-    # Where several date orders fit, the right one packs the records into far fewer days.
-    spans = F.array_sort(F.array_compact("spans"))
-    tightest, runner_up = F.get(spans, 0), F.get(spans, 1)
-    signs_tell = F.col("has_minus") & (F.nvl("sign_agreement", F.lit(1)) >= _SIGN_AGREEMENT)
-    needs_signs = F.col("needs_signs")
     obstacles = {
         **{name: F.col(name) for name in _BEYOND_REPAIR},
-        "unreadable_date": tightest.isNull(),
-        "ambiguous_date": F.col("order_matters") & (runner_up <= 2 * tightest),
-        "unreadable_amount": ~F.array_contains("marks_fit", True),
-        "ambiguous_amount": F.col("mark_matters") & ~F.array_contains("marks_fit", False),
-        "unreadable_type": F.col("no_clue") | (needs_signs & ~signs_tell),
-        "ambiguous_type": F.col("word_against_sign") & signs_tell,
+        "unreadable_date": ~F.array_max("orders_fit"),
+        "unreadable_amount": ~F.array_max("amounts_fit"),
+        "unreadable_type": ~F.array_max("marks_fit"),
+        "ambiguous_date": F.array_min("orders_fit") & F.col("order_matters"),
+        "ambiguous_amount": F.array_min("marks_fit") & F.col("mark_matters"),
     }
     outcome = F.coalesce(*[F.when(met, name) for name, met in obstacles.items()], F.lit(RECOVERED))
-    types_from = F.when(needs_signs, "signs").when(F.col("uses_words"), "words").otherwise("plain")
     conventions = {
-        "date_order": _choice(list(DATE_ORDERS), F.array_position("spans", tightest)),
-        "decimal_mark": _choice(list(DECIMAL_MARKS), F.array_position("marks_fit", True)),
-        "types_from": types_from,
+        "date_order": _at(F.lit([*DATE_ORDERS]), F.array_position("orders_fit", True)),
+        "decimal_mark": _at(F.lit([*DECIMAL_MARKS]), F.array_position("marks_fit", True)),
     }
     found = [F.when(F.col("outcome") == RECOVERED, c).alias(n) for n, c in conventions.items()]
     judged = _evidence(readings).withColumn("outcome", outcome)
@@ -84,69 +75,54 @@ def recovered_records(readings: DataFrame, dialects: DataFrame) -> DataFrame:
     """The typed records of the recovered files, each with the conventions by which it was read."""
     recovered = dialects.where(F.col("outcome") == RECOVERED).drop("delimiter")
     records = readings.where(F.col("record_no") > 0)
-
-    def reading(candidates: str, names: list[str], chosen: str) -> Column:
-        return F.get(candidates, F.array_position(F.lit(names), F.col(chosen)).cast("int") - 1)
-
+    order = F.array_position(F.lit([*DATE_ORDERS]), F.col("date_order"))
+    mark = F.array_position(F.lit([*DECIMAL_MARKS]), F.col("decimal_mark"))
     return lookup_join(records, recovered, ["file_id"], spread_by=["record_no"]).select(
         *RECORD_IDS,
-        reading("dates", list(DATE_ORDERS), "date_order").alias("date"),
+        _at("dates", order).alias("date"),
         "description",
         "category",
-        reading("amounts", list(DECIMAL_MARKS), "decimal_mark").alias("amount"),
-        F.coalesce("worded_type", _type_by_sign()).alias("type"),
+        _at("amounts", mark).alias("amount"),
+        _at("types", mark).alias("type"),
         "delimiter",
         "date_order",
         "decimal_mark",
-        "types_from",
     )
 
 
 def _evidence(readings: DataFrame) -> DataFrame:
-    """What each file's records say for and against every convention."""
-    is_data = F.col("record_no") > 0
-    dates = [F.col("dates")[place] for place in range(len(DATE_ORDERS))]
-    amounts = [F.col("amounts")[place] for place in range(len(DECIMAL_MARKS))]
-    sign, plain, worded = _type_by_sign(), F.col("plain_type"), F.col("worded_type")
+    """Which conventions explain all of a file's records, and whether the choice matters."""
+    dates = [F.col("dates")[n].isNotNull() for n in range(len(DATE_ORDERS))]
+    marks = range(len(DECIMAL_MARKS))
+    amounts = [F.col("amounts")[n].isNotNull() | F.col("no_amount") for n in marks]
+    with_types = [amounts[n] & F.col("types")[n].isNotNull() for n in marks]
 
     def some(condition: Column) -> Column:
-        return F.count_if(is_data & condition) > 0
+        return F.count_if((F.col("record_no") > 0) & condition) > 0
 
-    def span_if_all_fit(day: Column) -> Column:
-        return F.when(~some(day.isNull()), F.coalesce(F.datediff(F.max(day), F.min(day)), F.lit(0)))
+    def all_fit(conditions: list[Column]) -> Column:
+        return F.array(*[~some(~condition) for condition in conditions])
 
     return readings.groupBy("file_id", "delimiter").agg(
         F.max("record_no").alias("records"),
         *[F.bool_or(name).alias(name) for name in _BEYOND_REPAIR],
-        F.array(*map(span_if_all_fit, dates)).alias("spans"),
-        some(_readings_differ("dates")).alias("order_matters"),
-        F.array(*[~some(a.isNull() & ~F.col("no_amount")) for a in amounts]).alias("marks_fit"),
-        some(_readings_differ("amounts")).alias("mark_matters"),
-        some(sign == DEBIT).alias("has_minus"),
-        F.avg((sign == plain).cast("int")).alias("sign_agreement"),
-        some(plain.isNull() & worded.isNotNull()).alias("uses_words"),
-        some(plain.isNull() & (worded != sign)).alias("word_against_sign"),
-        some(worded.isNull()).alias("needs_signs"),
-        some(worded.isNull() & sign.isNull()).alias("no_clue"),
+        all_fit(dates).alias("orders_fit"),
+        all_fit(amounts).alias("amounts_fit"),
+        all_fit(with_types).alias("marks_fit"),
+        some(F.array_min("dates") != F.array_max("dates")).alias("order_matters"),
+        some(F.array_min("amounts") != F.array_max("amounts")).alias("mark_matters"),
     )
 
 
 def _delimiter(content: Column) -> Column:
-    """The candidate that the header holds most often; a comma if it holds none."""
-    header = F.regexp_extract(content, r"\A\x{FEFF}?+[\r\n]*+([^\n]*+)", 1)
-    counts = F.array(*[F.regexp_count(header, F.lit(re.escape(mark))) for mark in DELIMITERS])
-    commonest = F.coalesce(F.array_position(counts, F.array_max(counts)), F.lit(1))
-    return _choice(list(DELIMITERS), commonest)
-
-
-def _choice(names: list[str], position: Column) -> Column:
-    return F.get(F.lit(names), position.cast("int") - 1)
+    """The first by which the header names the required columns; a comma if none does."""
 
+    def fits(mark: str) -> Column:
+        names = header_names(first_record(content, mark), mark)
+        return F.size(F.array_except(F.lit(_REQUIRED), names)) == 0
 
-def _readings_differ(candidates: str) -> Column:
-    return F.array_min(candidates) != F.array_max(candidates)
+    return F.coalesce(*[F.when(fits(mark), mark) for mark in DELIMITERS], F.lit(","))
 
 
-def _type_by_sign() -> Column:
-    amount = F.array_max("amounts")
-    return F.when(amount > 0, CREDIT).when(amount < 0, DEBIT)
+def _at(values: Column | str, position: Column) -> Column:
+    return F.get(values, position.cast("int") - 1)

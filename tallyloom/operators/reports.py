@@ -24,6 +24,7 @@ from tallyloom.functions.money import (
 from tallyloom.functions.months import month_key, month_label, month_start
 from tallyloom.operators.categories import EXPENSE, with_category
 from tallyloom.operators.filters import ALL, filter_listing, in_categories, in_date_range
+from tallyloom.sources.scratch import materialize
 
 _FACTS_IN_ROW = "fact_count"
 
@@ -34,6 +35,21 @@ def daily_totals(facts: DataFrame, category: str = "category_id") -> DataFrame:
     return cells.agg(F.sum("amount").alias("amount"), F.count("*").alias(_FACTS_IN_ROW))
 
 
+def daily_and_other_totals(
+    facts: DataFrame, other: str, *measures: Column, category: str = "category_id"
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan, the stored `daily_totals`, and the counts and `measures` by another column."""
+    cell = ["date_id", category, "transaction_type"]
+    sums = facts.groupingSets([cell, [other]], *cell, other).agg(
+        F.sum("amount").alias("amount"),
+        F.count("*").alias(_FACTS_IN_ROW),
+        (F.grouping(other) == 1).alias("is_cell"),
+        *measures,
+    )
+    sums = materialize(sums)
+    return sums.where("is_cell").select(*cell, "amount", _FACTS_IN_ROW), sums.where("NOT is_cell")
+
+
 def fact_count(rows: DataFrame) -> Column:
     """How many facts each of these rows stands for."""
     return F.col(_FACTS_IN_ROW) if _FACTS_IN_ROW in rows.columns else F.lit(1)

@@ -1,19 +1,23 @@
 """The star: a fact for each ledger line, between a category and a date dimension."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.money import credited, debited, total
 from tallyloom.operators.categories import category_dimension, resolve_category_ids, with_category
-from tallyloom.operators.reports import daily_totals, fact_count
+from tallyloom.operators.reports import daily_and_other_totals, daily_totals, fact_count
 from tallyloom.operators.skew import ordered_window, row_number
 from tallyloom.schemas import BALANCE, DIM_CATEGORY, DIM_DATE, FACTS, Table
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import TableFolder
 from tallyloom.sources.warehouse import Snapshot
 
+# A ledger may bring the `even_blocks` of its line ids in this column.
+LINE_BLOCK = "line_block"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -34,13 +38,18 @@ def build_star(ledger: DataFrame, master: DataFrame) -> tuple[Star, DataFrame]:
     """Model a ledger. Returns its star, and the `star_totals` that the star must have.
 
     One pass sums the ledger by day and category, and both dimensions and the totals come from
-    those sums. The facts scan it again, so pass a ledger that is already parsed and stored.
+    those sums. The facts scan it again, so pass a ledger that is already parsed and stored. If it
+    has a `LINE_BLOCK`, the first pass counts the blocks too, and numbering needs no further one.
     """
-    cells = materialize(daily_totals(in_fact_terms(ledger), "category"))
+    lines = in_fact_terms(ledger)
+    if LINE_BLOCK in lines.columns:
+        cells, blocks = daily_and_other_totals(lines, LINE_BLOCK, category="category")
+        numbered = _numbered_by_block(lines, blocks)
+    else:
+        cells, numbered = materialize(daily_totals(lines, "category")), assign_transaction_ids(lines)
     dim_category = materialize(category_dimension(cells, master))
-    star = Star(
-        dim_category, date_dimension(cells, "date_id"), transaction_facts(ledger, dim_category)
-    )
+    facts = FACTS.conform(resolve_category_ids(numbered, dim_category))
+    star = Star(dim_category, date_dimension(cells, "date_id"), facts)
     return star, star_totals(replace(star, facts=cells))
 
 
@@ -65,17 +74,22 @@ def in_fact_terms(ledger: DataFrame) -> DataFrame:
 
 
 def assign_transaction_ids(
-    rows: DataFrame, order_by: str = "line_id", last_id: int = 0
+    rows: DataFrame, order_by: Sequence[str] = ("line_id",), last_id: int = 0
 ) -> DataFrame:
     """Number the rows on from `last_id` without gaps, however they are stored or split."""
-    numbered = ordered_window(rows, [], [order_by], transaction_id=row_number())
+    numbered = ordered_window(rows, [], order_by, transaction_id=row_number())
     return numbered.withColumn("transaction_id", F.col("transaction_id") + last_id)
 
 
-def transaction_facts(ledger: DataFrame, dim_category: DataFrame, last_id: int = 0) -> DataFrame:
+def transaction_facts(
+    ledger: DataFrame,
+    dim_category: DataFrame,
+    last_id: int = 0,
+    order_by: Sequence[str] = ("line_id",),
+) -> DataFrame:
     """One fact per line, numbered in input order. Lines with equal content stay separate."""
-    numbered = assign_transaction_ids(in_fact_terms(ledger), last_id=last_id)
-    return FACTS.conform(resolve_category_ids(numbered, dim_category))
+    numbered = assign_transaction_ids(in_fact_terms(ledger), order_by, last_id)
+    return FACTS.conform(resolve_category_ids(numbered, dim_category, "transaction_id"))
 
 
 def with_category_columns(facts: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -107,10 +121,21 @@ def table_sizes(star: Star) -> DataFrame:
     return star_totals(star).unpivot([], names, "table_name", "row_count")
 
 
+def as_measures(totals: DataFrame, name: str = "value") -> DataFrame:
+    """A row of `star_totals` as one row for each `measure`."""
+    return totals.unpivot([], [F.col(c).cast(BALANCE) for c in totals.columns], "measure", name)
+
+
 def control_totals(before_load: DataFrame, after_load: DataFrame) -> DataFrame:
     """Two rows of `star_totals` side by side, with one row for each `measure`."""
+    before, after = as_measures(before_load, "before_load"), as_measures(after_load, "after_load")
+    return before.join(after, "measure")
 
-    def measures(totals: DataFrame, side: str) -> DataFrame:
-        return totals.unpivot([], [F.col(c).cast(BALANCE) for c in totals.columns], "measure", side)
 
-    return measures(before_load, "before_load").join(measures(after_load, "after_load"), "measure")
+def _numbered_by_block(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    # There are few blocks. Their one window gets a computed key, or Spark warns of it.
+    size, in_order = fact_count(blocks), Window.partitionBy(F.col(LINE_BLOCK) % 1).orderBy(LINE_BLOCK)
+    starts = blocks.select(LINE_BLOCK, (F.sum(size).over(in_order) - size).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(LINE_BLOCK).orderBy("line_id"))
+    placed = lines.withColumn("_place", place).join(F.broadcast(starts), LINE_BLOCK)
+    return placed.withColumn("transaction_id", F.col("_before") + F.col("_place"))

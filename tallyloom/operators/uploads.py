@@ -56,6 +56,7 @@ def file_records(files: DataFrame, delimiter: Column | str = ",") -> DataFrame:
         (F.isnull("cells") | (F.size("cells") != F.col("header.width"))).alias("malformed"),
         (F.size("header.absent") > 0).alias("missing_columns"),
         F.col("header.collides").alias("duplicate_columns"),
+        F.col("header.fields_collide").alias("duplicate_fields"),
         *[F.get("cells", F.col(f"header.{name}")).alias(name) for name in LEDGER_FIELDS],
     )
 
@@ -97,9 +98,11 @@ def accepted_records(assessed: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _header_layout(names: Column) -> Column:
     """What a record needs to know of its header, in a size that doesn't depend on the header's."""
+    fields = F.filter(names, lambda name: name.isin(*LEDGER_FIELDS))
     return F.struct(
         F.size(names).alias("width"),
         F.array_except(F.lit(sorted(LEDGER_FIELDS)), names).alias("absent"),
         (F.size(F.array_distinct(names)) < F.size(names)).alias("collides"),
+        (F.size(F.array_distinct(fields)) < F.size(fields)).alias("fields_collide"),
         *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in LEDGER_FIELDS],
     )

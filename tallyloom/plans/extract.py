@@ -11,7 +11,9 @@ from tallyloom.functions.text import is_blank
 from tallyloom.operators import uploads
 from tallyloom.operators.cleaning import assess_lines, conform_columns, faulty_lines, good_lines
 from tallyloom.operators.quality import is_missing, typed_columns
-from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS
+from tallyloom.operators.skew import even_blocks
+from tallyloom.operators.star import LINE_BLOCK
+from tallyloom.schemas import EXTRAS, LEDGER_FIELDS, LINE_IDS
 from tallyloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -19,13 +21,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extract:
-    """Every line is in either `ledger` or `quarantine`. Both are stored, so cheap to read again."""
+    """Every line is in either `ledger` or `quarantine`. Both are stored, so cheap to read again.
+
+    `null_counts` covers the lines' own columns. Those in a map of extras are unbounded in number,
+    so their counts are a table.
+    """
 
     ledger: DataFrame
     quarantine: DataFrame
     faulty_count: int
     type_counts: dict[str, int]
     null_counts: dict[str, int]
+    extra_null_counts: DataFrame | None
+    id_span: int | None
+
+    @property
+    def ledger_in_blocks(self) -> DataFrame:
+        """The ledger, with a `LINE_BLOCK` if its ids have few gaps."""
+        count = sum(self.type_counts.values())
+        block = even_blocks(self.ledger, "line_id", count, self.id_span)
+        return self.ledger if block is None else self.ledger.withColumn(LINE_BLOCK, block)
 
 
 @dataclass(frozen=True)
@@ -39,9 +54,15 @@ class FileExtract:
 def extract_lines(lines: DataFrame) -> Extract:
     """Parse and count raw lines in a single pass. Absent columns fail it; missing values warn."""
     lines = conform_columns(lines, (*LINE_IDS, *LEDGER_FIELDS))
-    extras = [name for name in typed_columns(lines) if name not in LEDGER_FIELDS]
+    has_map = dict(lines.dtypes).get(EXTRAS) == "map<string,string>"
+    others = typed_columns(lines.drop(EXTRAS) if has_map else lines)
+    extras = [name for name in others if name not in LEDGER_FIELDS]
+    blank_keys = F.map_keys(F.map_filter(EXTRAS, lambda _, value: is_blank(value)))
     flagged = lines.select(
-        *LINE_IDS, *LEDGER_FIELDS, F.array(*map(is_missing, extras)).alias("_missing")
+        *LINE_IDS,
+        *LEDGER_FIELDS,
+        F.array(*map(is_missing, extras)).alias("_missing"),
+        (blank_keys if has_map else F.array().cast("array<string>")).alias("blank_extras"),
     )
     is_good = F.col("is_good")
     missing = {
@@ -60,18 +81,25 @@ def extract_lines(lines: DataFrame) -> Extract:
         .observe(
             seen,
             F.count_if(~is_good).alias("faulty"),
+            F.try_subtract(F.max("line_id"), F.min("line_id")).alias("id_span"),
+            F.bool_or(F.size("blank_extras") > 0).alias("has_blank_extras"),
             *_counters("type", types),
             *_counters("missing", missing),
         )
-        .drop("_missing")
+        .drop("_missing"),
+        partition_by="is_good",
     )
     counts = seen.get
+    blanks = assessed.select(F.explode("blank_extras").alias("column_name"))
+    blanks = blanks.groupBy("column_name").agg(F.count("*").alias("null_count"))
     extract = Extract(
         ledger=good_lines(assessed),
         quarantine=faulty_lines(assessed),
         faulty_count=counts["faulty"],
         type_counts=_counted("type", counts),
         null_counts=_counted("missing", counts),
+        extra_null_counts=blanks if counts["has_blank_extras"] else None,
+        id_span=counts["id_span"],
     )
     log.info("Good lines by type: %s. Faulty lines: %d.", extract.type_counts, extract.faulty_count)
     if extract.null_counts:

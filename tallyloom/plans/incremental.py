@@ -1,6 +1,8 @@
 """Adding lines to the warehouse without a rebuild. No stored row or id changes."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,26 +37,36 @@ def load_lines(
 
 def add_lines(draft: Draft, lines: DataFrame, master: DataFrame | None = None) -> None:
     """Add the new good lines to the draft's star, and the new faulty ones to its quarantine."""
-    master = default_master(draft.spark) if master is None else master
     extract = extract_lines(lines)
     ledger = _not_yet_in(draft, LOADED_LINES, extract.ledger)
-    cells = materialize(ledger.select("date", "category").distinct())
-
-    def add_facts() -> None:
-        known, last_id = draft.read(DIM_CATEGORY), draft.last_id(DIM_CATEGORY)
-        draft.append(DIM_CATEGORY, category_dimension(cells, master, known, last_id))
-        facts = transaction_facts(ledger, draft.read(DIM_CATEGORY), draft.last_id(FACTS))
-        added = draft.append(FACTS, facts)
-        skipped = sum(extract.type_counts.values()) - added
-        log.info("Added %d facts. Skipped %d lines whose ids were loaded before.", added, skipped)
 
     def keep_books() -> None:
-        add_days(draft, cells, "date")
         draft.append(LOADED_LINES, ledger)
         faulty = _not_yet_in(draft, QUARANTINE, extract.quarantine)
         draft.append(QUARANTINE, faulty.hint("rebalance"))
 
-    run_together(draft.spark, add_facts, keep_books)
+    added, _ = run_together(draft.spark, partial(add_ledger, draft, ledger, master), keep_books)
+    skipped = sum(extract.type_counts.values()) - added
+    log.info("Added %d facts. Skipped %d lines whose ids were loaded before.", added, skipped)
+
+
+def add_ledger(
+    draft: Draft,
+    ledger: DataFrame,
+    master: DataFrame | None = None,
+    order_by: Sequence[str] = ("line_id",),
+) -> int:
+    """Add a stored, clean ledger to the draft's facts and dimensions, and return its size."""
+    master = default_master(draft.spark) if master is None else master
+    cells = materialize(ledger.select("date", "category").distinct())
+
+    def add_facts() -> int:
+        known, last_id = draft.read(DIM_CATEGORY), draft.last_id(DIM_CATEGORY)
+        draft.append(DIM_CATEGORY, category_dimension(cells, master, known, last_id))
+        facts = transaction_facts(ledger, draft.read(DIM_CATEGORY), draft.last_id(FACTS), order_by)
+        return draft.append(FACTS, facts)
+
+    return run_together(draft.spark, add_facts, partial(add_days, draft, cells, "date"))[0]
 
 
 def add_days(draft: Draft, rows: DataFrame, day_column: str) -> None:

@@ -1,56 +1,54 @@
 """A second chance for refused uploads: work out how they are written, and load what is sound."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.operators.repair import candidate_readings, file_dialects, recovered_records
 from tallyloom.plans.extract import extract_files
-from tallyloom.schemas import AMOUNT, Table
+from tallyloom.plans.incremental import add_ledger
+from tallyloom.plans.together import run_together
+from tallyloom.schemas import RECOVERED_RECORDS, RECOVERY_REPORT
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Snapshot, Warehouse
 
-_CONVENTIONS = dict.fromkeys(("delimiter", "date_order", "decimal_mark", "types_from"), "string")
-
-RECOVERED_RECORDS = Table(
-    "recovered_records",
-    {
-        "file_id": "bigint",
-        "record_no": "bigint",
-        "account_id": "bigint",
-        "date": "date",
-        "description": "string",
-        "category": "string",
-        "amount": AMOUNT,
-        "type": "string",
-        **_CONVENTIONS,
-    },
-    key=("file_id", "record_no"),
-)
-RECOVERY_REPORT = Table(
-    "recovery_report",
-    {
-        "file_id": "bigint",
-        "status": "string",
-        "outcome": "string",
-        "records": "bigint",
-        **_CONVENTIONS,
-    },
-    key=("file_id",),
-)
-
-
-def recover_files(warehouse: Warehouse, files: DataFrame) -> Snapshot:
-    """Store the records of each refused file that can be recovered, and a report on all of them.
-
-    The report has the `status` for which a file was refused and the `outcome` of this attempt.
-    Both tables are keyed by file, so offering a file again adds nothing twice.
+
+def recover_files(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], master: DataFrame | None = None
+) -> Snapshot:
+    """Add the records of each refused file that can be recovered to the star, and report on all.
+
+    `sources` are tables of files by name, each with ids of its own. The report has the `status` for
+    which a file was refused and the `outcome` of this attempt. Facts and report are published
+    together, and a reported file is never tried again, so a rerun adds nothing twice.
     """
     draft = warehouse.draft()
     with scratch_scope():
-        refused = extract_files(files).refused.select("file_id", "status")
-        readings = materialize(
-            candidate_readings(materialize(files.join(refused, "file_id", "left_semi")))
+        tried = draft.read(RECOVERY_REPORT)
+        attempts = [partial(_attempt, name, files, tried) for name, files in sources.items()]
+        records, report = (
+            reduce(DataFrame.unionByName, parts)
+            for parts in zip(*run_together(draft.spark, *attempts))
+        )
+        records = materialize(records)
+        run_together(
+            draft.spark,
+            partial(add_ledger, draft, records, master, RECOVERED_RECORDS.key),
+            partial(draft.append, RECOVERED_RECORDS, records),
+            partial(draft.append, RECOVERY_REPORT, report),
         )
-        dialects = materialize(file_dialects(readings))
-        draft.upsert(RECOVERED_RECORDS, recovered_records(readings, dialects))
-        draft.upsert(RECOVERY_REPORT, refused.join(dialects, "file_id"))
     return draft.publish()
+
+
+def _attempt(source: str, files: DataFrame, tried: DataFrame) -> list[DataFrame]:
+    """The recovered records and the report for one source's refused files that are new."""
+    refused = extract_files(files).refused.select("file_id", "status")
+    refused = refused.join(tried.where(F.col("source") == source), "file_id", "left_anti")
+    chosen = materialize(files.join(refused, "file_id"))
+    readings = materialize(candidate_readings(chosen))
+    dialects = materialize(file_dialects(readings))
+    report = chosen.select("file_id", "status").join(dialects, "file_id")
+    found = recovered_records(readings, dialects), report
+    return [rows.withColumn("source", F.lit(source)) for rows in found]

@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import FaultyLinesError, IntegrityError
 from tallyloom.operators.categories import default_master
-from tallyloom.operators.integrity import bad_row_counts
+from tallyloom.operators.integrity import audit_star
 from tallyloom.operators.skew import lookup_join
-from tallyloom.operators.star import Star, build_star, control_totals, star_totals
+from tallyloom.operators.star import Star, build_star, control_totals
 from tallyloom.plans.extract import Extract, extract_lines
 from tallyloom.plans.staging import forget_history, write_tables
 from tallyloom.plans.together import run_together
-from tallyloom.plans.views import register_views
+from tallyloom.plans.upkeep import reclaim
+from tallyloom.plans.views import open_warehouse
 from tallyloom.schemas import (
     CONTROL_TOTALS,
+    DAMAGED_FILES,
     DIM_CATEGORY,
     DIM_DATE,
+    EXTRA_NULL_COUNTS,
     FACTS,
     LOADED_LINES,
     QUARANTINE,
 )
-from tallyloom.sources.ledger_csv import DEFAULT_ACCOUNT_ID, read_ledger_csv, source_errors
+from tallyloom.sources.ledger_csv import DEFAULT_ACCOUNT_ID, scan_ledger_csv, source_errors
 from tallyloom.sources.scratch import materialize, scratch_scope
 from tallyloom.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -64,6 +67,16 @@ class Refresh:
     def control_totals(self) -> DataFrame:
         return self.snapshot.read(CONTROL_TOTALS)
 
+    @property
+    def extra_null_counts(self) -> DataFrame:
+        """The missing values in each extra column of the CSV files."""
+        return self.snapshot.read(EXTRA_NULL_COUNTS)
+
+    @property
+    def damaged_files(self) -> DataFrame:
+        """The CSV files that were refused whole for broken quoting or a ragged record."""
+        return self.snapshot.read(DAMAGED_FILES)
+
     @property
     def faulty_lines(self) -> DataFrame:
         """Each faulty line as typed, with its upload and reasons."""
@@ -82,11 +95,22 @@ def refresh_from_csv(
     master: DataFrame | None = None,
     on_fault: OnFault = OnFault.FAIL,
     account_id: int = DEFAULT_ACCOUNT_ID,
+    keep_versions: int | None = None,
 ) -> Refresh:
-    """Refresh the warehouse at `root` from a CSV file or folder; see `read_ledger_csv`."""
+    """Refresh the warehouse at `root` from a CSV file or folder; see `scan_ledger_csv`.
+
+    Unless faults fail the run, a damaged file is refused alone. With `keep_versions`, the folders
+    of older versions are reclaimed afterwards.
+    """
+    warehouse = Warehouse(spark, root)
     with scratch_scope(), source_errors():
-        lines = read_ledger_csv(spark, source, account_id=account_id)
-        return refresh(Warehouse(spark, root), lines, master, on_fault)
+        files = scan_ledger_csv(spark, source, account_id=account_id)
+        if OnFault(on_fault) is OnFault.FAIL:
+            files.require_sound()
+        done = refresh(warehouse, files.lines, master, on_fault, damaged_files=files.damaged_files)
+    if keep_versions and (leftovers := reclaim(warehouse, keep_versions)):
+        log.warning("%d folders of earlier runs are unused; `compact` lists them.", len(leftovers))
+    return done
 
 
 def refresh(
@@ -95,6 +119,7 @@ def refresh(
     master: DataFrame | None = None,
     on_fault: OnFault = OnFault.FAIL,
     on_progress: Callable[[Stage], None] = partial(log.info, "Refresh: %s."),
+    damaged_files: DataFrame | None = None,
 ) -> Refresh:
     """Replace the warehouse with the star of these raw lines, and point the report views at it.
 
@@ -110,22 +135,30 @@ def refresh(
         forget_history(draft)
         write_tables(draft, {DIM_CATEGORY: star.dim_category, DIM_DATE: star.dim_date})
         on_progress(Stage.DIMENSIONS_WRITTEN)
-        quarantine = extract.quarantine.hint("rebalance")
-        write_tables(draft, {FACTS: star.facts, LOADED_LINES: ledger, QUARANTINE: quarantine})
+        tables = {
+            FACTS: star.facts,
+            LOADED_LINES: ledger,
+            QUARANTINE: extract.quarantine.hint("rebalance"),
+            EXTRA_NULL_COUNTS: extract.extra_null_counts,
+            DAMAGED_FILES: damaged_files,
+        }
+        write_tables(draft, {table: rows for table, rows in tables.items() if rows is not None})
+        if draft.files(DAMAGED_FILES).folders:
+            log.warning("Refused damaged files; see %s.", DAMAGED_FILES.name)
         on_progress(Stage.FACTS_WRITTEN)
-        written = Star.read(draft)
+        written, broken = audit_star(Star.read(draft))
         run_together(
-            draft.spark, partial(_check_keys, written), partial(_reconcile, draft, totals, written)
+            draft.spark, partial(_check_keys, broken), partial(_reconcile, draft, totals, written)
         )
         on_progress(Stage.CHECKED)
-    done = Refresh(draft.publish(), written, extract.type_counts, extract.null_counts)
-    register_views(done.star)
-    return done
+    snapshot = draft.publish()
+    open_warehouse(warehouse.spark, warehouse.root)
+    return Refresh(snapshot, Star.read(snapshot), extract.type_counts, extract.null_counts)
 
 
 def _accepted_lines(extract: Extract, on_fault: OnFault) -> DataFrame:
     if not extract.faulty_count or on_fault is OnFault.SKIP_LINE:
-        return extract.ledger
+        return extract.ledger_in_blocks
     if on_fault is OnFault.FAIL:
         examples = extract.quarantine.orderBy("line_id").take(_EXAMPLES_IN_MESSAGES)
         listed = "".join(f"\n  {row.asDict()}" for row in examples)
@@ -134,19 +167,20 @@ def _accepted_lines(extract: Extract, on_fault: OnFault) -> DataFrame:
     log.warning(
         "Refused the uploads of %d faulty lines; see %s.", extract.faulty_count, QUARANTINE.name
     )
+    ledger = extract.ledger_in_blocks
     return lookup_join(
-        extract.ledger, refused, ["upload_id"], "left_anti", spread_by=["line_id"], read_often=True
+        ledger, refused, ["upload_id"], "left_anti", spread_by=["line_id"], read_often=True
     )
 
 
-def _check_keys(written: Star) -> None:
-    if broken := bad_row_counts(written).where(F.col("bad_rows") > 0).collect():
-        raise IntegrityError(f"The new tables break their keys: {[row.asDict() for row in broken]}")
+def _check_keys(broken_tables: DataFrame) -> None:
+    if broken := sorted(row.table_name for row in broken_tables.collect()):
+        raise IntegrityError(f"The new tables break their keys: {', '.join(broken)}")
 
 
-def _reconcile(draft: Draft, built_totals: DataFrame, written: Star) -> None:
+def _reconcile(draft: Draft, built_totals: DataFrame, written_totals: DataFrame) -> None:
     """Compare the written tables' totals with the built ones, and keep both in the warehouse."""
-    draft.replace(CONTROL_TOTALS, control_totals(built_totals, star_totals(written)))
+    draft.replace(CONTROL_TOTALS, control_totals(built_totals, written_totals))
     totals = draft.read(CONTROL_TOTALS).collect()
     if unequal := [row.asDict() for row in totals if row.before_load != row.after_load]:
         raise IntegrityError(f"The written tables don't add up to the built ones: {unequal}")

@@ -16,7 +16,7 @@ from tallyloom.operators.integrity import (
 from tallyloom.operators.skew import lookup_join
 from tallyloom.operators.star import Star, table_sizes
 from tallyloom.plans.together import run_together
-from tallyloom.schemas import APPLIED_EDITS, CONTROL_TOTALS, FACTS, LOADED_LINES, QUARANTINE, Table
+from tallyloom.schemas import FACTS, STAR_HISTORY, Table
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -48,7 +48,7 @@ def import_tables(warehouse: Warehouse, tables: dict[Table, DataFrame]) -> Snaps
 
 def forget_history(draft: Draft) -> None:
     """Drop the tables that describe the rows of the present star, before it is replaced."""
-    for table in (LOADED_LINES, QUARANTINE, APPLIED_EDITS, CONTROL_TOTALS):
+    for table in STAR_HISTORY:
         draft.drop(table)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from tallyloom.schemas import APPLIED_EDITS, LOADED_LINES, QUARANTINE, STAR_TABLES, Table
+from tallyloom.sources.files import Location, discard_if_own
 from tallyloom.sources.warehouse import Snapshot, Warehouse
 
 
@@ -19,13 +20,33 @@ def compact_tables(
 
 
 def unused_folders(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
-    """The folders that only older versions use.
-
-    They are listed, not deleted: only the warehouse's owner knows how long its readers run.
-    """
+    """The folders that only older versions use."""
     newest = warehouse.snapshot().version
     old: set[str] = set()
     for version in range(1, newest + 1):
         folders = warehouse.snapshot(version).folders()
         old = old | folders if version <= newest - max(keep_versions, 1) else old - folders
-    return sorted(old)
+    return sorted(folder for folder in old if Location(warehouse.spark, folder).exists())
+
+
+def reclaim(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
+    """Remove the unused folders that this run wrote, and return those of other runs.
+
+    The library never deletes what it didn't just make, so the rest is left to the owner. Keep
+    enough versions for the longest running reader.
+    """
+    unused = unused_folders(warehouse, keep_versions)
+    return [folder for folder in unused if not discard_if_own(warehouse.spark, folder)]
+
+
+def reclaim_all_but_newest(warehouse: Warehouse, tables: Sequence[Table]) -> list[str]:
+    """Like `reclaim`, and also for what stopped jobs wrote to these tables but never published."""
+    leftovers, newest = reclaim(warehouse, keep_versions=1), warehouse.snapshot()
+    for table in tables:
+        base = f"{warehouse.root}/{table.name}"
+        if (place := Location(warehouse.spark, base)).exists():
+            used = {folder.partition("/")[0] for folder in newest.files(table).folders}
+            strays = set(place.subfolder_sizes()) - used - set(newest.files(table).changes)
+            paths = [f"{base}/{name}" for name in strays]
+            leftovers += [path for path in paths if not discard_if_own(warehouse.spark, path)]
+    return sorted(set(leftovers))

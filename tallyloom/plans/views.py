@@ -1,22 +1,43 @@
-"""The warehouse under names that SQL can use: three tables and three report views."""
+"""The warehouse under names that SQL can use: three tables and three report views.
 
+The names that a session opens stand for views that all sessions of the application share. Those are
+pointed at each new version as it is published, so the next read shows it without reopening.
+"""
+
+import hashlib
+import uuid
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators import reports
 from tallyloom.operators.skew import lookup_join
 from tallyloom.operators.star import Star, with_category_columns
-from tallyloom.schemas import DIM_CATEGORY, DIM_DATE, FACT_COLUMNS, FACTS
+from tallyloom.schemas import DIM_CATEGORY, DIM_DATE, FACT_COLUMNS, FACTS, MONTH_PARTITION
+from tallyloom.sources.files import Location
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import open_tables
+from tallyloom.sources.tables import TableFolder, open_tables
+from tallyloom.sources.warehouse import Snapshot, Warehouse, publishing
 
 KPI_VIEW = "vw_kpi_summary"
 MONTHLY_VIEW = "vw_monthly_summary"
 SPENDING_VIEW = "vw_spending_by_category"
+REPORT_VIEWS = (KPI_VIEW, MONTHLY_VIEW, SPENDING_VIEW)
+
+
+class _Shared(NamedTuple):
+    """What a warehouse's shared views show at present."""
+
+    state: object
+    star: Star
+    daily_totals: DataFrame
+
+
+_shared: dict[str, _Shared] = {}
 
 
 def report_views(star: Star) -> dict[str, DataFrame]:
@@ -34,7 +55,10 @@ def summarised(star: Star) -> Star:
 
 def stacked_reports(star: Star) -> DataFrame:
     """The three report views as one table, told apart by `report`: kpi, monthly or spending."""
-    views = report_views(summarised(star))
+    return stack_views(report_views(summarised(star)))
+
+
+def stack_views(views: Mapping[str, DataFrame]) -> DataFrame:
     parts = [
         views[KPI_VIEW].selectExpr("'kpi' AS report", "'all' AS label", "*"),
         views[MONTHLY_VIEW].selectExpr("'monthly' AS report", "month AS label", "* EXCEPT (month)"),
@@ -55,28 +79,74 @@ def denormalized_facts(star: Star) -> DataFrame:
     )
 
 
-def register_views(star: Star) -> None:
-    """Point the session's six temporary views at this star."""
+def open_warehouse(spark: SparkSession, root: str) -> Star:
+    """Give the session the six names, and return the newest star. Fails if there is no warehouse.
+
+    The names follow whatever this application publishes, from any session. What another
+    application publishes shows once any session here opens the warehouse again.
+    """
+    with publishing:
+        star = _share(open_tables(spark, root))
+        Warehouse(spark, root).follow(_share)
+    shared = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{_prefix(spark, root)}"
+    for name in (*[table.name for table in star.tables()], *REPORT_VIEWS):
+        # A view that is defined by SQL text looks its sources up again at every read.
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {shared}_{name}")
+    return star
+
+
+def run_sql(
+    spark: SparkSession, root: str, sql: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run any SQL on one version, the newest. Parameters, written `:name`, are bound as data."""
+    with publishing:
+        open_warehouse(spark, root)
+        return spark.sql(sql, args=dict(parameters or {}))
+
+
+def _prefix(spark: SparkSession, root: str) -> str:
+    identity = f"{spark.sparkContext.applicationId} {Location(spark, root).uri()}"
+    return f"tallyloom_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def _share(tables: Snapshot | TableFolder) -> Star:
+    """Point the shared views at these tables, unless they show them already."""
+    prefix, mark = _prefix(tables.spark, tables.root), uuid.uuid4().hex
+    state = tables.folders() if isinstance(tables, Snapshot) else mark
+    if (earlier := _shared.get(prefix)) and earlier.state == state:
+        return earlier.star
+    star = Star.read(tables)
+    # The reports share one scan, made when first needed. The mark keeps other plans off its cache.
+    totals = reports.daily_totals(star.facts).withColumn("_mark", F.lit(mark)).persist()
+    facts = _prunable_facts(tables) if isinstance(tables, Snapshot) else star.facts
     named = {
         DIM_CATEGORY.name: star.dim_category,
         DIM_DATE.name: star.dim_date,
-        FACTS.name: star.facts.select(*FACT_COLUMNS),
-        **report_views(star),
+        FACTS.name: facts.select(*FACT_COLUMNS),
+        **report_views(replace(star, facts=totals)),
     }
     for name, rows in named.items():
-        rows.createOrReplaceTempView(name)
-
-
-def open_warehouse(spark: SparkSession, root: str) -> Star:
-    """Register the warehouse's newest version in the session. Fails if there is no warehouse."""
-    star = Star.read(open_tables(spark, root))
-    register_views(star)
+        rows.createOrReplaceGlobalTempView(f"{prefix}_{name}")
+    _shared[prefix] = _Shared(state, star, totals)
+    if earlier:
+        earlier.daily_totals.unpersist()
     return star
 
 
-def run_sql(
-    spark: SparkSession, root: str, sql: str, parameters: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Run any SQL on the newest version. Parameters, written `:name`, are bound as data."""
-    open_warehouse(spark, root)
-    return spark.sql(sql, args=dict(parameters or {}))
+def _prunable_facts(snapshot: Snapshot) -> DataFrame:
+    """The facts in a form in which a plain filter on `date_id` skips other months' folders.
+
+    They are joined to a calendar of their months, which changes no row. Spark applies the filter to
+    the calendar as well, and scans only the months that are left of it.
+    """
+    facts = snapshot.read(FACTS, with_partition=True)
+    months = sorted({int(name.rpartition("=")[2]) for name in snapshot.files(FACTS).folders} - {0})
+    month = F.col(MONTH_PARTITION)
+    first = F.make_date(F.floor(month / 100).cast("int"), F.pmod(month, 100), F.lit(1))
+    calendar = (
+        snapshot.spark.range(1, numPartitions=1)
+        .select(F.explode(F.lit(months).cast("array<int>")).alias(MONTH_PARTITION))
+        .withColumn("date_id", F.explode(F.sequence(first, F.last_day(first))))
+    )
+    dated = facts.join(F.broadcast(calendar), [MONTH_PARTITION, "date_id"])
+    return dated.unionByName(facts.where(~month.isin(months)))

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators.cleaning import clean_ledger, conform_columns
 from tallyloom.operators.skew import over_all_cores
@@ -12,16 +13,19 @@ from tallyloom.schemas import (
     CATEGORY_MASTER,
     DIM_CATEGORY,
     FACTS,
+    FOREIGN_FILES,
     LEDGER_FIELDS,
+    LEDGER_FILES,
     LEDGER_LINES,
     LINE_IDS,
+    MODEL_SCORES,
     STAGED_CATEGORIES,
     STAGED_DATES,
     STAGED_FACTS,
     Table,
 )
 from tallyloom.sources.exports import export_csv
-from tallyloom.sources.scratch import new_folder
+from tallyloom.sources.scratch import new_output
 from tallyloom.sources.tables import TableFolder, open_tables
 from tallyloom.sources.warehouse import Warehouse
 
@@ -69,6 +73,12 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ledger(lines(spark, data_dir))
 
 
+def uploaded_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of whole files by name: the ledger files, and the foreign ones if delivered."""
+    foreign = [FOREIGN_FILES] if TableFolder(spark, data_dir).has(FOREIGN_FILES) else []
+    return {files.name: table(spark, data_dir, files) for files in (LEDGER_FILES, *foreign)}
+
+
 def staged_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(
         *[table(spark, data_dir, t) for t in (STAGED_CATEGORIES, STAGED_DATES, STAGED_FACTS)]
@@ -76,7 +86,7 @@ def staged_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output or new_output(spark, "warehouse"))
     log.info("Writing to the warehouse at %s.", warehouse.root)
     return warehouse
 
@@ -93,5 +103,17 @@ def working_copy(
 
 def deliver(rows: DataFrame, output: str | None, name: str) -> None:
     """Export a report that goes with a query's result."""
-    root = f"{output}/{name}" if output else new_folder(rows.sparkSession, name)
+    root = f"{output}/{name}" if output else new_output(rows.sparkSession, name)
     log.info("Exported %s to %s.", name, export_csv(rows, root))
+
+
+def store_scores(warehouse: Warehouse, model: str, **scores: float | None) -> None:
+    """Keep how well a model did, in place of its earlier scores."""
+    log.info("Scores of %s: %s", model, scores)
+    values = F.map_from_arrays(F.lit([*scores]), F.lit([*scores.values()]).cast("array<double>"))
+    rows = warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(model).alias("model"), F.explode(values).alias("measure", "value")
+    )
+    draft = warehouse.draft()
+    draft.upsert(MODEL_SCORES, rows)
+    draft.publish()

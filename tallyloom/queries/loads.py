@@ -4,7 +4,9 @@ The delivered tables are read-only, so a job that changes stored facts works on
 that copy in `output` the first time, and carries on from it on later runs.
 """
 
+import logging
 from contextlib import suppress
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import edits
 from tallyloom.operators.integrity import without_bad_rows
 from tallyloom.operators.star import Star, star_totals, with_category_columns
+from tallyloom.plans.consolidation import consolidate_categories
 from tallyloom.plans.corrections import (
     MONTHLY_TOTALS,
     merge_edits,
@@ -20,20 +23,30 @@ from tallyloom.plans.corrections import (
     store_monthly_totals,
 )
 from tallyloom.plans.incremental import load_lines
+from tallyloom.plans.purge import purge_dormant
 from tallyloom.plans.refresh import OnFault, Stage, refresh
 from tallyloom.plans.staging import append_batches, replace_star
+from tallyloom.plans.views import REPORT_VIEWS, open_warehouse, stack_views
 from tallyloom.queries import inputs
 from tallyloom.schemas import (
     DIM_CATEGORY,
     FACT_COLUMNS,
     FACT_EDITS,
     FACTS,
+    LEDGER_LINES,
+    MOVED_FACTS,
+    REPORT_REQUESTS,
     STAGED_FACTS,
     STAR_TABLES,
 )
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_folder
 from tallyloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# Unless told otherwise, a ledger is abandoned if it has had no fact since this day.
+DORMANT_SINCE = date(2024, 1, 1)
+
 
 def control_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the good lines, and show that the written star adds up to the built one."""
@@ -110,6 +123,53 @@ def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_consolidation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge misspelt categories into their master's, and return every fact's old and new one."""
+    warehouse = inputs.working_copy(spark, data_dir, output, DIM_CATEGORY, FACTS)
+    merged = consolidate_categories(warehouse, inputs.master(spark, data_dir))
+    facts = merged.read(FACTS).join(merged.read(MOVED_FACTS), "transaction_id", "left")
+    old_id = F.coalesce("old_category_id", "category_id").alias("old_category_id")
+    facts = facts.select("transaction_id", old_id, "category_id", "amount", "transaction_type")
+    return with_category_columns(facts, merged.read(DIM_CATEGORY))
+
+
+def dormant_ledger_purge(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date = DORMANT_SINCE
+) -> DataFrame:
+    """Erase long-abandoned ledgers, and count each account's rows that were kept and erased."""
+    warehouse = inputs.working_copy(spark, data_dir, output, FACTS, FACT_EDITS, REPORT_REQUESTS)
+    waiting = [inputs.table(spark, data_dir, table) for table in (STAGED_FACTS, LEDGER_LINES)]
+    uploads = inputs.uploaded_files(spark, data_dir).values()
+    purge = purge_dormant(warehouse, [*waiting, *uploads], since)
+    if purge.leftovers:
+        log.warning("Delete these folders of earlier runs to finish: %s", purge.leftovers)
+    return purge.accounts
+
+
+def live_report_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A drill: what a reader who opened the warehouse once sees after a merge, load and refresh."""
+    warehouse = inputs.working_copy(spark, data_dir, output, *STAR_TABLES)
+    lines, master = inputs.lines_to_load(spark, data_dir), inputs.master(spark, data_dir)
+    reader = spark.newSession()
+    open_warehouse(reader, warehouse.root)
+    seen = scratch_folder(spark).path
+
+    def read_views(stage: str) -> None:
+        stacked = stack_views({name: reader.table(name) for name in REPORT_VIEWS})
+        stacked.select(F.lit(stage).alias("stage"), "*").write.mode("append").parquet(seen)
+
+    read_views("stored")
+    merge_edits(warehouse, inputs.table(spark, data_dir, FACT_EDITS))
+    read_views("corrected")
+    load_lines(warehouse, lines, master)
+    read_views("loaded")
+    refresh(warehouse, lines, master, OnFault.REFUSE_UPLOAD)
+    read_views("refreshed")
+    return spark.read.parquet(seen)
+
+
 def _stop_before_the_facts(stage: Stage) -> None:
     if stage is Stage.DIMENSIONS_WRITTEN:
         raise InterruptedError("Stopped on purpose, with both dimensions written.")

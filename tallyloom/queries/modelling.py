@@ -1,17 +1,22 @@
 """Queries that turn raw lines and files into a ledger, and a ledger into a star."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import categories, star
 from tallyloom.plans.extract import extract_files, extract_lines
-from tallyloom.plans.recovery import RECOVERED_RECORDS, recover_files
+from tallyloom.plans.recovery import recover_files
 from tallyloom.plans.staging import import_tables
 from tallyloom.queries import inputs
-from tallyloom.schemas import DIM_CATEGORY, DIM_DATE, FACT_COLUMNS, LEDGER_FILES, QUARANTINE
-
-log = logging.getLogger(__name__)
+from tallyloom.schemas import (
+    DIM_CATEGORY,
+    DIM_DATE,
+    FACT_COLUMNS,
+    LEDGER_FILES,
+    QUARANTINE,
+    RECOVERED_RECORDS,
+    STAR_TABLES,
+    STAR_TOTALS,
+)
 
 
 def ledger_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,9 +36,14 @@ def csv_files_extract(spark: SparkSession, data_dir: str, output: str | None = N
 def refused_upload_repair(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The records recovered from refused files, with the conventions found in each file."""
-    files = inputs.table(spark, data_dir, LEDGER_FILES)
-    return recover_files(inputs.output_warehouse(spark, output), files).read(RECOVERED_RECORDS)
+    """Add what can be recovered from refused files to a copy of the star, and return the records.
+
+    Each has the conventions by which its file was read. The table `recovery_report` in `output`
+    tells why the other files stay refused.
+    """
+    warehouse = inputs.working_copy(spark, data_dir, output, *STAR_TABLES)
+    files, master = inputs.uploaded_files(spark, data_dir), inputs.master(spark, data_dir)
+    return recover_files(warehouse, files, master).read(RECOVERED_RECORDS)
 
 
 def category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +68,13 @@ def resolve_category_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_transform(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The facts of the good lines. Their two dimensions are written, and their totals logged."""
-    ledger = extract_lines(inputs.lines_to_load(spark, data_dir)).ledger
+    """The facts of the good lines. Their two dimensions and their `star_totals` are written."""
+    ledger = extract_lines(inputs.lines_to_load(spark, data_dir)).ledger_in_blocks
     built, totals = star.build_star(ledger, inputs.master(spark, data_dir))
-    dimensions = {DIM_CATEGORY: built.dim_category, DIM_DATE: built.dim_date}
-    import_tables(inputs.output_warehouse(spark, output), dimensions)
-    log.info("Built a star with these totals: %s", totals.first())
+    tables = {
+        DIM_CATEGORY: built.dim_category,
+        DIM_DATE: built.dim_date,
+        STAR_TOTALS: star.as_measures(totals),
+    }
+    import_tables(inputs.output_warehouse(spark, output), tables)
     return built.facts.select(*FACT_COLUMNS)

@@ -1,6 +1,8 @@
-"""Queries that fit a model to the stored facts. Those that predict log how well they did."""
+"""Queries that fit a model to the stored facts.
+
+Those that predict store how well they did in the table `model_scores` of their `output`.
+"""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +12,6 @@ from tallyloom.plans.staging import import_tables
 from tallyloom.queries import inputs
 from tallyloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Unless told otherwise, models learn from what came before these days and are tested on the rest.
 TRAINING_CUTOFF = date(2024, 7, 1)
 FIRST_FORECAST_MONTH = date(2024, 10, 1)
@@ -36,26 +36,38 @@ def category_classifier(
     labelled = classifier.with_labels(*inputs.categorised_facts(spark, data_dir))
     examples, others = classifier.split_by_date(labelled, cutoff)
     model = {classifier.CATEGORY_RULES: classifier.train_rules(examples)}
-    saved = import_tables(inputs.output_warehouse(spark, output), model)
-    rules = saved.read(classifier.CATEGORY_RULES)
+    warehouse = inputs.output_warehouse(spark, output)
+    rules = import_tables(warehouse, model).read(classifier.CATEGORY_RULES)
     suggestions = materialize(classifier.suggest_categories(others, rules, "actual_category"))
-    log.info("Accuracy on the held-out facts: %s", classifier.accuracy(suggestions))
+    inputs.store_scores(warehouse, "category_classifier", accuracy=classifier.accuracy(suggestions))
     return suggestions
 
 
 def expense_forecast(
-    spark: SparkSession, data_dir: str, first_month: date = FIRST_FORECAST_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = FIRST_FORECAST_MONTH,
+    output: str | None = None,
 ) -> DataFrame:
     """Every account's expenses for three months ahead, beside what really happened."""
     forecasts = materialize(forecast.forecast_expenses(inputs.facts(spark, data_dir), first_month))
-    log.info("Mean absolute errors: %s", forecast.mean_absolute_errors(forecasts).asDict())
+    errors = forecast.mean_absolute_errors(forecasts)
+    inputs.store_scores(
+        inputs.output_warehouse(spark, output),
+        "expense_forecast",
+        mean_absolute_error=errors.forecast,
+        baseline_mean_absolute_error=errors.baseline,
+    )
     return forecasts
 
 
-def deficit_risk(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def deficit_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, output: str | None = None
+) -> DataFrame:
     """The chance that an account overspends in a month, beside whether it did."""
     predictions = deficit.deficit_risk(inputs.facts(spark, data_dir), cutoff)
-    log.info("Area under the ROC curve: %s", deficit.area_under_roc(predictions))
+    area = deficit.area_under_roc(predictions)
+    inputs.store_scores(inputs.output_warehouse(spark, output), "deficit_risk", area_under_roc=area)
     return predictions
 
 

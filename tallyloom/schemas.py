@@ -15,6 +15,8 @@ BALANCE = "decimal(23,2)"
 # What an owner types into a ledger, and what is stamped on each line when it arrives.
 LEDGER_FIELDS = ("date", "description", "category", "amount", "type")
 LINE_IDS = ("line_id", "upload_id", "account_id")
+# The map in which lines from CSV files carry their other columns, which differ from file to file.
+EXTRAS = "extras"
 
 # The column by which large tables are split into folders, as a number like 202403.
 MONTH_PARTITION = "year_month"
@@ -115,6 +117,8 @@ QUARANTINE = Table(
 CONTROL_TOTALS = Table(
     "control_totals", {"measure": "string", "before_load": BALANCE, "after_load": BALANCE}
 )
+DAMAGED_FILES = Table("damaged_files", {"file": "string", "fault": "string"})
+EXTRA_NULL_COUNTS = Table("extra_null_counts", {"column_name": "string", "null_count": "bigint"})
 EDIT_COLUMNS = {
     "edit_id": "bigint",
     "transaction_id": "bigint",
@@ -123,6 +127,71 @@ EDIT_COLUMNS = {
     **FACT_VALUES,
 }
 APPLIED_EDITS = Table("applied_edits", EDIT_COLUMNS, key=("transaction_id",))
+_CONVENTIONS = dict.fromkeys(("delimiter", "date_order", "decimal_mark"), "string")
+RECOVERED_RECORDS = Table(
+    "recovered_records",
+    {
+        "source": "string",
+        "file_id": "bigint",
+        "record_no": "bigint",
+        "account_id": "bigint",
+        "date": "date",
+        "description": "string",
+        "category": "string",
+        "amount": AMOUNT,
+        "type": "string",
+        **_CONVENTIONS,
+    },
+    key=("source", "file_id", "record_no"),
+)
+RECOVERY_REPORT = Table(
+    "recovery_report",
+    {
+        "source": "string",
+        "file_id": "bigint",
+        "status": "string",
+        "outcome": "string",
+        "records": "bigint",
+        **_CONVENTIONS,
+    },
+    key=("source", "file_id"),
+)
+CATEGORY_MERGES = Table(
+    "category_merges",
+    {
+        "old_category_id": "bigint",
+        "old_category_name": "string",
+        "category_id": "bigint",
+        "category_name": "string",
+        "facts_moved": "bigint",
+    },
+)
+MOVED_FACTS = Table(
+    "moved_facts",
+    {"transaction_id": "bigint", "old_category_id": "bigint"},
+    key=("transaction_id",),
+)
+STAR_HISTORY = (
+    LOADED_LINES,
+    QUARANTINE,
+    CONTROL_TOTALS,
+    DAMAGED_FILES,
+    EXTRA_NULL_COUNTS,
+    APPLIED_EDITS,
+    RECOVERED_RECORDS,
+    RECOVERY_REPORT,
+    CATEGORY_MERGES,
+    MOVED_FACTS,
+)
+
+# What queries report beside their results.
+
+STAR_TOTALS = Table("star_totals", {"measure": "string", "value": BALANCE})
+MODEL_SCORES = Table(
+    "model_scores",
+    {"model": "string", "measure": "string", "value": "double"},
+    key=("model", "measure"),
+)
 
 # Inputs.
 
@@ -144,6 +213,7 @@ LEDGER_FILES = Table(
         "content": "string",
     },
 )
+FOREIGN_FILES = Table("foreign_files", LEDGER_FILES.columns)
 CATEGORY_MASTER = Table(
     "category_master", {"category": "string", "category_name": "string", "category_type": "string"}
 )

@@ -1,11 +1,14 @@
 """CSV exports in which each new export takes the place of the one before."""
 
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.files import FreshFolder, discard_if_own
 from tallyloom.sources.manifests import latest_version, publish_manifest, read_manifest
 
+log = logging.getLogger(__name__)
+
 # Doubled quotes, and no trimming: what is written reads back unchanged.
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -18,16 +21,21 @@ CSV_WRITE_OPTIONS = {
 def export_csv(rows: DataFrame, root: str) -> str:
     """Write headed CSV files, make them the current export, and return their folder.
 
-    The earlier export stays current until the new one is complete.
+    The earlier export stays current until the new one is complete. It is then removed if this run
+    wrote it. The library deletes nothing else, so one from another run is named in a warning.
     """
     spark = rows.sparkSession
-    version = latest_version(spark, root) + 1
-    folder = f"export-{version}-{uuid.uuid4().hex[:12]}"
-    rows.write.options(**CSV_WRITE_OPTIONS).csv(f"{root}/{folder}")
-    publish_manifest(spark, root, version, {"folder": folder})
-    return f"{root}/{folder}"
+    version = latest_version(spark, root)
+    earlier = current_export(spark, root) if version else None
+    folder = FreshFolder(spark, root, f"export-{version + 1}")
+    rows.write.options(**CSV_WRITE_OPTIONS).csv(folder.path)
+    publish_manifest(spark, root, version + 1, {"folder": folder.name})
+    if earlier and not discard_if_own(spark, earlier):
+        log.warning("The export in %s is superseded and can be deleted.", earlier)
+    return folder.path
 
 
 def current_export(spark: SparkSession, root: str) -> str:
     """The folder of the newest complete export."""
-    return f"{root}/{read_manifest(spark, root, latest_version(spark, root))['folder']}"
+    manifest = read_manifest(spark, root, latest_version(spark, root))
+    return f"{root.rstrip('/')}/{manifest['folder']}"

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made and not yet discarded.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder on a Hadoop file system."""
@@ -15,6 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """One spelling for all the paths that mean this place."""
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """The bytes in and below this place."""
         return self._system.getContentSummary(self._path).getLength()
@@ -57,6 +64,17 @@ class FreshFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
+        _own_folders.add(self.path)
 
     def discard(self) -> None:
         self._system.delete(self._path, True)
+        _own_folders.discard(self.path)
+
+
+def discard_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a fresh folder of this run, or a partition of one. Any other path stays: False."""
+    if is_own := not _own_folders.isdisjoint([path, path.rpartition("/")[0]]):
+        place = Location(spark, path)
+        place._system.delete(place._path, True)
+        _own_folders.discard(path)
+    return is_own

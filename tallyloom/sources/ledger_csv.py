@@ -1,79 +1,94 @@
 """Ledger lines from headed CSV files, each file's columns being bound by its own header.
 
-Spark's reader takes one file's header for all of them, which silently mixes up files whose columns
-come in another order. So the files are read by position, and a table of their headers says
-which position holds what.
+Every file is read in one way, as splittable text under the grammar of `functions.csv_text`, so its
+rows depend neither on its size nor on the files beside it. Most lines are plainly whole records.
+The others are stored apart: headers, and pieces of records with a line break inside quotes. Only
+they are shuffled to be put together.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.errors import SourceError
 from tallyloom.functions.csv_text import (
     can_close_quote,
+    field_count,
     header_names,
-    is_well_quoted,
     split_fields,
+    without_return,
 )
-from tallyloom.functions.text import column
 from tallyloom.operators.skew import lookup_join, ordered_window, row_number, running_sum
-from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS, require_columns
+from tallyloom.schemas import EXTRAS, LEDGER_FIELDS, LINE_IDS, require_columns
 from tallyloom.sources.files import Location
 from tallyloom.sources.multiline_csv import records_from_lines
 from tallyloom.sources.scratch import materialize
 
-MAX_COLUMN_SETS = 1000
 DEFAULT_ACCOUNT_ID = 1
-# A file with line breaks inside quotes is read by a single task only up to this size.
-MAX_UNSPLIT_BYTES = 1 << 30
 
-_FILE_OPTIONS = {"recursiveFileLookup": True}
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "columnNameOfCorruptRecord": "_misfit",
-}
+_SPLIT = ["_file", "_split"]
 
 
-def read_ledger_csv(
+@dataclass(frozen=True)
+class CsvSource:
+    """The lines of the sound files, and each damaged `file` with its `fault`."""
+
+    lines: DataFrame
+    damaged_files: DataFrame
+
+    def require_sound(self) -> None:
+        if damaged := self.damaged_files.orderBy("file").first():
+            raise SourceError(f"{damaged.file} has {damaged.fault}")
+
+
+def read_ledger_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """The lines of `scan_ledger_csv`. Fails, naming it, if a file is damaged."""
+    source = scan_ledger_csv(spark, path, **options)
+    source.require_sound()
+    return source.lines
+
+
+def scan_ledger_csv(
     spark: SparkSession,
     path: str,
     *,
     required: Sequence[str] = LEDGER_FIELDS,
     account_id: int = DEFAULT_ACCOUNT_ID,
-) -> DataFrame:
-    """Read a file, or all files below a folder, as raw lines: three ids, then columns of text.
+) -> CsvSource:
+    """Read a file, or all files below a folder, as raw lines.
 
-    Files need only the five ledger columns. Without `line_id`, lines are numbered through the files
-    in path order; without `upload_id`, each file is an upload; without `account_id`, all lines
-    belong to the account given here.
+    A line has three ids, the five ledger fields as text, and a map of its file's `extras`, in which
+    blank names are numbered. Without `line_id`, lines are numbered through the files in path order;
+    without `upload_id`, each file is an upload; without `account_id`, all lines belong to the
+    account given here.
 
-    A record with too many or too few fields fails whichever job reads it. Inside `source_errors()`,
-    that is a `SourceError`.
+    A file with broken quoting or a ragged record is damaged, and gives no lines. Absent or colliding
+    columns fail the scan. An id that is no number fails whichever job reads it; inside
+    `source_errors()`, that is a `SourceError`.
     """
     path = str(path)
     if not Location(spark, path).exists():
         raise SourceError(f"Source not found: {path}")
-    headers = materialize(_headers(spark, path))
-    column_sets = _column_sets(headers, path)
-    names = _checked_names(column_sets, required)
-    if "upload_id" not in names:
-        headers = materialize(ordered_window(headers, [], ["_file"], upload_id=row_number()))
-
-    lines = _bind_columns(_records(spark, path, column_sets), headers, names)
-    if "line_id" not in names:
-        lines = _number_lines(materialize(lines))
-    if "account_id" not in names:
+    records, splits = _records(materialize(_text_lines(spark, path), partition_by="is_plain"))
+    files = materialize(_files(splits))
+    given_ids = _checked_ids(files, records, required, path)
+    if "upload_id" not in given_ids:
+        files = materialize(ordered_window(files, [], ["_file"], upload_id=row_number()))
+    sound = files.where(F.isnull("fault"))
+
+    lines = _bind_columns(records, sound, given_ids)
+    if "line_id" not in given_ids:
+        lines = _number_lines(lines, splits, sound)
+    if "account_id" not in given_ids:
         lines = lines.withColumn("account_id", F.lit(account_id).cast("bigint"))
-    return lines.select(*LINE_IDS, *[column(name) for name in names if name not in LINE_IDS])
+    damaged = files.where(F.isnotnull("fault")).select(F.col("_file").alias("file"), "fault")
+    return CsvSource(lines.select(*LINE_IDS, *LEDGER_FIELDS, EXTRAS), damaged)
 
 
 @contextmanager
@@ -87,144 +102,139 @@ def source_errors() -> Iterator[None]:
         raise SourceError(error.getMessageParameters()["errorMessage"]) from error
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's column `names` and `size`, and whether it `is_multiline` or `is_cut_off`."""
-    line, row = F.col("line"), F.col("_row")
-    # Only a line that could be a ledger's header is kept. The rest collapse into a row per split.
-    names_a_field = reduce(or_, [F.lower(line).contains(name) for name in LEDGER_FIELDS])
-
-    def last(name: str) -> Column:
-        return F.max(F.when(F.isnotnull(name), F.array("_split", name)))
-
-    files = (
-        _text_lines(spark.read.options(**_FILE_OPTIONS).text(path))
-        .where(F.trim(line) != "")
-        .groupBy("_file", "size", "_split", F.when(names_a_field, line).alias("candidate"))
-        .agg(
-            F.min(row).alias("first"),
-            F.max(F.when(~is_well_quoted(line), row)).alias("opening"),
-            F.max(F.when(can_close_quote(line), row)).alias("closing"),
-        )
-        .groupBy("_file", "size")
-        .agg(
-            F.min_by("candidate", F.array("_split", "first")).alias("line"),
-            last("opening").isNotNull().alias("is_multiline"),
-            (last("opening") > F.coalesce(last("closing"), F.array())).alias("is_cut_off"),
-        )
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its origin and its shape. The scan leaves out a leading byte-order mark."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+        field_count(without_return(F.col("value"))).alias("width"),
+        can_close_quote(without_return(F.col("value"))).alias("closes"),
     )
-    names = F.transform(header_names(line), lambda name: F.regexp_replace(name, "^$", "unnamed"))
-    return files.withColumn("names", F.coalesce(names, F.array())).drop("line")
-
-
-def _column_sets(headers: DataFrame, path: str) -> list[Row]:
-    """One row for each set of columns in use, whatever their order."""
-    sets = headers.groupBy(F.sort_array("names")).agg(
-        F.min("_file").alias("first_file"),
-        F.min_by("names", "_file").alias("names"),
-        F.max("size").alias("largest"),
-        F.max(F.when(F.col("is_multiline"), F.col("size")).otherwise(0)).alias("largest_multiline"),
-        F.min(F.when(F.col("is_cut_off"), F.col("_file"))).alias("cut_off_file"),
+    may_be_header = reduce(and_, [F.lower("line").contains(name) for name in LEDGER_FIELDS])
+    is_wide = F.coalesce("width", F.lit(0)) >= len(LEDGER_FIELDS)
+    is_plain = is_wide & ~F.col("closes") & ~may_be_header
+    return lines.withColumns({"opens": F.isnull("width"), "is_plain": is_plain})
+
+
+def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every `record`, headers included, and summaries of them by split."""
+    plain, others = lines.where("is_plain"), lines.where("NOT is_plain")
+
+    def as_records(whole: DataFrame) -> DataFrame:
+        return whole.select(*_SPLIT, "_row", without_return(F.col("line")).alias("record"), "width")
+
+    splits = materialize(_summaries(plain, F.lit(None).cast("string")))
+    joined = materialize(records_from_lines(others))
+    # A line that looks plain may still lie inside quotes. Splits where one could are redone whole.
+    gaps = joined.where("may_lack_lines").selectExpr("_file AS file", "_split AS start", "last_split")
+    spanned = F.expr("_file = file AND _split BETWEEN start AND last_split")
+    doubtful = splits.join(gaps.distinct(), spanned, "left_semi").select(*_SPLIT)
+    if not gaps.isEmpty():
+        doubtful = materialize(doubtful)
+        redone = lookup_join(plain, doubtful, _SPLIT, "left_semi", spread_by=["_row"])
+        joined = materialize(records_from_lines(others.unionByName(redone)))
+        plain = lookup_join(plain, doubtful, _SPLIT, "left_anti", spread_by=["_row"])
+        splits = splits.join(doubtful, _SPLIT, "left_anti")
+    records = as_records(plain).unionByName(joined.drop("may_lack_lines", "last_split"))
+    return records, splits.unionByName(_summaries(joined, F.min_by("record", "_row")))
+
+
+def _summaries(records: DataFrame, first_record: Column) -> DataFrame:
+    return records.groupBy(*_SPLIT).agg(
+        F.count("*").alias("records"),
+        F.min("_row").alias("first_row"),
+        first_record.alias("first_record"),
+        F.min(F.coalesce("width", F.lit(0))).alias("narrowest"),
+        F.max("width").alias("widest"),
     )
-    found = sets.take(MAX_COLUMN_SETS + 1)
-    if not found:
-        raise SourceError(f"No CSV header found in {path}")
-    if len(found) > MAX_COLUMN_SETS:
-        raise SourceError(f"The files in {path} have over {MAX_COLUMN_SETS} sets of columns")
-    return sorted(found, key=lambda row: row.first_file)
 
 
-def _checked_names(column_sets: list[Row], required: Sequence[str]) -> list[str]:
-    """All column names in use. Fails on the first file that is unfit."""
-    extra = sorted({name for row in column_sets for name in row.names} - set(LEDGER_FIELDS))
-    # An id column can't be made up for some files and given in others.
-    needed = [*required, *[name for name in LINE_IDS if name in extra]]
-    for row in column_sets:
-        require_columns(row.names, needed, row.first_file)
-        if row.cut_off_file:
-            raise SourceError(f"{row.cut_off_file} has broken quoting")
-    return [*LEDGER_FIELDS, *extra]
-
-
-def _records(spark: SparkSession, path: str, column_sets: list[Row]) -> DataFrame:
-    """Every record's values by position, and how many it really has."""
-    widest = max((row.names for row in column_sets), key=len)
-    schema = StructType([StructField(name, StringType()) for name in [*widest, "_misfit"]])
-    cells = F.array(*[column(name) for name in widest])
-    # Spark hands over the text of each record that isn't exactly as wide as the schema.
-    misfit = F.btrim("_misfit", F.lit("\r\n"))
-    width = F.when(misfit.isNull(), len(widest)).otherwise(F.size(split_fields(misfit)))
-
-    def scan(files: Column, multiline: bool) -> DataFrame:
-        reader = spark.read.schema(schema).options(**_FILE_OPTIONS, **_CSV_OPTIONS)
-        records = reader.csv(path, multiLine=multiline).where(files)
-        return records.select(*_origin(), cells.alias("_cells"), width.alias("_width"))
-
-    # Spark picks files by their size while planning, so each is opened by only one of these scans.
-    # Those larger than the largest with quoted line breaks are safe to split anywhere.
-    size, largest_multiline = _file_size(), max(row.largest_multiline for row in column_sets)
-    scans = []
-    if any(row.largest > largest_multiline for row in column_sets):
-        scans.append(scan(size > largest_multiline, multiline=False))
-    if largest_multiline:
-        scans.append(scan(size <= min(largest_multiline, MAX_UNSPLIT_BYTES), multiline=True))
-    if largest_multiline > MAX_UNSPLIT_BYTES:
-        huge = size.between(MAX_UNSPLIT_BYTES + 1, largest_multiline)
-        scans.append(_reassembled_records(spark, path, huge))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _reassembled_records(spark: SparkSession, path: str, files: Column) -> DataFrame:
-    text = spark.read.options(**_FILE_OPTIONS).text(path, lineSep="\n").where(files)
-    records = records_from_lines(_text_lines(text))
-    records = records.withColumn("_cells", split_fields(F.col("record")))
-    return records.withColumn("_width", F.size("_cells")).drop("record")
-
-
-def _bind_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    places = F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-    made_up = [name for name in LINE_IDS if name in headers.columns]
-    layouts = headers.select(
-        "_file", *made_up, places.alias("_places"), F.size("names").alias("_header_width")
+def _files(splits: DataFrame) -> DataFrame:
+    """Each file's column `names`, where its header lies, and its `fault` if it has one."""
+    fault = F.when(F.min("narrowest") == 0, "broken quoting").when(
+        F.min("narrowest") != F.max("widest"), "a record with more or fewer fields than its header"
     )
-    values = {name: F.get("_cells", F.col("_places")[index]) for index, name in enumerate(names)}
-    for name in set(LINE_IDS) & set(names):
-        values[name] = F.coalesce(values[name].try_cast("bigint"), _complaint(f"no valid {name}"))
-    fits = F.when(F.col("_width") == F.col("_header_width"), True)
-    return (
-        lookup_join(records, layouts, ["_file"], "left", spread_by=["_split", "_row"])
-        .where(fits.otherwise(_complaint("more or fewer fields than its header")))
-        .select(
-            "_file", "_split", "_row", *made_up, *[value.alias(n) for n, value in values.items()]
-        )
+    header = F.min(F.struct("_split", "first_row", "first_record")).alias("header")
+    files = splits.groupBy("_file").agg(header, fault.alias("fault"))
+    return files.select(
+        "_file",
+        _column_names(F.col("header.first_record")).alias("names"),
+        F.col("header.first_row").alias("header_row"),
+        "fault",
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add `line_id` without shuffling the lines: `_row` already counts up within each split."""
-    split = ["_file", "_split"]
-    rows = F.max("_row") - F.min("_row") + 1
-    sizes = lines.groupBy(*split).agg(rows.alias("_rows"), F.max("_row").alias("_last_row"))
-    ends = ordered_window(materialize(sizes), [], split, _last_id=running_sum(F.col("_rows")))
-    numbered = lookup_join(lines, materialize(ends), split, spread_by=["_row"])
-    return numbered.withColumn("line_id", F.col("_last_id") - (F.col("_last_row") - F.col("_row")))
+def _column_names(header: Column) -> Column:
+    def filled(name: Column, place: Column) -> Column:
+        return F.when(name == "", F.concat(F.lit("unnamed: "), place.cast("string"))).otherwise(name)
 
+    return F.coalesce(F.transform(header_names(header), filled), F.array())
 
-def _text_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text scan, which leaves out a leading byte-order mark, with their origin."""
-    return text.select(*_origin(), _file_size(), text.value.alias("line"))
 
+def _checked_ids(
+    files: DataFrame, records: DataFrame, required: Sequence[str], path: str
+) -> list[str]:
+    """The id columns that the files bring. Fails on the first file whose header is unfit."""
+    # A file whose quoting breaks before any header is found is merely damaged.
+    has_header = (F.size("names") > 0) | ~F.col("fault").eqNullSafe("broken quoting")
 
-def _origin() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-    ]
+    def first_file(unfit: Column) -> Column:
+        return F.min(F.when(unfit & has_header, F.struct("_file", "header_row")))
+
+    lacks_required = F.size(F.array_except(F.lit(list(required)), "names")) > 0
+    collides = F.size(F.array_distinct("names")) < F.size("names")
+    has_ids = [F.array_contains("names", name) for name in LINE_IDS]
+    count, unfit, used, lacking = files.agg(
+        F.count("*"),
+        first_file(lacks_required | collides),
+        F.array(*map(F.bool_or, has_ids)),
+        F.array(*[first_file(~has_id) for has_id in has_ids]),
+    ).first()
+    if not count:
+        raise SourceError(f"No CSV header found in {path}")
+    # An id column can't be made up for some files and given in others.
+    given = {name: file for name, file, is_used in zip(LINE_IDS, lacking, used) if is_used}
+    if offenders := [file for file in (unfit, *given.values()) if file]:
+        file, row = min(offenders)
+        (names,) = records.where(F.col("_row") == row).select(_column_names(F.col("record"))).first()
+        require_columns(names, [*required, *given], file)
+    return list(given)
 
 
-def _file_size() -> Column:
-    return F.col("_metadata.file_size").alias("size")
+def _bind_columns(records: DataFrame, files: DataFrame, given_ids: list[str]) -> DataFrame:
+    known = [*given_ids, *LEDGER_FIELDS]
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("names", name).cast("int") - 1)
+
+    def value(place: Column) -> Column:
+        return F.nullif(F.get("cells", place), F.lit(""))
+
+    extras = F.array_except("names", F.lit(known))
+    layouts = files.withColumns(
+        {"places": places(F.lit(known)), "extra_names": extras, "extra_places": places(extras)}
+    )
+    values = {name: value(F.col("places")[index]) for index, name in enumerate(known)}
+    for name in given_ids:
+        complaint = F.concat("_file", F.lit(f" has a record with no valid {name}"))
+        values[name] = F.coalesce(values[name].try_cast("bigint"), F.raise_error(complaint))
+    values[EXTRAS] = F.map_from_arrays("extra_names", F.transform("extra_places", value))
+    return (
+        lookup_join(records, layouts.drop("names"), ["_file"], spread_by=["_row"])
+        .where("_row != header_row")
+        .withColumn("cells", split_fields(F.col("record")))
+        .withColumns(values)
+    )
 
 
-def _complaint(fault: str) -> Column:
-    return F.raise_error(F.concat(F.col("_file"), F.lit(f" has a record with {fault}")))
+def _number_lines(lines: DataFrame, splits: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `line_id`. A window covers one split, and a running total carries on from the last."""
+    data_records = F.col("records") - (F.col("first_row") == F.col("header_row")).cast("int")
+    sizes = splits.join(files, "_file").groupBy(*_SPLIT).agg(F.sum(data_records).alias("size"))
+    ends = ordered_window(materialize(sizes), [], _SPLIT, end=running_sum(F.col("size")))
+    starts = materialize(ends.select(*_SPLIT, F.expr("end - size AS lines_before")))
+    in_split = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("_row"))
+    numbered = lookup_join(lines, starts, _SPLIT, spread_by=["_row"])
+    return numbered.withColumn("line_id", F.col("lines_before") + in_split)

@@ -11,11 +11,20 @@ from pyspark.sql import SparkSession
 from tallyloom.errors import ConcurrentWriteError, WarehouseNotFoundError
 from tallyloom.sources.files import Location
 
+# The newest version seen under each root, so that a long history is listed only once.
+_last_seen: dict[str, int] = {}
+
 
 def latest_version(spark: SparkSession, root: str) -> int:
     """The number of the newest manifest; 0 if there is none."""
-    name = Location(spark, f"{root}/_versions/*.json").last_match()
-    return int(name.removesuffix(".json")) if name else 0
+    version = _last_seen.get(root, 0)
+    if not version or not _manifest(spark, root, version).exists():
+        name = Location(spark, f"{root}/_versions/*.json").last_match()
+        version = int(name.removesuffix(".json")) if name else 0
+    while version and _manifest(spark, root, version + 1).exists():
+        version += 1
+    _last_seen[root] = version
+    return version
 
 
 def read_manifest(spark: SparkSession, root: str, version: int) -> dict:

@@ -1,4 +1,4 @@
-"""Records of CSV files that have line breaks inside quotes and are too large for one task.
+"""Records of CSV files that have line breaks inside quotes, whatever the size of the files.
 
 A task that starts in the middle of such a file can't tell whether it stands inside quotes. But
 each line shows what it would do in either case. Most change nothing. Some settle the matter: after
@@ -6,10 +6,10 @@ them a quote is open, or is closed, whatever came before. A few flip it. So a li
 quotes if the last settling line before it, and the number of flips since, say so.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.csv_text import can_close_quote, is_well_quoted
+from tallyloom.functions.csv_text import field_count, without_return
 from tallyloom.operators.skew import last_before, ordered_window, running_sum
 from tallyloom.sources.scratch import materialize
 
@@ -17,32 +17,47 @@ _FILE, _PLACE = ["_file"], ["_split", "_row"]
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
-    """From each file's `line`s, cut at line feeds, to the `record`s after its header.
+    """From stored `line`s, cut at line feeds, to the `record`s that aren't blank, and their `width`.
 
-    A record has the `_file`, `_split` and `_row` of its first line.
+    A line says whether it `opens` a quote from outside, and whether it `closes` one from inside.
+    Lines that do neither may be left out; a record that could have held one `may_lack_lines`. A
+    record has the `_file`, `_split` and `_row` of its first line, and a `last_split`.
     """
-    line = _without_return(F.col("line"))
+    single = {"last_split": F.col("_split"), "may_lack_lines": F.lit(False)}
+    columns = [*_FILE, *_PLACE, *single, without_return(F.col("line")).alias("record")]
+    if lines.where("opens").isEmpty():
+        records = lines.withColumns(single).select(*columns)
+    else:
+        lines = materialize(_with_quote_state(lines))
+        is_piece = F.col("starts_inside") | F.col("opens")
+        whole = lines.where(~is_piece).withColumns(single).select(*columns)
+        records = whole.unionByName(_joined(lines.where(is_piece)).select(*columns))
+    return records.where(F.trim("record") != "").withColumn("width", field_count(F.col("record")))
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
     opens, closes = F.col("opens"), F.col("closes")
-    lines = lines.withColumns({"opens": ~is_well_quoted(line), "closes": can_close_quote(line)})
-    flip, has_text = (opens & closes).cast("int"), F.trim(line) != ""
-    counts = {"flips": running_sum(flip), "number": running_sum(has_text.cast("int"))}
-    lines = ordered_window(materialize(lines), _FILE, _PLACE, **counts)
+    flip = (opens & closes).cast("int")
+    lines = materialize(ordered_window(lines, _FILE, _PLACE, flips=running_sum(flip)))
     settled = last_before(F.when(opens != closes, opens.cast("int") - F.col("flips")))
-    lines = materialize(ordered_window(materialize(lines), _FILE, _PLACE, settled=settled))
     starts_inside = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 1
+    lines = ordered_window(lines, _FILE, _PLACE, settled=settled)
+    return lines.select(*_FILE, *_PLACE, "line", "opens", starts_inside.alias("starts_inside"))
 
-    whole = lines.where(~starts_inside & ~opens & has_text & (F.col("number") > 1))
-    record_no = running_sum((~starts_inside).cast("int"))
-    joined = (
-        ordered_window(lines.where(starts_inside | opens), _FILE, _PLACE, record_no=record_no)
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    record_no = running_sum((~F.col("starts_inside")).cast("int"))
+    first, last = F.element_at("parts", 1), F.element_at("parts", -1)
+    skips_rows = last["_row"] - first["_row"] >= F.size("parts")
+    return (
+        ordered_window(pieces, _FILE, _PLACE, record_no=record_no)
         .groupBy(*_FILE, "record_no")
         .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "line"))).alias("parts"))
-        .withColumns({name: F.col("parts")[0][name] for name in _PLACE})
-        .withColumn("line", F.array_join("parts.line", "\n"))
+        .select(
+            *_FILE,
+            *[first[name].alias(name) for name in _PLACE],
+            last["_split"].alias("last_split"),
+            (skips_rows | (last["_split"] != first["_split"])).alias("may_lack_lines"),
+            F.array_join("parts.line", "\n").alias("line"),
+        )
     )
-    columns = [*_FILE, *_PLACE, line.alias("record")]
-    return whole.select(*columns).unionByName(joined.select(*columns))
-
-
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

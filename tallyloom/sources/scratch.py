@@ -1,6 +1,7 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,6 +12,7 @@ from tallyloom.errors import LedgerError
 from tallyloom.sources.files import FreshFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.tallyloom.outputDir"
 
 _scope: ContextVar[list[FreshFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -27,23 +29,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that was given no place of its own."""
-    return FreshFolder(spark, shared_folder(spark), f"tallyloom-{label}").path
+def new_output(spark: SparkSession, label: str) -> str:
+    """An unused path for output that was given no place of its own.
 
+    It lies in the output folder, or else in Spark's warehouse folder, so it outlasts scratch data.
+    """
+    parent = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{parent.rstrip('/')}/tallyloom-{label}-{uuid.uuid4().hex}"
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, as a Parquet table, and read that back.
 
-    This cuts lineage as a checkpoint does. In addition, later passes read only the columns that
-    they use, and Spark knows the table's true size when it chooses how to join it.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> FreshFolder:
+    """A new folder in the shared one, which the enclosing `scratch_scope` will discard."""
     folder = FreshFolder(spark, shared_folder(spark), "tallyloom-step")
     if (made := _scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once, as a Parquet table, and read that back.
+
+    This cuts lineage as a checkpoint does. In addition, later passes read only the columns that
+    they use, and Spark knows the table's true size when it chooses how to join it. To read a few
+    marked rows without scanning the rest, `partition_by` the column that marks them.
+    """
+    path = scratch_folder(rows.sparkSession).path
+    (rows.write.partitionBy(partition_by) if partition_by else rows.write).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ every table. Files of earlier versions are never touched, so running reports kee
 """
 
 import threading
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from operator import itemgetter
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import ConcurrentWriteError
 from tallyloom.functions.months import month_partition
+from tallyloom.operators.skew import fits_broadcast
 from tallyloom.schemas import MONTH_PARTITION, Table
-from tallyloom.sources.files import FreshFolder
+from tallyloom.sources.files import FreshFolder, Location
 from tallyloom.sources.manifests import latest_version, publish_manifest, read_manifest
 
 # Upserted rows wait beside a table until they reach this share of its size. A small batch then
@@ -28,7 +30,8 @@ SMALL_FOLDER_BYTES = 64 << 20
 
 _WRITE, _ORDER, _DELETED = "write", "_change_order", "_deleted"
 # Streams in one application take turns, so that they don't race for a version number.
-_publishing = threading.Lock()
+publishing = threading.RLock()
+_followers: dict[str, Callable[["Snapshot"], object]] = {}
 
 
 @dataclass(frozen=True)
@@ -176,7 +179,7 @@ class Draft(Snapshot):
         Other jobs may have published since the draft began. That is refused only if they changed
         a table that this draft has read or written.
         """
-        with _publishing:
+        with publishing:
             newest = Warehouse(self.spark, self.root).draft()
             for name in self._used:
                 if newest._tables.get(name) != self._tables_at_start.get(name):
@@ -188,7 +191,10 @@ class Draft(Snapshot):
                 "stream_batches": newest.stream_batches | self._applied_batches,
             }
             publish_manifest(self.spark, self.root, newest.version + 1, manifest)
-        return Snapshot(self.spark, self.root, newest.version + 1, manifest)
+            published = Snapshot(self.spark, self.root, newest.version + 1, manifest)
+            if follower := _followers.get(Location(self.spark, self.root).uri()):
+                follower(published)
+        return published
 
     def _add(self, table: Table, rows: DataFrame) -> int:
         rows = _with_partition(table, table.conform(rows))
@@ -211,7 +217,13 @@ class Draft(Snapshot):
             return set()
         keys = self._changes(table, files).select(*table.key)
         levels = [_WRITE, MONTH_PARTITION] if table.month_of else [_WRITE]
-        changed = self._stored_rows(table, files).join(keys, list(table.key), "left_semi")
+        stored = self._stored_rows(table, files)
+        if fits_broadcast(keys):
+            changed = stored.join(F.broadcast(keys), list(table.key), "left_semi")
+        else:
+            # So many keys touch most folders in their range, so finding out isn't worth a shuffle.
+            ends = [keys.agg(end(table.key[0])).scalar() for end in (F.min, F.max)]
+            changed = stored.where(F.col(table.key[0]).between(*ends))
         # At most one row comes back for each folder that the manifest lists.
         found = changed.select(*levels).distinct().collect()
         return {"/".join(f"{level}={row[level]}" for level in levels) for row in found}
@@ -267,6 +279,10 @@ class Warehouse:
         """One table as it is now; empty if nothing has been published yet."""
         return self.draft().read(table)
 
+    def follow(self, follower: Callable[[Snapshot], object]) -> None:
+        """From now on, hand each version that this application publishes to `follower`."""
+        _followers[Location(self.spark, self.root).uri()] = follower
+
     def draft(self) -> Draft:
         """Begin the next version from the newest one, or from nothing."""
         base = latest_version(self.spark, self.root)

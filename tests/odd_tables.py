@@ -62,6 +62,15 @@ def odd_tables() -> dict[Table, list[dict]]:
             }
             for number, content in enumerate(odd_files(draw, 60))
         ],
+        schemas.FOREIGN_FILES: [
+            {
+                "file_id": 0,
+                "account_id": 8,
+                "file_name": "a.csv",
+                "received_at": "2027-01-01",
+                "content": "date;description;category;amount\n31.12.2026;Shop;Food;-1,5",
+            }
+        ],
         schemas.CATEGORY_MASTER: [
             {"category": name, "category_name": name, "category_type": kind}
             for name, kind in DEFAULT_CATEGORIES.items()

@@ -3,12 +3,11 @@
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tallyloom.errors import SourceError
-from tallyloom.schemas import LEDGER_FIELDS, LINE_IDS
+from tallyloom.schemas import EXTRAS, LEDGER_FIELDS, LINE_IDS
 from tallyloom.sources.exports import current_export, export_csv
-from tallyloom.sources.ledger_csv import read_ledger_csv, source_errors
+from tallyloom.sources.ledger_csv import read_ledger_csv, scan_ledger_csv, source_errors
 from tests.support import lines, session_with, tuples
 
 HEADER = "date,description,category,amount,type\n"
@@ -30,15 +29,43 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         d=HEADER,
     )
     read = read_ledger_csv(spark, source, account_id=5)
-    assert read.columns == [*LINE_IDS, *LEDGER_FIELDS, "memo.1"]
+    assert read.columns == [*LINE_IDS, *LEDGER_FIELDS, EXTRAS]
     assert tuples(read) == [
-        (1, 1, 5, "2024-01-02", 'a "b", c\nd', "Food", "-1", "debit", None),
-        (2, 1, 5, "2024-01-01", "NA", None, "2", "credit", None),
-        (3, 2, 5, "2024-01-03", "back\\", "Rent", "3", "debit", "x"),
+        (1, 1, 5, "2024-01-02", 'a "b", c\nd', "Food", "-1", "debit", {}),
+        (2, 1, 5, "2024-01-01", "NA", None, "2", "credit", {}),
+        (3, 2, 5, "2024-01-03", "back\\", "Rent", "3", "debit", {"memo.1": "x"}),
     ]
 
 
-def test_large_files_are_split_where_that_is_safe_and_lines_keep_their_order(spark, tmp_path):
+def test_a_file_reads_the_same_alone_and_beside_others(spark, tmp_path):
+    awkward = HEADER.strip() + ',,\r\n1,"A\r\nB",3,4,5,,x\n   \r\n1,2,3,4,5,,\r\n1,2,3,4,"",,'
+    expected = [
+        (1, "1", "A\r\nB", "3", "4", "5", {"unnamed: 5": None, "unnamed: 6": "x"}),
+        (2, "1", "2", "3", "4", "5", {"unnamed: 5": None, "unnamed: 6": None}),
+        (3, "1", "2", "3", "4", None, {"unnamed: 5": None, "unnamed: 6": None}),
+    ]
+    for others in ({}, {"b": HEADER + '1,"a\nb",3,4,5\n' * 50}):
+        read = read_ledger_csv(spark, folder_of(tmp_path, a=awkward, **others))
+        assert tuples(read.where("upload_id = 1"), "line_id", *LEDGER_FIELDS, EXTRAS) == expected
+
+
+def test_every_file_may_have_columns_of_its_own(spark, tmp_path):
+    files = {f"{n:04}": f"extra{n},{HEADER}{n},1,2,3,4,5" for n in range(1, 1002)}
+    read = read_ledger_csv(spark, folder_of(tmp_path, **files))
+    assert tuples(read, "line_id", EXTRAS) == [(n, {f"extra{n}": str(n)}) for n in range(1, 1002)]
+
+
+def test_a_damaged_file_is_set_aside_alone(spark, tmp_path):
+    sound = HEADER + "1,2,3,4,5\n"
+    source = scan_ledger_csv(spark, folder_of(tmp_path, a=sound + "1,2", b=sound, c='"cut off'))
+    assert tuples(source.lines, "line_id", "upload_id") == [(1, 2)]
+    assert [(file[-5:], fault[:8]) for file, fault in tuples(source.damaged_files)] == [
+        ("a.csv", "a record"),
+        ("c.csv", "broken q"),
+    ]
+
+
+def test_large_files_are_split_and_lines_keep_their_order(spark, tmp_path):
     def records(numbers, category):
         return HEADER + "".join(f"2024-01-01,{n},{category},-1,debit\n" for n in numbers)
 
@@ -50,10 +77,7 @@ def test_large_files_are_split_where_that_is_safe_and_lines_keep_their_order(spa
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n\r\n"])
-def test_a_huge_file_with_quoted_line_breaks_is_read_in_pieces(
-    spark, tmp_path, monkeypatch, ending
-):
-    monkeypatch.setattr("tallyloom.sources.ledger_csv.MAX_UNSPLIT_BYTES", 100)
+def test_a_huge_file_with_quoted_line_breaks_is_read_in_pieces(spark, tmp_path, ending):
     draw = random.Random(9)
     pieces = ["a", ",", '"', "\n", "\n", "\r\n", " "]
     records = [
@@ -71,7 +95,7 @@ def test_a_huge_file_with_quoted_line_breaks_is_read_in_pieces(
     source = folder_of(tmp_path, a=text, b=HEADER + 'a,b,"c\n",d,e')
     in_small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 5000})
     read = tuples(read_ledger_csv(in_small_splits, source))
-    assert [row[3:] for row in read] == [*records, ("a", "b", "c\n", "d", "e")]
+    assert [row[3:-1] for row in read] == [*records, ("a", "b", "c\n", "d", "e")]
     assert len({row[0] for row in read}) == len(read)
 
 
@@ -82,7 +106,8 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_p
     written = lines(spark, *changes).drop("received_at")
     export_csv(lines(spark, {}), str(tmp_path))
     export_csv(written, str(tmp_path))
-    assert tuples(read_ledger_csv(spark, current_export(spark, str(tmp_path)))) == tuples(written)
+    assert tuples(read_ledger_csv(spark, tmp_path).drop(EXTRAS)) == tuples(written)
+    assert [str(path) for path in tmp_path.glob("export-*")] == [current_export(spark, str(tmp_path))]
 
 
 @pytest.mark.parametrize(
@@ -110,7 +135,7 @@ def test_an_unfit_file_is_named(spark, tmp_path, second_file, complaint):
 
 def test_an_unclosed_quote_does_not_swallow_records_up_to_a_later_quote(spark, tmp_path):
     source = folder_of(tmp_path, a=HEADER + '2024-01-01,,,-1,"debit\n2024-01-02,,,-1,"a\nb"\n')
-    with pytest.raises(Py4JJavaError, match="a.csv"):
+    with pytest.raises(SourceError, match="a.csv has broken quoting"):
         read_ledger_csv(spark, source).collect()
 
 

@@ -8,6 +8,8 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 
+from tallyloom.operators.integrity import bad_row_counts
+from tallyloom.operators.star import Star
 from tallyloom.operators.uploads import (
     ACCEPTED,
     REFUSALS,
@@ -16,8 +18,8 @@ from tallyloom.operators.uploads import (
     file_verdicts,
 )
 from tallyloom.plans.extract import extract_files
-from tallyloom.plans.recovery import RECOVERED_RECORDS, RECOVERY_REPORT, recover_files
-from tallyloom.schemas import LEDGER_FIELDS, LEDGER_FILES
+from tallyloom.plans.recovery import recover_files
+from tallyloom.schemas import FACTS, LEDGER_FIELDS, LEDGER_FILES, RECOVERED_RECORDS, RECOVERY_REPORT
 from tests.brute_force import judge_file
 from tests.odd_tables import odd_files
 from tests.support import frame, tuples
@@ -64,11 +66,11 @@ def test_very_long_fields_and_files_are_read_whole(spark):
     ]
 
 
-def test_a_ledger_written_by_any_conventions_is_recovered_exactly(spark, warehouse):
+def test_a_ledger_written_by_any_conventions_is_recovered_exactly_and_loaded_once(spark, warehouse):
     amounts = [Decimal(text) for text in ("-1234567.50", "45000.00", "-0.99", "-1250.00")]
     ledger = [
         (
-            date(2026, 3, 2) + timedelta(days=n),
+            date(2026, 3, 11) + timedelta(days=n),
             "Shop; a, b",
             "Food",
             a,
@@ -76,16 +78,16 @@ def test_a_ledger_written_by_any_conventions_is_recovered_exactly(spark, warehou
         )
         for n, a in enumerate(amounts)
     ]
-    days = ["%d/%m/%Y", "%m/%d/%Y", "%d.%m.%y", "%Y/%m/%d", "%Y%m%d", "%Y-%m-%dT09:30:00"]
+    days = ["%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%m-%d-%Y", "%Y/%m/%d"]
     numbers = [
         str,
         lambda a: f"{a:,}",
         lambda a: f"{a:,}".translate(str.maketrans(",.", ".,")),
-        lambda a: f"(₹{-a:,})" if a < 0 else f"Rs. {a}",
+        lambda a: f"(₹{-a:,})" if a < 0 else f"Rs {a}",
     ]
     words = [
         {"credit": "Credit", "debit": "debit"},
-        {"credit": "CR", "debit": "Dr."},
+        {"credit": "CR", "debit": " withdrawal"},
         {"credit": "", "debit": ""},
     ]
     contents = [
@@ -101,8 +103,11 @@ def test_a_ledger_written_by_any_conventions_is_recovered_exactly(spark, warehou
     files = files_of(spark, contents)
     expected = [(file_id, *record) for file_id in range(len(contents)) for record in ledger]
     for _ in range(2):
-        stored = recover_files(warehouse, files).read(RECOVERED_RECORDS)
-        assert tuples(stored, "file_id", *LEDGER_FIELDS) == expected
+        stored = recover_files(warehouse, {"uploads": files})
+        assert tuples(stored.read(RECOVERED_RECORDS), "file_id", *LEDGER_FIELDS) == expected
+        loaded = tuples(stored.read(FACTS), "transaction_id", "date_id", "amount", "transaction_type")
+        assert loaded == [(n, row[1], abs(row[4]), row[5]) for n, row in enumerate(expected, 1)]
+    assert bad_row_counts(Star.read(stored)).where("bad_rows > 0").isEmpty()
 
 
 def test_recovery_never_guesses(spark, warehouse):
@@ -114,12 +119,20 @@ def test_recovery_never_guesses(spark, warehouse):
         HEADER + '2025-03-07,Shop,Food,"1,25,000",debit': "recovered",
         HEADER + "2025-03-07,Shop,Food,NaN,debit": "unreadable_amount",
         HEADER + "2025-03-07,Shop,Food,5,transfer": "unreadable_type",
-        HEADER + "2025-03-07,Shop,Food,-5,debit\n2025-03-08,Shop,Food,-5,cr": "ambiguous_type",
+        HEADER + "".join(f"01/{m}/2026,Flat,Rent,-9,debit\n" for m in (9, 10, 11)): "ambiguous_date",
+        HEADER + "13/01/2026,Shop,Food,-1,d\n01/13/2026,Shop,Food,-1,d": "unreadable_date",
+        HEADER + "13/01/26,Shop,Food,-1,debit": "unreadable_date",
+        HEADER + "2025-03-07,Shop,Food,-$200,debit": "unreadable_amount",
+        HEADER + "2025-03-07,Shop,Food,Rs.200,debit": "unreadable_amount",
+        HEADER + "2025-03-07,Shop,Food,-5,debit\n2025-03-08,Shop,Food,500,declined": "unreadable_type",
+        HEADER + "2025-03-07,Shop,Food,-5,debit\n2025-03-08,Shop,Food,300,deb": "unreadable_type",
+        HEADER + "2025-03-07,Shop,Food,0,": "unreadable_type",
         HEADER + '2025-03-07,"cut off': "malformed",
-        "date,amount\n2025-03-07,-5": "recovered",
+        "date|description|category|amount||\n2025-03-07|a,b,c,d,e,f,g||-5||": "recovered",
+        "type;" + HEADER.replace(",", ";") + "c;2025-03-07;Shop;Food;5;d": "duplicate_columns",
         "date,type\n2025-03-07,debit": "missing_columns",
         None: "empty",
     }
-    accepted = HEADER + "2025-03-07,Shop,Food,-5,debit"
-    report = recover_files(warehouse, files_of(spark, [*outcomes, accepted])).read(RECOVERY_REPORT)
+    files = files_of(spark, [*outcomes, HEADER + "2025-03-07,Shop,Food,-5,debit"])
+    report = recover_files(warehouse, {"uploads": files}).read(RECOVERY_REPORT)
     assert tuples(report, "file_id", "outcome") == list(enumerate(outcomes.values()))
