@@ -4,9 +4,11 @@ After Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLD
 indexed by k + 1 disjoint segments, of which k edits must leave one whole. Lengths are grouped in
 narrow bands that share their segment positions, so a line probes only a handful of substrings. Keys
 are shuffled as hashes, and text follows only for the lines that share a bucket with a different
-line. Large buckets are cut into tiles, and a tile returns lines, never pairs.
+line. A crowded bucket is divided again by a filter that ignores positions, which parts lines that
+only share a template. What is still crowded is cut into tiles. A tile returns lines, never pairs.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -135,58 +137,65 @@ def _bucket_keys(line: Column, length: Column, closeness: Closeness) -> Column:
 
     Some whole segment i has at most i edits before it and k - i after it. Segments in the first
     half are placed from the line's start and the others from its end, which keeps the shifts small.
-    The line's own segments are among the keys.
+    The first k + 1 keys are the line's own segments.
     """
     most, shortest = closeness
+    numbers = range(most + 1)
+    reach = [min(number, most - number) for number in numbers]
+    probes = [(n, shift) for n in numbers for shift in range(-reach[n], reach[n] + 1)]
 
-    def keys_of(band: Column) -> Column:
+    def key(band: Column, number: int, shift: int) -> Column:
         width = ((shortest + band * _BAND_CHARS) / (most + 1)).cast("int")
-        keys = []
-        for number in range(most + 1):
-            start = number * width if 2 * number <= most else length - (most + 1 - number) * width
-            reach = min(number, most - number)
-            substrings = [F.substring(line, start + s + 1, width) for s in range(-reach, reach + 1)]
-            keys += [F.xxhash64(band, F.lit(number), substring) for substring in substrings]
-        return F.array(*keys)
+        start = number * width if 2 * number <= most else length - (most + 1 - number) * width
+        return F.xxhash64(band, F.lit(number), F.substring(line, start + shift + 1, width))
+
+    def keys_of(band: Column) -> Column:
+        return F.array(*[key(band, *probe) for probe in sorted(probes, key=lambda p: abs(p[1]))])
 
     lowest, own = (
         (F.greatest(length - less - shortest, F.lit(0)) / _BAND_CHARS).cast("int")
         for less in (most, 0)
     )
-    bands = [own - back for back in range(-(-most // _BAND_CHARS) + 1)]
+    bands = [own - back for back in range(math.ceil(most / _BAND_CHARS) + 1)]
     keys = [F.when(band >= lowest, keys_of(band)).otherwise(F.array()) for band in bands]
     return F.when((length >= shortest) & F.lit(most > 0), F.array_distinct(F.concat(*keys)))
 
 
+def _class_keys(line: Column, max_edits: int) -> Column:
+    """For each of 2k + 1 classes of characters, a hash of the line's characters in that class.
+
+    An edit touches at most two classes, so lines within k edits agree in at least one.
+    """
+    count = 2 * max_edits + 1
+
+    def of_class(number: int) -> Column:
+        members = F.filter(F.split(line, ""), lambda char: F.ascii(char) % count == number)
+        return F.xxhash64(F.lit(number), F.array_join(members, ""))
+
+    return F.array(*map(of_class, range(count)))
+
+
 def _later_variants(
     docs: DataFrame, occurrences: DataFrame, closeness: Closeness, block_lines: int
 ) -> DataFrame:
     """The first occurrences of the lines that are close to a different, earlier line."""
-    entries = occurrences.select("place", "length", "digest", F.explode("keys").alias("key"))
-    short_digest = F.xxhash64("digest")
-    shared = materialize(
-        entries.groupBy("key")
-        .agg((F.min(short_digest) != F.max(short_digest)).alias("is_shared"))
-        .where("is_shared")
-        .select("key")
-    )
-    members = sieve(entries, shared, "key").groupBy("key", "digest", "length")
-    members = materialize(members.agg(F.min("place").alias("place")).drop("digest"))
-    share = F.least(F.ceil(F.col("length") / _LINE_CHARS), F.lit(block_lines))
-    blocks = F.ceil(F.sum(share) / block_lines).alias("blocks")
-    buckets = members.groupBy("key").agg(blocks, F.count("*").alias("lines")).where("lines > 1")
+    members = _with_blocks(_bucket_members(occurrences, closeness.max_edits), block_lines)
     wanted = materialize(
-        lookup_join(members, buckets, ["key"], spread_by=["place"])
-        .groupBy("place")
-        .agg(F.collect_list(F.struct("key", "blocks")).alias("buckets"))
+        members.groupBy("place", "length").agg(
+            F.collect_list(F.struct("key", "blocks")).alias("buckets"),
+            (F.max("blocks") > 1).alias("is_crowded"),
+        )
     )
     with_text = sieve(_lines(docs), wanted, "place").join(wanted, "place")
+    if wanted.where("is_crowded").isEmpty():
+        entries = with_text.select("place", "line", F.inline("buckets"))
+    else:
+        entries = _divide_crowded(with_text, closeness.max_edits, block_lines)
 
     # Every two blocks of a bucket form a tile, so any two of its lines meet.
     own, other = F.pmod(F.xxhash64("place"), "blocks"), F.col("other")
     tiled = (
-        with_text.select("place", "line", F.inline("buckets"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((own != other) | (F.col("blocks") == 1))
         .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
         .select("key", "tile", "place", "line")
@@ -200,6 +209,36 @@ def _later_variants(
     return dealt.mapInArrow(verify, tiled.select("place").schema)
 
 
+def _bucket_members(occurrences: DataFrame, max_edits: int) -> DataFrame:
+    """Each distinct line's first `place`, under each `key` at which a probe meets a segment."""
+    entries = occurrences.select("*", F.posexplode("keys").alias("n", "key")).drop("keys")
+    short_digest = F.xxhash64("digest")
+    is_shared = (F.min(short_digest) != F.max(short_digest)) & (F.min("n") <= max_edits)
+    keys = entries.groupBy("key").agg(is_shared.alias("is_shared"))
+    shared = materialize(keys.where("is_shared").select("key"))
+    members = sieve(entries, shared, "key").groupBy("key", "digest", "length")
+    return materialize(members.agg(F.min("place").alias("place")).drop("digest"))
+
+
+def _with_blocks(members: DataFrame, block_lines: int) -> DataFrame:
+    """The members of buckets with several lines, with the number of `blocks` of their bucket."""
+    share = F.least(F.ceil(F.col("length") / _LINE_CHARS), F.lit(block_lines))
+    blocks = F.ceil(F.sum(share) / block_lines).alias("blocks")
+    buckets = members.groupBy("key").agg(blocks, F.count("*").alias("lines")).where("lines > 1")
+    return lookup_join(members, buckets.drop("lines"), ["key"], spread_by=["place"])
+
+
+def _divide_crowded(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
+    """A row for each line and bucket, in which buckets of several blocks give way to finer ones."""
+    classes = F.when(F.col("is_crowded"), _class_keys(F.col("line"), max_edits))
+    entries = materialize(lines.withColumn("classes", classes)).select("*", F.inline("buckets"))
+    finer = entries.where("blocks > 1").withColumn("class", F.explode("classes"))
+    finer = finer.select("place", "line", "length", F.xxhash64("key", "class").alias("key"))
+    columns = ["place", "line", "key", "blocks"]
+    divided = _with_blocks(finer, block_lines).select(*columns)
+    return entries.where("blocks = 1").select(*columns).union(divided)
+
+
 def _variant_rows(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) -> np.ndarray:
     """The rows close to a different, earlier line of their tile. Each stops at the first such."""
     lines, lengths = texts.to_pylist(), pc.utf8_length(texts).to_numpy().astype(np.int64)

@@ -1,3 +1,4 @@
+import hashlib
 import random
 from functools import cache
 
@@ -60,6 +61,20 @@ def test_repeats_agree_with_comparing_all_pairs(spark, closeness, block_lines):
     assert tuples(found, "doc.doc_id", "line_no", "is_exact") == expected
 
 
+def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
+    template = "This message was posted to the public board by: "
+    lines = [template + hashlib.md5(b"%d" % n).hexdigest() for n in range(2000)]
+    rows = list(enumerate([*lines, lines[7][:-2]]))
+
+    def only_in_small_tiles(texts, offsets, closeness, verify=line_dedup._variant_rows):
+        assert np.diff(offsets).max() < 40
+        return verify(texts, offsets, closeness)
+
+    monkeypatch.setattr(line_dedup, "_variant_rows", only_in_small_tiles)
+    found = line_dedup.repeated_lines(documents(spark, rows), block_lines=100).distinct()
+    assert tuples(found, "doc.doc_id") == [(2000,)]
+
+
 def test_cases_worked_by_hand(spark):
     notice, long = "All rights reserved by the makers, 2023 onwards.", prose("long", 30_000)
     rows = [
