@@ -57,7 +57,8 @@ def importance_weights(
 
     def compute(texts: pa.Array) -> list:
         unigrams, bigrams, offsets = _features(texts)
-        return [np.diff(offsets), Ragged(log_ratios[unigrams] + log_ratios[bigrams], offsets).sums()]
+        terms = Ragged(log_ratios[unigrams] + log_ratios[bigrams], offsets)
+        return [terms.lengths, terms.sums()]
 
     return map_texts(docs, lambda: compute, "n_terms long, log_weight double", keep)
 

@@ -215,7 +215,8 @@ def _lanes_within(
     probes = np.arange(len(prints))
     for first in range(0, 64, _PLANES_BETWEEN_CHECKS):
         for bit in range(first, first + _PLANES_BETWEEN_CHECKS, 2):
-            one, other = (planes[b, blocks] ^ (prints >> b & 1) * _ALL_LANES for b in (bit, bit + 1))
+            one = planes[bit, blocks] ^ (prints >> bit & 1) * _ALL_LANES
+            other = planes[bit + 1, blocks] ^ (prints >> (bit + 1) & 1) * _ALL_LANES
             odd = one ^ other
             carry = (one & other) | (odd & counters[0])
             counters[0] ^= odd

@@ -21,7 +21,8 @@ def assert_encodes_like_tiktoken(spark, rows, ranks, vocabulary):
     expected = []
     for doc_id, text in rows:
         ids = public.encode_ordinary(text or "")
-        expected.append((doc_id, struct.pack(f"<{len(ids)}I", *ids), (text or "").encode(), len(ids)))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, packed, (text or "").encode(), len(ids)))
     found = byte_bpe.encode(documents(spark, rows), vocabulary, round_trip=True)
     assert_same_rows(tuples(found), expected)
 
@@ -55,6 +56,7 @@ def test_stored_ids_decode_and_unpack(spark):
     vocabulary = byte_bpe.vocabulary_of(SINGLE_BYTES | {b"ab": 70_000})
     packed = [struct.pack("<2I", 70_000, 33), None, struct.pack("<2I", 33, 999), b"abc"]
     encoded = spark.createDataFrame(list(enumerate(packed)), "doc_id long, token_ids binary")
-    assert tuples(byte_bpe.decode(encoded, vocabulary)) == list(enumerate([b"ab!", b"", None, None]))
+    decoded = byte_bpe.decode(encoded, vocabulary)
+    assert tuples(decoded) == list(enumerate([b"ab!", b"", None, None]))
     unpacked = encoded.where("doc_id = 0").select(byte_bpe.id_array(encoded.token_ids))
     assert tuples(unpacked) == [([70_000, 33],)]

@@ -43,7 +43,7 @@ def test_phrases_agree_with_scanning_every_position(spark, slop):
 
 def test_cases_worked_by_hand(spark):
     spark = as_if_huge(spark)
-    benchmark = [(10, TWELVE), (10, TWELVE), (9, "Nine, TEN!"), (3, None), (4, "?!"), (None, "École")]
+    benchmark = [*[(10, TWELVE)] * 2, (9, "Nine, TEN!"), (3, None), (4, "?!"), (None, "École")]
     rows = [
         (1, f"Before: {TWELVE.upper().replace(' ', '_')}; after"),
         (2, TWELVE.replace("ten", "10")),

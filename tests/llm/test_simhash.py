@@ -63,5 +63,5 @@ def test_crowded_buckets_lose_no_pair(spark, radius, bucket_rows):
     flips = (sum(1 << bit for bit in draw.sample(loose, draw.randint(0, 4))) for _ in range(500))
     prints = sorted({signed(centre ^ flip) for flip in flips})
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    found = {tuple(sorted(row)) for row in simhash.close_pairs(table, radius, bucket_rows).collect()}
+    found = {tuple(sorted(row)) for row in tuples(simhash.close_pairs(table, radius, bucket_rows))}
     assert found == {pair for pair in combinations(prints, 2) if distance(*pair) <= radius}
