@@ -46,5 +46,6 @@ def foreign_amount(text: Column, decimal_mark: str) -> Column:
 def foreign_type(text: Column, amount: Column) -> Column:
     """`credit` or `debit`, from a word for it. The sign decides only where there is no word."""
     by_sign = F.when(amount > 0, CREDIT).when(amount < 0, DEBIT)
-    by_word = [F.when(F.lower(strip(text)).isin(*words), kind) for kind, words in TYPE_WORDS.items()]
+    word = F.lower(strip(text))
+    by_word = [F.when(word.isin(*words), kind) for kind, words in TYPE_WORDS.items()]
     return F.when(is_blank(text), by_sign).otherwise(F.coalesce(*by_word))

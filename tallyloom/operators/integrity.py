@@ -80,7 +80,8 @@ def audit_star(star: Star) -> tuple[DataFrame, DataFrame]:
     ids = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(transaction_id & 63))"))).alias("ids")
     cells, words = daily_and_other_totals(facts, "_word", ids)
     clashes = words.where(F.coalesce("ids", F.lit(0)) < fact_count(words)).select(F.lit(FACTS.name))
-    keyed = cells.withColumn("transaction_id", F.struct("date_id", "category_id", "transaction_type"))
+    cell_key = F.struct("date_id", "category_id", "transaction_type")
+    keyed = cells.withColumn("transaction_id", cell_key)
     others = bad_row_counts(replace(star, facts=keyed)).where("bad_rows > 0").select("table_name")
     return star_totals(replace(star, facts=cells)), others.union(clashes).distinct()
 

@@ -78,7 +78,8 @@ def _lower_medians(
 ) -> DataFrame:
     """The exact median of each large enough group; of two middle values, the lower."""
     copies, order = F.col("copies"), list(dict.fromkeys([value, "amount"]))
-    ranked = ordered_window(amounts, _HABIT, order, last=running_sum(copies), size=group_sum(copies))
+    counts = {"last": running_sum(copies), "size": group_sum(copies)}
+    ranked = ordered_window(amounts, _HABIT, order, **counts)
     holds_middle = F.expr("(size + 1) div 2 BETWEEN last - copies + 1 AND last")
     middle = ranked.where((F.col("size") >= min_rows) & holds_middle)
     return materialize(middle.select(*kept, F.col(value).alias(name)))

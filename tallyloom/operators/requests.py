@@ -256,7 +256,8 @@ def _page_days(questions: DataFrame, cells: DataFrame, page_size: int) -> DataFr
     return (
         lookup_join(questions, calendars, _LISTING, spread_by=_RANGE)
         .withColumn("days", F.explode(F.array(in_range)))
-        .withColumns({"match_count": facts_in(F.col("days")), "days": F.slice("days", 1, page_size)})
+        .withColumn("match_count", facts_in(F.col("days")))
+        .withColumn("days", F.slice("days", 1, page_size))
         .select("*", F.posexplode("days.date_id").alias("place", "date_id"))
         .withColumn("newer", facts_in(F.slice("days", 1, F.col("place"))))
         .where(F.col("newer") < page_size)

@@ -46,7 +46,8 @@ def build_star(ledger: DataFrame, master: DataFrame) -> tuple[Star, DataFrame]:
         cells, blocks = daily_and_other_totals(lines, LINE_BLOCK, category="category")
         numbered = _numbered_by_block(lines, blocks)
     else:
-        cells, numbered = materialize(daily_totals(lines, "category")), assign_transaction_ids(lines)
+        cells = materialize(daily_totals(lines, "category"))
+        numbered = assign_transaction_ids(lines)
     dim_category = materialize(category_dimension(cells, master))
     facts = FACTS.conform(resolve_category_ids(numbered, dim_category))
     star = Star(dim_category, date_dimension(cells, "date_id"), facts)
@@ -133,8 +134,9 @@ def control_totals(before_load: DataFrame, after_load: DataFrame) -> DataFrame:
 
 
 def _numbered_by_block(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    # There are few blocks. Their one window gets a computed key, or Spark warns of it.
-    size, in_order = fact_count(blocks), Window.partitionBy(F.col(LINE_BLOCK) % 1).orderBy(LINE_BLOCK)
+    # The blocks are bounded in number. Their one window gets a computed key, or Spark warns of it.
+    size = fact_count(blocks)
+    in_order = Window.partitionBy(F.col(LINE_BLOCK) % 1).orderBy(LINE_BLOCK)
     starts = blocks.select(LINE_BLOCK, (F.sum(size).over(in_order) - size).alias("_before"))
     place = F.row_number().over(Window.partitionBy(LINE_BLOCK).orderBy("line_id"))
     placed = lines.withColumn("_place", place).join(F.broadcast(starts), LINE_BLOCK)

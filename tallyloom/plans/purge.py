@@ -52,7 +52,8 @@ def purge_dormant(warehouse: Warehouse, arrivals: Sequence[DataFrame], before: d
     counts = []
     for name in _COUNTED:
         kept = F.coalesce(f"{name}_kept", F.lit(0))
-        counts += [kept.alias(f"{name}_kept"), (held[f"{name}_held"] - kept).alias(f"{name}_erased")]
+        erased = F.col(f"{name}_held") - kept
+        counts += [kept.alias(f"{name}_kept"), erased.alias(f"{name}_erased")]
     accounts = held.join(_holdings(after, "kept"), "account_id", "left")
     return Purge(accounts.select("account_id", "dormant", *counts), leftovers)
 
@@ -79,7 +80,8 @@ def _erase(draft: Draft, dormant: DataFrame) -> Snapshot:
     erased = materialize(matching(draft.read(FACTS), dormant, "left_semi").select("transaction_id"))
     remaining = {}
     for table in filter(draft.has, _PURGED):
-        rows = matching(draft.read(table), dormant, "left_anti")
-        remaining[table] = matching(rows, erased, "left_anti") if "edit_id" in rows.columns else rows
+        remaining[table] = matching(draft.read(table), dormant, "left_anti")
+        if "edit_id" in table.columns:
+            remaining[table] = matching(remaining[table], erased, "left_anti")
     write_tables(draft, remaining)
     return draft.publish()

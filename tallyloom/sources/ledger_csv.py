@@ -68,8 +68,8 @@ def scan_ledger_csv(
     without `upload_id`, each file is an upload; without `account_id`, all lines belong to the
     account given here.
 
-    A file with broken quoting or a ragged record is damaged, and gives no lines. Absent or colliding
-    columns fail the scan. An id that is no number fails whichever job reads it; inside
+    A file with broken quoting or a ragged record is damaged, and gives no lines. Absent or
+    colliding columns fail the scan. An id that is no number fails whichever job reads it; inside
     `source_errors()`, that is a `SourceError`.
     """
     path = str(path)
@@ -121,23 +121,19 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every `record`, headers included, and summaries of them by split."""
     plain, others = lines.where("is_plain"), lines.where("NOT is_plain")
-
-    def as_records(whole: DataFrame) -> DataFrame:
-        return whole.select(*_SPLIT, "_row", without_return(F.col("line")).alias("record"), "width")
-
     splits = materialize(_summaries(plain, F.lit(None).cast("string")))
     joined = materialize(records_from_lines(others))
     # A line that looks plain may still lie inside quotes. Splits where one could are redone whole.
-    gaps = joined.where("may_lack_lines").selectExpr("_file AS file", "_split AS start", "last_split")
-    spanned = F.expr("_file = file AND _split BETWEEN start AND last_split")
-    doubtful = splits.join(gaps.distinct(), spanned, "left_semi").select(*_SPLIT)
-    if not gaps.isEmpty():
-        doubtful = materialize(doubtful)
+    if not (unsure := joined.where("may_lack_lines")).isEmpty():
+        spans = unsure.selectExpr("_file AS file", "_split AS start", "last_split").distinct()
+        spanned = F.expr("_file = file AND _split BETWEEN start AND last_split")
+        doubtful = materialize(splits.join(spans, spanned, "left_semi").select(*_SPLIT))
         redone = lookup_join(plain, doubtful, _SPLIT, "left_semi", spread_by=["_row"])
         joined = materialize(records_from_lines(others.unionByName(redone)))
         plain = lookup_join(plain, doubtful, _SPLIT, "left_anti", spread_by=["_row"])
         splits = splits.join(doubtful, _SPLIT, "left_anti")
-    records = as_records(plain).unionByName(joined.drop("may_lack_lines", "last_split"))
+    whole = plain.select(*_SPLIT, "_row", without_return(F.col("line")).alias("record"), "width")
+    records = whole.unionByName(joined.drop("may_lack_lines", "last_split"))
     return records, splits.unionByName(_summaries(joined, F.min_by("record", "_row")))
 
 
@@ -168,7 +164,7 @@ def _files(splits: DataFrame) -> DataFrame:
 
 def _column_names(header: Column) -> Column:
     def filled(name: Column, place: Column) -> Column:
-        return F.when(name == "", F.concat(F.lit("unnamed: "), place.cast("string"))).otherwise(name)
+        return F.when(name == "", F.format_string("unnamed: %d", place)).otherwise(name)
 
     return F.coalesce(F.transform(header_names(header), filled), F.array())
 
@@ -198,7 +194,8 @@ def _checked_ids(
     given = {name: file for name, file, is_used in zip(LINE_IDS, lacking, used) if is_used}
     if offenders := [file for file in (unfit, *given.values()) if file]:
         file, row = min(offenders)
-        (names,) = records.where(F.col("_row") == row).select(_column_names(F.col("record"))).first()
+        header = records.where(F.col("_row") == row)
+        (names,) = header.select(_column_names(F.col("record"))).first()
         require_columns(names, [*required, *given], file)
     return list(given)
 

@@ -17,7 +17,7 @@ _FILE, _PLACE = ["_file"], ["_split", "_row"]
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
-    """From stored `line`s, cut at line feeds, to the `record`s that aren't blank, and their `width`.
+    """From stored `line`s, cut at line feeds, to each `record` that isn't blank and its `width`.
 
     A line says whether it `opens` a quote from outside, and whether it `closes` one from inside.
     Lines that do neither may be left out; a record that could have held one `may_lack_lines`. A

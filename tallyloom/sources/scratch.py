@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -34,7 +34,7 @@ def new_output(spark: SparkSession, label: str) -> str:
 
     It lies in the output folder, or else in Spark's warehouse folder, so it outlasts scratch data.
     """
-    parent = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    parent = spark.conf.get(OUTPUT_FOLDER_SETTING, spark.conf.get("spark.sql.warehouse.dir"))
     return f"{parent.rstrip('/')}/tallyloom-{label}-{uuid.uuid4().hex}"
 
 
@@ -58,6 +58,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of `steps`, and discard the intermediate tables that led to it."""
+    path = scratch_folder(spark).path
+    with scratch_scope():
+        (rows := steps()).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving the block, the intermediate tables that were made inside it."""

@@ -173,7 +173,7 @@ def _accumulate(
     warehouse: Warehouse,
     every: str | None,
 ) -> StreamingQuery:
-    """Summarise each batch, combine that with the stored rows of its keys, and upsert the result."""
+    """Summarise each batch, combine it with the stored rows of its keys, and upsert those."""
 
     def add_batch(draft: Draft, ledger: DataFrame) -> None:
         changed = table.conform(summarise(ledger))

@@ -46,7 +46,7 @@ def test_categories_merge_into_their_master_once(spark, warehouse):
     assert consolidate_categories(warehouse, default_master(spark)).version == merged.version
 
 
-def test_a_purge_survives_a_stop_and_leaves_no_erased_row_in_any_file(spark, warehouse, monkeypatch):
+def test_a_purge_survives_a_stop_and_leaves_no_erased_row_behind(spark, warehouse, monkeypatch):
     old = {"date_id": "2023-12-31"}
     asked = [{"request_id": n, "account_id": account} for n, account in enumerate([1, None, 4])]
     tables = {

@@ -107,7 +107,7 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_p
     export_csv(lines(spark, {}), str(tmp_path))
     export_csv(written, str(tmp_path))
     assert tuples(read_ledger_csv(spark, tmp_path).drop(EXTRAS)) == tuples(written)
-    assert [str(path) for path in tmp_path.glob("export-*")] == [current_export(spark, str(tmp_path))]
+    assert list(map(str, tmp_path.glob("export-*"))) == [current_export(spark, str(tmp_path))]
 
 
 @pytest.mark.parametrize(

@@ -74,13 +74,15 @@ def test_a_csv_file_becomes_a_star_and_new_rows_show_after_the_next_run(spark, w
     assert tuples(warehouse.read(DIM_CATEGORY))[0] == (1, "Food", "expense")
 
 
-def test_a_damaged_file_is_refused_alone_and_a_second_run_leaves_nothing(spark, warehouse, tmp_path):
+def test_a_damaged_file_is_refused_alone_and_a_rerun_leaves_nothing(spark, warehouse, tmp_path):
     source = tmp_path / "uploads"
     source.mkdir()
     (source / "cut.csv").write_text(LEDGER + '2024-04-01,"Bak')
     (source / "sound.csv").write_text(LEDGER.replace("\n", ",\n"))
     for _ in range(2):
-        done = refresh_from_csv(spark, source, warehouse.root, None, "refuse-upload", keep_versions=1)
+        done = refresh_from_csv(
+            spark, source, warehouse.root, on_fault=OnFault.REFUSE_UPLOAD, keep_versions=1
+        )
     assert tuples(done.damaged_files, "fault") == [("broken quoting",)]
     assert tuples(done.extra_null_counts) == [("unnamed: 5", 4)]
     assert spark.read.parquet(f"{warehouse.root}/{FACTS.name}").count() == 4

@@ -77,7 +77,7 @@ def test_totals_equal_those_of_one_batch(run_in_pieces, odd_dir, warehouse, name
 
 def test_a_small_batch_reads_little_of_a_long_history(spark, warehouse):
     history = spark.range(600_000).selectExpr(
-        "struct(id % 1000, date_add('2024-01-01', int(id % 59)), 'Shop', 'Food', 1, 'debit') AS entry",
+        "struct(id % 1000, date_add('2024-01-01', int(id % 59)), 'a', 'b', 1, 'debit') AS entry",
         *[f"id AS {name}" for name in ("first_line_id", "last_line_id", "line_count", "upload_id")],
     )
     stored = import_tables(warehouse, {repeats.ENTRY_SIGHTINGS: history})

@@ -105,8 +105,8 @@ def test_a_ledger_written_by_any_conventions_is_recovered_exactly_and_loaded_onc
     for _ in range(2):
         stored = recover_files(warehouse, {"uploads": files})
         assert tuples(stored.read(RECOVERED_RECORDS), "file_id", *LEDGER_FIELDS) == expected
-        loaded = tuples(stored.read(FACTS), "transaction_id", "date_id", "amount", "transaction_type")
-        assert loaded == [(n, row[1], abs(row[4]), row[5]) for n, row in enumerate(expected, 1)]
+        facts = stored.read(FACTS).select("transaction_id", "date_id", "amount", "transaction_type")
+        assert tuples(facts) == [(n, r[1], abs(r[4]), r[5]) for n, r in enumerate(expected, 1)]
     assert bad_row_counts(Star.read(stored)).where("bad_rows > 0").isEmpty()
 
 
@@ -119,12 +119,12 @@ def test_recovery_never_guesses(spark, warehouse):
         HEADER + '2025-03-07,Shop,Food,"1,25,000",debit': "recovered",
         HEADER + "2025-03-07,Shop,Food,NaN,debit": "unreadable_amount",
         HEADER + "2025-03-07,Shop,Food,5,transfer": "unreadable_type",
-        HEADER + "".join(f"01/{m}/2026,Flat,Rent,-9,debit\n" for m in (9, 10, 11)): "ambiguous_date",
+        HEADER + "".join(f"01/{m}/2026,Flat,Rent,-9,dr\n" for m in (9, 10, 11)): "ambiguous_date",
         HEADER + "13/01/2026,Shop,Food,-1,d\n01/13/2026,Shop,Food,-1,d": "unreadable_date",
         HEADER + "13/01/26,Shop,Food,-1,debit": "unreadable_date",
         HEADER + "2025-03-07,Shop,Food,-$200,debit": "unreadable_amount",
         HEADER + "2025-03-07,Shop,Food,Rs.200,debit": "unreadable_amount",
-        HEADER + "2025-03-07,Shop,Food,-5,debit\n2025-03-08,Shop,Food,500,declined": "unreadable_type",
+        HEADER + "2025-03-07,Shop,Food,-5,dr\n2025-03-08,Shop,Food,500,declined": "unreadable_type",
         HEADER + "2025-03-07,Shop,Food,-5,debit\n2025-03-08,Shop,Food,300,deb": "unreadable_type",
         HEADER + "2025-03-07,Shop,Food,0,": "unreadable_type",
         HEADER + '2025-03-07,"cut off': "malformed",

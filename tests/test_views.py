@@ -42,7 +42,8 @@ def test_a_date_range_in_sql_skips_other_months_folders(spark, warehouse):
     import_tables(warehouse, {FACTS: months})
     session = session_with(spark, {"spark.sql.adaptive.enabled": False})
     question = "SELECT transaction_id FROM fact_transactions WHERE date_id BETWEEN :start AND :end"
-    february = run_sql(session, warehouse.root, question, {"start": "2024-02-01", "end": "2024-02-20"})
+    days = {"start": "2024-02-01", "end": "2024-02-20"}
+    february = run_sql(session, warehouse.root, question, days)
     assert tuples(february) == [(2,)]
     leaves = february._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = [leaves.apply(place).metrics() for place in range(leaves.size())]
