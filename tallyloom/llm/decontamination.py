@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.columns import ascii_lower, document_key, keyed_rows, whole_text
 from tallyloom.llm.sieve import sieve
 from tallyloom.operators.skew import lookup_join
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, materialize_steps
 
 # In lower-cased text: runs of ASCII digits and letters, and of anything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -117,9 +117,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
 ) -> DataFrame:
     """The documents in which no benchmark window occurs, those without a text included."""
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    matches = find_phrases(build_index(docs, windows), windows, slop)
-    contaminated = materialize(matches.select("doc").distinct())
+
+    def with_matches() -> DataFrame:
+        windows = materialize(benchmark_windows(benchmark, window_words))
+        return find_phrases(build_index(docs, windows), windows, slop).select("doc").distinct()
+
+    contaminated = materialize_steps(docs.sparkSession, with_matches)
     return keyed_rows(docs).join(contaminated, "doc", "left_anti").select("row.*")
 
 

@@ -23,7 +23,7 @@ from tallyloom.llm.columns import document_key, keyed_rows, whole_text
 from tallyloom.llm.edit_distance import may_be_within, parity_sketches, within_edits
 from tallyloom.llm.sieve import sieve
 from tallyloom.operators.skew import lookup_join
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, materialize_steps
 
 # A bucket is cut into blocks of about this many lines. A very long line counts as several.
 BLOCK_LINES = 1024
@@ -104,8 +104,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _with_removals(docs: DataFrame, closeness: Closeness) -> DataFrame:
     removed = F.sort_array(F.collect_set("line_no")).alias("removed")
     n_exact = F.size(F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))).cast("long")
-    removals = repeated_lines(docs, closeness).groupBy("doc").agg(removed, n_exact.alias("n_exact"))
-    return keyed_rows(docs).join(materialize(removals), "doc", "left")
+
+    def removals() -> DataFrame:
+        return repeated_lines(docs, closeness).groupBy("doc").agg(removed, n_exact.alias("n_exact"))
+
+    return keyed_rows(docs).join(materialize_steps(docs.sparkSession, removals), "doc", "left")
 
 
 def _remaining_text() -> Column:
