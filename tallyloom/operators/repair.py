@@ -55,6 +55,7 @@ def file_dialects(readings: DataFrame) -> DataFrame:
     """Each file's conventions, and its `outcome`: recovered, or what still stands in the way."""
     obstacles = {
         **{name: F.col(name) for name in _BEYOND_REPAIR},
+        "no_records": F.col("records") == 0,
         "unreadable_date": ~F.array_max("orders_fit"),
         "unreadable_amount": ~F.array_max("amounts_fit"),
         "unreadable_type": ~F.array_max("marks_fit"),

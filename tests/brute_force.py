@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import regex
 
@@ -34,7 +35,7 @@ def payee(description: str | None) -> str | None:
     return clean(regex.sub(r"\p{White_Space}+", " ", (description or "").split("#")[0].lower()))
 
 
-def read_csv(text: str) -> list[list[str]] | None:
+def read_csv(text: str, delimiter: str = ",") -> list[list[str]] | None:
     """The records, read letter by letter; None if the quoting is broken."""
     records, record, field, state = [], [], "", "start"
     for letter in [
@@ -45,7 +46,7 @@ def read_csv(text: str) -> list[list[str]] | None:
             field, state = (field, "closed") if letter == '"' else (field + letter, state)
         elif letter == '"' and state != "plain":
             field, state = field + letter * (state == "closed"), "quoted"
-        elif letter == ",":
+        elif letter == delimiter:
             record, field, state = [*record, field], "", "start"
         elif letter in ("\n", "\r\n"):
             if record or state != "start":
@@ -92,6 +93,48 @@ def judge_file(content: str | None) -> tuple[tuple, list[tuple]]:
     ]
 
 
+def fitting_readings(content: str | None) -> set[tuple]:
+    """The different lists of records that a file gives under all conventions that explain it."""
+    readings = set()
+    for delimiter in ",;\t|":
+        header, *records = read_csv(content or "", delimiter) or [[]]
+        names = [(clean(name) or "").lower() for name in header]
+        uses = [names.count(name) for name in LEDGER_FIELDS]
+        if uses[:4] != [1] * 4 or uses[4] > 1 or set(map(len, records)) != {len(names)}:
+            continue
+        rows = [dict(zip(names, map(clean, record))) for record in records]
+        for day_first, mark in product([True, False], ".,"):
+            readings.add(tuple(_foreign_record(row, day_first, mark) for row in rows))
+    return {reading for reading in readings if None not in reading}
+
+
+def _foreign_record(row: dict, day_first: bool, mark: str) -> tuple | None:
+    parts = max(((row["date"] or "").split(joint) for joint in "-/."), key=len)
+    if len(parts) == 3 and len(parts[0]) != 4:
+        parts = parts[::-1] if day_first else [parts[2], *parts[:2]]
+    day = parse_date("-".join(parts)) if len(parts) == 3 else None
+    amount = _foreign_amount(row["amount"], mark) if row["amount"] else None
+    words = dict.fromkeys(["credit", "cr", "c", "deposit"], "credit")
+    words |= dict.fromkeys(["debit", "dr", "d", "withdrawal"], "debit")
+    words[""] = ("credit" if amount > 0 else "debit") if amount else None
+    kind = words.get((row.get("type") or "").lower())
+    fits = day and kind and (amount is not None or not row["amount"])
+    return (day, row["description"], row["category"], amount, kind) if fits else None
+
+
+def _foreign_amount(text: str, mark: str) -> Decimal | None:
+    text = f"-{text[1:-1]}" if text[0] + text[-1] == "()" else re.sub("^\N{MINUS SIGN}", "-", text)
+    sign, digits = re.fullmatch(r"([+-]?)(?:(?:₹|Rs|INR) ?)?(.*)", text, re.S).groups()
+    group = "," if mark == "." else "."
+    first, *groups = re.match(rf"[0-9{group}]*", digits)[0].split(group)
+    if groups:
+        sizes = [len(part) for part in groups]
+        if not re.fullmatch("[1-9][0-9]{0,2}", first) or sizes[-1] != 3 or set(sizes) - {2, 3}:
+            return None
+    digits = digits.replace(group, "", len(groups))
+    return None if group in digits else parse_amount(sign + digits.replace(mark, "."))
+
+
 def payee_clusters(descriptions: list[str | None]) -> list[tuple]:
     """Every pair of payees is compared."""
     counts = Counter(filter(None, map(payee, descriptions)))

@@ -20,9 +20,9 @@ from tallyloom.operators.uploads import (
 from tallyloom.plans.extract import extract_files
 from tallyloom.plans.recovery import recover_files
 from tallyloom.schemas import FACTS, LEDGER_FIELDS, LEDGER_FILES, RECOVERED_RECORDS, RECOVERY_REPORT
-from tests.brute_force import judge_file
+from tests.brute_force import fitting_readings, judge_file
 from tests.odd_tables import odd_files
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 HEADER = "date,description,category,amount,type\n"
 
@@ -110,6 +110,21 @@ def test_a_ledger_written_by_any_conventions_is_recovered_exactly_and_loaded_onc
     assert bad_row_counts(Star.read(stored)).where("bad_rows > 0").isEmpty()
 
 
+def test_just_the_files_that_can_be_read_in_one_way_are_recovered(spark, data_root, warehouse):
+    paths = {name: data_root / "sf0.1" / f"{name}_files.parquet" for name in ("foreign", "ledger")}
+    expected = []
+    for source, path in paths.items():
+        for file in pq.read_table(path).sort_by("file_id").to_pylist():
+            if judge_file(file["content"])[0][0] != ACCEPTED:
+                readings = fitting_readings(file["content"])
+                records = readings.pop() if len(readings) == 1 else []
+                expected += [(source, file["file_id"], n, *r) for n, r in enumerate(records, 1)]
+    sources = {source: spark.read.parquet(str(path)) for source, path in paths.items()}
+    recovered = recover_files(warehouse, sources).read(RECOVERED_RECORDS)
+    assert len(expected) > 10_000
+    assert_same_rows(tuples(recovered, *RECOVERED_RECORDS.key, *LEDGER_FIELDS), expected)
+
+
 def test_recovery_never_guesses(spark, warehouse):
     outcomes = {
         HEADER + "07/03/2025,Shop,Food,-1,debit": "ambiguous_date",
