@@ -1,9 +1,9 @@
 """Ledger lines from headed CSV files, each file's columns being bound by its own header.
 
 Every file is read in one way, as splittable text under the grammar of `functions.csv_text`, so its
-rows depend neither on its size nor on the files beside it. Most lines are plainly whole records.
-The others are stored apart: headers, and pieces of records with a line break inside quotes. Only
-they are shuffled to be put together.
+rows depend neither on its size nor on the files beside it. Most lines look like whole records,
+with a date. The others, such as headers and pieces of records with a line break inside quotes, are
+stored apart. Only they are shuffled to be put together.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,7 +27,7 @@ from tallyloom.functions.csv_text import (
 from tallyloom.operators.skew import lookup_join, ordered_window, row_number, running_sum
 from tallyloom.schemas import EXTRAS, LEDGER_FIELDS, LINE_IDS, require_columns
 from tallyloom.sources.files import Location
-from tallyloom.sources.multiline_csv import records_from_lines
+from tallyloom.sources.multiline_csv import join_pieces
 from tallyloom.sources.scratch import materialize
 
 DEFAULT_ACCOUNT_ID = 1
@@ -114,33 +114,33 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     may_be_header = reduce(and_, [F.lower("line").contains(name) for name in LEDGER_FIELDS])
     is_wide = F.coalesce("width", F.lit(0)) >= len(LEDGER_FIELDS)
-    is_plain = is_wide & ~F.col("closes") & ~may_be_header
+    is_plain = is_wide & F.col("line").rlike(r"\d-\d") & ~F.col("closes") & ~may_be_header
     return lines.withColumns({"opens": F.isnull("width"), "is_plain": is_plain})
 
 
 def _records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every `record`, headers included, and summaries of them by split."""
-    plain, others = lines.where("is_plain"), lines.where("NOT is_plain")
-    splits = materialize(_summaries(plain, F.lit(None).cast("string")))
-    joined = materialize(records_from_lines(others))
-    # A line that looks plain may still lie inside quotes. Splits where one could are redone whole.
-    if not (unsure := joined.where("may_lack_lines")).isEmpty():
-        spans = unsure.selectExpr("_file AS file", "_split AS start", "last_split").distinct()
-        spanned = F.expr("_file = file AND _split BETWEEN start AND last_split")
-        doubtful = materialize(splits.join(spans, spanned, "left_semi").select(*_SPLIT))
-        redone = lookup_join(plain, doubtful, _SPLIT, "left_semi", spread_by=["_row"])
-        joined = materialize(records_from_lines(others.unionByName(redone)))
-        plain = lookup_join(plain, doubtful, _SPLIT, "left_anti", spread_by=["_row"])
-        splits = splits.join(doubtful, _SPLIT, "left_anti")
-    whole = plain.select(*_SPLIT, "_row", without_return(F.col("line")).alias("record"), "width")
-    records = whole.unionByName(joined.drop("may_lack_lines", "last_split"))
-    return records, splits.unionByName(_summaries(joined, F.min_by("record", "_row")))
+
+    def as_records(rows: DataFrame, *extra: str) -> DataFrame:
+        return rows.select(*_SPLIT, "_row", without_return(F.col("line")).alias("record"), *extra)
+
+    plain, no_text = lines.where("is_plain"), F.lit(None).cast("string")
+    splits = materialize(_summaries(plain, no_text))
+    others, swallowed = join_pieces(lines.where("NOT is_plain"), plain, splits)
+    if swallowed is not None and not swallowed.isEmpty():
+        plain = plain.join(swallowed, "_row", "left_anti")
+        splits = materialize(_summaries(plain, no_text))
+    others = as_records(others).where(F.trim("record") != "")
+    others = materialize(others.withColumn("width", field_count(F.col("record"))))
+    records = as_records(plain, "width").unionByName(others)
+    return records, splits.unionByName(_summaries(others, F.min_by("record", "_row")))
 
 
 def _summaries(records: DataFrame, first_record: Column) -> DataFrame:
     return records.groupBy(*_SPLIT).agg(
         F.count("*").alias("records"),
         F.min("_row").alias("first_row"),
+        F.max("_row").alias("last_row"),
         first_record.alias("first_record"),
         F.min(F.coalesce("width", F.lit(0))).alias("narrowest"),
         F.max("width").alias("widest"),

@@ -6,7 +6,7 @@ them a quote is open, or is closed, whatever came before. A few flip it. So a li
 quotes if the last settling line before it, and the number of flips since, say so.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.csv_text import field_count, without_return
@@ -16,23 +16,30 @@ from tallyloom.sources.scratch import materialize
 _FILE, _PLACE = ["_file"], ["_split", "_row"]
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """From stored `line`s, cut at line feeds, to each `record` that isn't blank and its `width`.
+def join_pieces(
+    others: DataFrame, plain: DataFrame, splits: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `others` with the pieces of each record joined, and the `plain` lines that were used up.
 
-    A line says whether it `opens` a quote from outside, and whether it `closes` one from inside.
-    Lines that do neither may be left out; a record that could have held one `may_lack_lines`. A
-    record has the `_file`, `_split` and `_row` of its first line, and a `last_split`.
+    Lines are stored and cut at line feeds. Each of the others says whether it `opens` a quote from
+    outside and whether it `closes` one from inside. Plain lines do neither, so they are read only
+    if a record spans some; `splits` has their `first_row` and `last_row`. A joined line has the
+    `_file`, `_split` and `_row` of its first piece.
     """
-    single = {"last_split": F.col("_split"), "may_lack_lines": F.lit(False)}
-    columns = [*_FILE, *_PLACE, *single, without_return(F.col("line")).alias("record")]
-    if lines.where("opens").isEmpty():
-        records = lines.withColumns(single).select(*columns)
-    else:
-        lines = materialize(_with_quote_state(lines))
-        is_piece = F.col("starts_inside") | F.col("opens")
-        whole = lines.where(~is_piece).withColumns(single).select(*columns)
-        records = whole.unionByName(_joined(lines.where(is_piece)).select(*columns))
-    return records.where(F.trim("record") != "").withColumn("width", field_count(F.col("record")))
+    columns = [*_FILE, *_PLACE, "line"]
+    if others.where("opens").isEmpty():
+        return others.select(*columns), None
+    lines = materialize(_with_quote_state(others))
+    is_piece = F.col("starts_inside") | F.col("opens")
+    records, swallowed = materialize(_grouped(lines.where(is_piece))), None
+    has_gaps = "last_split != _split OR last_row - _row >= size(parts)"
+    if not (gapped := records.where(has_gaps)).isEmpty():
+        swallowed = materialize(plain.join(materialize(_spanned_rows(gapped, splits)), "_row"))
+        inner = swallowed.groupBy(F.col("owner").alias("_row")).agg(_parts().alias("inner"))
+        parts = F.sort_array(F.concat("parts", F.coalesce("inner", F.array())))
+        records = records.join(inner, "_row", "left").withColumn("parts", parts)
+    joined = records.withColumn("line", F.array_join("parts.line", "\n"))
+    return lines.where(~is_piece).select(*columns).union(joined.select(*columns)), swallowed
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
@@ -45,19 +52,32 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     return lines.select(*_FILE, *_PLACE, "line", "opens", starts_inside.alias("starts_inside"))
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
+def _grouped(pieces: DataFrame) -> DataFrame:
     record_no = running_sum((~F.col("starts_inside")).cast("int"))
     first, last = F.element_at("parts", 1), F.element_at("parts", -1)
-    skips_rows = last["_row"] - first["_row"] >= F.size("parts")
     return (
         ordered_window(pieces, _FILE, _PLACE, record_no=record_no)
         .groupBy(*_FILE, "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "line"))).alias("parts"))
-        .select(
-            *_FILE,
-            *[first[name].alias(name) for name in _PLACE],
-            last["_split"].alias("last_split"),
-            (skips_rows | (last["_split"] != first["_split"])).alias("may_lack_lines"),
-            F.array_join("parts.line", "\n").alias("line"),
-        )
+        .agg(_parts().alias("parts"))
+        .withColumns({name: first[name] for name in _PLACE})
+        .withColumns({f"last{name}": last[name] for name in _PLACE})
     )
+
+
+def _parts() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_PLACE, "line")))
+
+
+def _spanned_rows(records: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each `_row` within a record, with the record's first as `owner`. Rows count up in a split."""
+    within = records.where("last_split = _split").selectExpr("_row AS owner", "_row", "last_row")
+    ends = ["if(split = _split, _row, low)", "if(split = last_split, last_row, high)"]
+    bounds = splits.selectExpr("_file", "_split AS split", "first_row AS low", "last_row AS high")
+    across = (
+        records.where("last_split != _split")
+        .join(bounds, "_file")
+        .where("split BETWEEN _split AND last_split")
+        .selectExpr("_row", *ends)
+    )
+    spans = within.union(across).toDF("owner", "low", "high").where("low <= high")
+    return spans.select("owner", F.explode(F.sequence("low", "high")).alias("_row"))

@@ -79,12 +79,13 @@ def test_large_files_are_split_and_lines_keep_their_order(spark, tmp_path):
 @pytest.mark.parametrize("ending", ["\n", "\r\n\r\n"])
 def test_a_huge_file_with_quoted_line_breaks_is_read_in_pieces(spark, tmp_path, ending):
     draw = random.Random(9)
-    pieces = ["a", ",", '"', "\n", "\n", "\r\n", " "]
+    like_a_record = "\n2024-01-01,a,b,c,d,e\n"
+    pieces = ["a", ",", '"', "\n", "\n", "\r\n", " ", "2024-01-02", like_a_record]
     records = [
         tuple("".join(draw.choices(pieces, k=draw.choice([1, 1, 2, 5]))) for _ in LEDGER_FIELDS)
         for _ in range(2000)
     ]
-    records += [("1", 'six" nails', "line\n" * 3000, "2", "3"), ("1", "2", "3", "4", "5")]
+    records += [("1", 'six" nails', "line\n" * 3000, like_a_record * 900, "3"), tuple("12345")]
 
     def written(value):
         needs_quotes = value.startswith('"') or any(mark in value for mark in ",\n")
