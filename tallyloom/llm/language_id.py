@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import Ragged, TextFunction, hash_bits, map_texts, ranges
+from tallyloom.llm.batches import SLICE_BYTES, Ragged, TextFunction, hash_bits, map_texts
 from tallyloom.llm.columns import uniform_draw, whole_text
 from tallyloom.llm.crf import forward_backward
 from tallyloom.operators.skew import lookup_join
@@ -157,7 +157,9 @@ def _label(
 
         return compute
 
-    return map_texts(docs, start_task, added, keep)
+    # A slice takes memory in proportion to its words times the languages.
+    slice_bytes = SLICE_BYTES // (len(model.languages) // 8 + 1)
+    return map_texts(docs, start_task, added, keep, slice_bytes)
 
 
 def _sample_passages(docs: DataFrame, sample_rows: int, passage_chars: int) -> pa.Table:
