@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import credited, debited, is_credit, is_debit, known_total, ratio
 from tallyloom.functions.months import month_key, month_label, month_start
-from tallyloom.operators.categories import EXPENSE, with_category
+from tallyloom.operators.categories import EXPENSE
 from tallyloom.operators.filters import ALL, DIRECTIONS
 from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.scratch import materialize

@@ -19,15 +19,15 @@ def consolidate_categories(warehouse: Warehouse, master: DataFrame) -> Snapshot:
     before = warehouse.snapshot()
     draft = warehouse.draft()
     with scratch_scope():
-        stored = draft.read(DIM_CATEGORY)
-        merges = materialize(category_merges(stored, master))
+        merges = materialize(category_merges(draft.read(DIM_CATEGORY), master))
         if merges.isEmpty():
             return before
-        gone = merges.select(F.explode(F.array("old_category_id", "category_id")).alias("id"))
-        untouched = stored.join(gone, stored.category_id == gone.id, "left_anti")
-        draft.replace(DIM_CATEGORY, untouched.union(DIM_CATEGORY.conform(merges).distinct()))
-
         new_ids = merges.where("old_category_id != category_id")
+        gone = new_ids.select(F.col("old_category_id").alias("category_id"))
+        kept = DIM_CATEGORY.conform(merges).distinct()
+        changes = kept.unionByName(gone, allowMissingColumns=True)
+        draft.upsert(DIM_CATEGORY, changes, delete_if=F.isnull("category_name"))
+
         facts = draft.read(FACTS).withColumnRenamed("category_id", "old_category_id")
         moved = materialize(
             lookup_join(facts, new_ids, ["old_category_id"], spread_by=["transaction_id"])

@@ -9,7 +9,7 @@ quotes if the last settling line before it, and the number of flips since, say s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.csv_text import field_count, without_return
+from tallyloom.functions.csv_text import is_well_quoted, without_return
 from tallyloom.operators.skew import last_before, ordered_window, running_sum
 from tallyloom.sources.scratch import materialize
 
@@ -32,13 +32,15 @@ def join_pieces(
     lines = materialize(_with_quote_state(others))
     is_piece = F.col("starts_inside") | F.col("opens")
     records, swallowed = materialize(_grouped(lines.where(is_piece))), None
-    has_gaps = "last_split != _split OR last_row - _row >= size(parts)"
-    if not (gapped := records.where(has_gaps)).isEmpty():
+    text = F.array_join("parts.line", "\n")
+    has_gaps = F.expr("last_split != _split OR last_row - _row >= size(parts)")
+    # A record that a stray quote opened is known to be broken without gathering what follows it.
+    if not (gapped := records.where(has_gaps & is_well_quoted(without_return(text)))).isEmpty():
         swallowed = materialize(plain.join(materialize(_spanned_rows(gapped, splits)), "_row"))
         inner = swallowed.groupBy(F.col("owner").alias("_row")).agg(_parts().alias("inner"))
         parts = F.sort_array(F.concat("parts", F.coalesce("inner", F.array())))
         records = records.join(inner, "_row", "left").withColumn("parts", parts)
-    joined = records.withColumn("line", F.array_join("parts.line", "\n"))
+    joined = records.withColumn("line", text)
     return lines.where(~is_piece).select(*columns).union(joined.select(*columns)), swallowed
 
 
