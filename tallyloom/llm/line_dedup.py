@@ -5,7 +5,8 @@ indexed by k + 1 disjoint segments, of which k edits must leave one whole. Lengt
 narrow bands that share their segment positions, so a line probes only a handful of substrings. Keys
 are shuffled as hashes, and text follows only for the lines that share a bucket with a different
 line. A crowded bucket is divided again by a filter that ignores positions, which parts lines that
-only share a template. What is still crowded is cut into tiles. A tile returns lines, never pairs.
+only share a template. What is still crowded is cut into tiles, and a tile returns at most one row
+for each of its lines.
 """
 
 import math
@@ -43,12 +44,13 @@ class Closeness(NamedTuple):
 def repeated_lines(
     docs: DataFrame, closeness: Closeness = Closeness(), block_lines: int = BLOCK_LINES
 ) -> DataFrame:
-    """The lines (`doc`, `line_no`, `is_exact`) that equal an earlier line or are close to one.
+    """The lines that equal an earlier one or are close to it: `doc`, `line_no` and `is_exact`.
 
-    Lines end at line feeds and count from 0. The earlier line is that with the smaller `doc_id`,
-    null first, and then the smaller number; it may be a repeat itself. Lines of only white space
-    are never repeats. Rows with the same id and text are one document. Equality is judged by a
-    128-bit digest, and closeness by the Levenshtein distance of the texts.
+    `earlier` points from a copy to the first occurrence of its text, and from that to the earliest
+    close line, which may be a repeat itself. Lines end at line feeds and count from 0. They are
+    ordered by `doc_id`, null first, and then by number. Lines of only white space are never
+    repeats. Rows with the same id and text are one document. Equality is judged by a 128-bit
+    digest, and closeness by the Levenshtein distance of the texts.
     """
     if not 0 <= closeness.max_edits < closeness.chars_per_edit:
         raise ValueError("max_edits must be at least 0, and less than chars_per_edit.")
@@ -61,14 +63,15 @@ def repeated_lines(
     exact = _later_copies(occurrences).withColumn("is_exact", F.lit(True))
     near = _later_variants(docs, occurrences, closeness, block_lines)
     repeats = exact.unionByName(near.withColumn("is_exact", F.lit(False)))
-    return repeats.select("place.doc", "place.line_no", "is_exact")
+    return repeats.select("place.doc", "place.line_no", "is_exact", "earlier")
 
 
 def line_report(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """For each document: `doc_id`, its `text` without the repeated lines, and what was removed.
 
     `n_lines` counts the lines before, `n_exact` and `n_near` those removed, and `removed_lines`
-    lists their numbers. A null or empty text has no lines and stays. Repeated rows all stay.
+    lists each with the line that it repeats. A null or empty text has no lines and stays. Repeated
+    rows all stay.
     """
     text = whole_text("row.text")
     n_lines = F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0)
@@ -102,8 +105,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_removals(docs: DataFrame, closeness: Closeness) -> DataFrame:
-    removed = F.sort_array(F.collect_set("line_no")).alias("removed")
-    n_exact = F.size(F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))).cast("long")
+    entry = F.expr("(line_no, earlier.doc.doc_id AS of_doc_id, earlier.line_no AS of_line_no)")
+    removed = F.sort_array(F.collect_list(entry)).alias("removed")
+    n_exact = F.count_if("is_exact").alias("n_exact")
 
     def removals() -> DataFrame:
         return repeated_lines(docs, closeness).groupBy("doc").agg(removed, n_exact.alias("n_exact"))
@@ -115,7 +119,7 @@ def _remaining_text() -> Column:
     lines = F.split(whole_text("row.text"), "\n")
 
     def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed.line_no")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     # Binding the lines to a lambda's argument splits the text once, not once for every line.
@@ -126,13 +130,13 @@ def _remaining_text() -> Column:
 def _later_copies(occurrences: DataFrame) -> DataFrame:
     firsts = materialize(
         occurrences.groupBy("digest")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .agg(F.min("place").alias("earlier"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
     copies = sieve(occurrences.select("digest", "place"), firsts, "digest")
     joined = lookup_join(copies, firsts, ["digest"], spread_by=["place"])
-    return joined.where("place != first").select("place")
+    return joined.where("place != earlier").select("place", "earlier")
 
 
 def _bucket_keys(line: Column, length: Column, closeness: Closeness) -> Column:
@@ -203,13 +207,16 @@ def _later_variants(
         .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
         .select("key", "tile", "place", "line")
     )
+    schema = tiled.selectExpr("place", "place AS earlier").schema
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, ["key", "tile"]):
-            yield batch.select(["place"]).take(_variant_rows(batch["line"], offsets, closeness))
+            partners = _first_partners(batch["line"], offsets, closeness)
+            rows, places = np.flatnonzero(partners >= 0), batch["place"]
+            yield pa.record_batch([places.take(rows), places.take(partners[rows])], schema.names)
 
     dealt = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "place")
-    return dealt.mapInArrow(verify, tiled.select("place").schema)
+    return dealt.mapInArrow(verify, schema).groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
 def _bucket_members(occurrences: DataFrame, max_edits: int) -> DataFrame:
@@ -242,15 +249,15 @@ def _divide_crowded(lines: DataFrame, max_edits: int, block_lines: int) -> DataF
     return entries.where("blocks = 1").select(*columns).union(divided)
 
 
-def _variant_rows(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) -> np.ndarray:
-    """The rows close to a different, earlier line of their tile. Each stops at the first such."""
+def _first_partners(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) -> np.ndarray:
+    """For each row, the first earlier row of its tile with a different, close line; or -1."""
     lines, lengths = texts.to_pylist(), pc.utf8_length(texts).to_numpy().astype(np.int64)
     cuts = [0, *np.flatnonzero(np.diff(np.cumsum(lengths) // (SLICE_BYTES // 2))) + 1, len(lines)]
     sketches = np.dstack([parity_sketches(lines[a:b]) for a, b in zip(cuts, cuts[1:])])
     allowed = np.minimum(lengths // closeness.chars_per_edit, closeness.max_edits)
-    is_variant = np.zeros(len(lines), bool)
+    partners = np.full(len(lines), -1)
     rows, untried, step = np.arange(len(lines)), np.repeat(offsets[:-1], np.diff(offsets)), 1
-    while (searching := (untried < rows) & ~is_variant[rows]).any():
+    while (searching := (untried < rows) & (partners[rows] < 0)).any():
         rows, untried = rows[searching], untried[searching]
         step = min(4 * step, _PAIRS_AT_ONCE // len(rows) + 1)
         counts = np.minimum(rows - untried, step)
@@ -259,7 +266,8 @@ def _variant_rows(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) ->
         fitting = abs(lengths[later] - lengths[earlier]) <= limits
         pairs = np.array([later, earlier, limits])[:, fitting]
         for row, partner, limit in pairs[:, may_be_within(sketches, *pairs)].T.tolist():
-            if not is_variant[row] and lines[row] != lines[partner]:
-                is_variant[row] = within_edits(lines[row], lines[partner], limit)
+            one, other = lines[row], lines[partner]
+            if partners[row] < 0 and one != other and within_edits(one, other, limit):
+                partners[row] = partner
         untried = untried + counts
-    return np.flatnonzero(is_variant)
+    return partners

@@ -51,14 +51,16 @@ def test_repeats_agree_with_comparing_all_pairs(spark, closeness, block_lines):
         allowed = min(len(one), len(other)) // closeness.chars_per_edit
         return plainly_within(one, other, min(allowed, closeness.max_edits))
 
-    expected = [
-        (*divmod(n, 8), line in lines[:n])
-        for n, line in enumerate(lines)
-        if any(is_close(line, earlier) for earlier in lines[:n])
-    ]
+    expected = []
+    for n, line in enumerate(lines):
+        close = (m for m in range(n) if is_close(line, lines[m]))
+        earlier = lines.index(line) if line in lines[:n] else next(close, None)
+        if earlier is not None:
+            expected.append((*divmod(n, 8), line == lines[earlier], *divmod(earlier, 8)))
     docs = documents(as_if_huge(spark) if block_lines == 3 else spark, rows)
-    found = line_dedup.repeated_lines(docs, closeness, block_lines).distinct()
-    assert tuples(found, "doc.doc_id", "line_no", "is_exact") == expected
+    found = line_dedup.repeated_lines(docs, closeness, block_lines)
+    columns = ["doc.doc_id", "line_no", "is_exact", "earlier.doc.doc_id", "earlier.line_no"]
+    assert tuples(found, *columns) == expected
 
 
 def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
@@ -66,12 +68,12 @@ def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     lines = [template + hashlib.md5(b"%d" % n).hexdigest() for n in range(2000)]
     rows = list(enumerate([*lines, lines[7][:-2]]))
 
-    def only_in_small_tiles(texts, offsets, closeness, verify=line_dedup._variant_rows):
+    def only_in_small_tiles(texts, offsets, closeness, verify=line_dedup._first_partners):
         assert np.diff(offsets).max() < 40
         return verify(texts, offsets, closeness)
 
-    monkeypatch.setattr(line_dedup, "_variant_rows", only_in_small_tiles)
-    found = line_dedup.repeated_lines(documents(spark, rows), block_lines=100).distinct()
+    monkeypatch.setattr(line_dedup, "_first_partners", only_in_small_tiles)
+    found = line_dedup.repeated_lines(documents(spark, rows), block_lines=100)
     assert tuples(found, "doc.doc_id") == [(2000,)]
 
 
@@ -88,9 +90,9 @@ def test_cases_worked_by_hand(spark):
     ]
     docs = documents(spark, rows)
     expected = [
-        (2, "Own text\n\n", 7, 3, 1, [2, 3, 4, 6]),
+        (2, "Own text\n\n", 7, 3, 1, [(2, 1, 1), (3, 1, 0), (4, None, 0), (6, 2, 0)]),
         *[(1, rows[1][1], 3, 0, 0, [])] * 2,
-        (3, " ", 2, 0, 1, [0]),
+        (3, " ", 2, 0, 1, [(0, 1, 2)]),
         (None, "Menü", 1, 0, 0, []),
         (4, None, 0, 0, 0, []),
         (5, "", 0, 0, 0, []),
