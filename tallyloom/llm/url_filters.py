@@ -21,13 +21,9 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 # Comments and scripts are matched too, so that tags inside them are passed over.
-_LINK_OR_META = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*+))"
-)
+_LINK_OR_META = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*+))"
 _CANONICAL = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^"'\s]+)"""
-_REFRESH = (
-    r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?\s*([^"'\s]+)"""
-)
+_REFRESH = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?\s*([^"'\s]+)"""
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -51,12 +47,12 @@ def path_of(url: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """The canonical links and meta refreshes in the pages' `html`, as (`url`, `target`)."""
     tags = F.array_remove(F.regexp_extract_all(whole_text("html"), F.lit(_LINK_OR_META)), "")
-    reference = F.concat(*[F.regexp_extract("tag", kind, 1) for kind in (_CANONICAL, _REFRESH)])
+    href = F.concat(*[F.regexp_extract("tag", kind, 1) for kind in (_CANONICAL, _REFRESH)])
     return (
         pages.select("url", F.explode(tags).alias("tag"))
-        .select("url", F.replace(reference, F.lit("&amp;"), F.lit("&")).alias("reference"))
-        .where("reference != ''")
-        .select("url", _resolved(F.col("reference"), F.col("url")).alias("target"))
+        .select("url", F.replace(href, F.lit("&amp;"), F.lit("&")).alias("href"))
+        .where("href != ''")
+        .select("url", _resolved(F.col("href"), F.col("url")).alias("target"))
     )
 
 
@@ -112,20 +108,20 @@ def _address(url: Column) -> Column:
     return F.concat(F.nullif(host_of(url), F.lit("")), path, _url_part(url, 3))
 
 
-def _resolved(reference: Column, base: Column) -> Column:
-    """A reference as an absolute URL."""
+def _resolved(href: Column, base: Column) -> Column:
+    """A link as an absolute URL."""
     scheme = F.substring_index(base, "://", 1)
     site = F.concat(scheme, F.lit("://"), _url_part(base, 1))
     folder = F.regexp_extract(F.concat(path_of(base), F.lit("/")), r"(?s)^(.*/(?=.)|/)", 1)
     before = (
-        F.when(reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), "")
-        .when(reference.startswith("//"), F.concat(scheme, F.lit(":")))
-        .when(reference.startswith("/"), site)
-        .when(reference.startswith("?"), F.concat(site, path_of(base)))
-        .when(reference.startswith("#"), base)
+        F.when(href.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), "")
+        .when(href.startswith("//"), F.concat(scheme, F.lit(":")))
+        .when(href.startswith("/"), site)
+        .when(href.startswith("?"), F.concat(site, path_of(base)))
+        .when(href.startswith("#"), base)
         .otherwise(F.concat(site, folder))
     )
-    return F.concat(before, reference)
+    return F.concat(before, href)
 
 
 def _with_rules(located: DataFrame, rules: DataFrame) -> DataFrame:

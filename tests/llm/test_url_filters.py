@@ -68,9 +68,9 @@ def test_a_block_reaches_every_alias_but_those_allowed_explicitly(spark):
 
 def test_links_are_resolved_against_their_page(spark):
     bases = ["http://a.test", "http://a.test/x/y?q", "https://a.test/x/"]
-    references = ["z", "/z", "//b.test/z", "?p=1", "http://c.test/"]
-    rows = [(1, base, canonical(reference)) for base in bases for reference in references]
-    expected = [(base, urljoin(base, reference)) for base in bases for reference in references]
+    hrefs = ["z", "/z", "//b.test/z", "?p=1", "http://c.test/"]
+    rows = [(1, base, canonical(href)) for base in bases for href in hrefs]
+    expected = [(base, urljoin(base, href)) for base in bases for href in hrefs]
     assert tuples(url_filters.page_links(pages(spark, rows))) == sorted(expected)
 
 
