@@ -21,6 +21,7 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 END_OF_TEXT = ""
 
 _CANDIDATE = ["phrase", "doc", "origin"]
+_STRETCH_WORDS = 32
 
 
 def words_of(text: Column) -> Column:
@@ -60,7 +61,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     )
     slots = with_words.select(*_CANDIDATE, F.posexplode("words").alias("offset", "term"))
     probes = _probes(slots, slop)
-    postings = sieve(sieve(index, candidates, "doc"), probes, "doc", "position", "term")
+    # Only the postings in the stretches of text where a candidate lies are shuffled.
+    stretch = F.floor(F.col("position") / _STRETCH_WORDS).alias("stretch")
+    stretches = materialize(probes.select("doc", stretch).distinct())
+    postings = sieve(index.select("*", stretch), stretches, "doc", "stretch")
     found = (
         probes.join(postings.distinct(), ["doc", "position", "term"])
         .groupBy(*_CANDIDATE)
