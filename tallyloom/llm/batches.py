@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.llm.columns import whole_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 TextFunction = Callable[[pa.Array], Sequence]
 
@@ -58,6 +58,8 @@ def text_slices(
         for rows in np.split(order, np.flatnonzero(np.diff(slice_numbers)) + 1):
             if len(rows):
                 yield batch.take(rows)
+        # Workers outlive their tasks, and would otherwise keep each allocator's peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

@@ -28,11 +28,22 @@ from tallyloom.llm.batches import Ragged, TextFunction, map_texts, ranges, text_
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task forgets the words that it has encoded when they take about this much memory.
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 130
 
 LONG_WORD_BYTES = 128
 
+# As rows in DuckDB, a text takes some fifty times its own size.
+_SLICE_BYTES = 256 << 10
+
+_DATABASE_SETTINGS = {
+    "threads": 1,
+    # The statements name the small side of each join last; estimates fail in a recursion.
+    "disabled_optimizers": "join_order,build_side_probe_side",
+    "allocator_flush_threshold": "4MB",
+    "allocator_bulk_deallocation_flush_threshold": "4MB",
+}
+
 # A token's id is its rank. Of a contracted pair the right row stays, since it knows what follows.
 CONTRACT_SQL = """
 WITH RECURSIVE steps(word, position, token, following, done) AS (
@@ -157,7 +168,7 @@ def encode(
         return compute
 
     added = "token_ids binary, decoded binary" if round_trip else "token_ids binary"
-    encoded = map_texts(docs, start_task, added, keep)
+    encoded = map_texts(docs, start_task, added, keep, _SLICE_BYTES)
     return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
 
 
@@ -176,7 +187,7 @@ def decode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(Vocabulary(*shared.value))
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, _SLICE_BYTES):
             *kept, ids = piece.columns
             decoded = pa.array(codec.decode(ids), pa.binary())
             yield pa.record_batch([*kept, decoded], names=schema.names)
@@ -202,9 +213,7 @@ class _Codec:
         self._split = regex.compile(vocabulary.pattern).findall
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
-        # The statements name the small side of each join last; estimates fail in a recursion.
-        settings = {"threads": 1, "disabled_optimizers": "join_order,build_side_probe_side"}
-        self._database = duckdb.connect(config=settings)
+        self._database = duckdb.connect(config=_DATABASE_SETTINGS)
         self._database.from_arrow(vocabulary.merges).create("merges")
         self._database.from_arrow(vocabulary.spellings).create("spellings")
 

@@ -252,7 +252,7 @@ def _divide_crowded(lines: DataFrame, max_edits: int, block_lines: int) -> DataF
 def _first_partners(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) -> np.ndarray:
     """For each row, the first earlier row of its tile with a different, close line; or -1."""
     lines, lengths = texts.to_pylist(), pc.utf8_length(texts).to_numpy().astype(np.int64)
-    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(lengths) // (SLICE_BYTES // 2))) + 1, len(lines)]
+    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_BYTES)) + 1, len(lines)]
     sketches = np.dstack([parity_sketches(lines[a:b]) for a, b in zip(cuts, cuts[1:])])
     allowed = np.minimum(lengths // closeness.chars_per_edit, closeness.max_edits)
     partners = np.full(len(lines), -1)
