@@ -14,6 +14,11 @@ from tallyloom.llm.columns import whole_text
 
 SLICE_BYTES = 1 << 20
 
+# A batch is copied several times on its way to Python, outside the heap. At Spark's default size
+# that costs each task hundreds of megabytes.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 16 << 20
+
 TextFunction = Callable[[pa.Array], Sequence]
 
 
@@ -41,6 +46,13 @@ def map_texts(
             made = [pa.array(values, kind) for values, kind in zip(compute(texts), types)]
             yield pa.record_batch([*kept, *made], names=schema.names)
 
+    return map_batches(rows, run, schema)
+
+
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for wide rows. A session that has no batch size of its own gets a small one."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     return rows.mapInArrow(run, schema)
 
 

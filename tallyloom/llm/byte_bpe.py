@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.llm.batches import Ragged, TextFunction, map_texts, ranges, text_slices
+from tallyloom.llm.batches import Ragged, TextFunction, map_batches, map_texts, ranges, text_slices
 
 # How the published byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -192,7 +192,7 @@ def decode(
             decoded = pa.array(codec.decode(ids), pa.binary())
             yield pa.record_batch([*kept, decoded], names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def id_array(packed: Column) -> Column:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import Ragged, hash_bits, map_texts, text_slices
+from tallyloom.llm.batches import Ragged, hash_bits, map_batches, map_texts, text_slices
 from tallyloom.llm.columns import uniform_draw, whole_text
 from tallyloom.operators.skew import ordered_window, row_number
 from tallyloom.sources.scratch import materialize
@@ -114,6 +114,6 @@ def _feature_counts(docs: DataFrame) -> np.ndarray:
                 counts += np.bincount(buckets, minlength=size)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "bucket long, n long")
+    partial = map_batches(docs.select(whole_text().alias("text")), count, "bucket long, n long")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), size)
