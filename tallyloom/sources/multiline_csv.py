@@ -3,17 +3,17 @@
 A task that starts in the middle of such a file can't tell whether it stands inside quotes. But
 each line shows what it would do in either case. Most change nothing. Some settle the matter: after
 them a quote is open, or is closed, whatever came before. A few flip it. So a line starts inside
-quotes if the last settling line before it, and the number of flips since, say so.
+quotes if the last settling line before it, and the number of flips since, say so. Windows over
+lines cover one split each, and one summary row for each split carries the state through its file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.csv_text import is_well_quoted, without_return
-from tallyloom.operators.skew import last_before, ordered_window, running_sum
 from tallyloom.sources.scratch import materialize
 
-_FILE, _PLACE = ["_file"], ["_split", "_row"]
+_FILE, _SPLIT, _PLACE = ["_file"], ["_file", "_split"], ["_split", "_row"]
 
 
 def join_pieces(
@@ -44,22 +44,47 @@ def join_pieces(
     return lines.where(~is_piece).select(*columns).union(joined.select(*columns)), swallowed
 
 
+def _over_earlier_lines(aggregate: Column) -> Column:
+    window = Window.partitionBy(*_SPLIT).orderBy("_row")
+    return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _over_earlier_splits(aggregate: Column) -> Column:
+    window = Window.partitionBy(*_FILE).orderBy("_split")
+    return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _with_quote_state(lines: DataFrame) -> DataFrame:
     opens, closes = F.col("opens"), F.col("closes")
     flip = (opens & closes).cast("int")
-    lines = materialize(ordered_window(lines, _FILE, _PLACE, flips=running_sum(flip)))
-    settled = last_before(F.when(opens != closes, opens.cast("int") - F.col("flips")))
-    starts_inside = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 1
-    lines = ordered_window(lines, _FILE, _PLACE, settled=settled)
-    return lines.select(*_FILE, *_PLACE, "line", "opens", starts_inside.alias("starts_inside"))
+    # A settled state is kept net of the flips before it, so that adding all flips gives the state.
+    settles = F.when(opens != closes, opens.cast("int") - F.col("flips"))
+    lines = lines.withColumn("flips", F.zeroifnull(_over_earlier_lines(F.sum(flip))))
+    last_settled = F.max_by(settles, F.when(opens != closes, F.col("_row")))
+    carried = _over_earlier_splits(F.last(F.expr("settled - flips"), ignorenulls=True))
+    entries = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.sum(flip).alias("own_flips"), last_settled.alias("settled"))
+        .withColumn("flips", F.zeroifnull(_over_earlier_splits(F.sum("own_flips"))))
+        .select(*_SPLIT, (F.zeroifnull(carried) + F.col("flips")).alias("on_entry"))
+    )
+    starts_inside = F.pmod(F.coalesce("settled", "on_entry") + F.col("flips"), 2) == 1
+    return (
+        lines.withColumn("settled", _over_earlier_lines(F.last(settles, ignorenulls=True)))
+        .join(entries, _SPLIT)
+        .select(*_FILE, *_PLACE, "line", "opens", starts_inside.alias("starts_inside"))
+    )
 
 
 def _grouped(pieces: DataFrame) -> DataFrame:
-    record_no = running_sum((~F.col("starts_inside")).cast("int"))
+    start = F.when(~F.col("starts_inside"), F.col("_row"))
+    carried = _over_earlier_splits(F.last("start", ignorenulls=True)).alias("carried")
+    starts = pieces.groupBy(*_SPLIT).agg(F.max(start).alias("start")).select(*_SPLIT, carried)
     first, last = F.element_at("parts", 1), F.element_at("parts", -1)
     return (
-        ordered_window(pieces, _FILE, _PLACE, record_no=record_no)
-        .groupBy(*_FILE, "record_no")
+        pieces.withColumn("start", F.coalesce(start, _over_earlier_lines(F.max(start))))
+        .join(starts, _SPLIT)
+        .groupBy(*_FILE, F.coalesce("start", "carried").alias("start"))
         .agg(_parts().alias("parts"))
         .withColumns({name: first[name] for name in _PLACE})
         .withColumns({f"last{name}": last[name] for name in _PLACE})
