@@ -66,14 +66,18 @@ def text_slices(
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).to_numpy().astype(np.int64)
         order = np.argsort(sizes, kind="stable")
-        slice_numbers = np.cumsum(sizes[order]) // slice_bytes
-        for rows in np.split(order, np.flatnonzero(np.diff(slice_numbers)) + 1):
-            if len(rows):
-                yield batch.take(rows)
+        for rows in bounded_runs(order, sizes[order], slice_bytes):
+            yield batch.take(rows)
         # Workers outlive their tasks, and would otherwise keep each allocator's peak for good.
         pa.default_memory_pool().release_unused()
 
 
+def bounded_runs(items: np.ndarray, sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """Cut items into runs, none empty, whose sizes exceed `limit` by less than one item."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return np.split(items, cuts) if len(items) else []
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -134,12 +138,20 @@ class Ragged(NamedTuple):
         lengths = self.lengths[numbers]
         return self.of_lengths(self.values[ranges(self.offsets[numbers], lengths)], lengths)
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        offsets = np.r_[self.offsets, self.offsets[-1] + other.offsets[1:]]
+        return Ragged(np.r_[self.values, other.values], offsets)
+
+    def as_binary(self) -> pa.Array:
+        """Each sequence's bytes, without a copy."""
+        offsets = self.offsets * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
     def distinct(self) -> tuple["Ragged", np.ndarray]:
         """The different sequences, and each sequence's number among them."""
         width = self.values.itemsize
-        buffers = [None, pa.py_buffer(self.offsets * width), pa.py_buffer(self.values)]
-        sequences = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
-        encoded = sequences.dictionary_encode()
+        encoded = self.as_binary().dictionary_encode()
         data, offsets = self.of_bytes(encoded.dictionary)
         return Ragged(data.view(self.values.dtype), offsets // width), encoded.indices.to_numpy()
 

@@ -9,8 +9,9 @@ Ids are packed as little-endian unsigned 32-bit integers, the form in which trai
 """
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import count, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,7 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.llm.batches import Ragged, TextFunction, map_batches, map_texts, ranges, text_slices
+from tallyloom.llm.batches import (
+    Ragged,
+    TextFunction,
+    bounded_runs,
+    map_batches,
+    map_texts,
+    ranges,
+    text_slices,
+)
 
 # How the published byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,9 +42,12 @@ _MEMO_ENTRY_BYTES = 130
 
 LONG_WORD_BYTES = 128
 
-# As rows in DuckDB, a text takes some fifty times its own size.
+# New words are gathered from this much text at a time. More costs memory and saves little time.
 _SLICE_BYTES = 256 << 10
 
+# As rows in DuckDB, a text takes some fifty times its own size. A statement gets about this many.
+_ROWS_AT_ONCE = 1 << 16
+
 _DATABASE_SETTINGS = {
     "threads": 1,
     # The statements name the small side of each join last; estimates fail in a recursion.
@@ -162,7 +174,7 @@ def encode(
         codec = _Codec(Vocabulary(*shared.value))
 
         def compute(texts: pa.Array) -> list:
-            ids = pa.array(codec.encode(texts.to_pylist()), pa.binary())
+            ids = codec.encode(texts)
             return [ids, codec.decode(ids)] if round_trip else [ids]
 
         return compute
@@ -211,44 +223,64 @@ class _Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
         self._split = regex.compile(vocabulary.pattern).findall
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
         self._database = duckdb.connect(config=_DATABASE_SETTINGS)
         self._database.from_arrow(vocabulary.merges).create("merges")
         self._database.from_arrow(vocabulary.spellings).create("spellings")
+        self._forget()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = [self._split(text) for text in texts]
-        new = [word.encode() for word in set(chain.from_iterable(words)).difference(self._memo)]
-        self._contract([word for word in new if len(word) <= LONG_WORD_BYTES], CONTRACT_SQL)
-        self._contract([word for word in new if len(word) > LONG_WORD_BYTES], CONTRACT_REPEATS_SQL)
-        for word in filter(self._vocabulary.unmergeable.__contains__, new):
-            self._memo[word.decode()] = self._vocabulary.unmergeable[word].to_bytes(4, "little")
-        return [b"".join(map(self._memo.__getitem__, of_text)) for of_text in words]
+            self._forget()
+        known, number_of = len(self._numbers), self._numbers.__getitem__
+        of_texts = [
+            np.fromiter(map(number_of, self._split(text)), np.int32) for text in texts.to_pylist()
+        ]
+        if new := [word.encode() for word in islice(self._numbers, known, None)]:
+            ids = self._encode_words(new)
+            self._ids = self._ids.followed_by(ids)
+            self._memo_bytes += ids.values.nbytes + sum(len(w) + _MEMO_ENTRY_BYTES for w in new)
+        words = Ragged.of_lengths(np.concatenate(of_texts), list(map(len, of_texts)))
+        ids, offsets = self._ids.take(words.values)
+        return Ragged(ids.astype("<u4"), offsets[words.offsets]).as_binary().cast(pa.binary())
 
     def decode(self, packed: pa.Array) -> list[bytes | None]:
         data, offsets = Ragged.of_bytes(packed)
-        self._database.register("tokens", _token_rows(Ragged(data.view("<i4"), offsets // 4)))
-        decoded = dict(self._database.execute(DECODE_SQL).fetchall())
-        return [decoded.get(row, b"") for row in range(len(packed))]
+        ids, offsets = data.view("<i4"), offsets // 4
+        parts: list[list[bytes | None]] = [[] for _ in range(len(packed))]
+        for start in range(0, len(ids), _ROWS_AT_ONCE):
+            end = start + _ROWS_AT_ONCE
+            run = Ragged(ids[start:end], offsets.clip(start, end) - start)
+            self._database.register("tokens", _token_rows(run))
+            for text, part in self._database.execute(DECODE_SQL).fetchall():
+                parts[text].append(part)
+        return [None if None in of_text else b"".join(of_text) for of_text in parts]
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = defaultdict(count().__next__)
+        self._ids = Ragged.of_lengths(np.empty(0, np.int32), [])
+        self._memo_bytes = 0
 
-    def _contract(self, words: list[bytes], statement: str) -> None:
-        if not words:
-            return
+    def _encode_words(self, words: list[bytes]) -> Ragged:
         data, offsets = Ragged.of_bytes(pa.array(words, pa.large_binary()))
-        ids = self._vocabulary.byte_ids[data]
-        following = np.roll(ids, -1)
-        following[offsets[1:] - 1] = -1
-        rows = _token_rows(Ragged(ids, offsets)).append_column("following", pa.array(following))
+        spelled = Ragged(self._vocabulary.byte_ids[data], offsets)
+        whole = np.array([self._vocabulary.unmergeable.get(word, -1) for word in words], np.int32)
+        found = [(np.flatnonzero(whole >= 0), whole[whole >= 0])]
+        is_long = spelled.lengths > LONG_WORD_BYTES
+        for statement, applies in ((CONTRACT_SQL, ~is_long), (CONTRACT_REPEATS_SQL, is_long)):
+            numbers = np.flatnonzero(applies & (whole < 0))
+            for run in bounded_runs(numbers, spelled.lengths[numbers], _ROWS_AT_ONCE):
+                tokens = self._contract(spelled.take(run), statement)
+                found.append((run[tokens["word"]], tokens["token"]))
+        owners, ids = map(np.concatenate, zip(*found))
+        lengths = np.bincount(owners, minlength=len(words))
+        return Ragged.of_lengths(ids[np.argsort(owners, kind="stable")], lengths)
+
+    def _contract(self, words: Ragged, statement: str) -> dict[str, np.ndarray]:
+        following = np.roll(words.values, -1)
+        following[words.offsets[1:] - 1] = -1
+        rows = _token_rows(words).append_column("following", pa.array(following))
         self._database.register("tokens", rows)
-        found = self._database.execute(statement).fetchnumpy()
-        packed = found["token"].astype("<u4").tobytes()
-        bounds = (4 * np.searchsorted(found["word"], np.arange(len(words) + 1))).tolist()
-        for word, start, end in zip(words, bounds, bounds[1:]):
-            self._memo[word.decode()] = packed[start:end]
-        self._memo_bytes += len(data) + len(packed) + _MEMO_ENTRY_BYTES * len(words)
+        return self._database.execute(statement).fetchnumpy()
 
 
 def _token_rows(ids: Ragged) -> pa.Table:

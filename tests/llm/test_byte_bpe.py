@@ -60,3 +60,11 @@ def test_stored_ids_decode_and_unpack(spark):
     assert tuples(decoded) == list(enumerate([b"ab!", b"", None, None]))
     unpacked = encoded.where("doc_id = 0").select(byte_bpe.id_array(encoded.token_ids))
     assert tuples(unpacked) == [([70_000, 33],)]
+
+
+def test_a_text_that_takes_many_statements(spark):
+    draw = random.Random(5)
+    ranks = SINGLE_BYTES | {b"ab": 256, b"cd": 257, b"abcd": 258, " é".encode(): 259}
+    text = " ".join("".join(draw.choices("abcdé", k=draw.randint(1, 12))) for _ in range(60_000))
+    rows = [(1, "ab"), (2, text), (3, ""), (4, text[::-1])]
+    assert_encodes_like_tiktoken(spark, rows, ranks, byte_bpe.vocabulary_of(ranks))
