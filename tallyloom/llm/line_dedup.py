@@ -5,8 +5,9 @@ indexed by k + 1 disjoint segments, of which k edits must leave one whole. Lengt
 narrow bands that share their segment positions, so a line probes only a handful of substrings. Keys
 are shuffled as hashes, and text follows only for the lines that share a bucket with a different
 line. A crowded bucket is divided again by a filter that ignores positions, which parts lines that
-only share a template. What is still crowded is cut into tiles, and a tile returns at most one row
-for each of its lines.
+only share a template. In what is still crowded, the earliest lines go first, which settles a family
+of close variants in one pass. The rest is cut into tiles, and a tile returns at most one row for
+each of its lines.
 """
 
 import math
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import SLICE_BYTES, ranges, whole_groups
@@ -30,6 +31,9 @@ from tallyloom.sources.scratch import materialize, materialize_steps
 BLOCK_LINES = 1024
 _LINE_CHARS = 4096
 
+# The earliest lines of a crowded bucket, up to this share of a block, visit all its blocks.
+_LEADING_SHARE = 1 / 16
+
 _BAND_CHARS = 16
 _PAIRS_AT_ONCE = 1 << 19
 
@@ -195,28 +199,68 @@ def _later_variants(
     )
     with_text = sieve(_lines(docs), wanted, "place").join(wanted, "place")
     if wanted.where("is_crowded").isEmpty():
-        entries = with_text.select("place", "line", F.inline("buckets"))
+        entries, crowded = with_text.select("place", "line", F.inline("buckets")), None
     else:
         entries = _divide_crowded(with_text, closeness.max_edits, block_lines)
+        crowded = materialize(entries.where("blocks > 1"))
+    found = _search_tiles(entries.where("blocks = 1").withColumn("tile", F.lit(0)), closeness)
+    if crowded is not None and not crowded.isEmpty():
+        found = found.union(_search_crowded(crowded, closeness, block_lines))
+    return found.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
-    # Every two blocks of a bucket form a tile, so any two of its lines meet.
-    own, other = F.pmod(F.xxhash64("place"), "blocks"), F.col("other")
-    tiled = (
-        entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where((own != other) | (F.col("blocks") == 1))
-        .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-        .select("key", "tile", "place", "line")
-    )
-    schema = tiled.selectExpr("place", "place AS earlier").schema
+
+def _search_tiles(entries: DataFrame, closeness: Closeness) -> DataFrame:
+    """For each `key` and `place`, the first `earlier` close line in each `tile` that has one."""
+    tiled = entries.select("key", "tile", "place", "line")
+    schema = tiled.selectExpr("key", "place", "place AS earlier").schema
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, ["key", "tile"]):
             partners = _first_partners(batch["line"], offsets, closeness)
-            rows, places = np.flatnonzero(partners >= 0), batch["place"]
-            yield pa.record_batch([places.take(rows), places.take(partners[rows])], schema.names)
+            later = batch.select(["key", "place"]).filter(partners >= 0)
+            yield later.append_column("earlier", batch["place"].take(partners[partners >= 0]))
 
     dealt = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "place")
-    return dealt.mapInArrow(verify, schema).groupBy("place").agg(F.min("earlier").alias("earlier"))
+    return dealt.mapInArrow(verify, schema)
+
+
+def _search_crowded(crowded: DataFrame, closeness: Closeness, block_lines: int) -> DataFrame:
+    """Search buckets of several blocks. No line comes before a leader, so those settle a search."""
+    most = math.ceil(block_lines * _LEADING_SHARE)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    # Spark applies this limit in every task before the shuffle, so no task meets a whole bucket.
+    earliest = crowded.withColumn("rank", rank).where(F.col("rank") <= most)
+    leaders = materialize(earliest.where((F.col("rank") - 1) * _weight(block_lines) < most))
+    visits = leaders.drop("rank").withColumn("tile", F.explode(F.expr("sequence(0, blocks - 1)")))
+    blocks = crowded.withColumn("tile", F.pmod(F.xxhash64("place"), "blocks"))
+    found = materialize(_search_tiles(blocks.unionByName(visits), closeness))
+
+    leading = leaders.select("key", F.col("place").alias("earlier"))
+    led = lookup_join(found, leading, ["key", "earlier"], "left_semi", spread_by=["place"])
+    settled = led.select("key", "place").union(leading).distinct()
+    marked = crowded.join(settled.withColumn("is_open", F.lit(False)), ["key", "place"], "left")
+    tiles = _open_tiles(materialize(marked.fillna({"is_open": True})), block_lines)
+    return found.union(_search_tiles(tiles, closeness))
+
+
+def _open_tiles(entries: DataFrame, block_lines: int) -> DataFrame:
+    """Pair each block of the lines whose search `is_open` with every other block of its bucket."""
+    is_open, other = F.col("is_open"), F.col("other")
+
+    def blocks_of(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, _weight(block_lines))) / block_lines)
+
+    counts = [blocks_of(is_open).alias("open"), blocks_of(~is_open).alias("settled")]
+    buckets = materialize(entries.groupBy("key").agg(*counts).where("open > 0"))
+    draw, blocks = F.xxhash64("place"), F.expr("open + settled")
+    own = F.when(is_open, F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "settled"))
+    reach = F.when(is_open, blocks).otherwise(F.col("open"))
+    return (
+        lookup_join(entries, buckets, ["key"], spread_by=["place"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), reach - 1)))
+        .where(own != other)
+        .withColumn("tile", F.least(own, other) * blocks + F.greatest(own, other))
+    )
 
 
 def _bucket_members(occurrences: DataFrame, max_edits: int) -> DataFrame:
@@ -230,10 +274,14 @@ def _bucket_members(occurrences: DataFrame, max_edits: int) -> DataFrame:
     return materialize(members.agg(F.min("place").alias("place")).drop("digest"))
 
 
+def _weight(block_lines: int) -> Column:
+    """How many lines of a block a line of this `length` counts as."""
+    return F.least(F.ceil(F.col("length") / _LINE_CHARS), F.lit(block_lines))
+
+
 def _with_blocks(members: DataFrame, block_lines: int) -> DataFrame:
     """The members of buckets with several lines, with the number of `blocks` of their bucket."""
-    share = F.least(F.ceil(F.col("length") / _LINE_CHARS), F.lit(block_lines))
-    blocks = F.ceil(F.sum(share) / block_lines).alias("blocks")
+    blocks = F.ceil(F.sum(_weight(block_lines)) / block_lines).alias("blocks")
     buckets = members.groupBy("key").agg(blocks, F.count("*").alias("lines")).where("lines > 1")
     return lookup_join(members, buckets.drop("lines"), ["key"], spread_by=["place"])
 
@@ -244,7 +292,7 @@ def _divide_crowded(lines: DataFrame, max_edits: int, block_lines: int) -> DataF
     entries = materialize(lines.withColumn("classes", classes)).select("*", F.inline("buckets"))
     finer = entries.where("blocks > 1").withColumn("class", F.explode("classes"))
     finer = finer.select("place", "line", "length", F.xxhash64("key", "class").alias("key"))
-    columns = ["place", "line", "key", "blocks"]
+    columns = ["place", "line", "length", "key", "blocks"]
     divided = _with_blocks(finer, block_lines).select(*columns)
     return entries.where("blocks = 1").select(*columns).union(divided)
 

@@ -77,6 +77,23 @@ def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     assert tuples(found, "doc.doc_id") == [(2000,)]
 
 
+def test_a_family_of_close_variants_costs_in_proportion_to_its_size(spark, monkeypatch):
+    line = "Every visitor to this page is given the sign {} and a welcome."
+    strangers = [line.format("xyz"), line.format("xyw")]
+    rows = list(enumerate([*(line.format(chr(0x4E00 + n)) for n in range(1500)), *strangers]))
+    dealt = []
+
+    def counted(entries, closeness, search=line_dedup._search_tiles):
+        dealt.extend(entries.groupBy("key").count().toArrow()["count"].to_pylist())
+        return search(entries, closeness)
+
+    monkeypatch.setattr(line_dedup, "_search_tiles", counted)
+    found = line_dedup.repeated_lines(documents(spark, rows), block_lines=16)
+    expected = [*((n, 0) for n in range(1, 1500)), (1501, 1500)]
+    assert tuples(found, "doc.doc_id", "earlier.doc.doc_id") == expected
+    assert max(dealt) < 2 * len(rows)
+
+
 def test_cases_worked_by_hand(spark):
     notice, long = "All rights reserved by the makers, 2023 onwards.", prose("long", 30_000)
     rows = [
