@@ -6,6 +6,8 @@ term's, and only the survivors with the rest. Intersections join on document and
 frequent term is never a hot key. Everything here is built from DataFrame functions.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from tallyloom.llm.sieve import sieve
 from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.scratch import materialize, materialize_steps
 
-# In lower-cased text: runs of ASCII digits and letters, and of anything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# In lower-cased text: runs of ASCII digits and letters, and of anything beyond ASCII. Java looks
+# listed characters up in one table, whereas it tries ranges one after another.
+WORD_PATTERN = rf"[{string.digits}{string.ascii_lowercase}\x80-\x{{10FFFF}}]+"
 
 # The term that follows each document's last word, so that its position is the document's length.
 END_OF_TEXT = ""

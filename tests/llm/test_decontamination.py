@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -22,6 +23,14 @@ def earliest_end(words: list[str], phrase: list[str], start: int) -> int | None:
     return end if words[start] == phrase[0] else None
 
 
+def test_only_ascii_marks_and_controls_part_words(spark):
+    points = [point for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF]
+    text = "x".join(map(chr, points))
+    expected = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    docs = documents(spark, [(1, text)])
+    assert docs.select(decontamination.words_of(docs.text)).first()[0] == expected
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_phrases_agree_with_scanning_every_position(spark, slop):
     draw = random.Random(slop)
