@@ -138,6 +138,10 @@ class Ragged(NamedTuple):
         lengths = self.lengths[numbers]
         return self.of_lengths(self.values[ranges(self.offsets[numbers], lengths)], lengths)
 
+    def only(self, places: np.ndarray) -> "Ragged":
+        """The same sequences, with just the values at these ascending places."""
+        return Ragged(self.values[places], np.searchsorted(places, self.offsets))
+
     def followed_by(self, other: "Ragged") -> "Ragged":
         offsets = np.r_[self.offsets, self.offsets[-1] + other.offsets[1:]]
         return Ragged(np.r_[self.values, other.values], offsets)
@@ -161,6 +165,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values, one to one, so that any of their bits serve as a hash."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> 32
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    return values
+
+
 def hash_bits(values: np.ndarray, bits: int) -> np.ndarray:
     """Spread unsigned 64-bit values over 2**bits buckets, by Fibonacci hashing."""
     return ((values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)

@@ -4,8 +4,9 @@ import numpy as np
 
 from tallyloom.llm.batches import hash_bits
 
-_GRAM_SIZES = (1, 2, 3)
+_GRAM_SIZES = (4, 2)
 _SKETCH_WORDS = 2
+_CHARS_PER_WORD = 48
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -43,19 +44,26 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
-def parity_sketches(lines: list[str]) -> np.ndarray:
-    """Bits that tell which hashed n-grams have an odd count, indexed by size, word and line."""
+def sketch_words(lengths: np.ndarray) -> np.ndarray:
+    """The size, a power of two, at which sketches still tell lines of these lengths apart."""
+    return 1 << np.ceil(np.log2(np.maximum(lengths / _CHARS_PER_WORD, _SKETCH_WORDS))).astype(int)
+
+
+def parity_sketches(lines: list[str], words: int = _SKETCH_WORDS) -> np.ndarray:
+    """Bits that tell which hashed n-grams have an odd count, indexed by size, line and word."""
     reach = max(_GRAM_SIZES) - 1
     padded = [line + "\0" * reach for line in lines]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    bits = 64 * _SKETCH_WORDS
+    bits = 64 * words
     owners = bits * np.repeat(np.arange(len(lines)), list(map(len, padded)))
-    grams, sketches = np.zeros_like(points), []
+    sketches = []
     for size in _GRAM_SIZES:
-        grams = grams * np.uint64(1_000_003) + np.roll(points, size - 1)
+        grams = points
+        for back in range(1, size):
+            grams = grams * np.uint64(1_000_003) + np.roll(points, back)
         slots = owners + hash_bits(grams, bits.bit_length() - 1)
-        odd = np.bincount(slots, minlength=bits * len(lines)) & 1
-        sketches.append(np.packbits(odd).view(np.uint64).reshape(-1, _SKETCH_WORDS).T)
+        odd = np.bincount(slots, minlength=bits * len(lines)).astype(np.uint8) & 1
+        sketches.append(np.packbits(odd).view(np.uint64).reshape(-1, words))
     return np.array(sketches)
 
 
@@ -65,7 +73,8 @@ def may_be_within(
     """The numbers of the pairs that the sketches don't rule out. An edit flips at most 2n bits."""
     pairs = np.arange(len(ones))
     for size, words in zip(_GRAM_SIZES, sketches):
-        flipped = sum(np.bitwise_count(word[ones[pairs]] ^ word[others[pairs]]) for word in words)
+        differing = words.take(ones[pairs], axis=0) ^ words.take(others[pairs], axis=0)
+        flipped = np.einsum("ij->i", np.bitwise_count(differing), dtype=np.int64)
         pairs = pairs[flipped <= 2 * size * limits[pairs]]
     return pairs
 

@@ -1,18 +1,17 @@
 """Removal of repeated and nearly repeated lines, by a segment-partition edit join.
 
 After Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (VLDB 2011). A line is
-indexed by k + 1 disjoint segments, of which k edits must leave one whole. Lengths are grouped in
-narrow bands that share their segment positions, so a line probes only a handful of substrings. Keys
-are shuffled as hashes, and text follows only for the lines that share a bucket with a different
-line. A crowded bucket is divided again by a filter that ignores positions, which parts lines that
-only share a template. In what is still crowded, the earliest lines go first, which settles a family
-of close variants in one pass. The rest is cut into tiles, and a tile returns at most one row for
-each of its lines.
+indexed by k + 1 disjoint segments, of which k edits must leave one whole; k grows with its length.
+Each line probes the substrings that could be another's segment, and a filter spares most of the
+probes that meet none. Keys are shuffled as hashes, and text follows only for the lines that share a
+bucket with a different line. Lines leave a crowded bucket if their rare n-grams can stand in for
+it, which parts those that only share a template. In what is still crowded, the earliest lines go
+first, which settles a family of close variants in one pass. The rest is cut into tiles, and a tile
+returns at most one row for each of its lines.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import SLICE_BYTES, ranges, whole_groups
+from tallyloom.llm.batches import Ragged, bounded_runs, map_batches, map_texts, ranges, whole_groups
 from tallyloom.llm.columns import document_key, keyed_rows, whole_text
-from tallyloom.llm.edit_distance import may_be_within, parity_sketches, within_edits
+from tallyloom.llm.edit_distance import may_be_within, parity_sketches, sketch_words, within_edits
+from tallyloom.llm.key_filter import KeyFilter, shared_filter, unpacked
+from tallyloom.llm.segments import Closeness, LineKeys
 from tallyloom.llm.sieve import sieve
 from tallyloom.operators.skew import lookup_join
 from tallyloom.sources.scratch import materialize, materialize_steps
@@ -34,15 +35,12 @@ _LINE_CHARS = 4096
 # The earliest lines of a crowded bucket, up to this share of a block, visit all its blocks.
 _LEADING_SHARE = 1 / 16
 
-_BAND_CHARS = 16
-_PAIRS_AT_ONCE = 1 << 19
+# An n-gram is rare if the crowded lines that hold it make up at most this share of a block.
+_RARE_SHARE = 1 / 16
+_GRAM_CHARS = 6
 
-
-class Closeness(NamedTuple):
-    """Lines may differ by an edit per `chars_per_edit` of the shorter, up to `max_edits`."""
-
-    max_edits: int = 2
-    chars_per_edit: int = 20
+_CHARS_AT_ONCE = 1 << 17
+_SKETCH_WORDS_AT_ONCE = 1 << 20
 
 
 def repeated_lines(
@@ -56,16 +54,14 @@ def repeated_lines(
     repeats. Rows with the same id and text are one document. Equality is judged by a 128-bit
     digest, and closeness by the Levenshtein distance of the texts.
     """
-    if not 0 <= closeness.max_edits < closeness.chars_per_edit:
-        raise ValueError("max_edits must be at least 0, and less than chars_per_edit.")
-    keys = _bucket_keys(F.col("line"), F.col("length"), closeness)
-    occurrences = materialize(
-        _lines(docs)
-        .withColumn("length", F.length("line"))
-        .select("place", "length", F.unhex(F.md5("line")).alias("digest"), keys.alias("keys"))
-    )
-    exact = _later_copies(occurrences).withColumn("is_exact", F.lit(True))
-    near = _later_variants(docs, occurrences, closeness, block_lines)
+    if closeness.max_edits < 0 or closeness.chars_per_edit < (2 if closeness.max_edits else 1):
+        raise ValueError("max_edits must be at least 0, and chars_per_edit at least 2.")
+    keep = ["place", F.length("text").alias("length"), F.unhex(F.md5("text")).alias("digest")]
+    occurrences = materialize(_with_keys(_lines(docs), closeness, LineKeys.segments, keep))
+    copies = materialize(_later_copies(occurrences))
+    members = _bucket_members(_meetings(docs, occurrences, copies, closeness))
+    near = _later_variants(docs, members, closeness, block_lines)
+    exact = copies.withColumn("is_exact", F.lit(True))
     repeats = exact.unionByName(near.withColumn("is_exact", F.lit(False)))
     return repeats.select("place.doc", "place.line_no", "is_exact", "earlier")
 
@@ -143,72 +139,96 @@ def _later_copies(occurrences: DataFrame) -> DataFrame:
     return joined.where("place != earlier").select("place", "earlier")
 
 
-def _bucket_keys(line: Column, length: Column, closeness: Closeness) -> Column:
-    """The hashed substrings that could be a segment of a close line that is no longer than this.
+def _with_keys(
+    lines: DataFrame,
+    closeness: Closeness,
+    choose: Callable[[LineKeys], Ragged],
+    keep: list[Column | str],
+) -> DataFrame:
+    """The `keep` columns, which know the line as `text`, and then its chosen `keys`, packed."""
 
-    Some whole segment i has at most i edits before it and k - i after it. Segments in the first
-    half are placed from the line's start and the others from its end, which keeps the shifts small.
-    The first k + 1 keys are the line's own segments.
-    """
-    most, shortest = closeness
-    numbers = range(most + 1)
-    reach = [min(number, most - number) for number in numbers]
-    probes = [(n, shift) for n in numbers for shift in range(-reach[n], reach[n] + 1)]
-
-    def key(band: Column, number: int, shift: int) -> Column:
-        width = ((shortest + band * _BAND_CHARS) / (most + 1)).cast("int")
-        start = number * width if 2 * number <= most else length - (most + 1 - number) * width
-        return F.xxhash64(band, F.lit(number), F.substring(line, start + shift + 1, width))
-
-    def keys_of(band: Column) -> Column:
-        return F.array(*[key(band, *probe) for probe in sorted(probes, key=lambda p: abs(p[1]))])
-
-    lowest, own = (
-        (F.greatest(length - less - shortest, F.lit(0)) / _BAND_CHARS).cast("int")
-        for less in (most, 0)
-    )
-    bands = [own - back for back in range(math.ceil(most / _BAND_CHARS) + 1)]
-    keys = [F.when(band >= lowest, keys_of(band)).otherwise(F.array()) for band in bands]
-    return F.when((length >= shortest) & F.lit(most > 0), F.array_distinct(F.concat(*keys)))
+    def keys_of(texts: pa.Array) -> list[pa.Array]:
+        return [choose(LineKeys(texts, closeness)).as_binary()]
 
+    texts = lines.withColumnRenamed("line", "text")
+    return map_texts(texts, lambda: keys_of, "keys binary", keep, _CHARS_AT_ONCE)
 
-def _class_keys(line: Column, max_edits: int) -> Column:
-    """For each of 2k + 1 classes of characters, a hash of the line's characters in that class.
 
-    An edit touches at most two classes, so lines within k edits agree in at least one.
-    """
-    count = 2 * max_edits + 1
+def _key_rows(
+    lines: DataFrame, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
+    """A row of `place`, `length` and `key` for each of the lines' packed `keys` that is wanted."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = unpacked(batch["keys"])
+            if is_wanted is not None:
+                keys = keys.only(np.flatnonzero(is_wanted(keys.values)))
+            lists = pa.ListArray.from_arrays(keys.offsets, keys.values.view(np.int64))
+            yield batch.drop_columns("keys").append_column("keys", lists)
+
+    packed = lines.select("place", "length", "keys")
+    schema = packed.withColumn("keys", F.lit(None).cast("array<long>")).schema
+    return map_batches(packed, unpack, schema).withColumn("key", F.explode("keys")).drop("keys")
+
+
+def _meetings(
+    docs: DataFrame, occurrences: DataFrame, copies: DataFrame, closeness: Closeness
+) -> DataFrame:
+    """The first occurrences' segments (`is_indexed`) and probes that may meet another line's."""
+    later = materialize(copies.select("place").sortWithinPartitions("place"))
+
+    def firsts(lines: DataFrame) -> DataFrame:
+        return lines.where(F.length("keys") > 0).join(later, "place", "left_anti")
+
+    indexed = firsts(occurrences)
+    expected = (occurrences.agg(F.sum("length")).first()[0] or 0) // closeness.chars_per_edit
+    with shared_filter(indexed, expected) as known:
+        keep = ["place", F.length("text").alias("length")]
+        hits = _with_keys(_lines(docs), closeness, lambda keys: _hits(keys, known.value), keep)
+        probing = materialize(firsts(hits))
+    with shared_filter(probing, expected // 4) as probed:
+        segments = materialize(_key_rows(indexed, lambda keys: probed.value.may_hold(keys)))
+    probes = sieve(_key_rows(probing), segments, "key").withColumn("is_indexed", F.lit(False))
+    return probes.unionByName(segments.withColumn("is_indexed", F.lit(True)))
 
-    def of_class(number: int) -> Column:
-        members = F.filter(F.split(line, ""), lambda char: F.ascii(char) % count == number)
-        return F.xxhash64(F.lit(number), F.array_join(members, ""))
 
-    return F.array(*map(of_class, range(count)))
+def _hits(lines: LineKeys, segments: KeyFilter) -> Ragged:
+    """The probes that may be a segment of another line. A line's own must be known twice."""
+
+    def tagged(keys: Ragged) -> np.ndarray:
+        return keys.values + np.repeat(np.arange(len(keys.lengths), dtype=np.uint64), keys.lengths)
+
+    probes = lines.probes()
+    hits = probes.only(np.flatnonzero(segments.may_hold(probes.values)))
+    is_own = np.asarray(pc.is_in(tagged(hits), pa.array(tagged(lines.segments()))))
+    return hits.only(np.flatnonzero(~is_own | segments.may_hold_twice(hits.values)))
 
 
 def _later_variants(
-    docs: DataFrame, occurrences: DataFrame, closeness: Closeness, block_lines: int
+    docs: DataFrame, members: DataFrame, closeness: Closeness, block_lines: int
 ) -> DataFrame:
     """The first occurrences of the lines that are close to a different, earlier line."""
-    members = _with_blocks(_bucket_members(occurrences, closeness.max_edits), block_lines)
-    wanted = materialize(
-        members.groupBy("place", "length").agg(
-            F.collect_list(F.struct("key", "blocks")).alias("buckets"),
-            (F.max("blocks") > 1).alias("is_crowded"),
-        )
-    )
-    with_text = sieve(_lines(docs), wanted, "place").join(wanted, "place")
-    if wanted.where("is_crowded").isEmpty():
-        entries, crowded = with_text.select("place", "line", F.inline("buckets")), None
-    else:
-        entries = _divide_crowded(with_text, closeness.max_edits, block_lines)
-        crowded = materialize(entries.where("blocks > 1"))
+    members = materialize(_with_blocks(members, block_lines))
+    if is_crowded := not members.where("blocks > 1").isEmpty():
+        divided = _divide_crowded(docs, members.where("blocks > 1"), closeness, block_lines)
+        members = members.where("blocks = 1").unionByName(divided)
+        is_crowded = not divided.where("blocks > 1").isEmpty()
+    buckets = F.collect_list(F.struct("key", "blocks")).alias("buckets")
+    lines = _with_text(docs, members.groupBy("place", "length").agg(buckets))
+    lines = materialize(lines) if is_crowded else lines
+    entries = lines.select("place", "line", "length", F.inline("buckets"))
     found = _search_tiles(entries.where("blocks = 1").withColumn("tile", F.lit(0)), closeness)
-    if crowded is not None and not crowded.isEmpty():
-        found = found.union(_search_crowded(crowded, closeness, block_lines))
+    if is_crowded:
+        found = found.union(_search_crowded(entries.where("blocks > 1"), closeness, block_lines))
     return found.groupBy("place").agg(F.min("earlier").alias("earlier"))
 
 
+def _with_text(docs: DataFrame, places: DataFrame) -> DataFrame:
+    wanted = materialize(places)
+    return sieve(_lines(docs), wanted, "place").join(wanted, "place")
+
+
 def _search_tiles(entries: DataFrame, closeness: Closeness) -> DataFrame:
     """For each `key` and `place`, the first `earlier` close line in each `tile` that has one."""
     tiled = entries.select("key", "tile", "place", "line")
@@ -263,15 +283,21 @@ def _open_tiles(entries: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
-def _bucket_members(occurrences: DataFrame, max_edits: int) -> DataFrame:
-    """Each distinct line's first `place`, under each `key` at which a probe meets a segment."""
-    entries = occurrences.select("*", F.posexplode("keys").alias("n", "key")).drop("keys")
-    short_digest = F.xxhash64("digest")
-    is_shared = (F.min(short_digest) != F.max(short_digest)) & (F.min("n") <= max_edits)
-    keys = entries.groupBy("key").agg(is_shared.alias("is_shared"))
-    shared = materialize(keys.where("is_shared").select("key"))
-    members = sieve(entries, shared, "key").groupBy("key", "digest", "length")
-    return materialize(members.agg(F.min("place").alias("place")).drop("digest"))
+def _bucket_members(entries: DataFrame) -> DataFrame:
+    """The lines under each `key` that several hold and at least one `is_indexed` by.
+
+    Long lines that are close share most of their keys, so of equal buckets only one is kept.
+    """
+    is_indexed = F.max("is_indexed").alias("is_indexed")
+    members = materialize(entries.groupBy("key", "place", "length").agg(is_indexed))
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "place")) for seed in range(2)]
+    buckets = members.groupBy("key").agg(
+        is_indexed, F.count("*").alias("lines"), F.struct(*digests).alias("digest")
+    )
+    shared = buckets.where("is_indexed AND lines > 1").groupBy("digest")
+    kept = materialize(shared.agg(F.min("key").alias("key")).select("key"))
+    members = members.drop("is_indexed")
+    return materialize(lookup_join(members, kept, ["key"], "left_semi", spread_by=["place"]))
 
 
 def _weight(block_lines: int) -> Column:
@@ -286,28 +312,57 @@ def _with_blocks(members: DataFrame, block_lines: int) -> DataFrame:
     return lookup_join(members, buckets.drop("lines"), ["key"], spread_by=["place"])
 
 
-def _divide_crowded(lines: DataFrame, max_edits: int, block_lines: int) -> DataFrame:
-    """A row for each line and bucket, in which buckets of several blocks give way to finer ones."""
-    classes = F.when(F.col("is_crowded"), _class_keys(F.col("line"), max_edits))
-    entries = materialize(lines.withColumn("classes", classes)).select("*", F.inline("buckets"))
-    finer = entries.where("blocks > 1").withColumn("class", F.explode("classes"))
-    finer = finer.select("place", "line", "length", F.xxhash64("key", "class").alias("key"))
-    columns = ["place", "line", "length", "key", "blocks"]
-    divided = _with_blocks(finer, block_lines).select(*columns)
-    return entries.where("blocks = 1").select(*columns).union(divided)
+def _divide_crowded(
+    docs: DataFrame, members: DataFrame, closeness: Closeness, block_lines: int
+) -> DataFrame:
+    """The members of crowded buckets, after all that can have moved to buckets of rare n-grams.
+
+    An edit spoils at most n of a line's n-grams, so any close line holds one of its nk + 1 rarest.
+    A line with fewer rare ones stays in its buckets, and is also found by the n-grams of the rest.
+    """
+    lines = _with_text(docs, members.select("place", "length").distinct()).repartition("place")
+    keyed = _with_keys(lines, closeness, lambda keys: keys.grams(_GRAM_CHARS), ["place", "length"])
+    grams = _key_rows(materialize(keyed))
+    counts = grams.groupBy("key").count()
+    rare_keys = materialize(counts.where(F.col("count") <= math.ceil(block_lines * _RARE_SHARE)))
+    rare = lookup_join(grams, rare_keys, ["key"], spread_by=["place"])
+
+    edits = F.least(F.floor(F.col("length") / closeness.chars_per_edit), F.lit(closeness.max_edits))
+    needed, line = _GRAM_CHARS * edits + 1, Window.partitionBy("place")
+    is_rarest = F.row_number().over(line.orderBy("count", "key")) <= needed
+    rare = rare.withColumn("moves", F.count("*").over(line) >= needed)
+    rare = materialize(rare.withColumn("is_indexed", F.col("moves") & is_rarest))
+    moved = rare.where("moves").select("place").distinct()
+    staying = materialize(members.drop("blocks").join(moved, "place", "left_anti"))
+    return materialize(_with_blocks(staying.unionByName(_bucket_members(rare)), block_lines))
 
 
 def _first_partners(texts: pa.Array, offsets: np.ndarray, closeness: Closeness) -> np.ndarray:
     """For each row, the first earlier row of its tile with a different, close line; or -1."""
-    lines, lengths = texts.to_pylist(), pc.utf8_length(texts).to_numpy().astype(np.int64)
-    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_BYTES)) + 1, len(lines)]
-    sketches = np.dstack([parity_sketches(lines[a:b]) for a, b in zip(cuts, cuts[1:])])
-    allowed = np.minimum(lengths // closeness.chars_per_edit, closeness.max_edits)
+    lengths, sizes = pc.utf8_length(texts).to_numpy(), np.diff(offsets)
+    words = sketch_words(np.maximum.reduceat(lengths, offsets[:-1]))
+    partners = np.full(len(texts), -1)
+    for size in np.unique(words).tolist():
+        alike = np.flatnonzero(words == size)
+        for tiles in bounded_runs(alike, sizes[alike] * size, _SKETCH_WORDS_AT_ONCE):
+            rows, cuts = Ragged.of_lengths(ranges(offsets[tiles], sizes[tiles]), sizes[tiles])
+            found = _compare(texts.take(rows).to_pylist(), cuts, closeness, size)
+            partners[rows[found >= 0]] = rows[found[found >= 0]]
+    return partners
+
+
+def _compare(lines: list[str], offsets: np.ndarray, closeness: Closeness, words: int) -> np.ndarray:
+    """The first partners in tiles whose sketches all have this many words."""
+    lengths = np.array(list(map(len, lines)))
+    run = _CHARS_AT_ONCE // (64 * words) + 1
+    runs = (lines[start : start + run] for start in range(0, len(lines), run))
+    sketches = np.hstack([parity_sketches(some, words) for some in runs])
+    allowed = closeness.edits(lengths)
     partners = np.full(len(lines), -1)
     rows, untried, step = np.arange(len(lines)), np.repeat(offsets[:-1], np.diff(offsets)), 1
     while (searching := (untried < rows) & (partners[rows] < 0)).any():
         rows, untried = rows[searching], untried[searching]
-        step = min(4 * step, _PAIRS_AT_ONCE // len(rows) + 1)
+        step = min(4 * step, _SKETCH_WORDS_AT_ONCE // (words * len(rows)) + 1)
         counts = np.minimum(rows - untried, step)
         later, earlier = np.repeat(rows, counts), ranges(untried, counts)
         limits = np.minimum(allowed[later], allowed[earlier])

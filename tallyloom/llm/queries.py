@@ -116,7 +116,7 @@ def bpe_round_trip(
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, exactly or within two edits."""
+    """Every document without the lines within an edit per 20 characters of an earlier one."""
     return line_dedup.line_report(read_table(spark, data_dir, "documents"))
 
 

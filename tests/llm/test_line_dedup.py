@@ -3,6 +3,7 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tallyloom.llm import line_dedup
 from tallyloom.llm.edit_distance import may_be_within, parity_sketches, within_edits
 from tallyloom.llm.line_dedup import Closeness
+from tallyloom.llm.segments import LineKeys
 from tests.llm.corpus import documents, prose
 from tests.support import as_if_huge, assert_same_rows, tuples
 
@@ -63,6 +65,36 @@ def test_repeats_agree_with_comparing_all_pairs(spark, closeness, block_lines):
     assert tuples(found, *columns) == expected
 
 
+def test_long_lines_are_allowed_an_edit_per_twenty_characters(spark):
+    lines, expected = [], []
+    for size in (300, 919, 5000):
+        line, edits = prose(size, size)[:size], size // 20
+        words = line.split(" ")
+        one_word = " ".join([*words[:3], "OTHER", *words[4:]])
+        two_words = " ".join([*words[:9], "WORD", *words[10:-1], words[-1] + " NEW"])
+        at_limit = "".join("#" if n % 20 == 19 else char for n, char in enumerate(line))
+        too_far = "%" * (edits + 1) + line[edits + 1 :]
+        expected += [(len(lines) + n, len(lines)) for n in (1, 2, 3, 4)]
+        lines += [line, one_word, two_words, at_limit, "+" * edits + line, too_far]
+    found = line_dedup.repeated_lines(documents(spark, list(enumerate(lines))))
+    assert tuples(found, "doc.doc_id", "earlier.doc.doc_id") == expected
+
+
+@pytest.mark.parametrize("closeness", [Closeness(), Closeness(3, 7), Closeness(chars_per_edit=2)])
+def test_a_close_line_probes_a_segment_of_the_shorter(closeness):
+    draw = random.Random(0)
+    for size in [*range(20, 900), 3000, 20_000]:
+        line = [chr(0x4E00 + n) for n in range(size)]
+        other, inserting = list(line), draw.choice([0, 0.5, 1])
+        edits = int(closeness.edits(size))
+        spread = range(draw.randrange(size // edits), size, size // edits)[:edits]
+        for place in draw.choice([spread, draw.sample(range(size), edits)]):
+            other[place] = "x" + other[place] * (draw.random() < inserting)
+        keys = LineKeys(pa.array(["".join(line), "".join(other)]), closeness)
+        segments, probes = keys.segments().take([0]), keys.probes().take([1])
+        assert np.isin(segments.values, probes.values).any()
+
+
 def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     template = "This message was posted to the public board by: "
     lines = [template + hashlib.md5(b"%d" % n).hexdigest() for n in range(2000)]
@@ -79,7 +111,7 @@ def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
 
 def test_a_family_of_close_variants_costs_in_proportion_to_its_size(spark, monkeypatch):
     line = "Every visitor to this page is given the sign {} and a welcome."
-    strangers = [line.format("xyz"), line.format("xyw")]
+    strangers = [line.format("vxyz"), line.format("vxyw")]
     rows = list(enumerate([*(line.format(chr(0x4E00 + n)) for n in range(1500)), *strangers]))
     dealt = []
 
