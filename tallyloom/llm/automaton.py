@@ -47,6 +47,10 @@ class _Nfa:
         self._moves: list[list[tuple[frozenset[int], int]]] = [skipping]
         self._jumps: dict[int, list[int]] = defaultdict(list)
         trees = [syntax.parse(pattern.encode()) for pattern in patterns]
+        for tree in trees if backwards else ():
+            # An optional ending has no bearing on where a match starts, and would multiply states.
+            while len(tree) and tree[-1][0] is syntax.MAX_REPEAT and tree[-1][1][0] == 0:
+                del tree[-1]
         self._finals = [self._add(tree, self._after(0), tree.state.flags) for tree in trees]
 
     def determinised(self) -> Automaton:

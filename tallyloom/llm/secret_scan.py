@@ -41,9 +41,20 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A PEM key reaches to its END line, however its lines are quoted. One that was cut off before that
+# reaches over its encryption fields and its runs of base64, of which only the last may be short.
+_PEM_LABEL = r"[A-Z ]*PRIVATE KEY-----"
+_PEM_GAP = r"""(?:[\s"'>#]|\\[rn])"""
+_BASE64 = r"[A-Za-z0-9+/=]"
+_PEM_WHOLE = rf"(?:-{{0,4}}[^-])*-----END {_PEM_LABEL}"
+_PEM_CUT_OFF = (
+    rf"(?:{_PEM_GAP}*(?:Proc-Type|DEK-Info): [A-Za-z0-9,-]+)*"
+    rf"{_PEM_GAP}*{_BASE64}{{16,}}(?:{_PEM_GAP}+{_BASE64}{{16,}})*(?:{_PEM_GAP}+{_BASE64}+)?"
+)
+
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_PEM_LABEL}(?:{_PEM_WHOLE}|{_PEM_CUT_OFF})?"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", 24),
