@@ -33,7 +33,6 @@ def consolidate_categories(warehouse: Warehouse, master: DataFrame) -> Snapshot:
             lookup_join(facts, new_ids, ["old_category_id"], spread_by=["transaction_id"])
         )
         draft.upsert(FACTS, moved)
-        draft.compact(FACTS)
         draft.upsert(MOVED_FACTS, moved)
         counts = moved.groupBy("old_category_id").agg(F.count("*").alias("facts_moved"))
         counted = merges.join(counts, "old_category_id", "left").fillna({"facts_moved": 0})

@@ -35,7 +35,6 @@ def merge_edits(warehouse: Warehouse, edits: DataFrame) -> Snapshot:
     with scratch_scope():
         if not apply_edits(draft, edits):
             return before
-        draft.compact(FACTS)
     return draft.publish()
 
 

@@ -11,7 +11,7 @@ def compact_tables(
     warehouse: Warehouse,
     tables: Sequence[Table] = (*STAR_TABLES, LOADED_LINES, QUARANTINE, APPLIED_EDITS),
 ) -> Snapshot:
-    """Fold in waiting changes and merge the small folders that loads leave. No row changes."""
+    """Merge the small folders that loads leave. No row changes."""
     before = warehouse.snapshot()
     draft = warehouse.draft()
     for table in tables:

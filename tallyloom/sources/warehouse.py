@@ -6,29 +6,25 @@ every table. Files of earlier versions are never touched, so running reports kee
 """
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.errors import ConcurrentWriteError
+from tallyloom.errors import ConcurrentWriteError, LedgerError
 from tallyloom.functions.months import month_partition
-from tallyloom.operators.skew import fits_broadcast
 from tallyloom.schemas import MONTH_PARTITION, Table
 from tallyloom.sources.files import FreshFolder, Location
 from tallyloom.sources.manifests import latest_version, publish_manifest, read_manifest
+from tallyloom.sources.scratch import materialize, scratch_scope
 
-# Upserted rows wait beside a table until they reach this share of its size. A small batch then
-# costs in proportion to itself, not to the table.
-COMPACT_AT_SHARE = 0.1
-MAX_CHANGE_FOLDERS = 16
 # Frequent appends leave many small folders. A partition's are merged once it has more than this.
 MAX_SMALL_FOLDERS = 16
 SMALL_FOLDER_BYTES = 64 << 20
 
-_WRITE, _ORDER, _DELETED = "write", "_change_order", "_deleted"
+_WRITE, _DELETED = "write", "_deleted"
 # Streams in one application take turns, so that they don't race for a version number.
 publishing = threading.RLock()
 _followers: dict[str, Callable[["Snapshot"], object]] = {}
@@ -36,7 +32,10 @@ _followers: dict[str, Callable[["Snapshot"], object]] = {}
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows and its waiting changes lie, with each folder's size in bytes."""
+    """Where a table's rows lie, with each folder's size in bytes.
+
+    Only earlier releases wrote `changes`. A table that still has some is refused, not read stale.
+    """
 
     folders: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
@@ -77,34 +76,14 @@ class Snapshot:
 
     def read(self, table: Table, *, with_partition: bool = False) -> DataFrame:
         """The table's rows. Keep the partition column to let date filters skip whole folders."""
-        rows = self._current_rows(table, self.files(table))
+        rows = self._scan(table, self.files(table).folders).drop(_WRITE)
         return rows if with_partition else rows.drop(MONTH_PARTITION)
 
-    def _current_rows(self, table: Table, files: TableFiles) -> DataFrame:
-        unchanged = self._unchanged_rows(table, files)
-        if not files.changes:
-            return unchanged
-        upserted = _newest(table, self._changes(table, files)).where(~F.col(_DELETED))
-        return unchanged.unionByName(_with_partition(table, table.conform(upserted)))
-
-    def _unchanged_rows(self, table: Table, files: TableFiles) -> DataFrame:
-        stored = self._stored_rows(table, files)
-        if files.changes:
-            changes = self._changes(table, files)
-            same_key = [stored[name] == changes[name] for name in table.key]
-            is_later = changes[_ORDER] > stored[_WRITE]
-            stored = stored.join(changes, [*same_key, is_later], "left_anti")
-        return stored.drop(_WRITE)
-
-    def _stored_rows(self, table: Table, files: TableFiles) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if self.files(table).changes:
+            raise LedgerError(f"Compact {self.root}/{table.name} with the release that wrote it.")
         month = f", {MONTH_PARTITION} int" if table.month_of else ""
-        return self._scan(table, files.folders, f"{table.ddl}, {_WRITE} string{month}")
-
-    def _changes(self, table: Table, files: TableFiles) -> DataFrame:
-        schema = f"{table.ddl}, {_ORDER} string, {_DELETED} boolean, {_WRITE} string"
-        return self._scan(table, files.changes, schema).drop(_WRITE)
-
-    def _scan(self, table: Table, folders: dict[str, int], schema: str) -> DataFrame:
+        schema = f"{table.ddl}, {_WRITE} string{month}"
         if not folders:
             no_rows = F.lit(None).cast(f"array<struct<{schema}>>")
             return self.spark.range(1).select(F.inline(no_rows)).limit(0)
@@ -142,36 +121,31 @@ class Draft(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add `rows` as they are, without looking at their keys, and return their number."""
         count = self._add(table, rows)
-        if crumbs := _small_folders(self.files(table), more_than=MAX_SMALL_FOLDERS):
-            self._add(table, self._unchanged_rows(table, self._take_out(table, crumbs)))
+        self.compact(table, more_than=MAX_SMALL_FOLDERS)
         return count
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> int:
-        """Replace, add or delete one row per key, and return the number of keys."""
-        files = self.files(table)
-        marks = {
-            _ORDER: F.lit(files.next_write),
-            _DELETED: F.lit(False) if delete_if is None else delete_if,
-        }
-        changes = table.conform(rows.withColumns(marks), _ORDER, _DELETED)
-        if not files.folders:
+        """Replace, add or delete one row per key, and return the number of keys.
+
+        The folders that hold one of the keys are written anew. All others stay as they are.
+        """
+        is_deleted = F.lit(False) if delete_if is None else delete_if
+        changes = table.conform(rows.withColumn(_DELETED, is_deleted), _DELETED)
+        if not self.files(table).folders:
             return self.append(table, changes.where(~F.col(_DELETED)))
-        count, written = self._write(table, changes)
-        files = self._update(table, changes=files.changes | written)
-        if sum(files.changes.values()) >= COMPACT_AT_SHARE * sum(files.folders.values()):
-            self.compact(table)
-        elif len(files.changes) > MAX_CHANGE_FOLDERS:
-            folded = _newest(table, self._changes(table, files))
-            self._update(table, changes=self._write(table, folded)[1])
+        with scratch_scope():
+            changes = materialize(changes)
+            if count := changes.count():
+                keys = changes.select(*table.key)
+                touched = self._take_out(table, self._folders_with(table, keys))
+                kept = touched.join(keys, list(table.key), "left_anti")
+                self.append(table, kept.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED)))
         return count
 
-    def compact(self, table: Table) -> None:
-        """Fold waiting changes into the folders that they touch, and merge small folders."""
-        files = self.files(table)
-        rewritten = self._changed_folders(table, files) | _small_folders(files, more_than=1)
-        if rewritten or files.changes:
-            self._add(table, self._current_rows(table, self._take_out(table, rewritten)))
-            self._update(table, changes={})
+    def compact(self, table: Table, more_than: int = 1) -> None:
+        """Merge the small folders of each partition that has more than so many. No row changes."""
+        if small := _small_folders(self.files(table), more_than):
+            self._add(table, self._take_out(table, small))
 
     def publish(self) -> Snapshot:
         """Show all of the draft's writes to new readers at once.
@@ -206,24 +180,16 @@ class Draft(Snapshot):
         self._update(table, folders=self.files(table).folders | written)
         return count
 
-    def _take_out(self, table: Table, folders: set[str]) -> TableFiles:
-        """Strike folders from the table's list, and return them with the waiting changes."""
+    def _take_out(self, table: Table, folders: set[str]) -> DataFrame:
+        """Strike folders from the table's list, and return their rows."""
         files = self.files(table)
         self._update(table, folders={f: n for f, n in files.folders.items() if f not in folders})
-        return replace(files, folders={folder: files.folders[folder] for folder in folders})
+        return table.conform(self._scan(table, folders))
 
-    def _changed_folders(self, table: Table, files: TableFiles) -> set[str]:
-        if not files.changes:
-            return set()
-        keys = self._changes(table, files).select(*table.key)
+    def _folders_with(self, table: Table, keys: DataFrame) -> set[str]:
         levels = [_WRITE, MONTH_PARTITION] if table.month_of else [_WRITE]
-        stored = self._stored_rows(table, files)
-        if fits_broadcast(keys):
-            changed = stored.join(F.broadcast(keys), list(table.key), "left_semi")
-        else:
-            # So many keys touch most folders in their range, so finding out isn't worth a shuffle.
-            ends = [keys.agg(end(table.key[0])).scalar() for end in (F.min, F.max)]
-            changed = stored.where(F.col(table.key[0]).between(*ends))
+        stored = self._scan(table, self.files(table).folders)
+        changed = stored.join(keys, list(table.key), "left_semi")
         # At most one row comes back for each folder that the manifest lists.
         found = changed.select(*levels).distinct().collect()
         return {"/".join(f"{level}={row[level]}" for level in levels) for row in found}
@@ -236,8 +202,6 @@ class Draft(Snapshot):
         )
         partitions = [MONTH_PARTITION] if MONTH_PARTITION in rows.columns else []
         ids = F.col(table.serial) if table.serial else F.lit(None).cast("bigint")
-        if _DELETED in rows.columns:
-            ids = F.when(~F.col(_DELETED), ids)
         seen = Observation()
         observed = rows.observe(seen, F.count("*").alias("count"), F.max(ids).alias("last_id"))
         observed.write.partitionBy(*partitions).parquet(folder.path)
@@ -296,13 +260,6 @@ def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH_PARTITION, month_partition(F.expr(table.month_of)))
 
 
-def _newest(table: Table, changes: DataFrame) -> DataFrame:
-    """Each key's last change. A key has at most one row in each of a few folders."""
-    newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_ORDER))
-    ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") == 1).drop("_age")
-
-
 def _small_folders(files: TableFiles, more_than: int) -> set[str]:
     """The small folders of the partitions that have more than so many."""
     by_partition: dict[str, list[str]] = {}

@@ -28,7 +28,6 @@ def run_in_pieces(spark, odd_dir, warehouse, tmp_path, monkeypatch):
 
     The second piece's batch fails twice: just before it is published, and just after.
     """
-    monkeypatch.setattr(store, "COMPACT_AT_SHARE", 1.5)
     publish = store.Draft.publish
 
     def fail(draft):

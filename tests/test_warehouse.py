@@ -65,10 +65,7 @@ def test_a_date_range_skips_other_months_folders(spark, warehouse):
     assert "ReadSchema: struct<transaction_id:bigint,date_id:date>" in plan_of(february)
 
 
-@pytest.mark.parametrize("compact_at", [0.1, 1000])
-def test_upserts_behave_like_a_dictionary(spark, warehouse, monkeypatch, compact_at):
-    monkeypatch.setattr(store, "COMPACT_AT_SHARE", compact_at)
-    monkeypatch.setattr(store, "MAX_CHANGE_FOLDERS", 2)
+def test_upserts_behave_like_a_dictionary(spark, warehouse):
     draw, expected = random.Random(1), {}
     for step in range(7):
         changes = {
@@ -86,14 +83,32 @@ def test_upserts_behave_like_a_dictionary(spark, warehouse, monkeypatch, compact
         }
         wanted = sorted((key, *value) for key, value in expected.items())
         assert tuples(draft.publish().read(FACTS), "transaction_id", "date_id", "amount") == wanted
-        assert len(draft.files(FACTS).changes) <= 2
+        assert not draft.files(FACTS).changes
     compacted = compact_tables(warehouse).read(FACTS)
     assert tuples(compacted, "transaction_id", "date_id", "amount") == wanted
     assert not warehouse.snapshot().files(FACTS).changes
 
 
-def test_a_waiting_delete_does_not_hide_a_row_appended_later(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AT_SHARE", 1000)
+def test_a_small_delete_rewrites_its_month_and_leaves_readers_a_plain_scan(spark, warehouse):
+    months = [{"date_id": date(year, month, 15)} for year in (2023, 2024) for month in range(1, 13)]
+    stored = facts(spark, {"date_id": date(2023, 1, 1)}, *months)
+    before = import_tables(warehouse, {FACTS: stored}).folders()
+    draft = warehouse.draft()
+    assert draft.upsert(FACTS, facts(spark, {}), delete_if=F.lit(True)) == 1
+    after = draft.publish()
+    assert [folder[-6:] for folder in before ^ after.folders()] == ["202301"] * 2
+    assert "Join" not in plan_of(after.read(FACTS))
+    in_files = spark.read.parquet(*after.folders())
+    assert tuples(in_files, "transaction_id") == [(number,) for number in range(2, 26)]
+
+
+def test_changes_left_waiting_by_an_earlier_release_are_not_passed_over(spark, warehouse):
+    manifest = {"tables": {FACTS.name: {"folders": {"write=0": 1}, "changes": {"write=1": 1}}}}
+    with pytest.raises(LedgerError, match="release that wrote it"):
+        store.Snapshot(spark, warehouse.root, 1, manifest).read(FACTS)
+
+
+def test_a_delete_does_not_hide_a_row_appended_later(spark, warehouse):
     import_tables(warehouse, {FACTS: three_months(spark)})
     draft = warehouse.draft()
     draft.upsert(FACTS, facts(spark, {}), delete_if=F.lit(True))
@@ -102,7 +117,6 @@ def test_a_waiting_delete_does_not_hide_a_row_appended_later(spark, warehouse, m
 
 
 def test_frequent_appends_are_merged_without_reviving_changed_rows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AT_SHARE", 1000)
     monkeypatch.setattr(store, "MAX_SMALL_FOLDERS", 2)
     draft = warehouse.draft()
     draft.append(FACTS, facts(spark, {}, {}))
