@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm import line_dedup
-from tallyloom.llm.edit_distance import may_be_within, parity_sketches, within_edits
+from tallyloom.llm.edit_distance import (
+    CodedLines,
+    character_tallies,
+    may_be_within,
+    parity_sketches,
+    tallies_allow,
+    within_edits,
+)
 from tallyloom.llm.line_dedup import Closeness
 from tallyloom.llm.segments import LineKeys
 from tests.llm.corpus import documents, prose
@@ -42,6 +49,28 @@ def test_banded_distance_and_its_filter(one, other, limit):
     assert len(passed) >= close
 
 
+def plain_distance(one: str, other: str) -> int:
+    row = steps = np.arange(len(other) + 1)
+    points = np.array(list(map(ord, other)))
+    for char in one:
+        row = np.r_[row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (points != ord(char)))]
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1]
+
+
+@pytest.mark.parametrize("alphabet", ["ab", [chr(0x4E00 + n) for n in range(400)]])
+def test_pairs_verified_together_are_decided_exactly_at_their_distance(alphabet):
+    draw, lines = random.Random(0), []
+    for size in [*range(0, 300, 7), 2500]:
+        line, shift = "".join(draw.choices(alphabet, k=size)), size // 12
+        lines += [line, mistyped(line, size // 9, draw), line, line[shift:] + "y" * shift]
+    distances = np.array(list(map(plain_distance, lines[::2], lines[1::2])))
+    ones, coded = np.arange(0, len(lines), 2), CodedLines(lines)
+    assert coded.within_edits(ones, ones + 1, distances).all()
+    assert not coded.within_edits(ones, ones + 1, distances - 1).any()
+    assert tallies_allow(character_tallies(lines), ones, ones + 1, distances).all()
+
+
 @pytest.mark.parametrize(("closeness", "block_lines"), [(Closeness(), 3), (Closeness(3, 7), 99)])
 def test_repeats_agree_with_comparing_all_pairs(spark, closeness, block_lines):
     draw = random.Random(block_lines)
@@ -126,6 +155,20 @@ def test_a_family_of_close_variants_costs_in_proportion_to_its_size(spark, monke
     assert max(dealt) < 2 * len(rows)
 
 
+def test_variants_of_a_long_line_travel_once_however_many_segments_they_share(spark, monkeypatch):
+    draw, line, dealt = random.Random(0), prose("variants", 2000)[:2000], []
+    rows = list(enumerate([line, *(mistyped(line, 20, draw) for _ in range(59))]))
+
+    def counted(entries, closeness, search=line_dedup._search_tiles):
+        dealt.append(entries.count())
+        return search(entries, closeness)
+
+    monkeypatch.setattr(line_dedup, "_search_tiles", counted)
+    found = line_dedup.repeated_lines(documents(spark, rows))
+    assert tuples(found, "doc.doc_id", "earlier.doc.doc_id") == [(n, 0) for n in range(1, 60)]
+    assert sum(dealt) < 2 * len(rows)
+
+
 def test_cases_worked_by_hand(spark):
     notice, long = "All rights reserved by the makers, 2023 onwards.", prose("long", 30_000)
     rows = [
