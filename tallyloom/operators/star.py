@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.money import credited, debited, total
 from tallyloom.operators.categories import category_dimension, resolve_category_ids, with_category
+from tallyloom.operators.ranks import with_id_ranks
 from tallyloom.operators.reports import daily_and_other_totals, daily_totals, fact_count
 from tallyloom.operators.skew import ordered_window, row_number
 from tallyloom.schemas import BALANCE, DIM_CATEGORY, DIM_DATE, FACTS, Table
@@ -38,16 +39,20 @@ def build_star(ledger: DataFrame, master: DataFrame) -> tuple[Star, DataFrame]:
     """Model a ledger. Returns its star, and the `star_totals` that the star must have.
 
     One pass sums the ledger by day and category, and both dimensions and the totals come from
-    those sums. The facts scan it again, so pass a ledger that is already parsed and stored. If it
-    has a `LINE_BLOCK`, the first pass counts the blocks too, and numbering needs no further one.
+    those sums. The facts scan it again, so pass a ledger that is already parsed and stored. Lines
+    are numbered where they lie if their ids allow it. Otherwise, if the ledger has a `LINE_BLOCK`,
+    the first pass counts the blocks too, and numbering needs no further one.
     """
     lines = in_fact_terms(ledger)
-    if LINE_BLOCK in lines.columns:
+    numbered = with_id_ranks(lines, "line_id", "transaction_id")
+    if numbered is not None:
+        cells = materialize(daily_totals(lines, "category"))
+    elif LINE_BLOCK in lines.columns:
         cells, blocks = daily_and_other_totals(lines, LINE_BLOCK, category="category")
         numbered = _numbered_by_block(lines, blocks)
     else:
         cells = materialize(daily_totals(lines, "category"))
-        numbered = assign_transaction_ids(lines)
+        numbered = ordered_window(lines, [], ["line_id"], transaction_id=row_number())
     dim_category = materialize(category_dimension(cells, master))
     facts = FACTS.conform(resolve_category_ids(numbered, dim_category))
     star = Star(dim_category, date_dimension(cells, "date_id"), facts)
@@ -78,7 +83,9 @@ def assign_transaction_ids(
     rows: DataFrame, order_by: Sequence[str] = ("line_id",), last_id: int = 0
 ) -> DataFrame:
     """Number the rows on from `last_id` without gaps, however they are stored or split."""
-    numbered = ordered_window(rows, [], order_by, transaction_id=row_number())
+    numbered = with_id_ranks(rows, order_by[0], "transaction_id") if len(order_by) == 1 else None
+    if numbered is None:
+        numbered = ordered_window(rows, [], order_by, transaction_id=row_number())
     return numbered.withColumn("transaction_id", F.col("transaction_id") + last_id)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import ConcurrentWriteError, LedgerError
 from tallyloom.functions.months import month_partition
+from tallyloom.operators.sieve import sieve, with_sieve_mark
+from tallyloom.operators.skew import fits_broadcast
 from tallyloom.schemas import MONTH_PARTITION, Table
 from tallyloom.sources.files import FreshFolder, Location
 from tallyloom.sources.manifests import latest_version, publish_manifest, read_manifest
@@ -138,7 +140,7 @@ class Draft(Snapshot):
             if count := changes.count():
                 keys = changes.select(*table.key)
                 touched = self._take_out(table, self._folders_with(table, keys))
-                kept = touched.join(keys, list(table.key), "left_anti")
+                kept = _without_keys(touched, keys)
                 self.append(table, kept.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED)))
         return count
 
@@ -189,7 +191,10 @@ class Draft(Snapshot):
     def _folders_with(self, table: Table, keys: DataFrame) -> set[str]:
         levels = [_WRITE, MONTH_PARTITION] if table.month_of else [_WRITE]
         stored = self._scan(table, self.files(table).folders)
-        changed = stored.join(keys, list(table.key), "left_semi")
+        if not fits_broadcast(keys):
+            stored = sieve(stored, keys, *table.key)
+        # Spark would move a semi-join ahead of the sieve.
+        changed = stored.join(keys.distinct(), list(table.key))
         # At most one row comes back for each folder that the manifest lists.
         found = changed.select(*levels).distinct().collect()
         return {"/".join(f"{level}={row[level]}" for level in levels) for row in found}
@@ -254,6 +259,17 @@ class Warehouse:
         return Draft(self.spark, self.root, base, manifest)
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti-join that shuffles only the rows that may have one of the stored `keys`."""
+    if fits_broadcast(keys):
+        return rows.join(keys, keys.columns, "left_anti")
+    marked = with_sieve_mark(rows, "_suspect", keys, *keys.columns)
+    # Spark would move an anti-join ahead of the sieve.
+    listed = keys.distinct().withColumn("_listed", F.lit(True))
+    cleared = marked.where("_suspect").join(listed, keys.columns, "left").where("_listed IS NULL")
+    return marked.where("NOT _suspect").unionByName(cleared.drop("_listed")).drop("_suspect")
+
+
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     if not table.month_of:
         return rows

@@ -1,6 +1,9 @@
 """Small tables for tests, and the comparison of Spark's results with DuckDB's."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -144,6 +147,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the metrics of each stage that it ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # A long session soon forgets the stages that it skipped.
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    assert stages
+
+
 def _numbered(id_column: str, defaults: dict, changes) -> list[dict]:
     return [{id_column: number, **defaults, **change} for number, change in enumerate(changes, 1)]
 

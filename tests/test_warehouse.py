@@ -14,7 +14,7 @@ from tallyloom.plans.upkeep import compact_tables, unused_folders
 from tallyloom.schemas import DIM_CATEGORY, FACTS
 from tallyloom.sources import warehouse as store
 from tallyloom.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import categories, facts, plan_of, session_with, tuples
+from tests.support import as_if_huge, categories, facts, plan_of, session_with, stages_run, tuples
 
 
 def three_months(spark):
@@ -156,3 +156,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LedgerError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_upsert_shuffles_unchanged_rows_only_to_write_them(spark, tmp_path):
+    session = as_if_huge(spark)
+    one = facts(session, {}).drop("transaction_id")
+    stored = one.withColumn("transaction_id", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    draft = store.Warehouse(session, tmp_path).draft()
+    draft.replace(FACTS, stored.union(stored.where("transaction_id = 1")))
+    changes = stored.where("transaction_id % 100 = 0").withColumn("amount", F.lit(7))
+    with stages_run(session) as stages:
+        draft.upsert(FACTS, changes, delete_if=F.expr("transaction_id % 200 = 0"))
+    assert tuples(draft.read(FACTS).groupBy("amount").count()) == [(7, 100), (10, 19_801)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 25_000
