@@ -14,6 +14,9 @@ from tallyloom.sources.files import FreshFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUT_FOLDER_SETTING = "spark.tallyloom.outputDir"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 4
+
 _scope: ContextVar[list[FreshFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,7 +57,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     marked rows without scanning the rest, `partition_by` the column that marks them.
     """
     path = scratch_folder(rows.sparkSession).path
-    (rows.write.partitionBy(partition_by) if partition_by else rows.write).parquet(path)
+    if partition_by:
+        with _files_open_together(rows.sparkSession):
+            rows.write.partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -77,3 +84,18 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.discard()
+
+
+@contextmanager
+def _files_open_together(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to a few folders at once. Otherwise it first sorts all its rows by folder.
+
+    A session that has a setting of its own keeps it.
+    """
+    if is_unset := spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)
