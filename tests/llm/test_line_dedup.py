@@ -18,7 +18,7 @@ from tallyloom.llm.edit_distance import (
     within_edits,
 )
 from tallyloom.llm.line_dedup import Closeness
-from tallyloom.llm.segments import LineKeys
+from tallyloom.llm.segments import LineKeys, portions
 from tests.llm.corpus import documents, prose
 from tests.support import as_if_huge, assert_same_rows, tuples
 
@@ -124,6 +124,32 @@ def test_a_close_line_probes_a_segment_of_the_shorter(closeness):
         assert np.isin(segments.values, probes.values).any()
 
 
+@pytest.mark.parametrize("closeness", [Closeness(), Closeness(3, 7), Closeness(chars_per_edit=2)])
+def test_portions_hold_each_segment_once_and_every_probe_that_meets_it(closeness):
+    line, lengths = prose("portions", 900), np.arange(1, 900, 7)
+    texts = pa.array([line[:size] for size in lengths])
+    whole, found = LineKeys(texts, closeness), []
+    segments, probes = whole.segments().values, whole.probes().values
+    for portion in portions(lengths, np.ones_like(lengths), closeness, len(segments) // 20):
+        chosen = texts.filter((portion.shortest <= lengths) & (lengths <= portion.longest))
+        keys = LineKeys(chosen, closeness, portion.zones)
+        found.append(own := keys.segments().values)
+        assert len(own) <= portion.segments
+        assert np.isin(keys.probes().values, own).sum() == np.isin(probes, own).sum()
+    assert len(found) > 10
+    assert np.array_equal(np.sort(np.concatenate(found)), np.sort(segments))
+
+
+def test_no_repeat_is_lost_between_portions(spark, monkeypatch):
+    draw, bases = random.Random(0), [prose(size, size)[:size] for size in range(20, 220)]
+    variants = [mistyped(line, len(line) // 20 - 1, draw) for line in bases]
+    longer = [line + "#" * (len(line) // 20) for line in bases]
+    monkeypatch.setattr(line_dedup, "PORTION_SEGMENTS", 1500)
+    found = line_dedup.repeated_lines(documents(spark, list(enumerate(bases + variants + longer))))
+    expected = [(n, n % 200) for n in range(200, 600)]
+    assert tuples(found, "doc.doc_id", "earlier.doc.doc_id") == expected
+
+
 def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     template = "This message was posted to the public board by: "
     lines = [template + hashlib.md5(b"%d" % n).hexdigest() for n in range(2000)]
