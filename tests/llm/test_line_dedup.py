@@ -20,7 +20,7 @@ from tallyloom.llm.edit_distance import (
 from tallyloom.llm.line_dedup import Closeness
 from tallyloom.llm.segments import LineKeys, portions
 from tests.llm.corpus import documents, prose
-from tests.support import as_if_huge, assert_same_rows, tuples
+from tests.support import as_if_huge, assert_same_rows, stages_run, tuples
 
 
 @cache
@@ -150,6 +150,45 @@ def test_no_repeat_is_lost_between_portions(spark, monkeypatch):
     assert tuples(found, "doc.doc_id", "earlier.doc.doc_id") == expected
 
 
+def test_buckets_are_searched_in_portions_without_losing_a_repeat(spark, monkeypatch):
+    bases, dealt = [prose(size, size)[:size] for size in range(20, 220)], []
+    longer = [line + "#" * (len(line) // 20) for line in bases]
+
+    def counted(entries, closeness, search=line_dedup._search_tiles):
+        dealt.append(entries.count())
+        return search(entries, closeness)
+
+    monkeypatch.setattr(line_dedup, "_search_tiles", counted)
+    monkeypatch.setattr(line_dedup, "PORTION_MEMBERS", 250, raising=False)
+    monkeypatch.setattr(line_dedup, "BROADCAST_IDS", 0, raising=False)
+    found = line_dedup.repeated_lines(documents(as_if_huge(spark), list(enumerate(bases + longer))))
+    assert tuples(found, "doc.doc_id", "earlier.doc.doc_id") == [(n + 200, n) for n in range(200)]
+    assert max(dealt) < 0.6 * sum(dealt)
+
+
+def test_the_text_of_a_candidate_is_shuffled_once(spark):
+    # The lines are random hexadecimal digits, made up for the test.
+    draw, session = random.Random(0), as_if_huge(spark)
+    lines = [draw.randbytes(5000).hex() for _ in range(100)]
+    lines += [line + "!" for line in lines]
+    with stages_run(session) as stages:
+        found = line_dedup.repeated_lines(documents(session, list(enumerate(lines))), Closeness(2))
+        pairs = tuples(found, "doc.doc_id", "earlier.doc.doc_id")
+    assert pairs == [(n + 100, n) for n in range(100)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * sum(map(len, lines))
+
+
+@pytest.mark.parametrize("closeness", [Closeness(), Closeness(3, 7), Closeness(chars_per_edit=2)])
+def test_filtered_probes_leave_out_only_the_own_segments_of_a_line(closeness):
+    lines = [prose(size, size, "bb")[:size] for size in (900, 5, 20, 41, 2500, 40, 333)]
+    keys = LineKeys(pa.array([*lines, "ab" * 400]), closeness)
+    own, every, some = keys.segments(), keys.probes(), keys.probes(lambda found: found % 3 > 0)
+    for n in range(len(lines) + 1):
+        wanted, found = ({k for k in kind.take([n]).values if k % 3} for kind in (every, some))
+        assert wanted - set(own.take([n]).values) <= found <= wanted
+    assert (some.values % 3).all()
+
+
 def test_lines_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     template = "This message was posted to the public board by: "
     lines = [template + hashlib.md5(b"%d" % n).hexdigest() for n in range(2000)]
