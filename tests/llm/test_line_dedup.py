@@ -18,7 +18,8 @@ from tallyloom.llm.edit_distance import (
     within_edits,
 )
 from tallyloom.llm.line_dedup import Closeness
-from tallyloom.llm.segments import LineKeys, portions
+from tallyloom.llm.segments import LineKeys, _substring_hashes, portions
+from tallyloom.sources.scratch import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import as_if_huge, assert_same_rows, stages_run, tuples
 
@@ -234,6 +235,56 @@ def test_variants_of_a_long_line_travel_once_however_many_segments_they_share(sp
     assert sum(dealt) < 2 * len(rows)
 
 
+def test_only_the_probed_part_of_a_line_is_hashed_at_every_place(monkeypatch):
+    lines, hashed = [prose(n, 900)[:900] for n in range(20)], []
+
+    def counted(chars, width):
+        hashed.append(chars.size)
+        return _substring_hashes(chars, width)
+
+    monkeypatch.setattr("tallyloom.llm.segments._substring_hashes", counted)
+    parts = list(portions(np.array([900]), np.array([20]), Closeness(), 100))
+    keys = [LineKeys(pa.array(lines), Closeness(), portion.zones) for portion in parts]
+    assert len(parts) > 8
+    assert all(len(some.segments().values) for some in keys)
+    assert not hashed
+    assert all(len(some.probes().values) for some in keys)
+    assert sum(hashed) < 2 * sum(map(len, lines))
+
+
+@pytest.mark.parametrize("alphabet", ["abcdef", "aé中😀"])
+def test_what_lines_begin_and_end_with_alike_is_not_aligned(alphabet, monkeypatch):
+    line, aligned = "".join(random.Random(0).choices(alphabet, k=5000)), []
+    coded = CodedLines([line, line[:2000] + "#" + line[2001:2100] + "##" + line[2100:]])
+
+    def counted(*arguments, matches=CodedLines._matches):
+        aligned.extend(columns := matches(*arguments))
+        return columns
+
+    monkeypatch.setattr(CodedLines, "_matches", counted)
+    assert coded.within_edits(*np.array([[0, 0], [1, 1], [2, 3]])).tolist() == [False, True]
+    assert len(aligned) < 200
+
+
+def test_buckets_merge_only_where_that_pays_and_are_grouped_by_line_once(spark):
+    family = [(n << 24, line, 500, 49) for n in range(50) for line in range(50) if line != n]
+    star = [(n << 24, line, 20, 2) for n in range(100, 5000) for line in (99, n)]
+    schema = "key long, line_id long, length int, lines long"
+    members = materialize(spark.createDataFrame(family + star, schema).coalesce(1))
+    with stages_run(spark) as stages:
+        merged = tuples(line_dedup._merge_overlapping(members), "key", "line_id")
+    assert merged[: len(star)] == [row[:2] for row in star]
+    assert merged[len(star) :] == [(merged[-1][0], line) for line in range(50)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(star)
+
+
+def test_only_white_space_makes_a_line_blank(spark):
+    chars = [chr(point) for point in [*range(0x3100), 0xFEFF, 0x1F600]]
+    docs = documents(spark, list(enumerate(chars)))
+    blank = [(char,) for char in chars if char.isspace() and char not in "\x1c\x1d\x1e\x1f"]
+    assert tuples(docs.where(~line_dedup._is_filled(docs["text"])), "text") == blank
+
+
 def test_cases_worked_by_hand(spark):
     notice, long = "All rights reserved by the makers, 2023 onwards.", prose("long", 30_000)
     rows = [
